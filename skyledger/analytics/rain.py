@@ -1,14 +1,22 @@
 """Reports on precipitation."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import from_hour_number, month_start
+from skyledger.functions.clock import HOURS_PER_DAY, from_hour_number, month_start
 from skyledger.operators.dimensions import location_countries
-from skyledger.operators.hours import having, hours_by_day, hours_by_location
+from skyledger.operators.hours import (
+    BLOCK_HOURS,
+    block_before,
+    distinct_hours,
+    having,
+    hours_by_location,
+    pack_hours,
+    unpack_hours,
+)
 from skyledger.operators.series import along, fill_dates, number_runs
 from skyledger.schemas import DAY_KEY, MIN_HOURS_PER_DAY, PRECIPITATION, TEMPERATURE, WET_HOUR_MM
 
@@ -26,25 +34,44 @@ def daily_totals(fact: DataFrame) -> DataFrame:
     The total is kept to six decimals, so that the order of summing cannot decide a comparison.
     """
     return (
-        hours_by_day(having(fact, PRECIPITATION), [PRECIPITATION])
+        distinct_hours(having(fact, PRECIPITATION), [PRECIPITATION])
         .groupBy(*DAY_KEY)
         .agg(F.count("*").alias("hours"), F.round(F.sum(PRECIPITATION), 6).alias("total_precip_mm"))
     )
 
 
-def rolling_precipitation(fact: DataFrame) -> DataFrame:
-    """For every location-hour, the precipitation of the 24 and the 72 clock hours ending with it."""
+def rolling_precipitation(fact: DataFrame, days: Sequence[int] = (1, 3)) -> DataFrame:
+    """For every location-hour, the precipitation of the 24 and the 72 clock hours ending with it.
 
-    def trailing(hours: int) -> list[Column]:
-        span = along("hour_no").rangeBetween(1 - hours, Window.currentRow)
-        return [
-            F.sum(PRECIPITATION).over(span).alias(f"precip_{hours}h_mm"),
-            F.count(PRECIPITATION).over(span).alias(f"hours_{hours}h"),
+    Spark sums a sliding frame anew for every row, so the frames slide over blocks of hours. A span
+    is its own block up to this hour, the whole blocks before that, and the rest of the oldest one.
+    Nothing is subtracted, so an absurd reading spoils only the spans that hold it.
+    """
+    spans = [length * HOURS_PER_DAY for length in days]
+    slots, series = range(BLOCK_HOURS), along("block_start")
+    own = [F.get(PRECIPITATION, slot) for slot in slots]
+
+    earlier, figures = {}, []
+    for span in spans:
+        whole_blocks = series.rangeBetween(BLOCK_HOURS - span, -BLOCK_HOURS)
+        earlier[f"sum_{span}"] = F.sum("block_sum").over(whole_blocks)
+        earlier[f"count_{span}"] = F.sum("block_count").over(whole_blocks)
+        earlier[f"oldest_{span}"] = block_before(PRECIPITATION, span)
+
+        ends = [
+            F.when(slot <= F.col("slot"), own[slot]).otherwise(F.get(f"oldest_{span}", slot))
+            for slot in slots
         ]
-
-    return hours_by_location(fact, [PRECIPITATION]).select(
-        "location_id", "validdate", *trailing(24), *trailing(72)
+        count = F.zeroifnull(f"count_{span}") + _count(ends)
+        total = F.when(count > 0, _sum([F.col(f"sum_{span}"), *ends]))
+        figures += [total.alias(f"precip_{span}h_mm"), count.alias(f"hours_{span}h")]
+
+    blocks = (
+        pack_hours(fact, [PRECIPITATION])
+        .withColumns({"block_sum": _sum(own), "block_count": _count(own)})
+        .withColumns(earlier)
     )
+    return unpack_hours(blocks, []).select("location_id", "validdate", *figures)
 
 
 def rain_events(fact: DataFrame, max_pause_hours: int = 6) -> DataFrame:
@@ -117,10 +144,9 @@ def ground_wetness(fact: DataFrame) -> DataFrame:
     """
     loss = F.greatest(F.max(TEMPERATURE), F.lit(0.0)) * LOSS_MM_PER_DEGREE
     days = (
-        hours_by_day(fact, [PRECIPITATION, TEMPERATURE])
+        hours_by_location(fact, [PRECIPITATION, TEMPERATURE])
         .groupBy(*DAY_KEY)
         .agg(F.sum(PRECIPITATION).alias("gain_mm"), loss.alias("loss_mm"))
-        .repartition("location_id")
     )
     return (
         fill_dates(days)
@@ -130,6 +156,14 @@ def ground_wetness(fact: DataFrame) -> DataFrame:
     )
 
 
+def _sum(values: Sequence[Column]) -> Column:
+    return sum(F.coalesce(value, F.lit(0.0)) for value in values)
+
+
+def _count(values: Sequence[Column]) -> Column:
+    return sum(value.isNotNull().cast("int") for value in values)
+
+
 def _carry_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current, level = None, GROUND_START_MM
     for days in batches:

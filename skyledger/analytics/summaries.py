@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import from_hour_number, is_weekend, month_start, week_start
 from skyledger.operators.dimensions import location_labels, symbol_conditions
-from skyledger.operators.hours import having, hours_by_day
+from skyledger.operators.hours import distinct_hours, having
 from skyledger.operators.joins import lookup
 from skyledger.schemas import DAY_KEY, PRECIPITATION, SYMBOL, TEMPERATURE, WET_HOUR_MM, WIND_SPEED
 
 
 def daily_summary(fact: DataFrame) -> DataFrame:
     """Each location-day's low, high, mean, warmest hour, precipitation and strongest wind."""
-    hours = hours_by_day(fact, [TEMPERATURE, PRECIPITATION, WIND_SPEED])
-    warmth = F.when(F.col(TEMPERATURE).isNotNull(), F.struct(TEMPERATURE, -F.col("hour")))
+    hours = distinct_hours(fact, [TEMPERATURE, PRECIPITATION, WIND_SPEED])
+    warmth = F.when(F.col(TEMPERATURE).isNotNull(), F.struct(TEMPERATURE, -F.col("hour_no")))
     return hours.groupBy(*DAY_KEY).agg(
         F.count("*").alias("hour_count"),
         F.min(TEMPERATURE).alias("min_t_c"),
@@ -28,7 +28,7 @@ def daily_summary(fact: DataFrame) -> DataFrame:
 
 def daily_condition(fact: DataFrame, symbols: DataFrame) -> DataFrame:
     """Each location-day's most frequent condition; of equally frequent ones, the first by name."""
-    hours = hours_by_day(having(fact, SYMBOL), [SYMBOL])
+    hours = distinct_hours(having(fact, SYMBOL), [SYMBOL])
     per_symbol = hours.groupBy(*DAY_KEY, SYMBOL).count()
     per_condition = (
         lookup(per_symbol, symbol_conditions(symbols), [SYMBOL])
@@ -50,8 +50,9 @@ def weekly_calendar_summary(fact: DataFrame) -> DataFrame:
     """Weekdays and weekend of each location's ISO weeks, and the change from the week before."""
     day, monday = F.col("observation_date"), F.col("monday")
     weeks = (
-        hours_by_day(fact, [TEMPERATURE, PRECIPITATION])
-        .groupBy("location_id", week_start(day).alias("monday"), is_weekend(day).alias("is_weekend"))
+        distinct_hours(fact, [TEMPERATURE, PRECIPITATION])
+        .withColumns({"monday": week_start(day), "is_weekend": is_weekend(day)})
+        .groupBy("location_id", "monday", "is_weekend")
         .agg(
             F.count("*").alias("hour_count"),
             F.avg(TEMPERATURE).alias("avg_t_c"),
@@ -85,7 +86,7 @@ def monthly_geography_rollup(fact: DataFrame, locations: DataFrame) -> DataFrame
 
     averaged = (TEMPERATURE, PRECIPITATION)
     months = (
-        hours_by_day(fact, [*averaged, WIND_SPEED])
+        distinct_hours(fact, [*averaged, WIND_SPEED])
         .groupBy("location_id", month_start("observation_date").alias("month_start"))
         .agg(
             F.count("*").alias("hours"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import date_of, from_hour_number, month_start
+from skyledger.functions.clock import HOURS_PER_DAY, date_of, from_hour_number, month_start
 from skyledger.functions.values import percentile_of_sorted
-from skyledger.operators.hours import having, hours_by_day, hours_by_location
+from skyledger.operators.hours import distinct_hours, having, hours_by_location
 from skyledger.operators.series import along
 from skyledger.schemas import DAY_KEY, MIN_HOURS_PER_DAY, TEMPERATURE
 
@@ -20,6 +20,7 @@ def fill_temperature_gaps(fact: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     until_next = F.coalesce(F.lead("hour_no").over(series) - F.col("hour_no"), F.lit(1))
     observed, bridged = offset == 0, span - 1 <= max_gap_hours
     on_the_line = value + (F.col("next_value") - value) * offset / span
+    origin = F.when(observed, "observed").when(bridged, "filled").otherwise("missing")
     return (
         hours_by_location(having(fact, TEMPERATURE), [TEMPERATURE])
         .withColumns({"span": until_next, "next_value": F.lead(value).over(series)})
@@ -28,7 +29,7 @@ def fill_temperature_gaps(fact: DataFrame, max_gap_hours: int = 6) -> DataFrame:
             "location_id",
             from_hour_number(F.col("hour_no") + offset).alias("validdate"),
             F.when(observed, value).when(bridged, on_the_line).alias(TEMPERATURE),
-            F.when(observed, "observed").when(bridged, "filled").otherwise("missing").alias("origin"),
+            origin.alias("origin"),
         )
     )
 
@@ -42,7 +43,7 @@ def degree_days(fact: DataFrame, base_c: float = 18.0) -> DataFrame:
     above_base = F.col("midpoint") - base_c
     year_so_far = Window.partitionBy("location_id", F.year("month_start")).orderBy("month_start")
     return (
-        hours_by_day(having(fact, TEMPERATURE), [TEMPERATURE])
+        distinct_hours(having(fact, TEMPERATURE), [TEMPERATURE])
         .groupBy(*DAY_KEY)
         .agg(F.count("*").alias("hours"), midpoint.alias("midpoint"))
         .where(F.col("hours") >= MIN_HOURS_PER_DAY)
@@ -63,28 +64,26 @@ def hourly_normals(fact: DataFrame) -> DataFrame:
     With repeats merged, a group holds at most 31 values per year, so it is sorted as an array.
     """
     keys = ("location_id", "month_no", "hour_of_day")
+    hour_of_day = F.pmod("hour_no", HOURS_PER_DAY).cast("int")
+    percentiles = {f"p{p}_c": percentile_of_sorted(F.col("values"), p / 100) for p in (10, 50, 90)}
     return (
         hours_by_location(having(fact, TEMPERATURE), [TEMPERATURE])
-        .withColumns({"month_no": F.month("observation_date"), "hour_of_day": F.col("hour")})
+        .withColumns({"month_no": F.month("observation_date"), "hour_of_day": hour_of_day})
         .groupBy(*keys)
         .agg(
             F.count("*").alias("value_count"),
             F.avg(TEMPERATURE).alias("mean_c"),
             F.sort_array(F.collect_list(TEMPERATURE)).alias("values"),
         )
-        .select(
-            *keys,
-            "value_count",
-            "mean_c",
-            *(percentile_of_sorted(F.col("values"), p / 100).alias(f"p{p}_c") for p in (10, 50, 90)),
-        )
+        .withColumns(percentiles)
+        .drop("values")
     )
 
 
 def temperature_anomaly(
     fact: DataFrame, baseline_days: int = 30, min_baseline_days: int = 7
 ) -> DataFrame:
-    """Each day's high against those of the days before it, and whether it beats all earlier ones."""
+    """Each day's high against those of the days before it, and whether it sets a record."""
     high, series = F.col("max_t_c"), along("day_no")
     baseline = series.rangeBetween(-baseline_days, -1)
     ever = series.rangeBetween(Window.unboundedPreceding, -1)

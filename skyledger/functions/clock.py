@@ -5,7 +5,7 @@ Every timestamp in the warehouse is a ``timestamp_ntz`` holding UTC. Spark's ``d
 shifts them or breaks at daylight-saving changes. The expressions here never do.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 HOURS_PER_DAY = 24
 EPOCH = datetime(1970, 1, 1)
 
+_HOUR = timedelta(hours=1)
+_MILLISECOND = timedelta(milliseconds=1)
+
 # Epoch milliseconds of the first and last moment of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -43,23 +46,26 @@ def month_start(moment: Column | str) -> Column:
 
 
 def hour_number(timestamp: Column | str) -> Column:
-    """Whole hours since 1970-01-01 00:00."""
-    return F.unix_date(date_of(timestamp)).cast("long") * HOURS_PER_DAY + F.hour(timestamp)
+    """Whole hours since 1970-01-01 00:00, rounded down."""
+    moment = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    # Division rounds towards zero, so the count starts in the year 1, where nothing is negative.
+    since_year_one = F.call_function("div", moment - wall_time(datetime.min), F.lit(_HOUR))
+    return since_year_one - (EPOCH - datetime.min) // _HOUR
 
 
 def from_hour_number(hours: Column | str) -> Column:
     """The wall time at which an :func:`hour_number` begins."""
-    return wall_time(EPOCH) + F.make_dt_interval(hours=hours)
+    return wall_time(EPOCH) + F.lit(_HOUR) * (F.col(hours) if isinstance(hours, str) else hours)
 
 
 def epoch_millis(timestamp: Column) -> Column:
     """Milliseconds since 1970-01-01 00:00."""
-    return F.call_function("div", timestamp - wall_time(EPOCH), _millisecond())
+    return F.call_function("div", timestamp - wall_time(EPOCH), F.lit(_MILLISECOND))
 
 
 def from_epoch_millis(millis: Column) -> Column:
     """The wall time of epoch milliseconds; null outside the years 1 to 9999."""
-    return F.when(millis.between(*_MILLIS_RANGE), wall_time(EPOCH) + _millisecond() * millis)
+    return F.when(millis.between(*_MILLIS_RANGE), wall_time(EPOCH) + F.lit(_MILLISECOND) * millis)
 
 
 def day_of_week(day: Column | str) -> Column:
@@ -75,7 +81,3 @@ def is_weekend(day: Column | str) -> Column:
 def week_start(day: Column | str) -> Column:
     """The Monday of the ISO week."""
     return F.date_sub(day, F.weekday(day))
-
-
-def _millisecond() -> Column:
-    return F.expr("INTERVAL '0.001' SECOND")

@@ -19,10 +19,3 @@ class Evaluation:
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` kept within bounds, so that one absurd reading cannot steer a fit. Null stays."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def require_rows(cases: DataFrame) -> DataFrame:
-    """``cases``, or a ``ValueError`` if there is nothing to learn from."""
-    if cases.isEmpty():
-        raise ValueError("there are no hours to learn from")
-    return cases

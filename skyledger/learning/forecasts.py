@@ -1,25 +1,26 @@
 """Forecasts of temperature six hours ahead and of rain three hours ahead.
 
-Both learn from the hours before a split time and are tested on those from then on. A case's inputs
-come through window frames that end at least the lead time before it, so nothing newer can leak in.
+Both learn from the hours before a split time, in one pass over them, and are tested on the hours
+from then on. Every input is a reading at least the lead time old, so nothing newer can leak in.
 """
 
 import logging
 import math
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOURS_PER_DAY, wall_time
-from skyledger.learning.evaluation import Evaluation, clamp, require_rows
-from skyledger.operators.hours import having, hours_by_location
-from skyledger.operators.series import along
+from skyledger.functions.values import weighted_mean
+from skyledger.learning.evaluation import Evaluation, clamp
+from skyledger.learning.linear import LinearModel
+from skyledger.operators.hours import earlier, having, hours_with_history
 from skyledger.schemas import HOUR_KEY, PRECIPITATION, PRESSURE, TEMPERATURE, WET_HOUR_MM
 from skyledger.scratch import materialize
 
@@ -28,8 +29,13 @@ log = logging.getLogger(__name__)
 TEMPERATURE_LEAD_HOURS = 6
 RAIN_LEAD_HOURS = 3
 
+# The older readings that each model sees, in hours before the hour that it forecasts.
+_TEMPERATURE_LAGS = (7, 12, 18, 24, 30)
+_RAIN_LAGS = (3, 4, 6)
+
 _MAX_SWING_C = 30.0
 _STANDARD_PRESSURE_HPA = 1013.25
+_BANDS_PER_UNIT = 8
 _INPUT = "input_"
 
 
@@ -38,16 +44,15 @@ def temperature_cases(fact: DataFrame) -> DataFrame:
 
     The inputs are the local solar time, and how earlier hours differed from the last known one.
     """
-    last_known = _earlier(TEMPERATURE, TEMPERATURE_LEAD_HOURS)
-    known = along("hour_no").rangeBetween(Window.unboundedPreceding, -TEMPERATURE_LEAD_HOURS)
-    longitude = F.coalesce(F.last("lon", ignorenulls=True).over(known), "lon")
-    sun = F.col("hour") * (math.tau / HOURS_PER_DAY) + F.radians(longitude)
-    inputs = {"sun_sin": F.sin(sun), "sun_cos": F.cos(sun)}
-    for hours in (7, 12, 18, 24, 30):
-        change = _earlier(TEMPERATURE, hours) - last_known
+    last_known = earlier(TEMPERATURE, TEMPERATURE_LEAD_HOURS)
+    longitude = F.coalesce(earlier("lon", TEMPERATURE_LEAD_HOURS), "lon")
+    sun = F.pmod("hour_no", HOURS_PER_DAY) * (math.tau / HOURS_PER_DAY) + F.radians(longitude)
+    inputs = {"constant": F.lit(1.0), "sun_sin": F.sin(sun), "sun_cos": F.cos(sun)}
+    for hours in _TEMPERATURE_LAGS:
+        change = earlier(TEMPERATURE, hours) - last_known
         inputs[f"t_{hours}h"] = clamp(change, -_MAX_SWING_C, _MAX_SWING_C)
 
-    cases = hours_by_location(fact, [TEMPERATURE, "lon"]).select(
+    cases = hours_with_history(fact, [TEMPERATURE, "lon"], max(_TEMPERATURE_LAGS)).select(
         *HOUR_KEY,
         F.col(TEMPERATURE).alias("actual_c"),
         last_known.alias("baseline_c"),
@@ -56,22 +61,24 @@ def temperature_cases(fact: DataFrame) -> DataFrame:
     return having(cases, "actual_c", "baseline_c")
 
 
-def learn_temperature(cases: DataFrame, model_folder: str) -> PipelineModel:
+def learn_temperature(cases: DataFrame, model_folder: str) -> LinearModel:
     """Learn a linear model of the change over six hours, and save it to a new folder."""
     change = clamp(F.col("actual_c") - F.col("baseline_c"), -_MAX_SWING_C, _MAX_SWING_C)
-    return _fit(LinearRegression(solver="normal", regParam=1e-4), cases, change, model_folder)
+    model = LinearModel.fit(cases.withColumn("change", change), _inputs_of(cases), "change")
+    model.save(cases.sparkSession, model_folder)
+    return model
 
 
-def predict_temperature(model: PipelineModel, cases: DataFrame) -> DataFrame:
+def predict_temperature(model: LinearModel, cases: DataFrame) -> DataFrame:
     """``predicted_c`` for each case, from a model just learned or one loaded from its folder."""
-    predicted = (F.col("baseline_c") + F.col("prediction")).alias("predicted_c")
-    return model.transform(cases).select(*HOUR_KEY, "actual_c", "baseline_c", predicted)
+    predicted = (F.col("baseline_c") + model.prediction()).alias("predicted_c")
+    return cases.select(*HOUR_KEY, "actual_c", "baseline_c", predicted)
 
 
 def forecast_temperature(fact: DataFrame, test_from: datetime, model_folder: str) -> Evaluation:
     """Learn, save to a new folder, and test against the guess that nothing changes."""
-    past, test = _split(temperature_cases(fact), test_from)
-    predictions = predict_temperature(learn_temperature(past, model_folder), test)
+    past, test = _split(fact, temperature_cases, test_from)
+    predictions = materialize(predict_temperature(learn_temperature(past, model_folder), test))
     errors = [F.avg(F.abs(F.col(c) - F.col("actual_c"))) for c in ("predicted_c", "baseline_c")]
     evaluation = Evaluation(predictions, "mean absolute error", *predictions.agg(*errors).first())
     log.info("%s", evaluation)
@@ -79,22 +86,23 @@ def forecast_temperature(fact: DataFrame, test_from: datetime, model_folder: str
 
 
 def rain_cases(fact: DataFrame) -> DataFrame:
-    """Each location-hour with precipitation known both then and three hours before, and its inputs.
+    """Each location-hour with precipitation known then and three hours before, and its inputs.
 
-    The inputs are the recent precipitation, the pressure, and how the pressure is moving.
+    The inputs are the recent precipitation, the pressure, and how the pressure is moving, each
+    scaled so that 1 is a marked departure.
     """
-    last_known = _earlier(PRECIPITATION, RAIN_LEAD_HOURS)
-    pressure = _earlier(PRESSURE, RAIN_LEAD_HOURS)
+    last_known = earlier(PRECIPITATION, RAIN_LEAD_HOURS)
+    pressure = earlier(PRESSURE, RAIN_LEAD_HOURS)
     inputs = {
         "was_wet": (last_known >= WET_HOUR_MM).cast("double"),
-        "pressure": clamp(pressure - _STANDARD_PRESSURE_HPA, -60.0, 60.0),
-        "pressure_trend": clamp(pressure - _earlier(PRESSURE, 6), -10.0, 10.0),
+        "pressure": clamp((pressure - _STANDARD_PRESSURE_HPA) / 10, -6.0, 6.0),
+        "pressure_trend": clamp((pressure - earlier(PRESSURE, max(_RAIN_LAGS))) / 2, -5.0, 5.0),
     }
-    for hours in (3, 4, 6):
-        amount = F.coalesce(_earlier(PRECIPITATION, hours), last_known)
+    for hours in _RAIN_LAGS:
+        amount = F.coalesce(earlier(PRECIPITATION, hours), last_known)
         inputs[f"rain_{hours}h"] = F.log1p(clamp(amount, 0.0, 100.0))
 
-    cases = hours_by_location(fact, [PRECIPITATION, PRESSURE]).select(
+    cases = hours_with_history(fact, [PRECIPITATION, PRESSURE], max(_RAIN_LAGS)).select(
         *HOUR_KEY,
         F.when(last_known.isNotNull(), F.col(PRECIPITATION) >= WET_HOUR_MM).alias("is_wet"),
         *_named_inputs(inputs),
@@ -102,48 +110,66 @@ def rain_cases(fact: DataFrame) -> DataFrame:
     return having(cases, "is_wet")
 
 
-def learn_rain(cases: DataFrame, model_folder: str) -> PipelineModel:
-    """Learn a logistic model of whether an hour is wet, and save it to a new folder."""
-    learner = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
-    return _fit(learner, cases, F.col("is_wet").cast("double"), model_folder)
+def count_rain_cases(cases: DataFrame) -> DataFrame:
+    """The ``count`` of wet and of dry cases per band of each input.
+
+    The bands bound the number of rows, so the many passes of a logistic fit never touch the fact.
+    """
+    bands = [
+        (F.rint(F.col(name) * _BANDS_PER_UNIT) / _BANDS_PER_UNIT).alias(name)
+        for name in _inputs_of(cases)
+    ]
+    banded = cases.select(*bands, F.col("is_wet").cast("double").alias("label"))
+    # One neutral case of each kind is a prior, so that even an empty history gives a model.
+    prior = cases.sparkSession.tvf.explode(F.lit([0.0, 1.0])).toDF("label")
+    prior = prior.withColumns(dict.fromkeys(_inputs_of(cases), F.lit(0.0)))
+    return banded.unionByName(prior).groupBy(banded.columns).count()
+
+
+def learn_rain(counts: DataFrame, model_folder: str) -> PipelineModel:
+    """Learn a logistic model from :func:`count_rain_cases`, and save it to a new folder."""
+    learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
+    assembler = VectorAssembler(inputCols=_inputs_of(counts), outputCol="features")
+    Pipeline(stages=[assembler, learner]).fit(counts).save(model_folder)
+    # Reading it back sheds the training summary, which holds the session and cannot go to tasks.
+    return PipelineModel.load(model_folder)
 
 
 def predict_rain(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """``wet_probability`` for each case, from a model just learned or one loaded from its folder."""
+    """``wet_probability`` for each case, from a model just learned or loaded from its folder."""
     chance = vector_to_array(F.col("probability"))[1].alias("wet_probability")
     return model.transform(cases).select(*HOUR_KEY, "is_wet", chance)
 
 
 def forecast_rain(fact: DataFrame, test_from: datetime, model_folder: str) -> Evaluation:
     """Learn, save to a new folder, and test against always giving the past share of wet hours."""
-    past, test = _split(rain_cases(fact), test_from)
-    predictions = predict_rain(learn_rain(past, model_folder), test)
-    wet = F.col("is_wet").cast("double")
-    guesses = (F.col("wet_probability"), F.lit(past.agg(F.avg(wet)).first()[0]))
-    errors = [F.avg(F.pow(guess - wet, 2)) for guess in guesses]
+    past, test = _split(fact, rain_cases, test_from)
+    counts = materialize(count_rain_cases(past))
+    predictions = materialize(predict_rain(learn_rain(counts, model_folder), test))
+    wet_share = counts.agg(weighted_mean("label", "count")).first()[0]
+    errors = [
+        F.avg(F.pow(guess - F.col("is_wet").cast("double"), 2))
+        for guess in (F.col("wet_probability"), F.lit(wet_share))
+    ]
     evaluation = Evaluation(predictions, "mean squared error", *predictions.agg(*errors).first())
     log.info("%s", evaluation)
     return evaluation
 
 
-def _earlier(column: str, hours: int) -> Column:
-    """The location's value exactly that many clock hours before; null if that hour is missing."""
-    return F.max(column).over(along("hour_no").rangeBetween(-hours, -hours))
-
-
 def _named_inputs(inputs: dict[str, Column]) -> list[Column]:
     """Every input is a departure from a neutral state, so a missing one counts as zero."""
     return [F.coalesce(value, F.lit(0.0)).alias(_INPUT + name) for name, value in inputs.items()]
 
 
-def _split(cases: DataFrame, test_from: datetime) -> tuple[DataFrame, DataFrame]:
-    cases, is_past = materialize(cases), F.col("validdate") < wall_time(test_from)
-    return cases.where(is_past), cases.where(~is_past)
+def _inputs_of(cases: DataFrame) -> list[str]:
+    return [column for column in cases.columns if column.startswith(_INPUT)]
 
 
-def _fit(learner: Estimator, cases: DataFrame, label: Column, folder: str) -> PipelineModel:
-    """The model as read back from ``folder``, so that what is tested is what later runs get."""
-    inputs = [column for column in cases.columns if column.startswith(_INPUT)]
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), learner])
-    pipeline.fit(require_rows(cases).withColumn("label", label)).save(folder)
-    return PipelineModel.load(folder)
+def _split(
+    fact: DataFrame, cases_of: Callable[[DataFrame], DataFrame], test_from: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The cases before ``test_from`` and those from then on; each scans only the hours it needs."""
+    moment, split = F.col("validdate"), wall_time(test_from)
+    oldest_input = wall_time(test_from - timedelta(hours=max(*_TEMPERATURE_LAGS, *_RAIN_LAGS)))
+    recent = cases_of(fact.where(moment >= oldest_input))
+    return cases_of(fact.where(moment < split)), recent.where(moment >= split)

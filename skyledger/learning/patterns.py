@@ -1,8 +1,8 @@
 """The leading patterns of temperature that locations share, and histories rebuilt from them.
 
 A location's daily mean is modelled as its own level plus a few shared patterns, one value per day
-each, that it takes up with loadings of its own (empirical orthogonal functions). Locations grow with
-the data and stay on the executors. Patterns grow only with the calendar and travel to the tasks.
+each, that it takes up with loadings of its own (empirical orthogonal functions). Locations grow
+with the data and stay on the executors. Patterns grow only with the calendar and go to the tasks.
 """
 
 import logging
@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.dimensions import location_positions
-from skyledger.operators.hours import hours_by_day
+from skyledger.operators.hours import distinct_hours
 from skyledger.operators.joins import lookup
 from skyledger.operators.proximity import nearest_locations
 from skyledger.schemas import DAY_KEY, MIN_HOURS_PER_DAY, POSSIBLE_RANGES, TEMPERATURE
 from skyledger.scratch import materialize
+from skyledger.session import shuffle_width
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ _LOCATIONS_PER_BLOCK = 1000
 class Patterns:
     """``values[d, k]`` is pattern ``k`` on ``days[d]``, with mean 0 and variance 1 over the days.
 
-    ``days`` counts from 1970-01-01, and ``shares`` are the parts of the variance that each explains.
+    ``days`` counts from 1970-01-01, and ``shares`` tells how much variance each explains.
     """
 
     days: np.ndarray
@@ -65,7 +66,7 @@ def daily_histories(fact: DataFrame) -> DataFrame:
     plausible = fact.where(F.col(TEMPERATURE).between(*POSSIBLE_RANGES[TEMPERATURE]))
     day = F.struct(F.unix_date("observation_date").alias("days"), F.col("mean").alias("values"))
     return (
-        hours_by_day(plausible, [TEMPERATURE])
+        distinct_hours(plausible, [TEMPERATURE])
         .groupBy(*DAY_KEY)
         .agg(F.count("*").alias("hours"), F.avg(TEMPERATURE).alias("mean"))
         .where(F.col("hours") >= MIN_HOURS_PER_DAY)
@@ -77,9 +78,7 @@ def daily_histories(fact: DataFrame) -> DataFrame:
 
 def long_histories(histories: DataFrame) -> DataFrame:
     """The histories at least half as long as the longest."""
-    longest = histories.agg(F.max(F.size("days"))).first()[0]
-    if not longest:
-        raise ValueError("there are no whole days to learn from")
+    longest = histories.agg(F.max(F.size("days"))).first()[0] or 0
     return histories.where(F.size("days") * 2 >= longest)
 
 
@@ -90,6 +89,8 @@ def learn_patterns(histories: DataFrame, count: int = 8, passes: int = 6) -> Pat
     """
     per_day = histories.select(F.explode("days").alias("day")).groupBy("day").count().toPandas()
     days = np.sort(per_day["day"].to_numpy())
+    if not len(days):
+        return Patterns(days, np.zeros((0, 1)), np.zeros(1))
     # With few locations or days, more patterns would only reproduce their noise.
     count = max(1, min(count, int(per_day["count"].median()) // 2, len(days) // 4))
     values = _standardised(np.random.default_rng(0).normal(size=(len(days), count)))
@@ -172,8 +173,10 @@ def temperature_patterns(fact: DataFrame, locations: DataFrame) -> tuple[Pattern
     priors = _nearby_loadings(
         materialize(fit_loadings(anchors, patterns)), locations, patterns.loading_columns
     )
-    fitted = fit_loadings(histories.join(priors, "location_id", "left"), patterns, _NEIGHBOUR_DAYS)
-    return patterns, reconstruct(fitted, patterns)
+    # Every row becomes one per day, so the partitions must not be merged for being small.
+    width = shuffle_width(fact.sparkSession)
+    informed = histories.join(priors, "location_id", "left").repartition(width, "location_id")
+    return patterns, reconstruct(fit_loadings(informed, patterns, _NEIGHBOUR_DAYS), patterns)
 
 
 def _nearby_loadings(anchors: DataFrame, locations: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -193,7 +196,7 @@ def _nearby_loadings(anchors: DataFrame, locations: DataFrame, names: Sequence[s
 
 
 def _sum_over_locations(histories: DataFrame, days: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Per day, the sums of loading products, of loadings times departure, and of squared departure."""
+    """Per day, the sums of loading products, loadings times departure, and squared departure."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((len(days), values.shape[1] * (values.shape[1] + 1) + 1))

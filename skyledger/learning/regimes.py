@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.hours import having, hours_by_day
+from skyledger.operators.hours import distinct_hours, having
 from skyledger.schemas import (
     DAY_KEY,
     MIN_HOURS_PER_DAY,
@@ -24,7 +24,7 @@ def day_features(fact: DataFrame) -> DataFrame:
     measures = (TEMPERATURE, PRESSURE, PRECIPITATION, WIND_SPEED)
     values = (F.avg(TEMPERATURE), F.avg(PRESSURE), F.sum(PRECIPITATION), F.avg(WIND_SPEED))
     return (
-        having(hours_by_day(fact, measures), *measures)
+        having(distinct_hours(fact, measures), *measures)
         .groupBy(*DAY_KEY)
         .agg(F.count("*"), *values)
         .toDF(*DAY_KEY, "hours", *FEATURES)

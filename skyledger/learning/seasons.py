@@ -1,7 +1,6 @@
 """A yearly and a daily temperature cycle per location, by least squares."""
 
 import math
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -9,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOURS_PER_DAY
-from skyledger.operators.hours import having, hours_by_day
+from skyledger.learning.linear import product_matrices, product_sums
+from skyledger.operators.hours import distinct_hours, having
 from skyledger.schemas import TEMPERATURE
 
 HOURS_PER_YEAR = 8766
@@ -25,24 +25,23 @@ def seasonal_curve(fact: DataFrame, min_months: int = 10) -> DataFrame:
     """The fitted level, both amplitudes and the error of each location with enough calendar months.
 
     Spark sums the products of the terms, so Python sees only 21 numbers per location. The four
-    figures are null where the hours do not determine the fit, such as noon readings alone. Where the
-    cycles start only shifts their phase, which is not reported.
+    figures are null where the hours do not determine the fit, such as noon readings alone. Where
+    the cycles start only shifts their phase, which is not reported.
     """
     terms = {"constant": F.lit(1.0)}
     for period in (HOURS_PER_YEAR, HOURS_PER_DAY):
         angle = F.pmod("hour_no", period) * (math.tau / period)
         terms |= {f"sin_{period}": F.sin(angle), f"cos_{period}": F.cos(angle)}
-    pairs = combinations_with_replacement([*terms, TEMPERATURE], 2)
 
     solve = F.pandas_udf(_solve, ", ".join(f"{name} double" for name in _FIT_COLUMNS))
     return (
-        hours_by_day(having(fact, TEMPERATURE), [TEMPERATURE])
+        distinct_hours(having(fact, TEMPERATURE), [TEMPERATURE])
         .withColumns(terms)
         .groupBy("location_id")
         .agg(
             F.count("*").alias("hour_count"),
             F.expr("bit_count(bit_or(shiftleft(1, month(observation_date))))").alias("months"),
-            F.array(*(F.sum(F.col(a) * F.col(b)) for a, b in pairs)).alias("products"),
+            product_sums([*terms, TEMPERATURE]).alias("products"),
         )
         .where(F.col("months") >= min_months)
         .withColumn("fit", solve("products"))
@@ -52,9 +51,7 @@ def seasonal_curve(fact: DataFrame, min_months: int = 10) -> DataFrame:
 
 def _solve(products: pd.Series) -> pd.DataFrame:
     """Solve the normal equations of a batch of locations at once."""
-    sums = np.zeros((len(products), _TERMS + 1, _TERMS + 1))
-    rows, columns = np.triu_indices(_TERMS + 1)
-    sums[:, rows, columns] = sums[:, columns, rows] = np.stack(products)
+    sums = product_matrices(np.stack(products), _TERMS + 1)
     gram, moments, squares = sums[:, :-1, :-1], sums[:, :-1, -1], sums[:, -1, -1]
 
     unique = np.linalg.matrix_rank(gram, tol=gram[:, 0, 0] * _RANK_TOLERANCE) == _TERMS

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.learning.evaluation import Evaluation, clamp, require_rows
+from skyledger.learning.evaluation import Evaluation, clamp
 from skyledger.operators.hours import having, merge_repeats
 from skyledger.operators.joins import lookup
 from skyledger.schemas import (
@@ -34,7 +34,8 @@ def impute_symbols(fact: DataFrame, symbols: DataFrame) -> Evaluation:
     """Predict the symbol of each unlabelled or held-out hour that has all five measures.
 
     The hours are first counted per symbol and band of each measure. A decision tree then learns
-    from those counts, whose number is bounded by the bands and not by the size of the fact.
+    from those counts, whose number is bounded by the bands and not by the size of the fact. Raises
+    ``ValueError`` if there are hours to predict but none to learn from.
     """
     codes = symbols.select(F.col("symbol_code").alias(SYMBOL)).distinct()
     hours = having(merge_repeats(fact, [*MEASURES, SYMBOL]), *MEASURES)
@@ -46,22 +47,19 @@ def impute_symbols(fact: DataFrame, symbols: DataFrame) -> Evaluation:
     )
     actual = F.col("actual_symbol")
     teaches = actual.isNotNull() & (F.dayofmonth("validdate") % HELD_OUT_EVERY != 0)
-    counts = require_rows(materialize(hours.where(teaches).groupBy(actual, *bands).count()))
+    counts = materialize(hours.where(teaches).groupBy(actual, *bands).count())
 
     # One row per code of the condition dimension, the commonest first.
     per_code = counts.groupBy(actual).agg(F.sum("count").alias("hours")).collect()
     seen = [code for code, _ in sorted(per_code, key=lambda row: (-row.hours, row.actual_symbol))]
-    label = (F.array_position(F.lit(seen), actual) - 1).cast("double")
-    # A fixed order of rows makes the tree the same in every run.
-    cases = (
-        counts.repartition(shuffle_width(fact.sparkSession), *bands)
-        .sortWithinPartitions(*bands, actual)
-        .withColumn("label", label)
-    )
-    tree = DecisionTreeClassifier(weightCol="count", maxDepth=9, maxBins=96, seed=0)
-    assembler = VectorAssembler(inputCols=list(bands), outputCol="features")
-    model = Pipeline(stages=[assembler, tree]).fit(cases)
+    if not seen:
+        if not hours.isEmpty():
+            raise ValueError("there are no labelled hours to learn from")
+        nothing = hours.select(*HOUR_KEY, actual, actual.alias("predicted_symbol"))
+        return Evaluation(nothing, "accuracy", None, None)
 
+    label = (F.array_position(F.lit(seen), actual) - 1).cast("double")
+    model = _learn_tree(counts.withColumn("label", label), list(bands))
     predicted = F.get(F.lit(seen), F.col("prediction").cast("int")).alias("predicted_symbol")
     predictions = model.transform(hours.where(~teaches)).select(*HOUR_KEY, actual, predicted)
     hits = [F.avg((actual == guess).cast("int")) for guess in (F.col("predicted_symbol"), seen[0])]
@@ -70,6 +68,15 @@ def impute_symbols(fact: DataFrame, symbols: DataFrame) -> Evaluation:
     return evaluation
 
 
+def _learn_tree(counts: DataFrame, bands: list[str]) -> PipelineModel:
+    # A fixed order of rows makes the tree the same in every run.
+    width = shuffle_width(counts.sparkSession)
+    cases = counts.repartition(width, *bands).sortWithinPartitions(*bands, "label")
+    tree = DecisionTreeClassifier(weightCol="count", maxDepth=9, maxBins=96, seed=0)
+    assembler = VectorAssembler(inputCols=bands, outputCol="features")
+    return Pipeline(stages=[assembler, tree]).fit(cases)
+
+
 def _bands() -> dict[str, Column]:
     """Bands of 1 degree, 4 hPa and 1 m/s, and precipitation bands that double in width."""
 

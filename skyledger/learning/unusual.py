@@ -9,11 +9,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.learning.evaluation import clamp
-from skyledger.operators.hours import hours_by_day
+from skyledger.operators.hours import distinct_hours
+from skyledger.operators.series import along
 from skyledger.schemas import (
     DAY_KEY,
     MIN_HOURS_PER_DAY,
@@ -49,7 +50,8 @@ def unusual_days(fact: DataFrame, season_days: int = 20) -> DataFrame:
         return pd.Series(_joint_score(z_scores.to_numpy(dtype=float), correlation))
 
     def standing(name: str) -> Column:
-        return F.struct(F.abs(f"{name}_z"), F.lit(name).alias("name"), F.col(f"{name}_z").alias("z"))
+        z_score = F.col(f"{name}_z")
+        return F.struct(F.abs(z_score), F.lit(name).alias("name"), z_score.alias("z"))
 
     leading = F.greatest(*map(standing, FEATURES))
     return days.select(
@@ -66,7 +68,7 @@ def unusual_days(fact: DataFrame, season_days: int = 20) -> DataFrame:
 def _day_features(fact: DataFrame) -> DataFrame:
     whole_day = F.count(TEMPERATURE) >= MIN_HOURS_PER_DAY
     return (
-        hours_by_day(fact, [TEMPERATURE, PRESSURE, PRECIPITATION, WIND_SPEED])
+        distinct_hours(fact, [TEMPERATURE, PRESSURE, PRECIPITATION, WIND_SPEED])
         .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("hour_count"),
@@ -80,7 +82,7 @@ def _day_features(fact: DataFrame) -> DataFrame:
 
 
 def _with_season(days: DataFrame, season_days: int) -> DataFrame:
-    """Add, per feature, the number of the day's ``peers``, their ``scatter``, and its ``excess``."""
+    """Add, per feature, the day's number of ``peers``, their ``scatter`` and its ``excess``."""
     day, shift = F.dayofyear("observation_date"), F.col("shift")
     # Days near New Year also appear a year earlier or later, so that seasons wrap around.
     shifts = (
@@ -88,7 +90,7 @@ def _with_season(days: DataFrame, season_days: int) -> DataFrame:
         .when(day > _DAYS_PER_YEAR - season_days, F.lit([0, -_DAYS_PER_YEAR]))
         .otherwise(F.lit([0]))
     )
-    season = Window.partitionBy("location_id").orderBy("day").rangeBetween(-season_days, season_days)
+    season = along("day").rangeBetween(-season_days, season_days)
     # Precipitation is so lopsided that it is compared on a logarithmic scale.
     compared = {f"{name}_value": F.col(name) for name in FEATURES}
     compared["total_precip_mm_value"] = F.asinh("total_precip_mm")
@@ -113,7 +115,7 @@ def _with_season(days: DataFrame, season_days: int) -> DataFrame:
 
 
 def _z_scores(days: DataFrame) -> dict[str, Column]:
-    """A location's own spread is blended with the typical one, which matters for short histories."""
+    """A location's own spread is blended with the typical one, to steady short histories."""
     variances = (F.try_divide(f"{name}_scatter", F.col(f"{name}_peers") - 1) for name in FEATURES)
     typical = days.agg(*(F.percentile_approx(variance, 0.5) for variance in variances)).first()
 

@@ -4,8 +4,6 @@ The warehouse declares keys but does not enforce them. These views pick one row
 rule, so that joining to them never multiplies fact rows.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,13 @@ from skyledger.functions.geo import on_globe
 
 CALENDAR_YEAR = 2025
 
+PLACE_KEY = ("place_city", "place_address", "place_country")
+
+
+def with_place_key(rows: DataFrame) -> DataFrame:
+    """Add the columns that identify a place: its texts without their case and outer spaces."""
+    return rows.withColumns({key: F.lower(F.trim(key.removeprefix("place_"))) for key in PLACE_KEY})
+
 
 def location_labels(locations: DataFrame) -> DataFrame:
     """Each location's ``city`` and ``country``: its least (country, city), nulls last."""
@@ -53,20 +58,21 @@ def symbol_conditions(symbols: DataFrame) -> DataFrame:
 
 
 def calendar(spark: SparkSession, year: int = CALENDAR_YEAR) -> DataFrame:
-    """One row per day of ``year``, numbered from 1, with ISO weeks."""
-    first, day = date(year, 1, 1), F.col("date")
-    length = (date(year, 12, 31) - first).days + 1
-    return (
-        spark.range(length, numPartitions=1)
-        .withColumn("date", F.date_add(F.lit(first), F.col("id").cast("int")))
-        .select(
-            (F.col("id") + 1).alias("date_id"),
-            day,
-            F.year(day).alias("year"),
-            F.month(day).alias("month"),
-            F.dayofmonth(day).alias("day_of_month"),
-            day_of_week(day).alias("day_of_week"),
-            F.weekofyear(day).alias("week_of_year"),
-            is_weekend(day).alias("is_weekend"),
-        )
+    """One row per day of ``year``, with a ``date_id`` from 1."""
+    days = days_of_years(spark.range(year, year + 1, numPartitions=1).toDF("year"))
+    return days.select(F.dayofyear("date").cast("long").alias("date_id"), "*")
+
+
+def days_of_years(years: DataFrame) -> DataFrame:
+    """Every day of each ``year`` with its calendar attributes. Weeks are ISO weeks."""
+    day = F.col("date")
+    first, last = F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31))
+    return years.select(F.explode(F.sequence(first, last)).alias("date")).select(
+        day,
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.dayofmonth(day).alias("day_of_month"),
+        day_of_week(day).alias("day_of_week"),
+        F.weekofyear(day).alias("week_of_year"),
+        is_weekend(day).alias("is_weekend"),
     )

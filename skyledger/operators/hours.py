@@ -8,12 +8,17 @@ and again costs no more downstream than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOURS_PER_DAY, date_of, from_hour_number
+from skyledger.functions.clock import HOURS_PER_DAY, from_hour_number, hour_number
+from skyledger.operators.series import along
 from skyledger.schemas import HOUR_KEY, MEASURES, SYMBOL
 
+# A location's hours are loaded together, so this many can cross a shuffle as one row. Longer blocks
+# save little more and cost one aggregate per hour and column on every input row.
+BLOCK_HOURS = 8
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all of ``columns``. Unlike ``dropna``, it reaches the scan."""
@@ -46,52 +51,84 @@ def compact(fact: DataFrame) -> DataFrame:
     )
 
 
-def pack_days(
+def distinct_hours(
     fact: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("location_id",)
 ) -> DataFrame:
-    """One row per location and ``observation_date``, each column an array of its 24 hours.
+    """One row per location-hour, for grouping by day or longer.
 
-    Bit ``h`` of ``hour_mask`` tells whether hour ``h`` has a row. The fact is loaded a day at a
-    time, so a day's hours meet in one task, and the shuffle moves one row for every 24.
+    Neighbouring hours stay in one task, so that grouping combines them before its shuffle.
     """
-    slots = (
-        ", ".join(f"max(if(hour = {hour}, {column}, null))" for hour in range(HOURS_PER_DAY))
-        for column in columns
-    )
+    return unpack_hours(pack_hours(fact, columns, keys), columns)
+
+
+def hours_by_location(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per location-hour, placed so that windows over a location need no shuffle.
+
+    Such a window holds at most 8,784 rows per year of history, whatever the fact's size.
+    """
+    return unpack_hours(pack_hours(fact, columns).repartition("location_id"), columns)
+
+
+def hours_with_history(fact: DataFrame, columns: Sequence[str], hours_back: int) -> DataFrame:
+    """One row per location-hour, from which :func:`earlier` reaches up to ``hours_back`` hours."""
+    no_values = F.array_repeat(F.lit(None), BLOCK_HOURS)
+    steps = range(BLOCK_HOURS, hours_back + BLOCK_HOURS, BLOCK_HOURS)
+
+    def newest_first(column: str) -> Column:
+        older = (F.coalesce(block_before(column, hours), no_values) for hours in reversed(steps))
+        return F.reverse(F.concat(*older, column))
+
+    histories = {f"{column}_history": newest_first(column) for column in columns}
+    return unpack_hours(pack_hours(fact, columns).withColumns(histories), columns)
+
+
+def earlier(column: str, hours: int) -> Column:
+    """The location's value exactly that many clock hours before; null if that hour is missing."""
+    return F.get(f"{column}_history", BLOCK_HOURS - 1 + hours - F.col("slot"))
+
+
+def block_before(column: str, hours: int) -> Column:
+    """A packed column of the location's block that starts ``hours`` earlier, if it has one."""
+    return F.first(column).over(along("block_start").rangeBetween(-hours, -hours))
+
+
+def pack_hours(
+    fact: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str] = ("location_id",),
+    span: int = BLOCK_HOURS,
+) -> DataFrame:
+    """One row per location and block of ``span`` hours, each column an array of those hours.
+
+    ``span`` divides a day. A block has an ``observation_date`` and begins at the hour number
+    ``block_start``; bit ``n`` of ``present`` tells whether its hour ``n`` has a row.
+    """
+    hour_no, slot = F.col("hour_no"), F.col("slot")
+    day = F.date_from_unix_date(F.floor(F.col("block_start") / HOURS_PER_DAY).cast("int"))
+
+    def slots(column: str) -> Column:
+        return F.array(*(F.max(F.when(slot == n, F.col(column))) for n in range(span)))
+
     return (
         having(fact, *HOUR_KEY)
-        .withColumns({"observation_date": date_of("validdate"), "hour": F.hour("validdate")})
-        .groupBy(*keys, "observation_date")
+        .withColumn("hour_no", hour_number("validdate"))
+        .withColumn("slot", F.pmod(hour_no, span).cast("int"))
+        .groupBy(*keys, (hour_no - slot).alias("block_start"))
         .agg(
-            F.expr("bit_or(shiftleft(1, hour))").alias("hour_mask"),
-            *(F.expr(f"array({hours})").alias(c) for c, hours in zip(columns, slots, strict=True)),
+            F.expr("bit_or(shiftleft(1, slot))").alias("present"),
+            *(slots(column).alias(column) for column in columns),
         )
+        .withColumn("observation_date", day)
     )
 
 
-def unpack_days(days: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The hours of :func:`pack_days` as rows, with ``hour``, ``hour_no`` and ``validdate``."""
-    first_hour = F.unix_date("observation_date").cast("long") * HOURS_PER_DAY
+def unpack_hours(blocks: DataFrame, columns: Sequence[str], span: int = BLOCK_HOURS) -> DataFrame:
+    """The hours of :func:`pack_hours` as rows, with ``slot``, ``hour_no`` and ``validdate``."""
     return (
-        days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
-        .where(F.bit_get("hour_mask", "hour") == 1)
-        .withColumns({column: F.get(column, "hour") for column in columns})
-        .withColumn("hour_no", first_hour + F.col("hour"))
+        blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
+        .where(F.bit_get("present", "slot") == 1)
+        .withColumns({column: F.get(column, "slot") for column in columns})
+        .withColumn("hour_no", F.col("block_start") + F.col("slot"))
         .withColumn("validdate", from_hour_number("hour_no"))
-        .drop("hour_mask")
+        .drop("present", "block_start")
     )
-
-
-def hours_by_day(
-    fact: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("location_id",)
-) -> DataFrame:
-    """One row per location-hour, placed so that grouping by location and date needs no shuffle."""
-    return unpack_days(pack_days(fact, columns, keys), columns)
-
-
-def hours_by_location(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per location-hour, placed so that windows over a location need no shuffle.
-
-    Such a window holds at most 8,784 rows per year of history, whatever the fact's size.
-    """
-    return unpack_days(pack_days(fact, columns).repartition("location_id"), columns)

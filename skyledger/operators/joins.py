@@ -15,16 +15,14 @@ _ROW_BYTES = 48
 _FIELD_BYTES = 16
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a flat ``table`` of attributes.
 
     The table is measured first. It is broadcast if it is small, and joined by
     :func:`salted_join` if it is not. Either side may be read twice, so neither should be costly
     to compute.
     """
-    if size_in_bytes(table) <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(size_in_bytes(table)):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
@@ -53,6 +51,11 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(size_bytes: int) -> bool:
+    """Whether a table of this size may be sent to every executor."""
+    return size_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """A generous measure of the memory that a flat table takes, from a pass over its rows."""
     row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")

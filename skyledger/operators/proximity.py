@@ -6,13 +6,14 @@ discard the cells that cannot matter. Nothing is capped: only what is provably t
 """
 
 import math
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
-from skyledger.scratch import materialize
+from skyledger.operators.joins import fits_broadcast, salted_join
+from skyledger.scratch import materialize, materialize_counted
 from skyledger.session import shuffle_width
 
 # A cell with more points than this is crowded. Each level divides the cells' side by SPLIT.
@@ -22,8 +23,8 @@ SPLIT = 8
 _MAX_DEPTH = 10
 _POSITION = ("latitude", "longitude")
 
-# The globe's surface crosses about 12,000 cells of this side, so a table of them is always small.
-_BROADCAST_SIDE_KM = 256
+# The memory that one cell or place takes in a hash table, at most.
+_ROW_BYTES = 320
 
 
 def nearest_locations(
@@ -36,7 +37,7 @@ def nearest_locations(
     """
     # Of many locations at one position, only those with the least ids can ever be chosen.
     at_position = Window.partitionBy(*_POSITION).orderBy("location_id")
-    targets = materialize(
+    targets, target_count = materialize_counted(
         locations.withColumn("nth", F.row_number().over(at_position))
         .where(F.col("nth") <= count)
         .select("location_id", geo.point().alias("place"))
@@ -50,13 +51,16 @@ def nearest_locations(
         .withColumn("here", geo.point())
         .withColumn("cell", geo.cell_of(F.col("here"), side))
     )
-    for _ in range(_depth(targets, side)):
+    for cell_count in _cells_per_split(targets, side):
         side /= SPLIT
-        search = _descend(search, _cells(targets, side), count, geo.chord_km(within_km))
+        search = search.withColumnRenamed("cell", "parent")
+        parts = _join_on_cell(search, _cells(targets, side), "parent", cell_count)
+        search = _promising(parts, count, geo.chord_km(within_km))
 
     nearest_first = Window.partitionBy(*_POSITION).orderBy("distance_km", "location_id")
+    targets = targets.withColumn("cell", geo.cell_of(F.col("place"), side))
     return (
-        search.join(targets.withColumn("cell", geo.cell_of(F.col("place"), side)), "cell")
+        _join_on_cell(search, targets, "cell", target_count)
         .withColumn("distance_km", geo.great_circle_km(F.col("here"), F.col("place")))
         .where(F.col("distance_km") <= within_km)
         .select(*_POSITION, "location_id", "distance_km")
@@ -74,7 +78,7 @@ def meeting_tiles(locations: DataFrame, within_km: float) -> tuple[DataFrame, Da
     """
     place, reach = F.col("place"), geo.chord_km(within_km) + geo.SLACK_KM
     side = 2 * reach
-    places = materialize(locations.select("location_id", geo.point().alias("place")))
+    places, count = materialize_counted(locations.select("location_id", geo.point().alias("place")))
     cells = _cells(places, side).select(
         "cell", "box", F.ceil(F.col("points") / CELL_CAPACITY).alias("shards")
     )
@@ -84,14 +88,13 @@ def meeting_tiles(locations: DataFrame, within_km: float) -> tuple[DataFrame, Da
     )
     around = F.array_distinct(F.array(*(geo.cell_of(corner, side) for corner in corners)))
 
-    members = (
-        places.withColumn("cell", geo.cell_of(place, side))
-        .join(cells, "cell")
-        .withColumn("shard", F.pmod(F.xxhash64("location_id"), "shards"))
-    )
+    def in_cells(cell: Column) -> DataFrame:
+        return _join_on_cell(places.withColumn("cell", cell), cells, "cell", count)
+
+    own_shard = F.pmod(F.xxhash64("location_id"), "shards")
+    members = in_cells(geo.cell_of(place, side)).withColumn("shard", own_shard)
     visitors = (
-        places.withColumn("cell", F.explode(around))
-        .join(cells, "cell")
+        in_cells(F.explode(around))
         .where(geo.least_chord_km(geo.point_box(place), F.col("box")) <= reach)
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     )
@@ -112,7 +115,7 @@ def linked_cells(locations: DataFrame, within_km: float) -> tuple[DataFrame, Dat
     places = placed.select("place").distinct()
 
     pairs, certain = _adjacent_cells(_cells(places, side), side, reach), []
-    for _ in range(_depth(places, side)):
+    for _ in _cells_per_split(places, side):
         side /= SPLIT
         finer = _refine(pairs, _cells(places, side), reach)
         certain.append(materialize(finer.where("certain").select("source", "target").distinct()))
@@ -132,44 +135,48 @@ def linked_cells(locations: DataFrame, within_km: float) -> tuple[DataFrame, Dat
     return placed.select("location_id", node.alias("node")), edges.distinct()
 
 
-def _depth(places: DataFrame, side_km: float) -> int:
-    """How often cells of ``side_km`` must be split until none is crowded."""
+def _cells_per_split(places: DataFrame, side_km: float) -> list[int]:
+    """Split cells of ``side_km`` until none is crowded: the occupied cells after each split."""
     cell = geo.cell_of(F.col("place"), side_km / F.pow(F.lit(SPLIT), "level"))
-    last_crowded = (
-        places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_MAX_DEPTH - 1))))
+    levels = sorted(
+        places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_MAX_DEPTH))))
         .groupBy("level", cell)
         .count()
-        .where(F.col("count") > CELL_CAPACITY)
-        .agg(F.max("level"))
-        .first()[0]
+        .groupBy("level")
+        .agg(F.count("*").alias("cells"), F.max("count").alias("fullest"))
+        .collect()
     )
-    return 0 if last_crowded is None else last_crowded + 1
+    return [finer.cells for coarser, finer in pairwise(levels) if coarser.fullest > CELL_CAPACITY]
 
 
 def _cells(places: DataFrame, side_km: float) -> DataFrame:
     """The occupied cells of one level, with the ``parent`` cell, ``points`` and ``box`` of each."""
     place = F.col("place")
-    cells = places.groupBy(
+    return places.groupBy(
         geo.cell_of(place, side_km * SPLIT).alias("parent"),
         geo.cell_of(place, side_km).alias("cell"),
     ).agg(F.count("*").alias("points"), geo.bounding_box(place).alias("box"))
-    return F.broadcast(cells) if side_km >= _BROADCAST_SIDE_KM else cells
 
 
-def _descend(search: DataFrame, cells: DataFrame, count: int, reach_km: float) -> DataFrame:
-    """Replace each position's candidate cells by those of their parts that may hold a winner.
+def _join_on_cell(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -> DataFrame:
+    """Broadcast a table of at most ``table_rows`` if that is small, else spread the busy cells."""
+    if fits_broadcast(table_rows * _ROW_BYTES):
+        return rows.join(F.broadcast(table), key)
+    return salted_join(materialize(rows), table, [key])
+
+
+def _promising(candidates: DataFrame, count: int, reach_km: float) -> DataFrame:
+    """Those of each position's candidate cells that may hold one of its ``count`` nearest.
 
     Taken by their farthest corners, some first few cells hold ``count`` points between them. A cell
-    that begins beyond the last of those corners cannot hold one of the ``count`` nearest.
+    that begins beyond the last of those corners cannot hold a nearer one.
     """
     here, box = geo.point_box(F.col("here")), F.col("box")
     outward = Window.partitionBy(*_POSITION).orderBy("farthest")
     so_far = outward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        search.withColumnRenamed("cell", "parent")
-        .join(cells, "parent")
-        .withColumn("nearest", geo.least_chord_km(here, box))
+        candidates.withColumn("nearest", geo.least_chord_km(here, box))
         .where(F.col("nearest") <= reach_km)
         .withColumn("farthest", geo.greatest_chord_km(here, box))
         .withColumn("enough", F.sum("points").over(so_far) >= count)

@@ -52,6 +52,11 @@ def lacking(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(any_null).withColumn("missing_columns", null_columns(columns))
 
 
+def highest_key(rows: DataFrame, name: str) -> int:
+    """The greatest key that a table has given out, or 0 if it is empty."""
+    return rows.agg(F.max(name)).first()[0] or 0
+
+
 def with_generated_key(rows: DataFrame, name: str, above: int = 0) -> DataFrame:
     """Put a unique, positive 64-bit key greater than ``above`` in front of each row.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.geo import on_globe
-from skyledger.operators.rows import with_generated_key
+from skyledger.operators.rows import highest_key, with_generated_key
 from skyledger.schemas import API_RESPONSES
 from skyledger.scratch import materialize_counted
 from skyledger.sources.provider import Provider, call_provider
@@ -46,7 +46,7 @@ def land_responses(
     waves = math.ceil(count / positions_per_wave)
     for wave in range(waves):
         positions = pending.where(F.pmod(F.xxhash64(*_POSITION), F.lit(waves)) == wave)
-        highest = warehouse.read(RESPONSES).agg(F.max("response_id")).first()[0] or 0
+        highest = highest_key(warehouse.read(RESPONSES), "response_id")
         answers = call_provider(positions, provider, run_time)
         keyed = with_generated_key(answers, "response_id", above=highest)
         landed = warehouse.append(RESPONSES, keyed, new_load_id())

@@ -4,7 +4,7 @@ import hashlib
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
@@ -67,8 +67,10 @@ def load_records(warehouse: Warehouse, folder: str, table: str = POINT_TABLE) ->
     else:
         records = reader.json(folder, dropFieldIfAllNull=True)
         untyped = [field for field in POINT_RECORD if field.name not in records.columns]
-        records = records.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in untyped))
-    return warehouse.append(table, records, _load_id_of(folder)).rows
+        records = records.withColumns({f.name: F.lit(None).cast(f.dataType) for f in untyped})
+    loaded = warehouse.append(table, records, _load_id_of(folder)).rows
+    log.info("loaded %d records into %s", loaded, table)
+    return loaded
 
 
 def load_point_runs(warehouse: Warehouse, fetches: DataFrame, records_folder: str) -> PointLoad:
@@ -89,7 +91,7 @@ def load_point_runs(warehouse: Warehouse, fetches: DataFrame, records_folder: st
 def load_messages(
     warehouse: Warehouse, messages: DataFrame, load_id: str | None = None
 ) -> MessageLoad:
-    """Append the readings in JSON messages to a typed table. A broken message is set aside whole."""
+    """Append the readings in JSON messages to a typed table, and set broken messages aside."""
     load_id = load_id or new_load_id()
     broken = F.when(F.col("records").isNull(), F.struct("run_ts", "payload"))
     rows = materialize(
@@ -127,20 +129,26 @@ def daily_documents(fact: DataFrame) -> DataFrame:
             F.col("count").alias("copies"),
         )
     )
+
+    def spelled_out(version: Column) -> Column:
+        record = F.to_json(version["record"], {"ignoreNullFields": "false"})
+        return F.array_join(F.array_repeat(record, version["copies"].cast("int")), ",")
+
     in_order = F.sort_array(F.collect_list(F.struct("record.validdate", "record", "copies")))
-    records = F.transform(in_order, lambda v: F.array_repeat(v["record"], v["copies"].cast("int")))
+    records = F.array_join(F.transform(in_order, spelled_out), ",")
     return versions.groupBy(*DAY_KEY).agg(
         F.sum("copies").alias("record_count"),
         F.min("record.validdate").alias("first_ms"),
         F.max("record.validdate").alias("last_ms"),
-        F.to_json(F.flatten(records), {"ignoreNullFields": "false"}).alias("payload"),
+        F.concat(F.lit("["), records, F.lit("]")).alias("payload"),
     )
 
 
 def export_documents(warehouse: Warehouse, fact: DataFrame, folder: str | None = None) -> Export:
     """Write :func:`daily_documents` under ``folder`` and make them the current export.
 
-    The ``weather_documents`` table shows an earlier export until this one is complete.
+    The ``weather_documents`` table shows an earlier export until this one is complete. A reader
+    without the catalog takes the last subfolder, by name, that has a ``_SUCCESS`` file.
     """
     written = warehouse.replace(EXPORT_TABLE, daily_documents(fact), under=folder)
     records = warehouse.read(EXPORT_TABLE).agg(F.sum("record_count")).first()[0] or 0

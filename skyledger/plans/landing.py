@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.clock import month_start
+from skyledger.functions.clock import date_of
 from skyledger.operators.hours import having
 from skyledger.operators.joins import lookup
 from skyledger.operators.rows import conform, lacking, latest_per_key, null_columns, plain_name
@@ -20,7 +20,9 @@ from skyledger.schemas import (
 )
 from skyledger.scratch import materialize
 from skyledger.warehouse import LOAD_ID, FactTable, Warehouse, new_load_id
-from skyledger.warehouse.fact import LAYOUT, MONTH, partitions_of
+from skyledger.warehouse.catalog import partitions_of
+from skyledger.warehouse.dated import distinct_dates
+from skyledger.warehouse.fact import LAYOUT
 from skyledger.warehouse.names import QUARANTINE
 
 log = logging.getLogger(__name__)
@@ -98,18 +100,19 @@ def upsert_fact(warehouse: Warehouse, landed: DataFrame) -> Merge:
     fact, load_id = FactTable(warehouse), new_load_id()
     landed = conform(landed, WEATHER_LANDING)
     required = ("location_id", *REQUIRED_COLUMNS)
-    set_aside = _keep_aside(warehouse, lacking(landed, required), load_id)
+    incomplete = not_yet_in(warehouse, MERGE_SET_ASIDE, lacking(landed, required))
+    set_aside = warehouse.append(MERGE_SET_ASIDE, incomplete, load_id).rows
     winners = materialize(latest_per_key(having(landed, *required), HOUR_KEY))
 
-    months = [row[0] for row in winners.select(month_start("validdate")).distinct().collect()]
-    held = fact.stored().where(F.col(MONTH).isin(*months)).select(*HOUR_KEY, *LAYOUT)
+    fact.declare()
+    held = fact.on_dates(distinct_dates(winners, date_of("validdate"))).select(*HOUR_KEY, *LAYOUT)
     superseded = materialize(
         lookup(held, winners.select(*HOUR_KEY), HOUR_KEY, "left_semi").distinct()
     )
     updated_keys = superseded.select(*HOUR_KEY).distinct()
 
     merged = fact.append(winners, load_id)
-    if touched := partitions_of(superseded):
+    if touched := partitions_of(superseded, LAYOUT):
         remaining = lookup(fact.in_partitions(touched), updated_keys, HOUR_KEY, "left_anti")
         fact.rewrite(touched, remaining)
 
@@ -131,8 +134,8 @@ def merged_fact(warehouse: Warehouse, merge: Merge) -> DataFrame:
     return kept.select(*FACT_COLUMNS, F.lit("kept").alias("outcome")).unionByName(merged)
 
 
-def _keep_aside(warehouse: Warehouse, rows: DataFrame, load_id: str) -> int:
-    """Add the rows that no earlier merge has set aside."""
-    if warehouse.exists(MERGE_SET_ASIDE):
-        rows = rows.join(warehouse.read(MERGE_SET_ASIDE), "landing_id", "left_anti")
-    return warehouse.append(MERGE_SET_ASIDE, rows, load_id).rows
+def not_yet_in(warehouse: Warehouse, table: str, landed: DataFrame) -> DataFrame:
+    """The landed rows whose ``landing_id`` a side table does not hold yet."""
+    if not warehouse.exists(table):
+        return landed
+    return landed.join(warehouse.read(table), "landing_id", "left_anti")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import on_globe
+from skyledger.operators.dimensions import PLACE_KEY, with_place_key
 from skyledger.operators.joins import lookup
-from skyledger.operators.rows import null_columns, with_generated_key
+from skyledger.operators.rows import highest_key, null_columns, with_generated_key
 from skyledger.schemas import LOCATION_DIM, STORES
 from skyledger.scratch import materialize
 from skyledger.sources.seed import parse_seed
@@ -19,8 +20,6 @@ log = logging.getLogger(__name__)
 REJECTED_SEED_LINES = "stores_rejected_lines"
 SET_ASIDE_STORES = "stores_set_aside"
 
-_PLACE = {"place_city": "city", "place_address": "address", "place_country": "country"}
-
 
 @dataclass(frozen=True)
 class SeedLoad:
@@ -46,7 +45,7 @@ def insert_locations(
 ) -> DataFrame:
     """Append every shop under a new id above all earlier ones, and return the rows as stored."""
     load_id = load_id or new_load_id()
-    highest = warehouse.read(names.LOCATIONS).agg(F.max("location_id")).first()[0] or 0
+    highest = highest_key(warehouse.read(names.LOCATIONS), "location_id")
     keyed = with_generated_key(stores.select(STORES.names), "location_id", above=highest)
     log.info("inserted %d locations", warehouse.append(names.LOCATIONS, keyed, load_id).rows)
     return warehouse.read(names.LOCATIONS, [load_id])
@@ -68,39 +67,35 @@ def upsert_locations(warehouse: Warehouse, stores: DataFrame) -> DataFrame:
         SET_ASIDE_STORES, stores.where(problem.isNotNull()).withColumn("problem", problem)
     )
     shops = materialize(
-        _with_place(stores.where(problem.isNull()))
-        .groupBy(*_PLACE)
+        with_place_key(stores.where(problem.isNull()))
+        .groupBy(*PLACE_KEY)
         .agg(F.min(F.struct("latitude", "longitude", "city", "address", "country")).alias("shop"))
-        .select(*_PLACE, "shop.*")
+        .select(*PLACE_KEY, "shop.*")
     )
 
-    earlier = materialize(_moved_to(shops, _with_place(warehouse.stored(names.LOCATIONS))))
+    earlier = materialize(_moved_to(shops, with_place_key(warehouse.stored(names.LOCATIONS))))
     changed = earlier.where(F.col("outcome") == "updated").select(LOAD_ID).distinct().collect()
     rewritten = earlier.where(F.col(LOAD_ID).isin(*(row[LOAD_ID] for row in changed)))
     warehouse.replace_partitions(
         names.LOCATIONS, rewritten.select(*LOCATION_DIM.names, LOAD_ID), [LOAD_ID]
     )
 
-    unknown = shops.join(earlier.select(*_PLACE).distinct(), list(_PLACE), "left_anti")
+    unknown = shops.join(earlier.select(*PLACE_KEY).distinct(), list(PLACE_KEY), "left_anti")
     inserted = insert_locations(warehouse, unknown).withColumn("outcome", F.lit("inserted"))
     return earlier.select(
         "location_id", F.col("location_id").alias("previous_id"), *STORES.names, "outcome"
     ).unionByName(inserted, allowMissingColumns=True)
 
 
-def _with_place(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({key: F.lower(F.trim(text)) for key, text in _PLACE.items()})
-
-
 def _moved_to(shops: DataFrame, locations: DataFrame) -> DataFrame:
-    targets = shops.select(
-        *_PLACE, F.col("latitude").alias("new_latitude"), F.col("longitude").alias("new_longitude")
+    targets = shops.select(*PLACE_KEY, "latitude", "longitude").withColumnsRenamed(
+        {"latitude": "new_latitude", "longitude": "new_longitude"}
     )
     latitude = F.coalesce("new_latitude", "latitude")
     longitude = F.coalesce("new_longitude", "longitude")
     stays = latitude.eqNullSafe(F.col("latitude")) & longitude.eqNullSafe(F.col("longitude"))
     return (
-        lookup(locations, targets, list(_PLACE))
+        lookup(locations, targets, PLACE_KEY)
         .withColumn("outcome", F.when(stays, "kept").otherwise("updated"))
         .withColumns({"latitude": latitude, "longitude": longitude})
         .drop("new_latitude", "new_longitude")

@@ -11,10 +11,10 @@ from skyledger.functions.clock import as_utc, date_of, month_start, wall_time
 from skyledger.operators.hours import compact, having
 from skyledger.operators.rows import lacking
 from skyledger.schemas import FACT_COLUMNS, HOUR_KEY, REQUIRED_COLUMNS
-from skyledger.warehouse import DatedTable, FactTable, Warehouse, new_load_id
-from skyledger.warehouse.catalog import partition_name
+from skyledger.warehouse import FactTable, Warehouse, new_load_id
+from skyledger.warehouse.catalog import partitions_of
 from skyledger.warehouse.dated import DATE
-from skyledger.warehouse.fact import MONTH, partitions_of
+from skyledger.warehouse.fact import LAYOUT, MONTH
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,11 @@ class Promotion:
 def compact_fact(warehouse: Warehouse, fact: DataFrame) -> Compaction:
     """Rewrite ``fact`` as ``weather_fact_compact``: one row per location-hour, filed by date."""
     set_aside = warehouse.replace(COMPACT_SET_ASIDE, lacking(fact.select(*FACT_COLUMNS), HOUR_KEY))
-    hours = compact(fact).withColumn(DATE, date_of("validdate"))
-    written = DatedTable(warehouse, COMPACT_FACT).replace_dates(hours, drop_others=True)
+    # Rebalancing gathers a small date into one file and splits a large one over many tasks.
+    hours = compact(fact).withColumn(DATE, date_of("validdate")).hint("rebalance", DATE)
+    written = warehouse.replace_partitions(
+        COMPACT_FACT, hours, [DATE], replacing=warehouse.partitions(COMPACT_FACT)
+    )
     report = Compaction(written.rows, set_aside.rows)
     log.info("%s", report)
     return report
@@ -73,7 +76,7 @@ def archive_old_hours(warehouse: Warehouse, cutoff: datetime, folder: str | None
         under=folder,
     )
     if archived.rows:
-        touched = partitions_of(old)
+        touched = partitions_of(old, LAYOUT)
         fact.rewrite(touched, fact.in_partitions(touched).where(~is_old))
     log.info("archived %d rows", archived.rows)
     return archived.rows
@@ -115,5 +118,4 @@ def _still_live(warehouse: Warehouse, live: DataFrame) -> set[str]:
     if not warehouse.exists(ARCHIVE):
         return set()
     newest = warehouse.stored(ARCHIVE).agg(F.max(MONTH)).first()[0]
-    names = live.where(F.col(MONTH) <= newest).select(partition_name([MONTH, _ORIGIN])).distinct()
-    return {row[0] for row in names.collect()}
+    return partitions_of(live.where(F.col(MONTH) <= newest), [MONTH, _ORIGIN])

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.dimensions import calendar
 from skyledger.operators.rows import plain_name
 from skyledger.plans import extract, handover, landing, locations, maintenance, refresh, setup
 from skyledger.plans.daily_run import run_day
@@ -41,6 +42,15 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_counts({**dimensions, FACT: FactTable(warehouse).read()})
 
 
+def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension once it covers every year in which the fact has an hour."""
+    warehouse = sandbox.staging(spark)
+    sandbox.attach(warehouse, data_dir, FACT)
+    warehouse.replace(CALENDAR, calendar(spark))
+    setup.extend_calendar(warehouse)
+    return warehouse.read(CALENDAR)
+
+
 def load_store_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop table loaded from CSV lines."""
     warehouse = sandbox.staging(spark)

@@ -26,12 +26,15 @@ def refresh_daily(warehouse: Warehouse, landed: DataFrame, load_id: str) -> list
     """Append ``landed`` to the fact, roll up again the dates it touches, and return those dates.
 
     ``load_id`` names the delivery. The fact takes a load only once and the dates are recomputed
-    from the fact, so a repeated or resumed refresh counts no row twice.
+    from the fact, so a repeated or resumed refresh counts no row twice. A daily table that was
+    never built is built in full.
     """
-    fact = FactTable(warehouse)
+    fact, daily = FactTable(warehouse), DatedTable(warehouse, DAILY_BY_DATE)
     validated_append(warehouse, landed, load_id)
     dates = distinct_dates(fact.read([load_id]), date_of("validdate"))
-    if dates:
-        DatedTable(warehouse, DAILY_BY_DATE).replace_dates(roll_up_days(fact.on_dates(dates)))
+    if not warehouse.partitions(DAILY_BY_DATE):
+        build_daily(warehouse)
+    elif dates:
+        daily.replace_dates(roll_up_days(fact.on_dates(dates)))
     log.info("refreshed %d dates", len(dates))
     return dates

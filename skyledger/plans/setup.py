@@ -1,12 +1,13 @@
-"""One-off setup of a schema: the empty fact and the three dimensions."""
+"""Setting up a schema: the empty fact and the three dimensions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators.dimensions import CALENDAR_YEAR, calendar
-from skyledger.operators.rows import with_generated_key
+from skyledger.operators.dimensions import CALENDAR_YEAR, calendar, days_of_years
+from skyledger.operators.rows import highest_key, with_generated_key
 from skyledger.schemas import CONDITION_DIM, DATE_DIM, LOCATION_DIM, WEATHER_SYMBOLS
 from skyledger.warehouse import FactTable, Warehouse
-from skyledger.warehouse.names import CALENDAR, CONDITIONS, LOCATIONS
+from skyledger.warehouse.names import CALENDAR, CONDITIONS, FACT, LOCATIONS
 
 # The standard weather symbols: code, main condition and description.
 STANDARD_SYMBOLS = (
@@ -66,3 +67,15 @@ def create_warehouse(
             keyed = with_generated_key(rows.select(schema.names[1:]), schema.names[0])
             warehouse.append(table, keyed.to(schema), "setup")
     warehouse.replace(CALENDAR, calendar(warehouse.spark, year).to(DATE_DIM))
+
+
+def extend_calendar(warehouse: Warehouse) -> int:
+    """Add every year in which the fact has an hour to the calendar, and return the days it holds.
+
+    Days that it had keep their ids. Without this, a new year's hours find no calendar row.
+    """
+    known = warehouse.read(CALENDAR)
+    years = warehouse.read(FACT).select(F.year("validdate").alias("year")).distinct()
+    missing = days_of_years(years).join(known, "date", "left_anti")
+    added = with_generated_key(missing, "date_id", above=highest_key(known, "date_id"))
+    return warehouse.replace(CALENDAR, known.unionByName(added)).rows

@@ -28,13 +28,14 @@ def daily_completeness(fact: DataFrame) -> DataFrame:
     """
     hour_bit = F.expr("shiftleft(1, hour(validdate))")
     with_measure = (F.bit_or(F.when(F.col(m).isNotNull(), F.col("hour_bit"))) for m in MEASURES)
+    with_all_measures = reduce(Column.bitwiseAND, with_measure)
     days = (
         having(fact, *HOUR_KEY)
         .withColumn("hour_bit", hour_bit)
         .groupBy("location_id", date_of("validdate").alias("observation_date"))
         .agg(
             F.bit_count(F.bit_or("hour_bit")).cast("long").alias("hours_present"),
-            F.bit_count(reduce(Column.bitwiseAND, with_measure)).cast("long").alias("hours_complete"),
+            F.bit_count(with_all_measures).cast("long").alias("hours_complete"),
         )
     )
     status = (

@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
+from skyledger.functions.geo import on_globe
+from skyledger.operators.components import connected_components
+from skyledger.operators.dimensions import PLACE_KEY, with_place_key
+from skyledger.operators.hours import having
+from skyledger.operators.joins import lookup
 from skyledger.operators.rows import null_columns
 from skyledger.schemas import HOUR_KEY, SYMBOL
 
@@ -68,7 +73,10 @@ def orphan_check(
         ("condition", F.col(SYMBOL), symbols.select("symbol_code")),
         ("calendar", date_of("validdate"), calendar.select("date").toDF("observation_date")),
     )
-    found = (orphans(fact, v, known).withColumn("dimension_name", F.lit(n)) for n, v, known in checks)
+    found = (
+        orphans(fact, value, known).withColumn("dimension_name", F.lit(name))
+        for name, value, known in checks
+    )
     return reduce(_union, found).select(
         "dimension_name",
         "location_id",
@@ -78,3 +86,29 @@ def orphan_check(
         "first_hour",
         "last_hour",
     )
+
+
+def duplicate_locations(locations: DataFrame) -> DataFrame:
+    """The ids that stand for the same place as a lesser id, each with that ``original_id``.
+
+    Two ids are the same place if they share an address or a possible position, directly or through
+    other ids. Each id is linked only to the least id of what it shares, never to all of them.
+    """
+
+    def links(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        ids = having(rows, *key).select(*key, F.col("location_id").alias("source"))
+        least = ids.groupBy(*key).agg(F.min("source").alias("target"))
+        return lookup(ids, least, key).where(F.col("source") != F.col("target")).drop(*key)
+
+    position = ("latitude", "longitude")
+    same_address = links(with_place_key(locations), PLACE_KEY)
+    same_position = links(locations.where(on_globe(*position)), position)
+    members = connected_components(same_address.unionByName(same_position).distinct())
+    places = members.groupBy("component").agg(
+        F.min("node").alias("original_id"), F.count("*").alias("id_count")
+    )
+    return (
+        lookup(members, places, ["component"])
+        .where(F.col("node") != F.col("original_id"))
+        .select(F.col("node").alias("location_id"), "original_id", "id_count")
+    )

@@ -16,7 +16,7 @@ _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table and column: the table's rows, and the column's nulls and distinct values."""
+    """Per table and column: the table's rows, and the column's nulls and distinct values."""
 
     def counts(name: str, table: DataFrame) -> DataFrame:
         per_column = (

@@ -47,6 +47,11 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_check(*tables, calendar(spark))
 
 
+def duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location ids that stand for a place which already has one."""
+    return integrity.duplicate_locations(read_table(spark, data_dir, "location_dim"))
+
+
 def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physically impossible values in the landed rows."""
     return readings.range_check(read_table(spark, data_dir, "weather_landing"))

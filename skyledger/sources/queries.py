@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources import points
+from skyledger.sources import audit, points
 from skyledger.sources.messages import infer_fields
-from skyledger.sources.responses import run_report
 from skyledger.sources.runs import recorded_run_times, request_grid
 from skyledger.sources.snapshot import read_table, read_tables
 
@@ -17,8 +16,17 @@ def run_window_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each recorded run found, fetched and brought."""
-    locations, responses = read_tables(spark, data_dir, "location_dim", "api_responses")
-    return run_report(locations, responses, recorded_run_times(responses))
+    return audit.run_report(*read_tables(spark, data_dir, "location_dim", "api_responses"))
+
+
+def response_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each run's successful answers were usable, and why the others were not."""
+    return audit.line_report(read_table(spark, data_dir, "api_responses"))
+
+
+def failing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations whose newest call failed, and since when."""
+    return audit.failing_locations(*read_tables(spark, data_dir, "location_dim", "api_responses"))
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:

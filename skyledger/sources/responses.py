@@ -4,18 +4,18 @@ from collections.abc import Sequence
 from datetime import datetime
 from http import HTTPStatus
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
 from skyledger.functions.values import parse_instant, parse_integer, parse_number
-from skyledger.operators.hours import having
 from skyledger.operators.joins import lookup, salted_join
 from skyledger.operators.layout import spread, with_column_once
 from skyledger.schemas import MEASURES, SYMBOL
-from skyledger.sources.runs import planned_calls, run_array, window_columns
+from skyledger.sources.runs import planned_calls, window_columns
 
 OK = HTTPStatus.OK.value
+USABLE = "usable"
 
 _CALL_KEY = ("run_ts", "latitude", "longitude")
 _PARSERS = {
@@ -55,8 +55,8 @@ def match_calls(
     )
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """The usable CSV lines of the successful answers, typed, with ``response_id`` and ``run_ts``.
+def judge_lines(responses: DataFrame) -> DataFrame:
+    """Each CSV line of the successful answers: ``response_id``, ``run_ts``, ``row``, ``verdict``.
 
     Each body has a header of its own, and columns are found by its names. A line is usable if it
     has as many fields as the header, a position, and an hour within the run's window. A measure
@@ -70,50 +70,31 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     reading = F.struct(
         *(parse(F.get("fields", f"slots.{name}")).alias(name) for name, parse in _PARSERS.items())
     )
+    moment = F.col("row.validdate")
+    verdict = (
+        F.when(F.size("fields") != F.col("slots.width"), "wrong_field_count")
+        .when(F.col("row.lat").isNull() | F.col("row.lon").isNull(), "no_position")
+        .when(moment.isNull(), "unreadable_time")
+        .when(~moment.between(F.col("window_start"), F.col("window_end")), "outside_window")
+        .otherwise(USABLE)
+    )
 
     rows = spread(responses.where(F.col("http_status") == OK)).withColumns(window_columns())
     rows = with_column_once(rows, "lines", F.split("body", r"\r?\n"))
     rows = with_column_once(with_column_once(rows, "header", header), "slots", slots)
     rows = rows.withColumn("line", F.explode(F.slice("lines", 2, F.size("lines"))))
-    rows = with_column_once(rows, "fields", F.split("line", ","))
-    rows = with_column_once(rows.where(F.size("fields") == F.col("slots.width")), "row", reading)
-    in_window = F.col("row.validdate").between(F.col("window_start"), F.col("window_end"))
-    return having(rows.where(in_window).select("response_id", "run_ts", "row.*"), "lat", "lon")
+    rows = with_column_once(rows.where(F.col("line") != ""), "fields", F.split("line", ","))
+    rows = with_column_once(rows, "row", reading)
+    return rows.select("response_id", "run_ts", "row", verdict.alias("verdict"))
+
+
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """The usable lines of :func:`judge_lines`, typed, with ``response_id`` and ``run_ts``."""
+    usable = judge_lines(responses).where(F.col("verdict") == USABLE)
+    return usable.select("response_id", "run_ts", "row.*")
 
 
 def fetched_rows(calls: DataFrame, responses: DataFrame) -> DataFrame:
     """The fact rows that the calls of :func:`match_calls` brought, with their ``run_ts``."""
     fetched = calls.where(F.col("outcome") == "fetched").select("response_id", "location_id")
     return salted_join(fetched, parse_bodies(responses), ["response_id"]).drop("response_id")
-
-
-def run_report(
-    locations: DataFrame, responses: DataFrame, run_times: Sequence[datetime]
-) -> DataFrame:
-    """One row per run: its window, what became of its locations, and the rows it brought."""
-
-    def locations_that_were(outcome: str) -> Column:
-        return F.sum(F.when(F.col("outcome") == outcome, F.col("locations"))).alias(outcome)
-
-    per_answer = (
-        match_calls(locations, responses, run_times)
-        .groupBy("run_ts", "response_id", "outcome")
-        .agg(F.count("*").alias("locations"))
-    )
-    lines = parse_bodies(of_runs(responses, run_times)).groupBy("response_id").count()
-    totals = (
-        per_answer.join(lines, "response_id", "left")
-        .groupBy("run_ts")
-        .agg(
-            F.sum("locations").alias("locations"),
-            *map(locations_that_were, ("unanswered", "failed", "fetched")),
-            F.sum(F.col("locations") * F.col("count")).alias("rows_loaded"),
-        )
-    )
-    runs = locations.sparkSession.tvf.explode(run_array(run_times)).toDF("run_ts")
-    return (
-        runs.withColumns(window_columns())
-        .join(totals, "run_ts", "left")
-        .fillna(0)
-        .withColumn("status", F.when(F.col("rows_loaded") > 0, "loaded").otherwise("no_data"))
-    )

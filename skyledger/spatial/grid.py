@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import from_hour_number, hour_number
 from skyledger.functions.geo import on_globe
 from skyledger.operators.components import connected_components
-from skyledger.operators.hours import having, hours_by_day
+from skyledger.operators.hours import distinct_hours, having
 from skyledger.schemas import PRECIPITATION, TEMPERATURE
 from skyledger.scratch import materialize
 
@@ -27,7 +27,7 @@ def grid_daily(fact: DataFrame) -> DataFrame:
         {"cell_lat": _index("lat") / CELLS_PER_DEGREE, "cell_lon": _index("lon") / CELLS_PER_DEGREE}
     )
     return (
-        hours_by_day(placed, [TEMPERATURE, PRECIPITATION], keys=[*cell, "location_id"])
+        distinct_hours(placed, [TEMPERATURE, PRECIPITATION], keys=[*cell, "location_id"])
         .groupBy(*cell, "location_id", "observation_date")
         .agg(F.avg(TEMPERATURE).alias("mean_t"), F.sum(PRECIPITATION).alias("total_precip"))
         .groupBy(*cell, "observation_date")
@@ -45,7 +45,8 @@ def rain_systems(fact: DataFrame, min_mm: float = 1.0) -> DataFrame:
 
     The grid wraps around at longitude 180.
     """
-    rainy = having(fact, "validdate").where(on_globe("lat", "lon") & (F.col(PRECIPITATION) >= min_mm))
+    placed = having(fact, "validdate").where(on_globe("lat", "lon"))
+    rainy = placed.where(F.col(PRECIPITATION) >= min_mm)
     hour, row, column = F.col("hour"), F.col("row"), F.col("column")
     wet = materialize(
         rainy.groupBy(

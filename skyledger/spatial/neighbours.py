@@ -6,10 +6,11 @@ Hours travel through the joins packed into arrays, and become rows again only wh
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import HOURS_PER_DAY
 from skyledger.functions.geo import great_circle_km
 from skyledger.functions.values import percentile_of_sorted
 from skyledger.operators.dimensions import location_positions
-from skyledger.operators.hours import having, pack_days
+from skyledger.operators.hours import having, pack_hours
 from skyledger.operators.joins import salted_join
 from skyledger.operators.layout import with_column_once
 from skyledger.operators.proximity import meeting_tiles, nearest_locations
@@ -46,7 +47,8 @@ def neighbour_check(
     """
     links = materialize(nearest_neighbours(locations, neighbours, within_km))
     days = _temperature_days(fact)
-    lent = salted_join(links, days.withColumnRenamed("location_id", "neighbour_id"), ["neighbour_id"])
+    to_lend = days.withColumnRenamed("location_id", "neighbour_id")
+    lent = salted_join(links, to_lend, ["neighbour_id"])
 
     def day_of(rank_no: int) -> Column:
         return F.first(F.when(F.col("rank_no") == rank_no, F.col("hours")), ignorenulls=True)
@@ -63,7 +65,8 @@ def neighbour_check(
         .where(F.col("value").isNotNull() & (voters >= 2))
     )
     # Nulls sort first, so the values are the array's last elements.
-    hours = with_column_once(hours, "votes", F.slice(F.sort_array(F.array(*theirs)), -voters, voters))
+    votes = F.slice(F.sort_array(F.array(*theirs)), -voters, voters)
+    hours = with_column_once(hours, "votes", votes)
     departure = F.col("value") - percentile_of_sorted(F.col("votes"), 0.5)
     return hours.groupBy(*DAY_KEY).agg(
         F.count("*").alias("checked_hours"),
@@ -79,10 +82,11 @@ def neighbour_correlation(
 
     A quarter of a location's series is sent once to each tile it visits, not once per partner.
     """
+    hours_per_date = F.map_from_entries(F.collect_list(F.struct("observation_date", "hours")))
     quarters = (
         _temperature_days(fact)
         .groupBy("location_id", F.trunc("observation_date", "quarter").alias("quarter"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("observation_date", "hours"))).alias("days"))
+        .agg(hours_per_date.alias("days"))
     )
 
     def side(tiles: DataFrame, name: str) -> DataFrame:
@@ -123,5 +127,5 @@ def neighbour_correlation(
 
 
 def _temperature_days(fact: DataFrame) -> DataFrame:
-    days = pack_days(having(fact, TEMPERATURE), [TEMPERATURE])
+    days = pack_hours(having(fact, TEMPERATURE), [TEMPERATURE], span=HOURS_PER_DAY)
     return days.select(*DAY_KEY, F.col(TEMPERATURE).alias("hours"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import on_globe
 from skyledger.functions.values import weighted_mean
 from skyledger.operators.dimensions import location_positions
-from skyledger.operators.hours import hours_by_day
+from skyledger.operators.hours import distinct_hours
 from skyledger.operators.joins import lookup, salted_join
 from skyledger.operators.proximity import nearest_locations
 from skyledger.schemas import DAY_KEY, PRECIPITATION, TEMPERATURE
@@ -32,7 +32,7 @@ def store_daily_weather(
     neighbours: int = 3,
     within_km: float = 50.0,
 ) -> DataFrame:
-    """Daily temperature and precipitation per shop position, weighted by inverse squared distance."""
+    """Daily temperature and precipitation per shop position, by inverse squared distance."""
     placed = stores.where(on_globe(*_POSITION))
     weight = 1 / F.pow(F.greatest("distance_km", F.lit(MIN_DISTANCE_KM)), 2)
     weights = materialize(
@@ -41,7 +41,7 @@ def store_daily_weather(
         )
     )
     days = (
-        hours_by_day(fact, [TEMPERATURE, PRECIPITATION])
+        distinct_hours(fact, [TEMPERATURE, PRECIPITATION])
         .groupBy(*DAY_KEY)
         .agg(F.avg(TEMPERATURE).alias("mean_t"), F.sum(PRECIPITATION).alias("total_precip"))
     )

@@ -8,16 +8,16 @@ from skyledger.functions.clock import date_of
 from skyledger.operators.dimensions import location_labels
 from skyledger.operators.hours import having
 from skyledger.operators.rows import ARRIVAL_ORDER, latest_per_key
-from skyledger.plans.landing import quarantine, validate
+from skyledger.plans.landing import not_yet_in, quarantine, validate
 from skyledger.plans.transform import daily_measures, with_place_names
 from skyledger.schemas import DAY_KEY, FACT_COLUMNS, HOUR_KEY, MEASURES
 from skyledger.streaming.feed import Feed
-from skyledger.streaming.sinks import merge_hours, upsert
+from skyledger.streaming.sinks import log_hours, upsert
 from skyledger.warehouse import DatedTable, FactTable, Warehouse, new_load_id
 from skyledger.warehouse.dated import distinct_dates
 from skyledger.warehouse.names import LOCATIONS, QUARANTINE
 
-LATEST_HOURS = "live_latest_hours"
+HOUR_LOG = "live_hour_log"
 LIVE_DAILY = "live_weather_daily"
 LATEST_CONDITIONS = "live_latest_conditions"
 
@@ -34,29 +34,32 @@ def ingest_fact(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     def store(checked: DataFrame) -> None:
         load_id = new_load_id()
         rejected = checked.where(F.col("outcome") == "rejected")
-        if warehouse.exists(QUARANTINE):
-            rejected = rejected.join(warehouse.read(QUARANTINE), "landing_id", "left_anti")
-        quarantine(warehouse, rejected, load_id)
+        quarantine(warehouse, not_yet_in(warehouse, QUARANTINE, rejected), load_id)
 
         accepted = checked.where(F.col("outcome") == "loaded").select(*FACT_COLUMNS)
         if dates := distinct_dates(accepted, date_of("validdate")):
-            fact.append(accepted.distinct().subtract(fact.on_dates(dates)), load_id)
+            held = fact.on_dates(dates).select(*FACT_COLUMNS).distinct()
+            fact.append(accepted.distinct().subtract(held), load_id)
 
     return feed.start(validate(feed.read(warehouse.spark)), store)
 
 
 def follow_daily_weather(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Keep ``live_weather_daily`` equal to the roll-up of the latest version of every hour."""
-    hours, days = DatedTable(warehouse, LATEST_HOURS), DatedTable(warehouse, LIVE_DAILY)
+    """Keep ``live_weather_daily`` equal to the roll-up of the latest version of every hour.
+
+    A batch adds its own hours to a log, and only the location-days it touches are rolled up again.
+    """
+    hours, days = DatedTable(warehouse, HOUR_LOG), DatedTable(warehouse, LIVE_DAILY)
 
     def store(batch: DataFrame) -> None:
-        dates = merge_hours(hours, batch, lambda rows: latest_per_key(rows, HOUR_KEY))
+        touched = log_hours(hours, latest_per_key(batch, HOUR_KEY))
         rolled_up = (
-            hours.read(dates)
+            latest_per_key(hours.of_days(touched), HOUR_KEY)
             .groupBy(*DAY_KEY)
             .agg(F.count("*").alias("hour_count"), *daily_measures())
         )
-        days.replace_dates(with_place_names(rolled_up, location_labels(warehouse.read(LOCATIONS))))
+        labels = location_labels(warehouse.read(LOCATIONS))
+        days.replace_days(touched, with_place_names(rolled_up, labels))
 
     landed = having(feed.read(warehouse.spark), *HOUR_KEY)
     return feed.start(landed.select(*HOUR_KEY, *ARRIVAL_ORDER, *MEASURES), store)

@@ -1,7 +1,5 @@
 """Watching the feed for heavy rain, for frost, and for a failing provider."""
 
-from collections.abc import Collection
-from datetime import date, timedelta
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame, Window
@@ -12,14 +10,21 @@ from pyspark.sql.types import StructType
 from skyledger.functions.clock import date_of, hour_number, month_start
 from skyledger.operators.hours import having, merge_repeats
 from skyledger.operators.series import along
-from skyledger.schemas import API_RESPONSES, HOUR_KEY, POSSIBLE_RANGES, PRECIPITATION, TEMPERATURE
+from skyledger.schemas import (
+    API_RESPONSES,
+    DAY_KEY,
+    HOUR_KEY,
+    POSSIBLE_RANGES,
+    PRECIPITATION,
+    TEMPERATURE,
+)
 from skyledger.sources.responses import OK
 from skyledger.streaming.feed import Feed
-from skyledger.streaming.sinks import merge_hours, upsert
+from skyledger.streaming.sinks import log_hours, upsert
 from skyledger.warehouse import DatedTable, Warehouse
 from skyledger.warehouse.dated import DATE
 
-RAIN_HOURS = "live_rain_hours"
+RAIN_LOG = "live_rain_log"
 RAIN_ALERTS = "live_rain_alerts"
 FROST_EPISODES = "live_frost_episodes"
 FETCH_HEALTH = "live_fetch_health"
@@ -43,20 +48,21 @@ def heavy_periods(hours: DataFrame, threshold_mm: float) -> DataFrame:
     )
 
 
-def follow_rain_alerts(warehouse: Warehouse, feed: Feed, threshold_mm: float = 5.0) -> StreamingQuery:
+def follow_rain_alerts(
+    warehouse: Warehouse, feed: Feed, threshold_mm: float = 5.0
+) -> StreamingQuery:
     """Keep ``live_rain_alerts``: one alert per location and heavy period, filed by its first date.
 
     A repeated hour counts with its greatest plausible value, so an alert is never withdrawn.
     """
-    hours, alerts = DatedTable(warehouse, RAIN_HOURS), DatedTable(warehouse, RAIN_ALERTS)
+    hours, alerts = DatedTable(warehouse, RAIN_LOG), DatedTable(warehouse, RAIN_ALERTS)
 
     def store(batch: DataFrame) -> None:
-        touched = merge_hours(hours, batch, lambda rows: merge_repeats(rows, [PRECIPITATION]))
         # A period with a touched hour may start the day before, and run into the day after that.
-        starts = _and_shifted(touched, -1)
-        periods = heavy_periods(hours.read(_and_shifted(starts, 1)), threshold_mm)
-        periods = periods.withColumn(DATE, date_of("window_start"))
-        alerts.replace_dates(periods.where(F.col(DATE).isin(*starts)))
+        starts = log_hours(hours, merge_repeats(batch, [PRECIPITATION])).widened(-1)
+        around = merge_repeats(hours.of_days(starts.widened(1)), [PRECIPITATION])
+        periods = heavy_periods(around, threshold_mm).withColumn(DATE, date_of("window_start"))
+        alerts.replace_days(starts, periods.join(starts.keys, list(DAY_KEY), "left_semi"))
 
     plausible = F.col(PRECIPITATION).between(*POSSIBLE_RANGES[PRECIPITATION])
     landed = having(feed.read(warehouse.spark), *HOUR_KEY).where(plausible)
@@ -66,7 +72,8 @@ def follow_rain_alerts(warehouse: Warehouse, feed: Feed, threshold_mm: float = 5
 def join_episodes(episodes: DataFrame) -> DataFrame:
     """Join each location's episodes that overlap or adjoin. Doing it twice changes nothing."""
     series = along("first_hour", "last_hour")
-    reached = F.max(hour_number("last_hour")).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    before = series.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(hour_number("last_hour")).over(before)
     starts_anew = F.when(hour_number("first_hour") <= reached + 1, 0).otherwise(1)
     length = hour_number(F.max("last_hour")) - hour_number(F.min("first_hour")) + 1
     return (
@@ -139,7 +146,3 @@ def follow_fetch_health(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         fetch_health(feed.read(warehouse.spark, calls)),
         lambda changed: upsert(warehouse, FETCH_HEALTH, changed, ["window_start"]),
     )
-
-
-def _and_shifted(dates: Collection[date], days: int) -> set[date]:
-    return {*dates, *(day + timedelta(days) for day in dates)}

@@ -48,8 +48,9 @@ def stream_frost_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's failures, throttling and response time per five minutes."""
-    job = monitors.follow_fetch_health
-    return _drain(job, sandbox.staging(spark), data_dir, "api_responses").read(monitors.FETCH_HEALTH)
+    warehouse = sandbox.staging(spark)
+    _drain(monitors.follow_fetch_health, warehouse, data_dir, "api_responses")
+    return warehouse.read(monitors.FETCH_HEALTH)
 
 
 def _drain(

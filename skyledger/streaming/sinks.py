@@ -1,14 +1,13 @@
 """Ways to fold a micro-batch into a table, none of which minds seeing a batch twice."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import date_of
 from skyledger.scratch import materialize
 from skyledger.warehouse import DatedTable, Warehouse
-from skyledger.warehouse.dated import DATE, distinct_dates
+from skyledger.warehouse.dated import DATE, Days
 
 
 def upsert(warehouse: Warehouse, table: str, changed: DataFrame, keys: Sequence[str]) -> None:
@@ -20,16 +19,11 @@ def upsert(warehouse: Warehouse, table: str, changed: DataFrame, keys: Sequence[
     warehouse.replace(table, changed)
 
 
-def merge_hours(
-    table: DatedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> list[date]:
-    """Store ``combine`` of a batch's hours and the stored hours of the same dates.
+def log_hours(table: DatedTable, hours: DataFrame) -> Days:
+    """Add a batch's hours to a log, and return the location-days that they touch.
 
-    ``combine`` must give the same result when a row comes twice, as a maximum does. Returns the
-    dates that the batch touched.
+    Its readers must combine an hour's rows so that copies do not count, as a maximum does.
     """
-    dates = distinct_dates(batch, date_of("validdate"))
-    if table.exists():
-        batch = table.read(dates).drop(DATE).unionByName(batch)
-    table.replace_dates(combine(batch).withColumn(DATE, date_of("validdate")))
-    return dates
+    hours = materialize(hours.withColumn(DATE, date_of("validdate")))
+    table.log(hours)
+    return Days.of(hours)

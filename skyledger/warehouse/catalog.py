@@ -7,6 +7,7 @@ changed or deleted.
 """
 
 import re
+import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -36,12 +37,21 @@ def new_load_id() -> str:
     return uuid4().hex
 
 
-def partition_name(columns: Sequence[str]) -> Column:
-    """The name of a row's partition, such as ``fact_month=2025-01-01/load_id=first``."""
-    values = (F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)) for c in columns)
-    return F.concat_ws(
-        "/", *(F.concat(F.lit(f"{c}="), value) for c, value in zip(columns, values, strict=True))
-    )
+def partition_name(columns: Sequence[str], values: Sequence[object]) -> str:
+    """The name of a partition, such as ``fact_month=2025-01-01/load_id=first``."""
+    texts = (_NULL_PARTITION if value is None else value for value in values)
+    return "/".join(f"{column}={text}" for column, text in zip(columns, texts, strict=True))
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[str]:
+    """The partitions in which stored rows lie; never more than the catalog lists."""
+    return {partition_name(columns, row) for row in rows.select(*columns).distinct().collect()}
+
+
+def in_partitions(columns: Sequence[str], names: Iterable[str]) -> Column:
+    """True for the rows of the named partitions. Spark answers it without opening the others."""
+    texts = (F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)) for c in columns)
+    return F.format_string("/".join(f"{column}=%s" for column in columns), *texts).isin(*names)
 
 
 class Warehouse:
@@ -58,6 +68,11 @@ class Warehouse:
         """The folder under which the schema's tables are written."""
         return self.spark.catalog.getDatabase(f"`{self.schema}`").locationUri
 
+    def tables(self) -> list[str]:
+        """The names of the schema's tables."""
+        listed = self.spark.sql(f"SHOW TABLES IN `{self.schema}`").collect()
+        return [table.tableName for table in listed if not table.isTemporary]
+
     def exists(self, table: str) -> bool:
         """Whether the schema has the table."""
         return self.spark.catalog.tableExists(self._name(table))
@@ -130,6 +145,17 @@ class Warehouse:
         self._add_partitions(table, written.partitions, written.folder)
         return written
 
+    def insert(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Add ``rows`` to the table's own partitions, creating the table if it is absent.
+
+        A stop can leave part of them and a rerun adds them again, so this is only for a log whose
+        readers do not mind seeing a row twice.
+        """
+        self.declare(table, rows.schema, partition_by)
+        self._matched(table, rows).write.insertInto(self._name(table))
+        # A micro-batch writes through a session of its own, which leaves this one's listing stale.
+        self.spark.catalog.refreshTable(self._name(table))
+
     def replace_partitions(
         self,
         table: str,
@@ -160,12 +186,14 @@ class Warehouse:
     def _write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], under: str | None = None
     ) -> Written:
-        folder = f"{under or f'{self.location}/{_plain(table)}'}/{uuid4().hex}"
-        names = F.collect_set(partition_name(partition_by)) if partition_by else F.array()
-        tally = Observation()
-        rows = rows.observe(tally, F.count("*").alias("rows"), F.concat_ws(" ", names).alias("in"))
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        return Written(folder, tally.get["rows"], frozenset(tally.get["in"].split()))
+        folder = f"{under or f'{self.location}/{_plain(table)}'}/{_version_name()}"
+        tally, figures = Observation(), [F.count("*").alias("rows")]
+        if partition_by:
+            figures.append(F.collect_set(F.struct(*partition_by)).alias("partitions"))
+        rows.observe(tally, *figures).write.partitionBy(*partition_by).parquet(folder)
+        found = tally.get
+        names = (partition_name(partition_by, values) for values in found.get("partitions", ()))
+        return Written(folder, found["rows"], frozenset(names))
 
     def _add_partitions(self, table: str, names: Iterable[str], folder: str) -> None:
         specs = [f"{_spec(name)} LOCATION {_literal(f'{folder}/{name}')}" for name in names]
@@ -192,6 +220,11 @@ class Warehouse:
         return f"`{self.schema}`.`{_plain(table)}`"
 
 
+def _version_name() -> str:
+    """A unique folder name of 32 hexadecimal digits that sorts after those of earlier writes."""
+    return f"{time.time_ns():016x}{uuid4().hex[-16:]}"
+
+
 def _plain(name: str) -> str:
     """Refuse a name that would need escaping in SQL or in a path."""
     if not re.fullmatch(r"\w[\w.-]*", name, re.ASCII):

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import date_of, month_start, wall_time
 from skyledger.schemas import FACT_COLUMNS, WEATHER_FACT
-from skyledger.warehouse.catalog import LOAD_ID, Warehouse, Written, partition_name
+from skyledger.warehouse.catalog import LOAD_ID, Warehouse, Written, in_partitions
 from skyledger.warehouse.names import FACT
 
 MONTH = "fact_month"
@@ -42,14 +42,14 @@ class FactTable:
         return self.warehouse.read(self.table, loads).select(*FACT_COLUMNS)
 
     def on_dates(self, dates: Collection[date]) -> DataFrame:
-        """The rows of one or more dates; other months and row groups are not read."""
-        first, last = datetime.combine(min(dates), time.min), datetime.combine(max(dates), time.max)
+        """The stored rows of some dates; other months and row groups are not read."""
+        first = datetime.combine(min(dates, default=date.max), time.min)
+        last = datetime.combine(max(dates, default=date.min), time.max)
         return (
             self.stored()
             .where(F.col(MONTH).isin(*{day.replace(day=1) for day in dates}))
             .where(F.col("validdate").between(wall_time(first), wall_time(last)))
             .where(date_of("validdate").isin(*dates))
-            .select(*FACT_COLUMNS)
         )
 
     def append(self, rows: DataFrame, load_id: str | Column) -> Written:
@@ -61,15 +61,10 @@ class FactTable:
 
     def in_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The stored rows of the named partitions."""
-        return self.stored().where(partition_name(LAYOUT).isin(*partitions))
+        return self.stored().where(in_partitions(LAYOUT, partitions))
 
     def rewrite(self, partitions: Collection[str], remaining: DataFrame) -> Written:
         """Leave only ``remaining``, some of their stored rows, in the named partitions."""
         return self.warehouse.replace_partitions(
             self.table, remaining, LAYOUT, replacing=partitions
         )
-
-
-def partitions_of(stored_rows: DataFrame) -> set[str]:
-    """The partitions in which stored fact rows lie; never more than the catalog lists."""
-    return {row[0] for row in stored_rows.select(partition_name(LAYOUT)).distinct().collect()}

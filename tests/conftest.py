@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.operators import joins
 from skyledger.session import build_session
 from skyledger.warehouse import sandbox
+from tests.awkward import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +16,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(root / "checkpoints"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             # A zone with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -34,6 +38,20 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def nothing_fits_broadcast(spark, monkeypatch):
+    """Make every join take the path that it takes when both sides are large."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def warehouse(spark):
     return sandbox.staging(spark)

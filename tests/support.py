@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -13,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import skyledger
 from skyledger.schemas import LOCATION_DIM, WEATHER_FACT, WEATHER_LANDING
 from skyledger.sources.snapshot import TABLES, table_path
 
+STATEMENTS = {p.stem: p for p in sorted(Path(skyledger.__file__).parent.glob("*/sql/*.sql"))}
+
 # The night on which the test session's time zone skips an hour.
 START = datetime(2025, 3, 9)
 
@@ -100,6 +105,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def by_sql(name: str, data_dir: str) -> pa.Table:
+    """What DuckDB returns for the ``.sql`` file beside a query."""
+    return duck(data_dir).sql(STATEMENTS[name].read_text(encoding="utf-8")).to_arrow_table()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def stopped_at(owner: object, method: str, call: int = 1):
     """Expect the enclosed job to be killed just before its nth call of a method."""

@@ -1,31 +1,42 @@
 """Each query that has a ``.sql`` file beside it must return what DuckDB returns for that file."""
 
-from importlib import import_module
-from pathlib import Path
-
 import pytest
 
-import skyledger
-from tests.awkward import write_snapshot
-from tests.support import assert_same_rows, duck, tuples
-
-STATEMENTS = sorted(Path(skyledger.__file__).parent.glob("*/sql/*.sql"))
-
+from skyledger.cli.commands import snapshot_queries
+from tests.support import STATEMENTS, assert_same_rows, by_sql, tuples
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def snapshot(request, data_dir, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return data_dir
-    return write_snapshot(tmp_path_factory.mktemp("awkward"))
+# Between them, these take every kind of join that has a path for tables too large to broadcast.
+JOINING = (
+    "extract_and_load",
+    "fact_upsert",
+    "hourly_star",
+    "location_clusters",
+    "neighbour_correlation",
+    "store_nearest_location",
+)
 
 
-@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_query_equals_its_sql(spark, snapshot, statement):
-    queries = import_module(f"skyledger.{statement.parent.parent.name}.queries")
-    expected = duck(snapshot).sql(statement.read_text(encoding="utf-8")).to_arrow_table()
+def assert_equals_sql(spark, snapshot: str, name: str) -> None:
+    expected = by_sql(name, snapshot)
 
-    actual = getattr(queries, statement.stem)(spark, snapshot).toArrow()
+    actual = snapshot_queries()[name](spark, snapshot).toArrow()
 
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert expected.num_rows > 0
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_data(spark, data_dir, name):
+    assert_equals_sql(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_data(spark, awkward_dir, name):
+    assert_equals_sql(spark, awkward_dir, name)
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+@pytest.mark.parametrize("name", JOINING)
+def test_without_broadcasts(spark, awkward_dir, name):
+    assert_equals_sql(spark, awkward_dir, name)
