@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
 from skyledger.operators.hours import having
+from skyledger.operators.rows import conform
 from skyledger.schemas import DAY_KEY, HOUR_KEY, POINT_READING, POINT_RECORD
 from skyledger.scratch import materialize
 from skyledger.sources.messages import parse_messages, typed_reading
@@ -51,8 +52,9 @@ class Export:
 
 
 def write_records(readings: DataFrame, folder: str) -> None:
-    """Write readings to a new folder as JSON records, one per line."""
-    readings.select(record_fields()).write.json(folder, ignoreNullFields=False)
+    """Write readings to a new folder as JSON records, one per line, with null for NaN."""
+    records = conform(readings, POINT_READING).select(record_fields())
+    records.write.json(folder, ignoreNullFields=False)
 
 
 def load_records(warehouse: Warehouse, folder: str, table: str = POINT_TABLE) -> int:
