@@ -6,6 +6,7 @@ step. Here a node looks further, at all that it reaches within one task's batch
 are ranges of node ids, so a graph whose ids follow place or time is done in two or three steps.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,18 +19,17 @@ from skyledger.operators.joins import lookup
 from skyledger.scratch import materialize, materialize_counted
 
 
-def connected_components(edges: DataFrame, batch_edges: int = 2_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, batch_edges: int = 500_000) -> DataFrame:
     """Each ``node`` of the 64-bit (``source``, ``target``) edges, with its ``component``.
 
     A component is named after one of its nodes. No task holds much more than ``batch_edges`` edges
     at once, however large a component grows, and every step is written before the next begins.
     """
-    edges, steps = materialize(edges.select("source", "target")), []
-    while True:
-        steps.append(materialize(_choose_leaders(edges, len(steps), batch_edges)))
-        edges, remaining = materialize_counted(_contract(edges, steps[-1]))
-        if not remaining:
-            break
+    edges, count = materialize_counted(edges.select("source", "target"))
+    steps = [_choose_leaders(edges, count, 0, batch_edges)]
+    while count > batch_edges:
+        edges, count = materialize_counted(_contract(edges, steps[-1]))
+        steps.append(_choose_leaders(edges, count, len(steps), batch_edges))
 
     components = steps.pop().toDF("node", "component")
     for leaders in reversed(steps):
@@ -41,10 +41,11 @@ def connected_components(edges: DataFrame, batch_edges: int = 2_000_000) -> Data
     return components
 
 
-def _choose_leaders(edges: DataFrame, step: int, batch_edges: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, count: int, step: int, batch_edges: int) -> DataFrame:
+    """Each node's ``leader``. If the ``count`` edges fit one batch, that is its component."""
     choose = partial(_leaders_per_batch, step=step, batch_edges=batch_edges)
-    return (
-        edges.repartitionByRange("source", "target")
+    return materialize(
+        edges.repartitionByRange(max(math.ceil(count / batch_edges), 1), "source", "target")
         .sortWithinPartitions("source")
         .mapInPandas(choose, "node long, leader long, rank long")
         .groupBy("node")

@@ -32,14 +32,21 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
-    A key that would fill more than one shuffle partition is split into as many shards as it would
-    fill, and ``other`` is repeated for those shards only. Null counts as a key like any other.
+    The keys are counted first. One that would fill more than a shuffle partition is split into as
+    many shards as it would fill, and ``other`` is repeated for those shards only. Null counts as a
+    key like any other.
     """
-    hot = F.broadcast(_hot_keys(rows, keys))
+    shards_of = _hot_keys(rows, keys)
+    if not shards_of:
+        return rows.join(other, list(keys), how)
+    listed = F.map_from_arrays(F.lit(list(shards_of)), F.lit(list(shards_of.values())))
+    hot = F.broadcast(rows.sparkSession.tvf.explode(listed).toDF("_key", "_shards"))
     shards = F.coalesce("_shards", F.lit(1))
+    # Equal keys hash alike only if they have the same type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes))
 
     def with_shards(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
+        return side.withColumn("_key", key_hash).join(hot, "_key", "left")
 
     # The input partition tells exact copies apart and, unlike a random number, is the same when
     # a lost task runs again.
@@ -67,9 +74,9 @@ def size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that overfill a partition; there are fewer of them than partitions."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    shards = F.ceil(F.col("count") * shuffle_width(rows.sparkSession) / total)
-    return counts.select("_key", shards.alias("_shards")).where(F.col("_shards") > 1)
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The shards per hash of a key that overfills a partition; they are fewer than partitions."""
+    width = shuffle_width(rows.sparkSession)
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    shards = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * width)
+    return dict(counts.select("key", shards.alias("shards")).where(F.col("shards") > 1).collect())

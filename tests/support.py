@@ -9,7 +9,9 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -65,36 +67,37 @@ def locations_at(spark: SparkSession, positions: Iterable[tuple]) -> DataFrame:
     return table(spark, LOCATION_DIM, rows)
 
 
-def tuples(rows: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in rows.columns), strict=True))
-
-
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, sorted with nulls first."""
-    return in_order(tuples((frame.select(*columns) if columns else frame).toArrow()))
+    rows = (frame.select(*columns) if columns else frame).toArrow()
+    return in_order(zip(*(column.to_pylist() for column in rows.columns), strict=True))
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same rows as often, in any order, with floats equal to nine digits."""
-
-    def key(row: Sequence) -> list:
-        exact = [(v is not None, v) for v in (None if isinstance(v, float) else v for v in row)]
-        rough = [round(v + math.pi, 5) if isinstance(v, float) else -math.inf for v in row]
-        return [exact, rough]
-
-    def close(one, other) -> bool:
-        if isinstance(one, float) and isinstance(other, float):
-            return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
-        return one == other
-
-    actual, expected = sorted(actual, key=key), sorted(expected, key=key)
-    assert len(actual) == len(expected)
-    for got, wanted in zip(actual, expected, strict=True):
-        assert len(got) == len(wanted) and all(map(close, got, wanted)), f"{got} != {wanted}"
+    assert actual.shape == expected.shape
+    columns = zip(actual.column_names, _sorted(actual), _sorted(expected), strict=True)
+    for name, got, wanted in columns:
+        if not pa.types.is_floating(wanted.type):
+            assert got.equals(wanted), name
+            continue
+        assert got.is_null().equals(wanted.is_null()), name
+        got, wanted = got.drop_null().to_numpy(), wanted.drop_null().to_numpy()
+        close = np.abs(got - wanted) <= 1e-9 * np.maximum(np.abs(wanted), 1)
+        assert close.all(), f"{name}: {got[~close]} != {wanted[~close]}"
+
+
+def _sorted(rows: pa.Table) -> list[pa.ChunkedArray]:
+    """The columns, with the rows in an order that floating-point noise does not change."""
+    exact = [column for column in rows.columns if not pa.types.is_floating(column.type)]
+    floats = [column for column in rows.columns if pa.types.is_floating(column.type)]
+    keys = [*exact, *(pc.round(pc.add(column, math.pi), 5) for column in floats)]
+    named = {str(number): key for number, key in enumerate(keys)}
+    return rows.take(pc.sort_indices(pa.table(named), [(n, "ascending") for n in named])).columns
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

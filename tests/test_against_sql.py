@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger.cli.commands import snapshot_queries
-from tests.support import STATEMENTS, assert_same_rows, by_sql, tuples
+from tests.support import STATEMENTS, assert_same_rows, by_sql
 
 # Between them, these take every kind of join that has a path for tables too large to broadcast.
 JOINING = (
@@ -23,7 +23,7 @@ def assert_equals_sql(spark, snapshot: str, name: str) -> None:
 
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert expected.num_rows > 0
-    assert_same_rows(tuples(actual), tuples(expected))
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

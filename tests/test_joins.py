@@ -46,3 +46,13 @@ def test_a_lookup_broadcasts_by_size_and_not_by_row_count(spark, skewed, attribu
 
     assert "_salt" not in physical_plan(lookup(skewed, attributes, ["key"]))
     assert "_salt" in physical_plan(lookup(skewed, few_but_long, ["key"]))
+
+
+def test_a_salted_join_matches_keys_of_another_type(skewed, attributes):
+    narrow = attributes.withColumn("key", F.col("key").cast("int"))
+    assert rows_of(salted_join(skewed, narrow, ["key"])) == rows_of(skewed.join(narrow, "key"))
+
+
+def test_evenly_spread_keys_are_not_salted(spark, attributes):
+    even = spark.range(1000).toDF("key")
+    assert "_salt" not in physical_plan(salted_join(even, attributes, ["key"]))

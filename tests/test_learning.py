@@ -51,7 +51,7 @@ def test_the_temperature_forecast_beats_persistence_and_is_kept(spark, fact, dat
     result = forecasts.forecast_temperature(fact, TEST_FROM, folder)
 
     rows = rows_of(result.predictions)
-    assert_same_rows([row[:-1] for row in rows], cases.fetchall())
+    assert_same_rows(result.predictions.drop("predicted_c").toArrow(), cases.to_arrow_table())
     assert result.model == pytest.approx(np.mean([abs(row[4] - row[2]) for row in rows]))
     assert result.model <= 0.7 * result.baseline
     saved = LinearModel.load(spark, folder)
@@ -71,7 +71,7 @@ def test_the_rain_forecast_beats_the_base_rate_and_is_kept(fact, data_dir, tmp_p
     result = forecasts.forecast_rain(fact, TEST_FROM, folder)
 
     rows = rows_of(result.predictions)
-    assert_same_rows([row[:-1] for row in rows], cases.fetchall())
+    assert_same_rows(result.predictions.drop("wet_probability").toArrow(), cases.to_arrow_table())
     assert all(0 <= row[-1] <= 1 for row in rows)
     assert result.model <= 0.9 * result.baseline
     again = forecasts.predict_rain(PipelineModel.load(folder), forecasts.rain_cases(fact))
@@ -114,7 +114,7 @@ def test_imputed_symbols_beat_the_commonest_one(spark, fact, data_dir):
     result = impute_symbols(fact, read_table(spark, data_dir, "weather_symbols"))
 
     rows = rows_of(result.predictions)
-    assert_same_rows([row[:-1] for row in rows], wanted.fetchall())
+    assert_same_rows(result.predictions.drop("predicted_symbol").toArrow(), wanted.to_arrow_table())
     assert {row[-1] for row in rows} <= set(range(1, 28))
     assert result.model >= result.baseline + 0.05
 
@@ -138,9 +138,10 @@ def test_regimes_are_tight_and_days_lie_nearest_their_own(fact, data_dir):
         GROUP BY ALL HAVING count(*) >= 18
     """)
 
-    rows = rows_of(weather_regimes(fact))
+    days = weather_regimes(fact)
 
-    assert_same_rows([row[:-1] for row in rows], features.fetchall())
+    assert_same_rows(days.drop("regime").toArrow(), features.to_arrow_table())
+    rows = rows_of(days)
     points = np.array([row[2 : 2 + len(FEATURES)] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     regimes = np.array([row[-1] for row in rows])
@@ -166,7 +167,9 @@ def test_the_seasonal_curve_equals_a_direct_least_squares_fit(spark):
     curves = seasonal_curve(fact_of(spark, rows))
 
     figures = (fit[0], math.hypot(*fit[1:3]), math.hypot(*fit[3:]), (squares / len(hours)) ** 0.5)
-    assert_same_rows(rows_of(curves), [(1, len(hours), *figures), (2, 365, *[None] * 4)])
+    fitted, undetermined = rows_of(curves)
+    assert fitted == pytest.approx((1, len(hours), *figures), rel=1e-9)
+    assert undetermined == (2, 365, None, None, None, None)
 
 
 def test_a_day_is_unusual_by_its_own_place_and_season(spark):

@@ -13,16 +13,7 @@ from skyledger.streaming import ingest, monitors
 from skyledger.streaming.feed import Feed
 from skyledger.warehouse import Warehouse, sandbox
 from skyledger.warehouse.names import FACT, LOCATIONS, QUARANTINE
-from tests.support import (
-    arrow_table,
-    as_landed,
-    assert_same_rows,
-    by_sql,
-    hour,
-    reading,
-    rows_of,
-    tuples,
-)
+from tests.support import arrow_table, as_landed, assert_same_rows, by_sql, hour, reading, rows_of
 
 JOBS = {
     "stream_fact_ingest": (ingest.ingest_fact, FACT),
@@ -80,7 +71,7 @@ def test_shuffled_deliveries_and_a_crash_give_the_batch_result(warehouse, awkwar
     drain(job, warehouse, inbox)
 
     expected = by_sql(name, awkward_dir)
-    assert_same_rows(rows_of(warehouse.read(table), *expected.column_names), tuples(expected))
+    assert_same_rows(warehouse.read(table).select(expected.column_names).toArrow(), expected)
 
 
 def test_a_repeated_batch_quarantines_a_row_once(warehouse, inbox):
