@@ -107,7 +107,7 @@ def _streams_and_queries(command: Callable[[Callable], ArgumentParser]) -> None:
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("path", help="the folder in which Parquet files land")
     stream.add_argument("--checkpoint", required=True, metavar="FOLDER")
-    stream.add_argument("--interval", help="such as '1 minute'; default: load what waits and stop")
+    stream.add_argument("--interval", help="such as '1 hour'; default: load what waits and stop")
 
     query, queries = command(commands.query), commands.snapshot_queries()
     query.add_argument("name", choices=queries, metavar="NAME")

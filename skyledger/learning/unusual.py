@@ -9,7 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.learning.evaluation import clamp
@@ -33,6 +33,9 @@ _DAYS_PER_YEAR = 365
 _TYPICAL_SPREAD_DAYS = 10
 _LEAST_VARIANCE = 0.01
 
+# A greater value is compared as this one, so that it cannot drown the others in a running total.
+_ABSURD = 1e5
+
 
 def unusual_days(fact: DataFrame, season_days: int = 20) -> DataFrame:
     """Every location-day with its features, its ``score`` and the feature that stands out most.
@@ -90,21 +93,31 @@ def _with_season(days: DataFrame, season_days: int) -> DataFrame:
         .when(day > _DAYS_PER_YEAR - season_days, F.lit([0, -_DAYS_PER_YEAR]))
         .otherwise(F.lit([0]))
     )
-    season = along("day").rangeBetween(-season_days, season_days)
+
+    def season_sum(value: Column) -> Column:
+        # Spark sums a sliding frame anew for every row, but carries a growing one forward.
+        through_end, before_start = (
+            F.sum(value).over(along("day").rangeBetween(Window.unboundedPreceding, last))
+            for last in (season_days, -season_days - 1)
+        )
+        return through_end - F.zeroifnull(before_start)
+
+    compared = {f"{name}_value": clamp(F.col(name), -_ABSURD, _ABSURD) for name in FEATURES}
     # Precipitation is so lopsided that it is compared on a logarithmic scale.
-    compared = {f"{name}_value": F.col(name) for name in FEATURES}
     compared["total_precip_mm_value"] = F.asinh("total_precip_mm")
 
     figures = {}
     for name in FEATURES:
         value = F.col(f"{name}_value")
-        count = F.count(value).over(season)
-        from_mean = value - F.avg(value).over(season)
-        # The day itself is taken out of the mean and the scatter, or it would hide in them.
-        excess = F.try_divide(from_mean * count, count - 1)
-        figures[f"{name}_peers"] = count - value.isNotNull().cast("int")
-        figures[f"{name}_excess"] = excess
-        figures[f"{name}_scatter"] = F.var_pop(value).over(season) * count - from_mean * excess
+        # The day itself is taken out of the sums, or it would hide in them.
+        peers, total, squares = (
+            season_sum(part) - part
+            for part in (value.isNotNull().cast("int"), value, value * value)
+        )
+        mean = F.try_divide(total, peers)
+        figures[f"{name}_peers"] = peers
+        figures[f"{name}_excess"] = value - mean
+        figures[f"{name}_scatter"] = squares - total * mean
     return (
         days.withColumn("shift", F.explode(shifts))
         .withColumns({"day": day + shift, **compared})
@@ -146,8 +159,10 @@ def _joint_score(z_scores: np.ndarray, correlation: np.ndarray) -> np.ndarray:
     """Mahalanobis distance over each row's known features, on the Wilson-Hilferty normal scale."""
     known = ~np.isnan(z_scores)
     scores = np.full(len(z_scores), np.nan)
-    for features in np.unique(known[known.any(axis=1)], axis=0):
-        rows = (known == features).all(axis=1)
+    kinds = known @ 2 ** np.arange(known.shape[1])
+    for kind in np.unique(kinds[kinds > 0]):
+        rows = kinds == kind
+        features = known[rows.argmax()]
         z = z_scores[np.ix_(rows, features)]
         squared = (z @ np.linalg.inv(correlation[np.ix_(features, features)]) * z).sum(axis=1)
         variance = 2 / (9 * features.sum())

@@ -23,6 +23,10 @@ SPLIT = 8
 _MAX_DEPTH = 10
 _POSITION = ("latitude", "longitude")
 
+# Spark normalises floating-point window keys, after which no partitioning on them is recognised.
+# A partitioning on their hash is, so one shuffle serves the windows of every level.
+_SEARCH_KEY = ("position_hash", *_POSITION)
+
 # The memory that one cell or place takes in a hash table, at most.
 _ROW_BYTES = 320
 
@@ -47,7 +51,8 @@ def nearest_locations(
     search = (
         positions.select(*_POSITION)
         .distinct()
-        .repartition(shuffle_width(positions.sparkSession), *_POSITION)
+        .withColumn("position_hash", F.xxhash64(*_POSITION))
+        .repartition(shuffle_width(positions.sparkSession), "position_hash")
         .withColumn("here", geo.point())
         .withColumn("cell", geo.cell_of(F.col("here"), side))
     )
@@ -57,15 +62,15 @@ def nearest_locations(
         parts = _join_on_cell(search, _cells(targets, side), "parent", cell_count)
         search = _promising(parts, count, geo.chord_km(within_km))
 
-    nearest_first = Window.partitionBy(*_POSITION).orderBy("distance_km", "location_id")
+    nearest_first = Window.partitionBy(*_SEARCH_KEY).orderBy("distance_km", "location_id")
     targets = targets.withColumn("cell", geo.cell_of(F.col("place"), side))
     return (
         _join_on_cell(search, targets, "cell", target_count)
         .withColumn("distance_km", geo.great_circle_km(F.col("here"), F.col("place")))
         .where(F.col("distance_km") <= within_km)
-        .select(*_POSITION, "location_id", "distance_km")
         .withColumn("rank_no", F.row_number().over(nearest_first))
         .where(F.col("rank_no") <= count)
+        .select(*_POSITION, "location_id", "distance_km", "rank_no")
     )
 
 
@@ -172,7 +177,7 @@ def _promising(candidates: DataFrame, count: int, reach_km: float) -> DataFrame:
     that begins beyond the last of those corners cannot hold a nearer one.
     """
     here, box = geo.point_box(F.col("here")), F.col("box")
-    outward = Window.partitionBy(*_POSITION).orderBy("farthest")
+    outward = Window.partitionBy(*_SEARCH_KEY).orderBy("farthest")
     so_far = outward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -182,7 +187,7 @@ def _promising(candidates: DataFrame, count: int, reach_km: float) -> DataFrame:
         .withColumn("enough", F.sum("points").over(so_far) >= count)
         .withColumn("bound", F.min(F.when(F.col("enough"), F.col("farthest"))).over(whole))
         .where(F.col("bound").isNull() | (F.col("nearest") <= F.col("bound")))
-        .select(*_POSITION, "here", "cell")
+        .select(*_SEARCH_KEY, "here", "cell")
     )
 
 

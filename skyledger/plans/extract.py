@@ -62,11 +62,12 @@ def extract_and_load(
     )
 
     fact = FactTable(warehouse)
-    appended = fact.append(fetched_rows(calls, of_runs(responses, pending)), load_of_run)
+    rows = fetched_rows(calls, of_runs(responses, pending))
+    appended = fact.append_loads(rows.withColumn(LOAD_ID, load_of_run))
     rows_per_run = fact.stored().where(F.col(LOAD_ID).isin(load_ids)).groupBy(LOAD_ID).count()
-    warehouse.append(LOADED_RUNS, rows_per_run.toDF(LOAD_ID, "rows_loaded"), F.col(LOAD_ID))
+    warehouse.append_loads(LOADED_RUNS, rows_per_run.toDF(LOAD_ID, "rows_loaded"))
 
-    report = Extract(tuple(load_ids), found, skipped.rows, appended.rows)
+    report = Extract(tuple(load_ids), found, skipped.rows, appended)
     log.info("%s", report)
     return report
 

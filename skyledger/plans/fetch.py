@@ -44,11 +44,12 @@ def land_responses(
     )
 
     waves = math.ceil(count / positions_per_wave)
+    highest = highest_key(warehouse.read(RESPONSES), "response_id")
     for wave in range(waves):
         positions = pending.where(F.pmod(F.xxhash64(*_POSITION), F.lit(waves)) == wave)
-        highest = highest_key(warehouse.read(RESPONSES), "response_id")
-        answers = call_provider(positions, provider, run_time)
+        answers, load_id = call_provider(positions, provider, run_time), new_load_id()
         keyed = with_generated_key(answers, "response_id", above=highest)
-        landed = warehouse.append(RESPONSES, keyed, new_load_id())
-        log.info("wave %d of %d landed %d answers", wave + 1, waves, landed.rows)
+        landed = warehouse.append(RESPONSES, keyed, load_id)
+        highest = max(highest, highest_key(warehouse.read(RESPONSES, [load_id]), "response_id"))
+        log.info("wave %d of %d landed %d answers", wave + 1, waves, landed)
     return of_runs(warehouse.read(RESPONSES), [run_time])

@@ -70,7 +70,7 @@ def load_records(warehouse: Warehouse, folder: str, table: str = POINT_TABLE) ->
         records = reader.json(folder, dropFieldIfAllNull=True)
         untyped = [field for field in POINT_RECORD if field.name not in records.columns]
         records = records.withColumns({f.name: F.lit(None).cast(f.dataType) for f in untyped})
-    loaded = warehouse.append(table, records, _load_id_of(folder)).rows
+    loaded = warehouse.append(table, records, _load_id_of(folder))
     log.info("loaded %d records into %s", loaded, table)
     return loaded
 
@@ -85,7 +85,7 @@ def load_point_runs(warehouse: Warehouse, fetches: DataFrame, records_folder: st
     failed = warehouse.append(FAILED_POINT_RUNS, failures, _load_id_of(records_folder))
     successes = fetches.join(outcomes.select("fetch_id"), "fetch_id", "left_semi")
     write_records(readings_of(successes), records_folder)
-    report = PointLoad(failed.rows, load_records(warehouse, records_folder))
+    report = PointLoad(failed, load_records(warehouse, records_folder))
     log.info("%s", report)
     return report
 
@@ -110,7 +110,7 @@ def load_messages(
     rejects = having(rows, "broken").select("message_id", "broken.*")
     rejected = warehouse.append(REJECTED_MESSAGES, rejects, load_id)
     loaded = warehouse.append(MESSAGE_TABLE, having(rows, "record_no").drop("broken"), load_id)
-    report = MessageLoad(loaded.rows, rejected.rows)
+    report = MessageLoad(loaded, rejected)
     log.info("%s", report)
     return report
 

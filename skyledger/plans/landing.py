@@ -76,7 +76,7 @@ def validated_append(warehouse: Warehouse, landed: DataFrame, load_id: str | Non
     checked = validate(landed)
     rejected = quarantine(warehouse, checked, load_id)
     loaded = FactTable(warehouse).append(checked.where(F.col("outcome") == "loaded"), load_id)
-    report = Append(load_id, loaded.rows, rejected)
+    report = Append(load_id, loaded, rejected)
     log.info("%s", report)
     return report
 
@@ -87,7 +87,7 @@ def quarantine(warehouse: Warehouse, checked: DataFrame, load_id: str) -> int:
     rejects = checked.where(F.col("outcome") == "rejected").select(
         trace.alias("landing_id"), *FACT_COLUMNS, "missing_columns"
     )
-    return warehouse.append(QUARANTINE, rejects, load_id).rows
+    return warehouse.append(QUARANTINE, rejects, load_id)
 
 
 def upsert_fact(warehouse: Warehouse, landed: DataFrame) -> Merge:
@@ -101,7 +101,7 @@ def upsert_fact(warehouse: Warehouse, landed: DataFrame) -> Merge:
     landed = conform(landed, WEATHER_LANDING)
     required = ("location_id", *REQUIRED_COLUMNS)
     incomplete = not_yet_in(warehouse, MERGE_SET_ASIDE, lacking(landed, required))
-    set_aside = warehouse.append(MERGE_SET_ASIDE, incomplete, load_id).rows
+    set_aside = warehouse.append(MERGE_SET_ASIDE, incomplete, load_id)
     winners = materialize(latest_per_key(having(landed, *required), HOUR_KEY))
 
     fact.declare()
@@ -117,7 +117,7 @@ def upsert_fact(warehouse: Warehouse, landed: DataFrame) -> Merge:
         fact.rewrite(touched, remaining)
 
     updated = updated_keys.count()
-    report = Merge(load_id, merged.rows - updated, updated, set_aside, updated_keys)
+    report = Merge(load_id, merged - updated, updated, set_aside, updated_keys)
     log.info("%s", report)
     return report
 

@@ -47,7 +47,7 @@ def insert_locations(
     load_id = load_id or new_load_id()
     highest = highest_key(warehouse.read(names.LOCATIONS), "location_id")
     keyed = with_generated_key(stores.select(STORES.names), "location_id", above=highest)
-    log.info("inserted %d locations", warehouse.append(names.LOCATIONS, keyed, load_id).rows)
+    log.info("inserted %d locations", warehouse.append(names.LOCATIONS, keyed, load_id))
     return warehouse.read(names.LOCATIONS, [load_id])
 
 

@@ -11,8 +11,8 @@ from skyledger.functions.clock import as_utc, date_of, month_start, wall_time
 from skyledger.operators.hours import compact, having
 from skyledger.operators.rows import lacking
 from skyledger.schemas import FACT_COLUMNS, HOUR_KEY, REQUIRED_COLUMNS
-from skyledger.warehouse import FactTable, Warehouse, new_load_id
-from skyledger.warehouse.catalog import partitions_of
+from skyledger.warehouse import LOAD_ID, FactTable, Warehouse, new_load_id
+from skyledger.warehouse.catalog import partitions_of, written_in
 from skyledger.warehouse.dated import DATE
 from skyledger.warehouse.fact import LAYOUT, MONTH
 
@@ -57,15 +57,15 @@ def compact_fact(warehouse: Warehouse, fact: DataFrame) -> Compaction:
 def archive_old_hours(warehouse: Warehouse, cutoff: datetime, folder: str | None = None) -> int:
     """Move the fact rows before ``cutoff`` to the archive in ``folder``; return their number.
 
-    The archive is complete before the fact gives up any row. It is partitioned by month and by the
-    fact folder that the rows came from. A fact partition gets a new folder when it gives up rows,
-    so archived rows whose origin is still live belong to a run that stopped halfway. They are
-    replaced, not added to, and a rerun therefore doubles nothing, even with another cutoff.
+    The archive is complete before the fact gives up any row. It is partitioned by month and by
+    origin: the fact folder and load that the rows came from. A fact partition gets a new folder
+    when it gives up rows, so archived rows whose origin is still live belong to a run that stopped
+    halfway. They are replaced, not added to, so a rerun doubles nothing, even with another cutoff.
+    A merge gives partitions new folders too, so finish a stopped run before the next merge.
     """
     fact = FactTable(warehouse)
     is_old = F.col("validdate") < wall_time(cutoff)
-    origin = F.regexp_extract("_metadata.file_path", rf"([^/]+)/{MONTH}=[^/]+/[^/]+/[^/]+$", 1)
-    live = fact.stored().withColumn(_ORIGIN, origin)
+    live = fact.stored().withColumn(_ORIGIN, F.concat_ws("-", written_in(LAYOUT), LOAD_ID))
     old = live.where((F.col(MONTH) <= as_utc(cutoff).date()) & is_old)
 
     archived = warehouse.replace_partitions(
@@ -107,8 +107,8 @@ def promote(staging: Warehouse, production: Warehouse) -> Promotion:
     target.declare()
     candidates = compact(having(FactTable(staging).read(), *REQUIRED_COLUMNS))
     held = target.read().select(*HOUR_KEY).distinct()
-    written = target.append(candidates.join(held, list(HOUR_KEY), "left_anti"), load_id)
-    report = Promotion(load_id, written.rows)
+    missing = candidates.join(held, list(HOUR_KEY), "left_anti")
+    report = Promotion(load_id, target.append(missing, load_id))
     log.info("%s", report)
     return report
 

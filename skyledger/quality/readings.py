@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import from_hour_number
 from skyledger.functions.values import nan_to_null
-from skyledger.operators.hours import having, hours_by_location
+from skyledger.operators.hours import earlier, having, hours_by_location, hours_with_history
 from skyledger.operators.series import along
 from skyledger.schemas import HOUR_KEY, POSSIBLE_RANGES, PRESSURE, TEMPERATURE, WIND_SPEED
 
@@ -79,19 +79,17 @@ def stuck_readings(
 
 def temperature_spikes(fact: DataFrame, jump_c: float = 8.0) -> DataFrame:
     """Hours more than ``jump_c`` above, or below, both the hour before and the hour after."""
-    series, now = along("hour_no"), F.col(TEMPERATURE)
-
-    def neighbour(step: int) -> Column:
-        adjacent = F.lead("hour_no", step).over(series) == F.col("hour_no") + step
-        return F.when(adjacent, F.lead(now, step).over(series))
-
+    now = F.col(TEMPERATURE)
     direction = F.when(now - F.greatest("before_c", "after_c") > jump_c, "up").when(
         F.least("before_c", "after_c") - now > jump_c, "down"
     )
-    judged = (
-        hours_by_location(having(fact, TEMPERATURE), [TEMPERATURE])
-        .withColumns({"before_c": neighbour(-1), "after_c": neighbour(1)})
-        .withColumns({"validdate": from_hour_number("hour_no"), "direction": direction})
-        .select(*HOUR_KEY, now, "before_c", "after_c", "direction")
+    # Each hour is judged from the row of the hour after it.
+    judged = hours_with_history(having(fact, TEMPERATURE), [TEMPERATURE], hours_back=2).select(
+        "location_id",
+        from_hour_number(F.col("hour_no") - 1).alias("validdate"),
+        earlier(TEMPERATURE, 1).alias(TEMPERATURE),
+        earlier(TEMPERATURE, 2).alias("before_c"),
+        now.alias("after_c"),
     )
+    judged = judged.withColumn("direction", direction)
     return having(judged, "before_c", "after_c", "direction")

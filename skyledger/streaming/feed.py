@@ -16,7 +16,7 @@ class Feed:
     """Where a streaming job finds its files, where it keeps its progress, and how often it looks.
 
     Each job needs a ``checkpoint`` folder of its own on shared storage. Without an ``interval``,
-    such as ``"1 minute"``, the job loads what is waiting and then stops.
+    such as ``"1 hour"``, the job loads what is waiting and then stops.
     """
 
     path: str

@@ -1,9 +1,9 @@
 """External tables in one schema of Spark's catalog.
 
-Every change is made in two steps: Spark writes a new folder, then ``ALTER TABLE`` points the table
-or its partitions at it. Readers therefore never see a half-written change, a job that stops leaves
-the table as it was, and a table can be rewritten from a query that reads it. No file is ever
-changed or deleted.
+A change is made in two steps: Spark writes a new folder, then ``ALTER TABLE`` points the table or
+its partitions at it. Readers therefore never see a half-written partition, a job that stops while
+writing leaves the table as it was, and a table can be rewritten from a query that reads it. No file
+is ever changed or deleted.
 """
 
 import re
@@ -54,6 +54,12 @@ def in_partitions(columns: Sequence[str], names: Iterable[str]) -> Column:
     return F.format_string("/".join(f"{column}=%s" for column in columns), *texts).isin(*names)
 
 
+def written_in(partition_by: Sequence[str]) -> Column:
+    """The name of the folder that a stored row's partition was written to."""
+    below_table = F.substring_index("_metadata.file_path", "/", -len(partition_by) - 2)
+    return F.substring_index(below_table, "/", 1)
+
+
 class Warehouse:
     """One schema, such as ``staging``. It is created, at ``location`` if given, when absent."""
 
@@ -125,25 +131,21 @@ class Warehouse:
         return written
 
     def append(
-        self,
-        table: str,
-        rows: DataFrame,
-        load_id: str | Column,
-        *,
-        partition_by: Sequence[str] = (),
-    ) -> Written:
-        """Add ``rows`` by column name, creating the table if it is absent.
+        self, table: str, rows: DataFrame, load_id: str, partition_by: Sequence[str] = ()
+    ) -> int:
+        """Add ``rows`` by column name, creating the table if it is absent; return their number.
 
-        A load enters a table once: rows whose ``load_id`` the table already holds are left out,
-        which makes it safe to run a stopped job again.
+        Nothing is added while the table holds any row of ``load_id``, which makes it safe to run a
+        stopped job again.
         """
-        layout = (*partition_by, LOAD_ID)
-        load = F.lit(_plain(load_id)) if isinstance(load_id, str) else load_id
-        rows = self._matched(table, rows.withColumn(LOAD_ID, load))
-        written = self._write(table, rows.where(~F.col(LOAD_ID).isin(*self.loads(table))), layout)
-        self.declare(table, rows.schema, layout)
-        self._add_partitions(table, written.partitions, written.folder)
-        return written
+        if _plain(load_id) in self.loads(table):
+            return 0
+        return self._add_loads(table, rows.withColumn(LOAD_ID, F.lit(load_id)), partition_by)
+
+    def append_loads(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Like :meth:`append`, for several loads that a ``load_id`` column tells apart."""
+        is_new = ~F.col(LOAD_ID).isin(*self.loads(table))
+        return self._add_loads(table, rows.where(is_new), partition_by)
 
     def insert(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add ``rows`` to the table's own partitions, creating the table if it is absent.
@@ -183,6 +185,13 @@ class Warehouse:
             self._alter(table, "DROP " + ", ".join(map(_spec, emptied)))
         return written
 
+    def _add_loads(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
+        rows, layout = self._matched(table, rows), (*partition_by, LOAD_ID)
+        written = self._write(table, rows, layout)
+        self.declare(table, rows.schema, layout)
+        self._add_partitions(table, written.partitions, written.folder)
+        return written.rows
+
     def _write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], under: str | None = None
     ) -> Written:

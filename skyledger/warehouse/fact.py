@@ -52,12 +52,15 @@ class FactTable:
             .where(date_of("validdate").isin(*dates))
         )
 
-    def append(self, rows: DataFrame, load_id: str | Column) -> Written:
-        """Add the fact columns of ``rows``, unless the table already holds that load."""
-        rows = rows.withColumn(LOAD_ID, F.lit(load_id)).select(
-            *FACT_COLUMNS, month_start("validdate").alias(MONTH), LOAD_ID
-        )
-        return self.warehouse.append(self.table, rows, F.col(LOAD_ID), partition_by=[MONTH])
+    def append(self, rows: DataFrame, load_id: str) -> int:
+        """Add the fact columns of ``rows`` unless the table holds that load, and count them."""
+        dated = rows.select(*FACT_COLUMNS, _month())
+        return self.warehouse.append(self.table, dated, load_id, [MONTH])
+
+    def append_loads(self, rows: DataFrame) -> int:
+        """Like :meth:`append`, for several loads that a ``load_id`` column tells apart."""
+        dated = rows.select(*FACT_COLUMNS, _month(), LOAD_ID)
+        return self.warehouse.append_loads(self.table, dated, [MONTH])
 
     def in_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The stored rows of the named partitions."""
@@ -68,3 +71,7 @@ class FactTable:
         return self.warehouse.replace_partitions(
             self.table, remaining, LAYOUT, replacing=partitions
         )
+
+
+def _month() -> Column:
+    return month_start("validdate").alias(MONTH)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.plans import landing, maintenance, refresh
-from skyledger.warehouse import FactTable, Warehouse, sandbox
+from skyledger.warehouse import LOAD_ID, FactTable, Warehouse, sandbox
 from skyledger.warehouse.names import FACT, QUARANTINE
 from tests.support import fact_of, hour, landing_of, reading, rows_of, stopped_at
 
@@ -127,6 +127,16 @@ def test_a_later_archive_run_moves_only_what_came_late(warehouse):
     assert temperatures(warehouse, maintenance.ARCHIVE) == [(hour(0), None)] * 2
 
 
+def test_archived_rows_stay_while_a_load_written_with_them_is_still_live(spark, warehouse):
+    rows = fact_of(spark, [reading(1), reading(2, at=5)])
+    FactTable(warehouse).append_loads(rows.withColumn(LOAD_ID, rows.location_id.cast("string")))
+
+    assert [maintenance.archive_old_hours(warehouse, hour(3)) for _ in range(2)] == [1, 0]
+
+    assert temperatures(warehouse, maintenance.ARCHIVE) == [(hour(0), None)]
+    assert temperatures(warehouse) == [(hour(5), None)]
+
+
 def test_a_promotion_adds_only_what_production_lacks(spark):
     staging, production = map(sandbox.environments(spark).open, ("staging", "production"))
     load(staging, [reading(at=at, t_2m_c=5.0) for at in (0, 1, 1)] + [reading(at=2, lat=None)])

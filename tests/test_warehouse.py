@@ -40,8 +40,8 @@ def test_an_append_matches_by_name_and_takes_each_load_once(spark, warehouse):
     warehouse.append("pairs", spark.sql("SELECT 1 AS a, 2 AS b"), "first")
     swapped = spark.sql("SELECT 4 AS B, 3 AS A")
 
-    assert warehouse.append("pairs", swapped, "second").rows == 1
-    assert warehouse.append("pairs", swapped, "second").rows == 0
+    assert warehouse.append("pairs", swapped, "second") == 1
+    assert warehouse.append("pairs", swapped, "second") == 0
     assert rows_of(warehouse.read("pairs")) == [(1, 2), (3, 4)]
     with pytest.raises(ValueError, match="has the columns"):
         warehouse.append("pairs", swapped.drop("B"), "third")
