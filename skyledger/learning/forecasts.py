@@ -81,7 +81,7 @@ def forecast_temperature(fact: DataFrame, test_from: datetime, model_folder: str
     predictions = materialize(predict_temperature(learn_temperature(past, model_folder), test))
     errors = [F.avg(F.abs(F.col(c) - F.col("actual_c"))) for c in ("predicted_c", "baseline_c")]
     evaluation = Evaluation(predictions, "mean absolute error", *predictions.agg(*errors).first())
-    log.info("%s", evaluation)
+    log.info("%s, saved in %s", evaluation, model_folder)
     return evaluation
 
 
@@ -152,7 +152,7 @@ def forecast_rain(fact: DataFrame, test_from: datetime, model_folder: str) -> Ev
         for guess in (F.col("wet_probability"), F.lit(wet_share))
     ]
     evaluation = Evaluation(predictions, "mean squared error", *predictions.agg(*errors).first())
-    log.info("%s", evaluation)
+    log.info("%s, saved in %s", evaluation, model_folder)
     return evaluation
 
 

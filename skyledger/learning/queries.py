@@ -1,4 +1,4 @@
-"""The learning jobs, run on a snapshot folder. Models are saved in the shared scratch folder."""
+"""The learning jobs, run on a snapshot folder. By default, models go to the scratch folder."""
 
 from datetime import datetime
 
@@ -12,16 +12,20 @@ TEST_FROM = datetime(2026, 1, 1)
 
 
 def forecast_temperature(
-    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM, model_folder: str = ""
 ) -> DataFrame:
     """Six-hour temperature forecasts for the newest hours, learned from the earlier ones."""
-    fact, folder = read_table(spark, data_dir, "weather_fact"), scratch_folder(spark, "model")
+    fact = read_table(spark, data_dir, "weather_fact")
+    folder = model_folder or scratch_folder(spark, "temperature-model")
     return forecasts.forecast_temperature(fact, test_from, folder).predictions
 
 
-def predict_rain(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def predict_rain(
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM, model_folder: str = ""
+) -> DataFrame:
     """The chance of rain three hours ahead for the newest hours, learned from the earlier ones."""
-    fact, folder = read_table(spark, data_dir, "weather_fact"), scratch_folder(spark, "model")
+    fact = read_table(spark, data_dir, "weather_fact")
+    folder = model_folder or scratch_folder(spark, "rain-model")
     return forecasts.forecast_rain(fact, test_from, folder).predictions
 
 

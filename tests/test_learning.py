@@ -1,6 +1,7 @@
 """The learned models, judged on hours that they did not see or against a direct computation."""
 
 import math
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
 from skyledger.learning import forecasts
+from skyledger.learning.evaluation import Evaluation
 from skyledger.learning.linear import LinearModel
 from skyledger.learning.patterns import temperature_patterns
 from skyledger.learning.queries import TEST_FROM
@@ -18,64 +20,91 @@ from skyledger.learning.seasons import seasonal_curve
 from skyledger.learning.symbols import impute_symbols
 from skyledger.learning.unusual import unusual_days
 from skyledger.plans.setup import standard_symbols
-from skyledger.schemas import HOUR_KEY, MEASURES
+from skyledger.schemas import (
+    DAY_KEY,
+    HOUR_KEY,
+    MEASURES,
+    PRECIPITATION,
+    PRESSURE,
+    SYMBOL,
+    TEMPERATURE,
+    WIND_SPEED,
+)
 from skyledger.sources.snapshot import read_table
-from tests.support import assert_same_rows, duck, fact_of, hour, locations_at, reading, rows_of
-
-HOURS = """
-    WITH hours AS (
-        SELECT location_id, validdate, max(t_2m_c) AS t, max(msl_pressure_hpa) AS pressure,
-               max(precip_1h_mm) AS rain, max(wind_speed_10m_ms) AS wind,
-               max(wind_dir_10m_d) AS direction, max(weather_symbol_1h_idx) AS symbol
-        FROM weather_fact
-        WHERE location_id IS NOT NULL AND validdate IS NOT NULL
-        GROUP BY ALL
-    )
-"""
+from tests.support import fact_of, hour, locations_at, reading, rows_of
 
 
 @pytest.fixture
-def fact(spark, data_dir):
+def sample(spark, data_dir):
     return read_table(spark, data_dir, "weather_fact")
 
 
-def test_the_temperature_forecast_beats_persistence_and_is_kept(spark, fact, data_dir, tmp_path):
-    cases = duck(data_dir).sql(f"""{HOURS}
-        SELECT a.location_id, a.validdate, a.t, b.t
-        FROM hours a JOIN hours b
-          ON a.location_id = b.location_id AND a.validdate = b.validdate + INTERVAL 6 HOUR
-        WHERE a.validdate >= '2026-01-01' AND a.t + b.t IS NOT NULL
-    """)
-    folder = str(tmp_path / "model")
+@pytest.fixture
+def awkward(spark, awkward_dir):
+    return read_table(spark, awkward_dir, "weather_fact")
 
-    result = forecasts.forecast_temperature(fact, TEST_FROM, folder)
 
-    rows = rows_of(result.predictions)
-    assert_same_rows(result.predictions.drop("predicted_c").toArrow(), cases.to_arrow_table())
-    assert result.model == pytest.approx(np.mean([abs(row[4] - row[2]) for row in rows]))
-    assert result.model <= 0.7 * result.baseline
-    saved = LinearModel.load(spark, folder)
-    again = forecasts.predict_temperature(saved, forecasts.temperature_cases(fact))
-    assert rows_of(again.where(F.col("validdate") >= wall_time(TEST_FROM))) == rows
+def merged_hours(fact, *columns: str) -> dict[tuple, list]:
+    """Each location-hour's greatest value of every column, by brute force."""
+    copies = defaultdict(list)
+    for row in rows_of(fact, *HOUR_KEY, *columns):
+        if None not in row[:2]:
+            copies[row[:2]].append(row[2:])
+    return {
+        key: [max(set(values) - {None}, default=None) for values in zip(*rows, strict=True)]
+        for key, rows in copies.items()
+    }
 
 
-def test_the_rain_forecast_beats_the_base_rate_and_is_kept(fact, data_dir, tmp_path):
-    cases = duck(data_dir).sql(f"""{HOURS}
-        SELECT a.location_id, a.validdate, a.rain >= 0.1
-        FROM hours a JOIN hours b
-          ON a.location_id = b.location_id AND a.validdate = b.validdate + INTERVAL 3 HOUR
-        WHERE a.validdate >= '2026-01-01' AND a.rain + b.rain IS NOT NULL
-    """)
-    folder = str(tmp_path / "model")
+def then_and_before(fact, column: str, lead: int) -> list[tuple]:
+    """The tested location-hours that have a value then and ``lead`` hours before, with both."""
+    value = {key: value for key, (value,) in merged_hours(fact, column).items()}
+    pairs = ((i, at, value[i, at], value.get((i, at - timedelta(hours=lead)))) for i, at in value)
+    return [pair for pair in pairs if pair[1] >= TEST_FROM and None not in pair]
 
-    result = forecasts.forecast_rain(fact, TEST_FROM, folder)
 
+def checked_temperature_forecast(fact, folder: str) -> Evaluation:
+    result = forecasts.forecast_temperature(fact, TEST_FROM, folder)
     rows = rows_of(result.predictions)
-    assert_same_rows(result.predictions.drop("wet_probability").toArrow(), cases.to_arrow_table())
+    assert [row[:-1] for row in rows] == then_and_before(fact, TEMPERATURE, 6)
+    assert result.model == pytest.approx(np.mean([abs(row[4] - row[2]) for row in rows]))
+    return result
+
+
+def checked_rain_forecast(fact, folder: str) -> Evaluation:
+    result = forecasts.forecast_rain(fact, TEST_FROM, folder)
+    rows, cases = rows_of(result.predictions), then_and_before(fact, PRECIPITATION, 3)
+    assert [row[:-1] for row in rows] == [(i, at, amount >= 0.1) for i, at, amount, _ in cases]
     assert all(0 <= row[-1] <= 1 for row in rows)
+    return result
+
+
+def test_the_temperature_forecast_beats_persistence(sample, tmp_path):
+    result = checked_temperature_forecast(sample, f"{tmp_path}/model")
+    assert result.model <= 0.7 * result.baseline
+
+
+def test_the_rain_forecast_beats_the_base_rate(sample, tmp_path):
+    result = checked_rain_forecast(sample, f"{tmp_path}/model")
     assert result.model <= 0.9 * result.baseline
-    again = forecasts.predict_rain(PipelineModel.load(folder), forecasts.rain_cases(fact))
-    assert rows_of(again.where(F.col("validdate") >= wall_time(TEST_FROM))) == rows
+
+
+def test_a_saved_temperature_model_predicts_the_same_again(spark, awkward, tmp_path):
+    result = checked_temperature_forecast(awkward, f"{tmp_path}/model")
+
+    saved = LinearModel.load(spark, f"{tmp_path}/model")
+    again = forecasts.predict_temperature(saved, forecasts.temperature_cases(awkward))
+
+    assert [row for row in rows_of(again) if row[1] >= TEST_FROM] == rows_of(result.predictions)
+
+
+def test_a_saved_rain_model_predicts_the_same_again(awkward, tmp_path):
+    result = checked_rain_forecast(awkward, f"{tmp_path}/model")
+
+    saved = PipelineModel.load(f"{tmp_path}/model")
+    again = forecasts.predict_rain(saved, forecasts.rain_cases(awkward))
+
+    assert [row for row in rows_of(again) if row[1] >= TEST_FROM] == rows_of(result.predictions)
 
 
 @pytest.mark.parametrize(
@@ -102,23 +131,29 @@ def test_without_a_past_the_forecast_is_that_nothing_changes(spark, tmp_path):
     assert rows_of(result.predictions) == [(1, hour(6), 9, 3, 3)]
 
 
-def test_imputed_symbols_beat_the_commonest_one(spark, fact, data_dir):
-    wanted = duck(data_dir).sql(f"""{HOURS}
-        SELECT location_id, validdate, symbol_code
-        FROM hours
-        LEFT JOIN (SELECT DISTINCT symbol_code FROM weather_symbols) ON symbol = symbol_code
-        WHERE t + pressure + rain + wind + direction IS NOT NULL
-          AND (symbol_code IS NULL OR day(validdate) % 5 = 0)
-    """)
+def checked_imputation(fact, symbols) -> Evaluation:
+    codes = {code for (code,) in rows_of(symbols, "symbol_code")} - {None}
+    wanted = [
+        (i, at, code if code in codes else None)
+        for (i, at), (code, *measures) in merged_hours(fact, SYMBOL, *MEASURES).items()
+        if None not in measures and (code not in codes or at.day % 5 == 0)
+    ]
+    result = impute_symbols(fact, symbols)
+    rows = rows_of(result.predictions)
+    assert [row[:-1] for row in rows] == wanted
+    assert {row[-1] for row in rows} <= codes
+    return result
 
-    result = impute_symbols(fact, read_table(spark, data_dir, "weather_symbols"))
 
-    rows = rows_of(result.predictions)
-    assert_same_rows(result.predictions.drop("predicted_symbol").toArrow(), wanted.to_arrow_table())
-    assert {row[-1] for row in rows} <= set(range(1, 28))
+def test_imputed_symbols_beat_the_commonest_one(spark, sample, data_dir):
+    result = checked_imputation(sample, read_table(spark, data_dir, "weather_symbols"))
     assert result.model >= result.baseline + 0.05
 
 
+def test_every_unlabelled_or_held_out_hour_gets_a_known_symbol(spark, awkward, awkward_dir):
+    checked_imputation(awkward, read_table(spark, awkward_dir, "weather_symbols"))
+
+
 def test_held_out_symbols_are_never_learned(spark):
     weather = dict.fromkeys(MEASURES, 1.0)
     symbols = {0: 4, 1: 101, 24: 9, 25: 9}
@@ -131,18 +166,20 @@ def test_held_out_symbols_are_never_learned(spark):
         impute_symbols(fact_of(spark, rows[1:]), standard_symbols(spark))
 
 
-def test_regimes_are_tight_and_days_lie_nearest_their_own(fact, data_dir):
-    features = duck(data_dir).sql(f"""{HOURS}
-        SELECT location_id, validdate::DATE, avg(t), avg(pressure), sum(rain), avg(wind)
-        FROM hours WHERE t + pressure + rain + wind IS NOT NULL
-        GROUP BY ALL HAVING count(*) >= 18
-    """)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_regimes_are_tight_and_days_lie_nearest_their_own(request, data):
+    fact, days = request.getfixturevalue(data), defaultdict(list)
+    measures = (TEMPERATURE, PRESSURE, PRECIPITATION, WIND_SPEED)
+    for (location_id, at), values in merged_hours(fact, *measures).items():
+        if None not in values:
+            days[location_id, at.date()].append(values)
+    days = {key: hours for key, hours in days.items() if len(hours) >= 18}
+    points = np.array([np.mean(hours, axis=0) * [1, 1, len(hours), 1] for hours in days.values()])
 
-    days = weather_regimes(fact)
+    rows = rows_of(weather_regimes(fact), *DAY_KEY, *FEATURES, "regime")
 
-    assert_same_rows(days.drop("regime").toArrow(), features.to_arrow_table())
-    rows = rows_of(days)
-    points = np.array([row[2 : 2 + len(FEATURES)] for row in rows])
+    assert [row[:2] for row in rows] == list(days)
+    assert np.allclose([row[2:-1] for row in rows], points, rtol=1e-9, atol=1e-9)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     regimes = np.array([row[-1] for row in rows])
     assert set(regimes) == set(range(6))
@@ -173,7 +210,8 @@ def test_the_seasonal_curve_equals_a_direct_least_squares_fit(spark):
 
 
 def test_a_day_is_unusual_by_its_own_place_and_season(spark):
-    chance, rows = np.random.default_rng(0), [reading(9, t_2m_c=1.0)]
+    chance = np.random.default_rng(0)
+    rows = [reading(9, t_2m_c=1.0), reading(None), reading(at=None)]
     for location_id, level in ((1, 0), (2, 30)):
         for day in range(200):
             # Day 20 of the cold place is no warmer than its summer, or than the warm place.
@@ -203,7 +241,10 @@ def test_shared_patterns_rebuild_a_long_gap_and_a_short_history(spark):
         for place, day in np.argwhere(known).tolist()
         for h in range(24)
     ]
-    locations = locations_at(spark, [(float(latitude), 0.0) for latitude in latitudes])
+    absurd_repeat = reading(1, t_2m_c=999.0)
+    rows += [absurd_repeat, *rows[:100], reading(None, t_2m_c=1.0), reading(at=None)]
+    positions = [(float(latitude), 0.0) for latitude in latitudes]
+    locations = locations_at(spark, [*positions, (None, None)])
 
     patterns, rebuilt = temperature_patterns(fact_of(spark, rows), locations)
 

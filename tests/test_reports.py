@@ -2,6 +2,7 @@
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 
 import pytest
 
@@ -11,8 +12,9 @@ from skyledger.plans.transform import daily_weather
 from skyledger.quality import queries as quality
 from skyledger.quality.coverage import estimate_coverage
 from skyledger.quality.freshness import Source, source_freshness
+from skyledger.schemas import PRESSURE, TEMPERATURE, WIND_SPEED
 from skyledger.sources.snapshot import read_tables
-from tests.support import duck, fact_of, hour, physical_plan, reading, rows_of
+from tests.support import fact_of, hour, physical_plan, reading, rows_of
 
 
 def test_coverage_estimates_are_close_and_ignore_repeats(spark):
@@ -30,18 +32,19 @@ def test_coverage_estimates_are_close_and_ignore_repeats(spark):
     assert [row[2:] for row in repeated] == [row[2:] for row in estimates]
 
 
-def test_quantiles_are_values_of_their_group_at_nearly_the_right_rank(spark, data_dir):
-    groups = duck(data_dir).sql("""
-        WITH countries AS (SELECT location_id, min(country) country FROM location_dim GROUP BY 1)
-        SELECT country, date_trunc('month', validdate)::DATE, name, list(reading ORDER BY reading)
-        FROM (SELECT * FROM weather_fact LEFT JOIN countries USING (location_id))
-        UNPIVOT (reading FOR name IN (t_2m_c, msl_pressure_hpa, wind_speed_10m_ms))
-        WHERE validdate IS NOT NULL
-        GROUP BY ALL
-    """)
-    values_of = {row[:3]: row[3] for row in groups.fetchall()}
+@pytest.mark.parametrize("snapshot", ["data_dir", "awkward_dir"])
+def test_quantiles_are_values_of_their_group_at_nearly_the_right_rank(spark, request, snapshot):
+    folder = request.getfixturevalue(snapshot)
+    fact, locations = read_tables(spark, folder, "weather_fact", "location_dim")
+    named = rows_of(locations.where("country IS NOT NULL"), "location_id", "country")
+    least_country, values_of = dict(reversed(named)), defaultdict(list)
+    for measure in (TEMPERATURE, PRESSURE, WIND_SPEED):
+        for value, location_id, at in rows_of(fact, measure, "location_id", "validdate"):
+            if value is not None and at is not None:
+                month = at.date().replace(day=1)
+                values_of[least_country.get(location_id), month, measure].append(value)
 
-    found = rows_of(quality.approx_measure_quantiles(spark, data_dir))
+    found = rows_of(quality.approx_measure_quantiles(spark, folder))
 
     assert len(found) == len(values_of)
     for row in found:
