@@ -95,7 +95,7 @@ def _sorted(rows: pa.Table) -> list[pa.ChunkedArray]:
     """The columns, with the rows in an order that floating-point noise does not change."""
     exact = [column for column in rows.columns if not pa.types.is_floating(column.type)]
     floats = [column for column in rows.columns if pa.types.is_floating(column.type)]
-    keys = [*exact, *(pc.round(pc.add(column, math.pi), 5) for column in floats)]
+    keys = [*exact, *(pc.round(pc.add(column, math.pi), 5) for column in floats), *floats]
     named = {str(number): key for number, key in enumerate(keys)}
     return rows.take(pc.sort_indices(pa.table(named), [(n, "ascending") for n in named])).columns
 
