@@ -2,8 +2,8 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every node
 joins the neighbour with the best random rank, which shrinks any graph by a constant factor per
-step. Here a node looks further, at all that it reaches within one task's batch of edges. Batches
-are ranges of node ids, so a graph whose ids follow place or time is done in two or three steps.
+step. Here a node looks further, at all that a union-find reaches within one task's batch of edges.
+Batches are ranges of node ids, so stars, and graphs whose ids follow place or time, take few steps.
 """
 
 import math
@@ -16,36 +16,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
-from skyledger.scratch import materialize, materialize_counted
+from skyledger.scratch import materialize_counted
+from skyledger.session import shuffle_width
 
 
 def connected_components(edges: DataFrame, batch_edges: int = 500_000) -> DataFrame:
     """Each ``node`` of the 64-bit (``source``, ``target``) edges, with its ``component``.
 
-    A component is named after one of its nodes. No task holds much more than ``batch_edges`` edges
-    at once, however large a component grows, and every step is written before the next begins.
+    A component is named after one of its nodes. At every size the edges are dealt over at least
+    the session's shuffle partitions and contracted until none is left. No task holds much more
+    than ``batch_edges`` edges at once, and every step is written before the next begins.
     """
-    edges, count = materialize_counted(edges.select("source", "target"))
-    steps = [_choose_leaders(edges, count, 0, batch_edges)]
-    while count > batch_edges:
-        edges, count = materialize_counted(_contract(edges, steps[-1]))
-        steps.append(_choose_leaders(edges, count, len(steps), batch_edges))
-
-    components = steps.pop().toDF("node", "component")
-    for leaders in reversed(steps):
-        components = materialize(
-            lookup(leaders, components.toDF("leader", "component"), ["leader"]).select(
+    return counted_components(edges, batch_edges)[0]
+
+
+def counted_components(edges: DataFrame, batch_edges: int = 500_000) -> tuple[DataFrame, int]:
+    """:func:`connected_components`, and the number of its rows."""
+    edges, edge_count = materialize_counted(edges.select("source", "target"))
+    steps = []
+    while edge_count:
+        leaders, nodes = _choose_leaders(edges, edge_count, len(steps), batch_edges)
+        steps.append((leaders, nodes))
+        edges, edge_count = materialize_counted(_contract(edges, leaders, nodes))
+
+    components, known = steps.pop() if steps else (edges, 0)
+    for leaders, nodes in reversed(steps):
+        later = components.toDF("leader", "component")
+        components, known = materialize_counted(
+            lookup(leaders, later, ["leader"], table_rows=known).select(
                 "node", F.coalesce("component", "leader").alias("component")
             )
         )
-    return components
+    return components.toDF("node", "component"), known
 
 
-def _choose_leaders(edges: DataFrame, count: int, step: int, batch_edges: int) -> DataFrame:
-    """Each node's ``leader``. If the ``count`` edges fit one batch, that is its component."""
+def union_find(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``range(size)``, the least member of its set once the pairs are united."""
+    root = np.arange(size)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+    return root
+
+
+def _choose_leaders(
+    edges: DataFrame, count: int, step: int, batch_edges: int
+) -> tuple[DataFrame, int]:
+    """Each node's ``leader``, and the number of nodes."""
     choose = partial(_leaders_per_batch, step=step, batch_edges=batch_edges)
-    return materialize(
-        edges.repartitionByRange(max(math.ceil(count / batch_edges), 1), "source", "target")
+    tasks = max(math.ceil(count / batch_edges), shuffle_width(edges.sparkSession))
+    return materialize_counted(
+        edges.repartitionByRange(tasks, "source", "target")
         .sortWithinPartitions("source")
         .mapInPandas(choose, "node long, leader long, rank long")
         .groupBy("node")
@@ -53,10 +76,10 @@ def _choose_leaders(edges: DataFrame, count: int, step: int, batch_edges: int) -
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, nodes: int) -> DataFrame:
     """The distinct edges between different leaders."""
     for end in ("source", "target"):
-        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end], "inner")
+        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end], "inner", table_rows=nodes)
     ends = (F.col("source_leader"), F.col("target_leader"))
     return (
         edges.where(ends[0] != ends[1])
@@ -85,14 +108,6 @@ def _best_reachable(edges: np.ndarray, step: int) -> pd.DataFrame:
     # The hash is one-to-one on 64-bit integers, so no two nodes share a rank.
     rank_of_end = pd.util.hash_array(ends + step).view(np.int64)
     ranks, first_seen, index = np.unique(rank_of_end, return_index=True, return_inverse=True)
-    left, right = index.reshape(-1, 2).T
-
-    best = np.arange(len(ranks))
-    while (apart := best[left] != best[right]).any():
-        left, right = best[left[apart]], best[right[apart]]
-        np.minimum.at(best, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(best, further := best[best]):
-            best = further
-
+    best = union_find(*index.reshape(-1, 2).T, len(ranks))
     nodes = ends[first_seen]
     return pd.DataFrame({"node": nodes, "leader": nodes[best], "rank": ranks[best]})

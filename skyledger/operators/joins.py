@@ -15,16 +15,27 @@ _ROW_BYTES = 48
 _FIELD_BYTES = 16
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    table_rows: int | None = None,
+    hot_keys: bool = True,
+) -> DataFrame:
     """Join many ``rows`` to a flat ``table`` of attributes.
 
-    The table is measured first. It is broadcast if it is small, and joined by
-    :func:`salted_join` if it is not. Either side may be read twice, so neither should be costly
-    to compute.
+    The table is broadcast if it is small, and joined by :func:`salted_join` if it is not. Finding
+    that out takes a pass over the table, and salting takes one over ``rows``. A caller saves the
+    first by giving an upper bound ``table_rows`` for a table without text, and the second with
+    ``hot_keys=False`` where no key can hold much of ``rows``.
     """
-    if fits_broadcast(size_in_bytes(table)):
+    if fits_broadcast(size_in_bytes(table, table_rows)):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    if hot_keys:
+        return salted_join(rows, table, keys, how)
+    return rows.join(table, list(keys), how)
 
 
 def salted_join(
@@ -63,15 +74,21 @@ def fits_broadcast(size_bytes: int) -> bool:
     return size_bytes <= BROADCAST_LIMIT_BYTES
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """A generous measure of the memory that a flat table takes, from a pass over its rows."""
-    row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")
+def size_in_bytes(table: DataFrame, row_count: int | None = None) -> int:
+    """A generous measure of the memory that a flat table takes.
+
+    This runs a pass over the table, unless it holds no text and its ``row_count`` is given.
+    """
+    fixed = _ROW_BYTES + _FIELD_BYTES * len(table.columns)
+    texts = []
     for field in table.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")
         if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(table[field.name]), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+            texts.append(F.coalesce(F.octet_length(table[field.name]), F.lit(0)))
+    if row_count is not None and not texts:
+        return row_count * fixed
+    return table.agg(F.sum(sum(texts, F.lit(fixed).cast("long")))).first()[0] or 0
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
