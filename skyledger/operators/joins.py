@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +39,21 @@ def lookup(
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    shards_of: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
     The keys are counted first. One that would fill more than a shuffle partition is split into as
     many shards as it would fill, and ``other`` is repeated for those shards only. Null counts as a
-    key like any other.
+    key like any other. A caller that has the counts passes what :func:`key_shards` makes of them.
     """
-    shards_of = _hot_keys(rows, keys)
+    if shards_of is None:
+        shards_of = key_shards(rows.groupBy(*keys).count(), keys)
     if not shards_of:
         return rows.join(other, list(keys), how)
     listed = F.map_from_arrays(F.lit(list(shards_of)), F.lit(list(shards_of.values())))
@@ -69,6 +75,17 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def key_shards(counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """From each key's ``count``, the shards per hash of a key that overfills a partition.
+
+    There are fewer such keys than partitions.
+    """
+    width = shuffle_width(counts.sparkSession)
+    shards = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * width)
+    sharded = counts.select(F.xxhash64(*keys), shards.alias("shards"))
+    return dict(sharded.where(F.col("shards") > 1).collect())
+
+
 def fits_broadcast(size_bytes: int) -> bool:
     """Whether a table of this size may be sent to every executor."""
     return size_bytes <= BROADCAST_LIMIT_BYTES
@@ -89,11 +106,3 @@ def size_in_bytes(table: DataFrame, row_count: int | None = None) -> int:
     if row_count is not None and not texts:
         return row_count * fixed
     return table.agg(F.sum(sum(texts, F.lit(fixed).cast("long")))).first()[0] or 0
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The shards per hash of a key that overfills a partition; they are fewer than partitions."""
-    width = shuffle_width(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    shards = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * width)
-    return dict(counts.select("key", shards.alias("shards")).where(F.col("shards") > 1).collect())
