@@ -54,8 +54,8 @@ class Mix:
             "row.doc_id", "size", "source_size", "target", taken.alias("taken"), "row.source"
         )
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: the planned ``docs``, once for each ``epoch`` that takes from them.
+    def apply(self, docs: DataFrame, epoch_column: str | None = "epoch") -> DataFrame:
+        """The mixed corpus: the planned ``docs``, once for each epoch, from 0, that takes them.
 
         The document in which a source's last epoch ends is cut after a word. Documents without
         words add nothing to a budget and are left out.
@@ -68,7 +68,9 @@ class Mix:
         is_cut = (F.col("epoch") == F.col("epochs")) & (F.col("last_words") < F.col("size"))
         beginning = F.slice(F.split("row.text", _AFTER_WORD), 1, F.col("last_words").cast("int"))
         text = F.when(is_cut, F.array_join(beginning, "")).otherwise(F.col("row.text"))
-        row = F.col("row").withField("text", text).withField("epoch", F.col("epoch"))
+        row = F.col("row").withField("text", text)
+        if epoch_column:
+            row = row.withField(epoch_column, F.col("epoch"))
         return repeated.select(row.alias("row")).select("row.*")
 
     def _beside_plan(self, rows: DataFrame, size: Column) -> DataFrame:

@@ -3,15 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import mixing, near_duplicates, packing
-from skyledger.llm.corpus import read_corpus_table
+from skyledger.llm import (
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality_rules,
+    resampling,
+    toxicity,
+    warc,
+)
+from skyledger.llm.corpus import in_fold, read_corpus_table
 from skyledger.llm.tokens import tokenizer_file
+from skyledger.scratch import scratch_folder
 
 SOURCE_WEIGHTS = mixing.weights_in_turn(5, 2, 1)
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, equal ones as revisits, and report what is read back."""
+    chunks = warc.page_chunks(read_corpus_table(spark, data_dir, "pages"))
+    archives = warc.write_chunks(chunks, scratch_folder(spark, "archives"))
+    return warc.describe_records(warc.read_chunks(archives)).select(
+        warc.header_field(warc.PAGE_ID_FIELD).cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.header_field(warc.PAGE_ID_FIELD, "original_header").cast("long").alias("refers_to"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linking those that share 85% of their three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -23,6 +47,46 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).shares()
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of the largest inner product with each one whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return neighbours.build_index(embeddings).search(queries, k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity by a lexicon that is learned without a held-out fifth of them."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0, 5))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "score", predicted, "matches")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by a model that is learned without a held-out quarter of them."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 4))
+    model = language.learn_languages(docs.where(~F.col("held_out")))
+    return language.identify_languages(docs, model).select(
+        "doc_id", "held_out", "lang_pred", "score"
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight against the good ones, and whether the draw keeps it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return resampling.resample_for_quality(docs, labels)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether the fixed and the learned quality rules keep it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality_rules.judge_by_learned_rules(docs, labels).select(
+        "doc_id", *counts, "base_failed", "kept", "rule"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a document lies in sequences of 4,096 tokens, with its ids' checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
