@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 _NEIGHBOUR_DAYS = 20.0
 _NEIGHBOURS = 3
 
+# While patterns are learned, loadings are drawn towards zero as if by this many days of data.
+_STEADYING_DAYS = 0.25
+
 _RIDGE = 1e-3
 _LOCATIONS_PER_BLOCK = 1000
 
@@ -76,23 +79,18 @@ def daily_histories(fact: DataFrame) -> DataFrame:
     )
 
 
-def long_histories(histories: DataFrame) -> DataFrame:
-    """The histories at least half as long as the longest."""
-    longest = histories.agg(F.max(F.size("days"))).first()[0] or 0
-    return histories.where(F.size("days") * 2 >= longest)
-
-
-def learn_patterns(histories: DataFrame, count: int = 8, passes: int = 6) -> Patterns:
-    """Find up to ``count`` patterns by alternating least squares, which skips missing days.
+def learn_patterns(histories: DataFrame, count: int = 8, passes: int = 8) -> Patterns:
+    """Find ``count`` patterns by alternating least squares, which skips missing days.
 
     In each pass the tasks fit their locations' loadings and sum what those say about every day.
+    Every history takes part, weighted by its length, since a longer one pins its loadings down
+    better. There are fewer patterns only if the locations or days cannot span ``count``.
     """
-    per_day = histories.select(F.explode("days").alias("day")).groupBy("day").count().toPandas()
-    days = np.sort(per_day["day"].to_numpy())
+    all_days = histories.select(F.explode("days").alias("day")).distinct().toPandas()
+    days = np.sort(all_days["day"].to_numpy())
     if not len(days):
         return Patterns(days, np.zeros((0, 1)), np.zeros(1))
-    # With few locations or days, more patterns would only reproduce their noise.
-    count = max(1, min(count, int(per_day["count"].median()) // 2, len(days) // 4))
+    count = max(1, min(count, histories.count(), len(days) - 1))
     values = _standardised(np.random.default_rng(0).normal(size=(len(days), count)))
 
     for _ in range(passes):
@@ -160,19 +158,18 @@ def reconstruct(fitted: DataFrame, patterns: Patterns) -> DataFrame:
 
 
 def temperature_patterns(fact: DataFrame, locations: DataFrame) -> tuple[Patterns, DataFrame]:
-    """Learn the patterns from the long histories, and :func:`reconstruct` every location.
+    """Learn the patterns from all histories, and :func:`reconstruct` every location.
 
     A few weeks say little about a location's seasons, so its loadings start from those of the
-    nearest long histories and move away only as far as its own days justify.
+    nearest histories of at least average length, and move away as far as its own days justify.
     """
     histories = materialize(daily_histories(fact))
-    anchors = long_histories(histories)
-    patterns = learn_patterns(anchors)
+    patterns = learn_patterns(histories)
     log.info("the patterns explain %s of the variance", patterns.shares.round(3))
 
-    priors = _nearby_loadings(
-        materialize(fit_loadings(anchors, patterns)), locations, patterns.loading_columns
-    )
+    anchors = histories.where(F.size("days") >= histories.agg(F.avg(F.size("days"))).scalar())
+    lent = materialize(fit_loadings(anchors, patterns, _STEADYING_DAYS))
+    priors = _nearby_loadings(lent, locations, patterns.loading_columns)
     # Every row becomes one per day, so the partitions must not be merged for being small.
     width = shuffle_width(fact.sparkSession)
     informed = histories.join(priors, "location_id", "left").repartition(width, "location_id")
@@ -196,16 +193,18 @@ def _nearby_loadings(anchors: DataFrame, locations: DataFrame, names: Sequence[s
 
 
 def _sum_over_locations(histories: DataFrame, days: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Per day, the sums of loading products, loadings times departure, and squared departure."""
+    """Per day, weighted sums of loading products, loadings times departure, and squared departure."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((len(days), values.shape[1] * (values.shape[1] + 1) + 1))
         for block, known, observed in _blocks(batches, days):
             no_prior = np.zeros((len(block), values.shape[1]))
-            level, loadings = _regress(known, observed, values, no_prior, _RIDGE)
-            departure = (known * (observed - level[:, None])).T
-            squares = (departure**2).sum(axis=1, keepdims=True)
-            sums += np.hstack([known.T @ _products(loadings), departure @ loadings, squares])
+            level, loadings = _regress(known, observed, values, no_prior, _STEADYING_DAYS)
+            weight = (known * known.mean(axis=1, keepdims=True)).T
+            departure = (observed - level[:, None]).T
+            squares = (weight * departure**2).sum(axis=1, keepdims=True)
+            moments = (weight * departure) @ loadings
+            sums += np.hstack([weight @ _products(loadings), moments, squares])
         yield pd.DataFrame({"slot": np.arange(sums.size), "part": sums.ravel()})
 
     parts = histories.mapInPandas(partial_sums, "slot long, part double")

@@ -256,3 +256,23 @@ def test_shared_patterns_rebuild_a_long_gap_and_a_short_history(spark):
     assert patterns.shares[:2].sum() > 0.99
     dates = {day for (day,) in rows_of(patterns.table(spark), "observation_date")}
     assert dates == {hour(0).date() + timedelta(int(day)) for day in days}
+
+
+@pytest.mark.parametrize(
+    "spans", [[(0, 40), (0, 40), (35, 50), (42, 50)], [(0, 60), (50, 70), (55, 75), (80, 81)]]
+)
+def test_every_observed_day_is_rebuilt_however_short_its_history(spark, spans):
+    observed = [(place, day) for place, span in enumerate(spans, 1) for day in range(*span)]
+    rows = [
+        reading(place, 24 * day + h, t_2m_c=place + 5 * float(np.sin(day / 3)))
+        for place, day in observed
+        for h in range(24)
+    ]
+    locations = locations_at(spark, [(50.0, float(place)) for place in range(len(spans))])
+
+    patterns, rebuilt = temperature_patterns(fact_of(spark, rows), locations)
+
+    assert len(patterns.shares) == len(spans)
+    assert np.isfinite(np.array(rows_of(rebuilt, "reconstructed_c"), float)).all()
+    pairs = np.array(rows_of(rebuilt.where("origin = 'observed'"), "observed_c", "reconstructed_c"))
+    assert len(pairs) == len(observed) and np.abs(pairs[:, 0] - pairs[:, 1]).mean() < 1
