@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
@@ -46,46 +46,32 @@ def primary_key_check(locations: DataFrame, symbols: DataFrame, fact: DataFrame)
     )
 
 
-def orphans(fact: DataFrame, value: Column, known: DataFrame) -> DataFrame:
-    """The non-null values in the fact that the one-column table ``known`` lacks.
+def orphan_check(
+    fact: DataFrame, locations: DataFrame, symbols: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """The non-null fact values that the location, condition or calendar dimension lacks.
 
-    The fact is reduced to its distinct values first, so no fact row takes part in the join.
+    One scan reduces the fact to the distinct values of all three, so no fact row joins.
     """
-    (name,) = known.columns
-    return (
-        fact.where(value.isNotNull())
-        .groupBy(value.alias(name))
+    known = {
+        "location": locations.select("location_id"),
+        "condition": symbols.select("symbol_code"),
+        "calendar": calendar.select(F.col("date").alias("observation_date")),
+    }
+    keys = [values.columns[0] for values in known.values()]
+    dimension = F.coalesce(*(F.when(F.col(k).isNotNull(), name) for k, name in zip(keys, known)))
+    used = (
+        fact.withColumns({"symbol_code": F.col(SYMBOL), "observation_date": date_of("validdate")})
+        .groupingSets([[key] for key in keys], *keys)
         .agg(
             F.count("*").alias("row_count"),
             F.min("validdate").alias("first_hour"),
             F.max("validdate").alias("last_hour"),
         )
-        .join(known.distinct(), name, "left_anti")
-    )
-
-
-def orphan_check(
-    fact: DataFrame, locations: DataFrame, symbols: DataFrame, calendar: DataFrame
-) -> DataFrame:
-    """The :func:`orphans` of the location, condition and calendar dimensions."""
-    checks = (
-        ("location", F.col("location_id"), locations.select("location_id")),
-        ("condition", F.col(SYMBOL), symbols.select("symbol_code")),
-        ("calendar", date_of("validdate"), calendar.select("date").toDF("observation_date")),
-    )
-    found = (
-        orphans(fact, value, known).withColumn("dimension_name", F.lit(name))
-        for name, value, known in checks
-    )
-    return reduce(_union, found).select(
-        "dimension_name",
-        "location_id",
-        "symbol_code",
-        "observation_date",
-        "row_count",
-        "first_hour",
-        "last_hour",
+        .select(dimension.alias("dimension_name"), "*")
     )
+    listed = reduce(_union, known.values()).select(F.struct(*keys).alias("listed")).distinct()
+    return having(used, "dimension_name").join(listed, F.struct(*keys) == listed[0], "left_anti")
 
 
 def duplicate_locations(locations: DataFrame) -> DataFrame:

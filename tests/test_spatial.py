@@ -93,12 +93,13 @@ def test_clusters_equal_brute_force(spark):
     assert rows_of(clusters) == sorted((node, head, sizes[head]) for node, head in least.items())
 
 
-def test_components_larger_than_a_batch_are_joined_up(spark):
+@pytest.mark.parametrize("batch_edges", [20, 500_000])
+def test_a_chain_and_a_star_are_joined_up_across_tasks_and_batches(spark, batch_edges):
     chain = random.Random(5).sample(range(-(2**61), 2**61), 400)
     edges = [*zip(chain, chain[1:]), *((0, n) for n in range(1, 300)), (500, 500), (600, 601)]
 
     frame = spark.createDataFrame(edges, "source long, target long")
-    component = dict(rows_of(connected_components(frame, batch_edges=20)))
+    component = dict(rows_of(connected_components(frame, batch_edges)))
 
     least = least_connected(edges)
     assert component.keys() == least.keys()
