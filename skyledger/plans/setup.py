@@ -54,8 +54,8 @@ def create_warehouse(
 ) -> None:
     """Create the four tables, and fill the dimensions with generated keys.
 
-    It is safe to run again: the fact and any dimension that has rows are left as they are, and only
-    the calendar is replaced.
+    It is safe to run again: the fact and any dimension that has rows are left as they are, and the
+    calendar only gains the days of ``year`` that it lacks.
     """
     FactTable(warehouse).declare()
     symbols = standard_symbols(warehouse.spark) if symbols is None else symbols
@@ -66,7 +66,11 @@ def create_warehouse(
         if not warehouse.loads(table):
             keyed = with_generated_key(rows.select(schema.names[1:]), schema.names[0])
             warehouse.append(table, keyed.to(schema), "setup")
-    warehouse.replace(CALENDAR, calendar(warehouse.spark, year).to(DATE_DIM))
+    days = calendar(warehouse.spark, year).to(DATE_DIM)
+    if warehouse.exists(CALENDAR):
+        _add_days(warehouse, days.drop("date_id"))
+    else:
+        warehouse.replace(CALENDAR, days)
 
 
 def extend_calendar(warehouse: Warehouse) -> int:
@@ -74,8 +78,12 @@ def extend_calendar(warehouse: Warehouse) -> int:
 
     Days that it had keep their ids. Without this, a new year's hours find no calendar row.
     """
-    known = warehouse.read(CALENDAR)
     years = warehouse.read(FACT).select(F.year("validdate").alias("year")).distinct()
-    missing = days_of_years(years).join(known, "date", "left_anti")
+    return _add_days(warehouse, days_of_years(years))
+
+
+def _add_days(warehouse: Warehouse, days: DataFrame) -> int:
+    known = warehouse.read(CALENDAR)
+    missing = days.join(known, "date", "left_anti")
     added = with_generated_key(missing, "date_id", above=highest_key(known, "date_id"))
     return warehouse.replace(CALENDAR, known.unionByName(added)).rows
