@@ -1,23 +1,16 @@
-"""Placing rows on partitions ahead of costly parsing or a partitioned write."""
+"""Placing rows and columns ahead of costly parsing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import shuffle_width
-
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for a scan of only a few files; a large scan is left as it is.
+    """Use every core for a scan of only a few splits; a large scan is left as it is.
 
     Text compresses so well that one small file can hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
-
-
-def cluster_by_date(rows: DataFrame, date: str = "observation_date") -> DataFrame:
-    """Equal ranges of date and location: few files for a small date, many tasks for a large one."""
-    return rows.repartitionByRange(shuffle_width(rows.sparkSession), date, "location_id")
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,23 +1,21 @@
 """The whole day in order: extract, transform, test."""
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import TypeVar
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from skyledger.plans.extract import extract_and_load
+from skyledger.plans.retry import RETRY_DELAY_S, with_one_retry
 from skyledger.plans.transform import build_models
 from skyledger.quality.model_tests import check_models
 from skyledger.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-T = TypeVar("T")
-
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -32,24 +30,18 @@ class DailyRun:
 def run_day(
     warehouse: Warehouse,
     run_times: Sequence[datetime],
-    responses: DataFrame,
-    retry_delay_s: float = 60.0,
+    responses: DataFrame | Callable[[], DataFrame],
+    retry_delay_s: float = RETRY_DELAY_S,
 ) -> DailyRun:
     """Append the runs to the fact, rebuild the models and store their test results.
 
+    ``responses`` are the provider's answers, or a function that fetches them as the first stage.
     A stage that raises is tried once more. Every stage can be repeated without harm, so a run that
     stopped is resumed by calling this again. Failing tests are reported and block nothing.
     """
-
-    def stage(name: str, work: Callable[[], T]) -> T:
-        try:
-            return work()
-        except Exception:
-            log.exception("the %s stage failed; trying again in %g s", name, retry_delay_s)
-        time.sleep(retry_delay_s)
-        return work()
-
-    extract = stage("extract", lambda: extract_and_load(warehouse, run_times, responses))
+    stage = partial(with_one_retry, delay_s=retry_delay_s)
+    answers = stage("fetch", responses) if callable(responses) else responses
+    extract = stage("extract", lambda: extract_and_load(warehouse, run_times, answers))
     models = stage("transform", lambda: build_models(warehouse, warehouse))
     tests = stage("test", lambda: check_models(warehouse))
 

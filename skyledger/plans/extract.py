@@ -13,12 +13,11 @@ from skyledger.scratch import materialize_counted
 from skyledger.sources.responses import fetched_rows, match_calls, of_runs
 from skyledger.sources.runs import run_array
 from skyledger.warehouse import LOAD_ID, FactTable, Warehouse
-from skyledger.warehouse.names import LOCATIONS
+from skyledger.warehouse.names import FACT, LOCATIONS
 
 log = logging.getLogger(__name__)
 
 SKIPPED_LOCATIONS = "extract_skipped_locations"
-LOADED_RUNS = "extract_loaded_runs"
 
 
 @dataclass(frozen=True)
@@ -45,8 +44,10 @@ def extract_and_load(
     run that brings no row adds nothing to the fact and can be tried again. A run that has loaded is
     never appended a second time, even after its rows were merged away or archived.
     """
-    loaded = warehouse.loads(LOADED_RUNS)
-    pending = sorted({as_utc(time) for time in run_times if run_load_id(time) not in loaded})
+    fact = FactTable(warehouse)
+    fact.declare()
+    runs = sorted(set(map(as_utc, run_times)))
+    pending = [time for time in runs if not warehouse.has_taken(FACT, run_load_id(time))]
     load_ids = [run_load_id(time) for time in pending]
     if not pending:
         log.info("every run was loaded before")
@@ -61,11 +62,8 @@ def extract_and_load(
         replacing=[f"{LOAD_ID}={load_id}" for load_id in load_ids],
     )
 
-    fact = FactTable(warehouse)
-    rows = fetched_rows(calls, of_runs(responses, pending))
+    rows = fetched_rows(calls, found, of_runs(responses, pending))
     appended = fact.append_loads(rows.withColumn(LOAD_ID, load_of_run))
-    rows_per_run = fact.stored().where(F.col(LOAD_ID).isin(load_ids)).groupBy(LOAD_ID).count()
-    warehouse.append_loads(LOADED_RUNS, rows_per_run.toDF(LOAD_ID, "rows_loaded"))
 
     report = Extract(tuple(load_ids), found, skipped.rows, appended)
     log.info("%s", report)

@@ -10,15 +10,18 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.geo import on_globe
 from skyledger.operators.rows import highest_key, with_generated_key
+from skyledger.plans.extract import run_load_id
 from skyledger.schemas import API_RESPONSES
 from skyledger.scratch import materialize_counted
 from skyledger.sources.provider import Provider, call_provider
-from skyledger.sources.responses import OK, last_answers, of_runs
+from skyledger.sources.responses import OK, last_answers
 from skyledger.warehouse import LOAD_ID, Warehouse, new_load_id
 from skyledger.warehouse.names import LOCATIONS, RESPONSES
 
 log = logging.getLogger(__name__)
 
+RUN = "run"
+
 _POSITION = ["latitude", "longitude"]
 
 
@@ -29,12 +32,17 @@ def land_responses(
 
     Calls are paid for, so locations at the same position share one, and impossible positions get
     none. Answers are stored a wave at a time: after a stop, the same ``run_time`` asks only for the
-    positions that have no successful answer yet.
+    positions that have no successful answer yet. The table is partitioned by run, so a day's
+    fetch does not read the answers of earlier days.
     """
-    columns = StructType(list(API_RESPONSES)).add(LOAD_ID, "string")
-    warehouse.declare(RESPONSES, columns, [LOAD_ID])
+    columns = StructType(list(API_RESPONSES)).add(RUN, "string").add(LOAD_ID, "string")
+    warehouse.declare(RESPONSES, columns, [RUN, LOAD_ID])
+    run = F.lit(run_load_id(run_time))
+
+    def of_this_run() -> DataFrame:
+        return warehouse.read(RESPONSES).where(F.col(RUN) == run).drop(RUN)
 
-    answered = last_answers(of_runs(warehouse.read(RESPONSES), [run_time]))
+    answered = last_answers(of_this_run())
     pending, count = materialize_counted(
         warehouse.read(LOCATIONS)
         .where(on_globe(*_POSITION))
@@ -44,12 +52,12 @@ def land_responses(
     )
 
     waves = math.ceil(count / positions_per_wave)
-    highest = highest_key(warehouse.read(RESPONSES), "response_id")
     for wave in range(waves):
+        # Every load numbers its answers above the one before, so the newest holds the highest id.
+        newest = warehouse.read(RESPONSES, sorted(warehouse.loads(RESPONSES))[-1:])
         positions = pending.where(F.pmod(F.xxhash64(*_POSITION), F.lit(waves)) == wave)
-        answers, load_id = call_provider(positions, provider, run_time), new_load_id()
-        keyed = with_generated_key(answers, "response_id", above=highest)
-        landed = warehouse.append(RESPONSES, keyed, load_id)
-        highest = max(highest, highest_key(warehouse.read(RESPONSES, [load_id]), "response_id"))
+        answers = call_provider(positions, provider, run_time).withColumn(RUN, run)
+        keyed = with_generated_key(answers, "response_id", highest_key(newest, "response_id"))
+        landed = warehouse.append(RESPONSES, keyed, new_load_id(), [RUN])
         log.info("wave %d of %d landed %d answers", wave + 1, waves, landed)
-    return of_runs(warehouse.read(RESPONSES), [run_time])
+    return of_this_run()

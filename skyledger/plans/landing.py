@@ -11,6 +11,7 @@ from skyledger.functions.clock import date_of
 from skyledger.operators.hours import having
 from skyledger.operators.joins import lookup
 from skyledger.operators.rows import conform, lacking, latest_per_key, null_columns, plain_name
+from skyledger.plans.maintenance import finish_stopped_jobs
 from skyledger.schemas import (
     FACT_COLUMNS,
     HOUR_KEY,
@@ -18,10 +19,9 @@ from skyledger.schemas import (
     WEATHER_FACT,
     WEATHER_LANDING,
 )
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize_observed
 from skyledger.warehouse import LOAD_ID, FactTable, Warehouse, new_load_id
-from skyledger.warehouse.catalog import partitions_of
-from skyledger.warehouse.dated import distinct_dates
+from skyledger.warehouse.catalog import partition_name
 from skyledger.warehouse.fact import LAYOUT
 from skyledger.warehouse.names import QUARANTINE
 
@@ -73,9 +73,10 @@ def validated_append(warehouse: Warehouse, landed: DataFrame, load_id: str | Non
     Nothing is deduplicated, but repeating a call with the same ``load_id`` adds nothing.
     """
     load_id = load_id or new_load_id()
-    checked = validate(landed)
+    fact, checked = FactTable(warehouse), validate(landed)
+    fact.declare()
     rejected = quarantine(warehouse, checked, load_id)
-    loaded = FactTable(warehouse).append(checked.where(F.col("outcome") == "loaded"), load_id)
+    loaded = fact.append(checked.where(F.col("outcome") == "loaded"), load_id)
     report = Append(load_id, loaded, rejected)
     log.info("%s", report)
     return report
@@ -99,22 +100,32 @@ def upsert_fact(warehouse: Warehouse, landed: DataFrame) -> Merge:
     """
     fact, load_id = FactTable(warehouse), new_load_id()
     landed = conform(landed, WEATHER_LANDING)
+    fact.declare()
+    finish_stopped_jobs(warehouse)
     required = ("location_id", *REQUIRED_COLUMNS)
     incomplete = not_yet_in(warehouse, MERGE_SET_ASIDE, lacking(landed, required))
     set_aside = warehouse.append(MERGE_SET_ASIDE, incomplete, load_id)
-    winners = materialize(latest_per_key(having(landed, *required), HOUR_KEY))
+    winners, (keys, dates) = materialize_observed(
+        latest_per_key(having(landed, *required), HOUR_KEY),
+        F.count("*"),
+        F.collect_set(date_of("validdate")),
+    )
 
-    fact.declare()
-    held = fact.on_dates(distinct_dates(winners, date_of("validdate"))).select(*HOUR_KEY, *LAYOUT)
-    superseded = materialize(
-        lookup(held, winners.select(*HOUR_KEY), HOUR_KEY, "left_semi").distinct()
+    held = fact.on_dates(dates).select(*HOUR_KEY, *LAYOUT).distinct()
+    landed_keys = winners.select(*HOUR_KEY)
+    superseded, (revised, partitions) = materialize_observed(
+        lookup(held, landed_keys, HOUR_KEY, "left_semi", table_rows=keys, hot_keys=False),
+        F.count("*"),
+        F.collect_set(F.struct(*LAYOUT)),
     )
     updated_keys = superseded.select(*HOUR_KEY).distinct()
 
     merged = fact.append(winners, load_id)
-    if touched := partitions_of(superseded, LAYOUT):
-        remaining = lookup(fact.in_partitions(touched), updated_keys, HOUR_KEY, "left_anti")
-        fact.rewrite(touched, remaining)
+    if touched := {partition_name(LAYOUT, values) for values in partitions}:
+        stored = fact.in_partitions(touched)
+        fact.rewrite(
+            touched, lookup(stored, updated_keys, HOUR_KEY, "left_anti", table_rows=revised)
+        )
 
     updated = updated_keys.count()
     report = Merge(load_id, merged - updated, updated, set_aside, updated_keys)

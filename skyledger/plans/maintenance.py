@@ -12,9 +12,11 @@ from skyledger.operators.hours import compact, having
 from skyledger.operators.rows import lacking
 from skyledger.schemas import FACT_COLUMNS, HOUR_KEY, REQUIRED_COLUMNS
 from skyledger.warehouse import LOAD_ID, FactTable, Warehouse, new_load_id
+from skyledger.warehouse.batches import finish_merge, merge_batches
 from skyledger.warehouse.catalog import partitions_of, written_in
 from skyledger.warehouse.dated import DATE
-from skyledger.warehouse.fact import LAYOUT, MONTH
+from skyledger.warehouse.fact import FACT_DATE, LAYOUT
+from skyledger.warehouse.names import FACT
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +24,10 @@ COMPACT_FACT = "weather_fact_compact"
 COMPACT_SET_ASIDE = "weather_compact_set_aside"
 ARCHIVE = "weather_fact_archive"
 
+_MONTH = "fact_month"
 _ORIGIN = "origin"
+_ARCHIVING = "archiving"
+_CUTOFF_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
 @dataclass(frozen=True)
@@ -58,30 +63,54 @@ def archive_old_hours(warehouse: Warehouse, cutoff: datetime, folder: str | None
     """Move the fact rows before ``cutoff`` to the archive in ``folder``; return their number.
 
     The archive is complete before the fact gives up any row. It is partitioned by month and by
-    origin: the fact folder and load that the rows came from. A fact partition gets a new folder
+    origin: the fact folder, date and load that the rows came from. A fact partition gets a new folder
     when it gives up rows, so archived rows whose origin is still live belong to a run that stopped
     halfway. They are replaced, not added to, so a rerun doubles nothing, even with another cutoff.
-    A merge gives partitions new folders too, so finish a stopped run before the next merge.
+    Other jobs give partitions new folders too, so a run stays on the ledger until it is done, and
+    they call :func:`finish_stopped_jobs` first.
     """
     fact = FactTable(warehouse)
+    fact.declare()
+    finish_merge(warehouse, FACT)
+    live = fact.stored().withColumns(
+        {_MONTH: month_start(FACT_DATE), _ORIGIN: F.concat_ws("-", written_in(LAYOUT), *LAYOUT)}
+    )
     is_old = F.col("validdate") < wall_time(cutoff)
-    live = fact.stored().withColumn(_ORIGIN, F.concat_ws("-", written_in(LAYOUT), LOAD_ID))
-    old = live.where((F.col(MONTH) <= as_utc(cutoff).date()) & is_old)
+    old = live.where((F.col(FACT_DATE) <= as_utc(cutoff).date()) & is_old)
+    moving, layout = old.select(*FACT_COLUMNS, _MONTH, _ORIGIN), (_MONTH, _ORIGIN)
 
+    warehouse.declare(ARCHIVE, moving.schema, layout, location=folder)
+    earlier_runs, this_run = warehouse.notes(_ARCHIVING), _archive_note(cutoff)
+    warehouse.note(_ARCHIVING, this_run)
     archived = warehouse.replace_partitions(
         ARCHIVE,
-        old.select(*FACT_COLUMNS, MONTH, _ORIGIN),
-        [MONTH, _ORIGIN],
-        replacing=_still_live(warehouse, live),
-        under=folder,
+        moving,
+        layout,
+        replacing=_still_live(warehouse, live) if earlier_runs else (),
+        under=folder or warehouse.location_of(ARCHIVE),
     )
     if archived.rows:
         touched = partitions_of(old, LAYOUT)
         fact.rewrite(touched, fact.in_partitions(touched).where(~is_old))
+    warehouse.strike(_ARCHIVING, *earlier_runs, this_run)
     log.info("archived %d rows", archived.rows)
     return archived.rows
 
 
+def finish_stopped_jobs(warehouse: Warehouse) -> None:
+    """Complete an archive run or a merge of batches that stopped, before the fact is rewritten."""
+    finish_merge(warehouse, FACT)
+    if runs := warehouse.notes(_ARCHIVING):
+        log.warning("finishing a stopped archive run first")
+        archive_old_hours(warehouse, datetime.strptime(runs[-1].partition("-")[2], _CUTOFF_FORMAT))
+
+
+def merge_fact_batches(warehouse: Warehouse) -> int:
+    """Merge the partitions that a stream's batches left on each date; return their number."""
+    finish_stopped_jobs(warehouse)
+    return merge_batches(warehouse, FACT, FACT_DATE)
+
+
 def archive_manifest(warehouse: Warehouse) -> DataFrame:
     """What the archive and the live fact hold, per ``tier`` and month."""
     archive = FactTable(warehouse, ARCHIVE).read().withColumn("tier", F.lit("archive"))
@@ -113,9 +142,11 @@ def promote(staging: Warehouse, production: Warehouse) -> Promotion:
     return report
 
 
+def _archive_note(cutoff: datetime) -> str:
+    return f"{new_load_id()}-{as_utc(cutoff):{_CUTOFF_FORMAT}}"
+
+
 def _still_live(warehouse: Warehouse, live: DataFrame) -> set[str]:
     """The archive partitions that would hold rows of the fact's current folders."""
-    if not warehouse.exists(ARCHIVE):
-        return set()
-    newest = warehouse.stored(ARCHIVE).agg(F.max(MONTH)).first()[0]
-    return partitions_of(live.where(F.col(MONTH) <= newest), [MONTH, _ORIGIN])
+    newest = warehouse.stored(ARCHIVE).agg(F.max(_MONTH)).first()[0]
+    return partitions_of(live.where(F.col(_MONTH) <= newest), [_MONTH, _ORIGIN])

@@ -4,9 +4,10 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
-from skyledger.plans.landing import validated_append
+from skyledger.plans.landing import validate, validated_append
 from skyledger.plans.transform import roll_up_days
 from skyledger.warehouse import DatedTable, FactTable, Warehouse
 from skyledger.warehouse.dated import distinct_dates
@@ -31,7 +32,8 @@ def refresh_daily(warehouse: Warehouse, landed: DataFrame, load_id: str) -> list
     """
     fact, daily = FactTable(warehouse), DatedTable(warehouse, DAILY_BY_DATE)
     validated_append(warehouse, landed, load_id)
-    dates = distinct_dates(fact.read([load_id]), date_of("validdate"))
+    accepted = validate(landed).where(F.col("outcome") == "loaded")
+    dates = distinct_dates(accepted, date_of("validdate"))
     if not warehouse.partitions(DAILY_BY_DATE):
         build_daily(warehouse)
     elif dates:

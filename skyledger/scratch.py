@@ -7,7 +7,7 @@ neither loses it nor computes it a second time with another outcome.
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,9 +25,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows in the same pass."""
+    stored, (count,) = materialize_observed(rows, F.count("*"))
+    return stored, count
+
+
+def materialize_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like :func:`materialize`, and compute small ``aggregates`` of the rows in the same pass."""
     tally = Observation()
-    stored = materialize(rows.observe(tally, F.count("*").alias("rows")))
-    return stored, tally.get["rows"]
+    named = {f"figure_{number}": figure for number, figure in enumerate(aggregates)}
+    stored = materialize(rows.observe(tally, *(named[name].alias(name) for name in named)))
+    figures = tally.get
+    return stored, [figures[name] for name in named]
 
 
 def _shared_root(spark: SparkSession) -> str:

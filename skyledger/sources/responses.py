@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
 from skyledger.functions.values import parse_instant, parse_integer, parse_number
-from skyledger.operators.joins import lookup, salted_join
+from skyledger.operators.joins import fits_broadcast, lookup, salted_join, size_in_bytes
 from skyledger.operators.layout import spread, with_column_once
 from skyledger.schemas import MEASURES, SYMBOL
 from skyledger.sources.runs import planned_calls, window_columns
@@ -62,6 +62,37 @@ def judge_lines(responses: DataFrame) -> DataFrame:
     has as many fields as the header, a position, and an hour within the run's window. A measure
     that is absent or unreadable is null.
     """
+    return _judge(_successful(responses))
+
+
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """The usable lines of :func:`judge_lines`, typed, with ``response_id`` and ``run_ts``."""
+    return _usable(judge_lines(responses))
+
+
+def fetched_rows(calls: DataFrame, call_count: int, responses: DataFrame) -> DataFrame:
+    """The fact rows that the calls of :func:`match_calls` brought, with their ``run_ts``.
+
+    Only the answers that count for a location are parsed, and each of those once.
+    """
+    key = ["response_id"]
+    fetched = calls.where(F.col("outcome") == "fetched").select(*key, "location_id")
+    if fits_broadcast(size_in_bytes(fetched, call_count)):
+        chosen = _successful(responses).join(F.broadcast(fetched), key, "left_semi")
+        return _usable(_judge(chosen)).join(F.broadcast(fetched), key).drop(*key)
+    chosen = _successful(responses).join(fetched.select(key).distinct(), key, "left_semi")
+    return salted_join(fetched, _usable(_judge(chosen)), key).drop(*key)
+
+
+def _successful(responses: DataFrame) -> DataFrame:
+    return spread(responses.where(F.col("http_status") == OK))
+
+
+def _usable(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("verdict") == USABLE).select("response_id", "run_ts", "row.*")
+
+
+def _judge(answers: DataFrame) -> DataFrame:
     header = F.split(F.translate(F.lower(F.col("lines")[0]), ":", "_"), ",")
     slots = F.struct(
         F.size("header").alias("width"),
@@ -79,22 +110,10 @@ def judge_lines(responses: DataFrame) -> DataFrame:
         .otherwise(USABLE)
     )
 
-    rows = spread(responses.where(F.col("http_status") == OK)).withColumns(window_columns())
+    rows = answers.withColumns(window_columns())
     rows = with_column_once(rows, "lines", F.split("body", r"\r?\n"))
     rows = with_column_once(with_column_once(rows, "header", header), "slots", slots)
     rows = rows.withColumn("line", F.explode(F.slice("lines", 2, F.size("lines"))))
     rows = with_column_once(rows.where(F.col("line") != ""), "fields", F.split("line", ","))
     rows = with_column_once(rows, "row", reading)
     return rows.select("response_id", "run_ts", "row", verdict.alias("verdict"))
-
-
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """The usable lines of :func:`judge_lines`, typed, with ``response_id`` and ``run_ts``."""
-    usable = judge_lines(responses).where(F.col("verdict") == USABLE)
-    return usable.select("response_id", "run_ts", "row.*")
-
-
-def fetched_rows(calls: DataFrame, responses: DataFrame) -> DataFrame:
-    """The fact rows that the calls of :func:`match_calls` brought, with their ``run_ts``."""
-    fetched = calls.where(F.col("outcome") == "fetched").select("response_id", "location_id")
-    return salted_join(fetched, parse_bodies(responses), ["response_id"]).drop("response_id")

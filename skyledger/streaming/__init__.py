@@ -3,5 +3,6 @@
 Backfills arrive up to a year late and must still count, so no job here has a watermark. To keep
 memory bounded all the same, Spark's state store holds only what grows with locations or with the
 clock. Whatever grows with the readings lives in tables, of which a micro-batch reads only the dates
-it touches. Every write can be repeated without harm, so a restart neither loses nor doubles a row.
+it touches, and to which it adds only the rows it changes. Every write can be repeated without harm,
+so a restart neither loses nor doubles a row.
 """

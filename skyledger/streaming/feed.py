@@ -16,13 +16,15 @@ class Feed:
     """Where a streaming job finds its files, where it keeps its progress, and how often it looks.
 
     Each job needs a ``checkpoint`` folder of its own on shared storage. Without an ``interval``,
-    such as ``"1 hour"``, the job loads what is waiting and then stops.
+    such as ``"1 hour"``, the job loads what is waiting and then stops. After every
+    ``batches_per_merge`` micro-batches, a job merges the small partitions that they left.
     """
 
     path: str
     checkpoint: str
     interval: str | None = None
     files_per_batch: int = 1000
+    batches_per_merge: int = 24
 
     def read(self, spark: SparkSession, schema: StructType = WEATHER_LANDING) -> DataFrame:
         """The rows of the files as they arrive, with NaN as null."""
@@ -30,12 +32,23 @@ class Feed:
         # A copied file can keep an old modification time. Spark would skip one over a week old.
         return conform(files.option("maxFileAge", "36500d").parquet(self.path), schema)
 
-    def start(self, rows: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
+    def start(
+        self,
+        rows: DataFrame,
+        store: Callable[[DataFrame], None],
+        merge: Callable[[], object] | None = None,
+    ) -> StreamingQuery:
         """Hand the new or changed ``rows`` of every micro-batch to ``store``, at least once."""
+
+        def each_batch(batch: DataFrame, number: int) -> None:
+            store(batch)
+            if merge and (number + 1) % self.batches_per_merge == 0:
+                merge()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _batch_id: store(batch))
+            .foreachBatch(each_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

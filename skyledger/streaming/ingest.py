@@ -1,5 +1,7 @@
 """Continuous loading of the fact, and the tables that follow the newest version of each hour."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,13 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.clock import date_of
 from skyledger.operators.dimensions import location_labels
 from skyledger.operators.hours import having
+from skyledger.operators.joins import lookup
 from skyledger.operators.rows import ARRIVAL_ORDER, latest_per_key
 from skyledger.plans.landing import not_yet_in, quarantine, validate
+from skyledger.plans.maintenance import merge_fact_batches
 from skyledger.plans.transform import daily_measures, with_place_names
-from skyledger.schemas import DAY_KEY, FACT_COLUMNS, HOUR_KEY, MEASURES
+from skyledger.schemas import DAY_KEY, FACT_COLUMNS, HOUR_KEY, MEASURES, REQUIRED_COLUMNS
+from skyledger.scratch import materialize_counted
 from skyledger.streaming.feed import Feed
-from skyledger.streaming.sinks import log_hours, upsert
-from skyledger.warehouse import DatedTable, FactTable, Warehouse, new_load_id
+from skyledger.streaming.sinks import HourLog, upsert
+from skyledger.warehouse import FactTable, VersionedTable, Warehouse
+from skyledger.warehouse.batches import new_batch_id
 from skyledger.warehouse.dated import distinct_dates
 from skyledger.warehouse.names import LOCATIONS, QUARANTINE
 
@@ -26,43 +32,56 @@ def ingest_fact(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Append each distinct valid row to the fact once, and quarantine the invalid ones.
 
     The fact itself is the memory of what was seen, so copies are dropped however far apart they
-    arrive.
+    arrive. A batch is compared only with the stored rows of its own hours and positions.
     """
     fact = FactTable(warehouse)
     fact.declare()
 
     def store(checked: DataFrame) -> None:
-        load_id = new_load_id()
+        load_id = new_batch_id()
         rejected = checked.where(F.col("outcome") == "rejected")
         quarantine(warehouse, not_yet_in(warehouse, QUARANTINE, rejected), load_id)
 
-        accepted = checked.where(F.col("outcome") == "loaded").select(*FACT_COLUMNS)
-        if dates := distinct_dates(accepted, date_of("validdate")):
-            held = fact.on_dates(dates).select(*FACT_COLUMNS).distinct()
-            fact.append(accepted.distinct().subtract(held), load_id)
+        accepted, count = materialize_counted(
+            checked.where(F.col("outcome") == "loaded").select(*FACT_COLUMNS).distinct()
+        )
+        if count:
+            stored = fact.on_dates(distinct_dates(accepted, date_of("validdate")))
+            keys = accepted.select(*REQUIRED_COLUMNS).distinct()
+            held = lookup(stored, keys, REQUIRED_COLUMNS, "left_semi", table_rows=count)
+            fact.append(accepted.subtract(held.select(*FACT_COLUMNS).distinct()), load_id)
+
+    checked = validate(feed.read(warehouse.spark))
+    return feed.start(checked, store, partial(merge_fact_batches, warehouse))
 
-    return feed.start(validate(feed.read(warehouse.spark)), store)
+
+def daily_weather_tables(warehouse: Warehouse) -> tuple[HourLog, VersionedTable]:
+    """What :func:`follow_daily_weather` keeps: the versions of each hour, and the days."""
+    hours = HourLog(warehouse, HOUR_LOG, partial(latest_per_key, keys=HOUR_KEY))
+    return hours, VersionedTable(warehouse, LIVE_DAILY, DAY_KEY)
 
 
 def follow_daily_weather(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep ``live_weather_daily`` equal to the roll-up of the latest version of every hour.
 
-    A batch adds its own hours to a log, and only the location-days it touches are rolled up again.
+    A batch adds its own hours to a log, and a new version of each location-day that it touches.
     """
-    hours, days = DatedTable(warehouse, HOUR_LOG), DatedTable(warehouse, LIVE_DAILY)
+    hours, days = daily_weather_tables(warehouse)
 
     def store(batch: DataFrame) -> None:
-        touched = log_hours(hours, latest_per_key(batch, HOUR_KEY))
         rolled_up = (
-            latest_per_key(hours.of_days(touched), HOUR_KEY)
+            hours.days_of(hours.add(batch))
             .groupBy(*DAY_KEY)
             .agg(F.count("*").alias("hour_count"), *daily_measures())
         )
-        labels = location_labels(warehouse.read(LOCATIONS))
-        days.replace_days(touched, with_place_names(rolled_up, labels))
+        days.put(with_place_names(rolled_up, location_labels(warehouse.read(LOCATIONS))))
 
     landed = having(feed.read(warehouse.spark), *HOUR_KEY)
-    return feed.start(landed.select(*HOUR_KEY, *ARRIVAL_ORDER, *MEASURES), store)
+    return feed.start(
+        landed.select(*HOUR_KEY, *ARRIVAL_ORDER, *MEASURES),
+        store,
+        lambda: hours.merge_batches() + days.merge_batches(),
+    )
 
 
 def follow_latest_conditions(warehouse: Warehouse, feed: Feed) -> StreamingQuery:

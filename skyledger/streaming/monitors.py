@@ -1,27 +1,23 @@
 """Watching the feed for heavy rain, for frost, and for a failing provider."""
 
+from functools import partial
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import date_of, hour_number, month_start
 from skyledger.operators.hours import having, merge_repeats
+from skyledger.operators.joins import lookup
 from skyledger.operators.series import along
-from skyledger.schemas import (
-    API_RESPONSES,
-    DAY_KEY,
-    HOUR_KEY,
-    POSSIBLE_RANGES,
-    PRECIPITATION,
-    TEMPERATURE,
-)
+from skyledger.schemas import API_RESPONSES, HOUR_KEY, POSSIBLE_RANGES, PRECIPITATION, TEMPERATURE
+from skyledger.scratch import materialize, materialize_counted
 from skyledger.sources.responses import OK
 from skyledger.streaming.feed import Feed
-from skyledger.streaming.sinks import log_hours, upsert
-from skyledger.warehouse import DatedTable, Warehouse
+from skyledger.streaming.sinks import HourLog, upsert
+from skyledger.warehouse import VersionedTable, Warehouse
 from skyledger.warehouse.dated import DATE
 
 RAIN_LOG = "live_rain_log"
@@ -35,7 +31,7 @@ END_MONTH = "end_month"
 def heavy_periods(hours: DataFrame, threshold_mm: float) -> DataFrame:
     """The six-hour periods, one starting every hour, whose total reaches ``threshold_mm``."""
     return (
-        hours.groupBy("location_id", F.window("validdate", "6 hours", "1 hour"))
+        hours.groupBy("location_id", _periods())
         .agg(F.round(F.sum(PRECIPITATION), 6).alias("total_mm"), F.count("*").alias("hour_count"))
         .where(F.col("total_mm") >= threshold_mm)
         .select(
@@ -48,25 +44,36 @@ def heavy_periods(hours: DataFrame, threshold_mm: float) -> DataFrame:
     )
 
 
+def rain_alert_tables(warehouse: Warehouse) -> tuple[HourLog, VersionedTable]:
+    """What :func:`follow_rain_alerts` keeps: each hour's precipitation, and the alerts."""
+    hours = HourLog(warehouse, RAIN_LOG, partial(merge_repeats, columns=[PRECIPITATION]))
+    return hours, VersionedTable(warehouse, RAIN_ALERTS, ("location_id", "window_start", DATE))
+
+
 def follow_rain_alerts(
     warehouse: Warehouse, feed: Feed, threshold_mm: float = 5.0
 ) -> StreamingQuery:
     """Keep ``live_rain_alerts``: one alert per location and heavy period, filed by its first date.
 
-    A repeated hour counts with its greatest plausible value, so an alert is never withdrawn.
+    A repeated hour counts with its greatest plausible value, so an alert is never withdrawn. A
+    batch writes only the alerts whose period holds one of its hours.
     """
-    hours, alerts = DatedTable(warehouse, RAIN_LOG), DatedTable(warehouse, RAIN_ALERTS)
+    hours, alerts = rain_alert_tables(warehouse)
 
     def store(batch: DataFrame) -> None:
-        # A period with a touched hour may start the day before, and run into the day after that.
-        starts = log_hours(hours, merge_repeats(batch, [PRECIPITATION])).widened(-1)
-        around = merge_repeats(hours.of_days(starts.widened(1)), [PRECIPITATION])
-        periods = heavy_periods(around, threshold_mm).withColumn(DATE, date_of("window_start"))
-        alerts.replace_days(starts, periods.join(starts.keys, list(DAY_KEY), "left_semi"))
+        logged = hours.add(batch)
+        touched = logged.rows.select("location_id", _periods()["start"].alias("window_start"))
+        periods = heavy_periods(hours.days_of(logged, shifts=(-1, 0, 1)), threshold_mm)
+        changed = periods.join(touched.distinct(), touched.columns, "left_semi")
+        alerts.put(changed.withColumn(DATE, date_of("window_start")))
 
     plausible = F.col(PRECIPITATION).between(*POSSIBLE_RANGES[PRECIPITATION])
     landed = having(feed.read(warehouse.spark), *HOUR_KEY).where(plausible)
-    return feed.start(landed.select(*HOUR_KEY, PRECIPITATION), store)
+    return feed.start(
+        landed.select(*HOUR_KEY, PRECIPITATION),
+        store,
+        lambda: hours.merge_batches() + alerts.merge_batches(),
+    )
 
 
 def join_episodes(episodes: DataFrame) -> DataFrame:
@@ -90,37 +97,48 @@ def join_episodes(episodes: DataFrame) -> DataFrame:
     )
 
 
+def frost_table(warehouse: Warehouse) -> VersionedTable:
+    """What :func:`follow_frost_episodes` keeps: episodes, filed by the month in which they end."""
+    keys = ("location_id", "first_hour", "last_hour", END_MONTH)
+    return VersionedTable(warehouse, FROST_EPISODES, keys)
+
+
 def follow_frost_episodes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep ``live_frost_episodes``: each location's unbroken runs of hours below zero.
 
     A new frost hour is an episode of its own until it is joined with the stored ones, so they are
-    all the state there is. They are filed by the month in which they end, and months that end
-    before a batch's earliest hour are not read.
+    all the state there is. A batch rejoins only its own locations, and writes only the episodes
+    that it changes.
     """
+    table = frost_table(warehouse)
+
+    def joined(episodes: DataFrame) -> DataFrame:
+        return join_episodes(episodes).withColumn(END_MONTH, month_start("last_hour"))
 
     def store(batch: DataFrame) -> None:
-        episodes = (
-            batch.groupBy("location_id", F.col("validdate").alias("first_hour"))
-            .agg(F.min(TEMPERATURE).alias("min_t_c"))
-            .withColumn("last_hour", F.col("first_hour"))
+        hours = batch.groupBy("location_id", F.col("validdate").alias("first_hour")).agg(
+            F.min(TEMPERATURE).alias("min_t_c")
         )
-        reopened = []
-        if warehouse.exists(FROST_EPISODES):
-            hour_before = F.min("validdate") - F.expr("INTERVAL 1 HOUR")
-            if not (since := batch.agg(month_start(hour_before)).first()[0]):
-                return
-            stored = warehouse.read(FROST_EPISODES).where(F.col(END_MONTH) >= since)
-            episodes = stored.select(episodes.columns).unionByName(episodes)
-            months = warehouse.partitions(FROST_EPISODES)
-            reopened = [month for month in months if month >= f"{END_MONTH}={since}"]
-        # An episode only ever moves to a later month, and later partitions are switched first. So
-        # a stop between two of them loses nothing that the repeated batch would need.
-        joined = join_episodes(episodes).withColumn(END_MONTH, month_start("last_hour"))
-        warehouse.replace_partitions(FROST_EPISODES, joined, [END_MONTH], replacing=reopened)
+        new, count = materialize_counted(joined(hours.withColumn("last_hour", F.col("first_hour"))))
+        if not count or not table.exists():
+            table.put(new)
+            return
+        since = new.agg(month_start(F.min("first_hour") - F.expr("INTERVAL 1 HOUR"))).first()[0]
+        places = new.select("location_id").distinct()
+
+        def within_reach(stored: DataFrame) -> DataFrame:
+            recent = stored.where(F.col(END_MONTH) >= since)
+            return lookup(
+                recent, places, ["location_id"], "left_semi", table_rows=count, hot_keys=False
+            )
+
+        before = materialize(table.read(within_reach).select(new.columns))
+        after = materialize(joined(before.union(new)))
+        table.put(after.subtract(before), before.join(after, list(table.keys), "left_anti"))
 
     frost = (F.col(TEMPERATURE) >= POSSIBLE_RANGES[TEMPERATURE][0]) & (F.col(TEMPERATURE) < 0)
     landed = having(feed.read(warehouse.spark), *HOUR_KEY).where(frost)
-    return feed.start(landed.select(*HOUR_KEY, TEMPERATURE), store)
+    return feed.start(landed.select(*HOUR_KEY, TEMPERATURE), store, table.merge_batches)
 
 
 def fetch_health(responses: DataFrame, period: str = "5 minutes") -> DataFrame:
@@ -146,3 +164,7 @@ def follow_fetch_health(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         fetch_health(feed.read(warehouse.spark, calls)),
         lambda changed: upsert(warehouse, FETCH_HEALTH, changed, ["window_start"]),
     )
+
+
+def _periods() -> Column:
+    return F.window("validdate", "6 hours", "1 hour")

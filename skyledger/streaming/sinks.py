@@ -1,13 +1,20 @@
 """Ways to fold a micro-batch into a table, none of which minds seeing a batch twice."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
+from skyledger.operators.joins import lookup
+from skyledger.schemas import DAY_KEY
 from skyledger.scratch import materialize
-from skyledger.warehouse import DatedTable, Warehouse
-from skyledger.warehouse.dated import DATE, Days
+from skyledger.warehouse import Warehouse
+from skyledger.warehouse.batches import Transform, add_batch, merge_batches
+from skyledger.warehouse.catalog import load_of
+from skyledger.warehouse.dated import DATE
 
 
 def upsert(warehouse: Warehouse, table: str, changed: DataFrame, keys: Sequence[str]) -> None:
@@ -19,11 +26,44 @@ def upsert(warehouse: Warehouse, table: str, changed: DataFrame, keys: Sequence[
     warehouse.replace(table, changed)
 
 
-def log_hours(table: DatedTable, hours: DataFrame) -> Days:
-    """Add a batch's hours to a log, and return the location-days that they touch.
+@dataclass(frozen=True)
+class LoggedHours:
+    """The hours that one batch added to a log: their ``rows``, their number and their dates."""
 
-    Its readers must combine an hour's rows so that copies do not count, as a maximum does.
-    """
-    hours = materialize(hours.withColumn(DATE, date_of("validdate")))
-    table.log(hours)
-    return Days.of(hours)
+    rows: DataFrame
+    count: int
+    dates: frozenset[date]
+
+
+@dataclass(frozen=True)
+class HourLog:
+    """The hours that a stream has seen. ``fold`` leaves one row per hour, whatever it repeats."""
+
+    warehouse: Warehouse
+    table: str
+    fold: Transform
+
+    def add(self, batch: DataFrame) -> LoggedHours:
+        """Add a batch's hours, and rewrite nothing."""
+        written = add_batch(self.warehouse, self.table, self._dated(batch), DATE)
+        rows = self.warehouse.read(self.table, set(map(load_of, written.partitions)))
+        dates = (name.partition("/")[0].removeprefix(f"{DATE}=") for name in written.partitions)
+        return LoggedHours(rows, written.rows, frozenset(map(date.fromisoformat, dates)))
+
+    def days_of(self, logged: LoggedHours, shifts: Sequence[int] = (0,)) -> DataFrame:
+        """Every hour of the location-days that lie any of ``shifts`` days from a logged hour."""
+        dates = {day + timedelta(shift) for day in logged.dates for shift in shifts}
+        shifted = F.explode(F.array(*(F.date_add(DATE, shift) for shift in shifts)))
+        days = logged.rows.select("location_id", shifted.alias(DATE)).distinct()
+        stored = self.warehouse.read(self.table).where(F.col(DATE).isin(*dates))
+        at_most = logged.count * len(shifts)
+        return self._dated(
+            lookup(stored, days, DAY_KEY, "left_semi", table_rows=at_most, hot_keys=False)
+        )
+
+    def merge_batches(self) -> int:
+        """Leave one partition per date and one row per hour; return the partitions merged."""
+        return merge_batches(self.warehouse, self.table, DATE, self._dated)
+
+    def _dated(self, hours: DataFrame) -> DataFrame:
+        return self.fold(hours.drop(DATE)).withColumn(DATE, date_of("validdate"))

@@ -1,5 +1,6 @@
 """Writing and reading the tables of a catalog schema."""
 
+from skyledger.warehouse.batches import VersionedTable
 from skyledger.warehouse.catalog import LOAD_ID, Warehouse, Written, new_load_id
 from skyledger.warehouse.dated import DatedTable
 from skyledger.warehouse.environments import Environments
@@ -10,6 +11,7 @@ __all__ = [
     "DatedTable",
     "Environments",
     "FactTable",
+    "VersionedTable",
     "Warehouse",
     "Written",
     "new_load_id",

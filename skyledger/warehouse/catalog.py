@@ -6,9 +6,10 @@ writing leaves the table as it was, and a table can be rewritten from a query th
 is ever changed or deleted.
 """
 
+import json
 import re
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -20,6 +21,10 @@ from pyspark.sql.types import StructType
 # The partition column of every table that grows by appends.
 LOAD_ID = "load_id"
 
+# A table without rows, whose partitions are the schema's notes on loads and unfinished jobs.
+LEDGER = "job_ledger"
+
+_NOTE = ("topic", "entry")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -33,12 +38,17 @@ class Written:
 
 
 def new_load_id() -> str:
-    """A load id for a write that is not a repeat of any other."""
-    return uuid4().hex
+    """A unique name of 32 hexadecimal digits that sorts after those given out earlier."""
+    return f"{time.time_ns():016x}{uuid4().hex[-16:]}"
+
+
+def load_of(partition: str) -> str:
+    """The load id in a partition's name."""
+    return partition.rpartition(f"{LOAD_ID}=")[2]
 
 
 def partition_name(columns: Sequence[str], values: Sequence[object]) -> str:
-    """The name of a partition, such as ``fact_month=2025-01-01/load_id=first``."""
+    """The name of a partition, such as ``fact_date=2025-01-01/load_id=first``."""
     texts = (_NULL_PARTITION if value is None else value for value in values)
     return "/".join(f"{column}={text}" for column, text in zip(columns, texts, strict=True))
 
@@ -74,6 +84,11 @@ class Warehouse:
         """The folder under which the schema's tables are written."""
         return self.spark.catalog.getDatabase(f"`{self.schema}`").locationUri
 
+    def location_of(self, table: str) -> str | None:
+        """A table's own folder; None for a view."""
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON").first()[0]
+        return json.loads(details).get("location")
+
     def tables(self) -> list[str]:
         """The names of the schema's tables."""
         listed = self.spark.sql(f"SHOW TABLES IN `{self.schema}`").collect()
@@ -81,26 +96,49 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the schema has the table."""
-        return self.spark.catalog.tableExists(self._name(table))
+        return self.spark.catalog.tableExists(self.full_name(table))
 
     def stored(self, table: str) -> DataFrame:
         """The table with all its partition columns."""
-        return self.spark.table(self._name(table))
+        return self.spark.table(self.full_name(table))
 
     def read(self, table: str, loads: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some loads, without the load id."""
         rows = self.stored(table)
         return (rows if loads is None else rows.where(F.col(LOAD_ID).isin(*loads))).drop(LOAD_ID)
 
-    def partitions(self, table: str) -> set[str]:
-        """The names of a partitioned table's partitions, from the catalog alone."""
+    def partitions(self, table: str, **values: str) -> set[str]:
+        """The names of a table's partitions, or of those with some ``values``, from the catalog."""
         if not self.exists(table):
             return set()
-        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()}
+        only = _spec(partition_name(values, values.values())) if values else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)} {only}")
+        return {row[0] for row in listed.collect()}
 
     def loads(self, table: str) -> set[str]:
         """The ids of the loads that have rows in the table."""
-        return {name.rpartition(f"{LOAD_ID}=")[2] for name in self.partitions(table)}
+        return set(map(load_of, self.partitions(table)))
+
+    def has_taken(self, table: str, load_id: str) -> bool:
+        """Whether the table holds rows of a load, or did until a job replaced or moved them."""
+        return bool(
+            self.partitions(table, load_id=load_id)
+            or self.partitions(LEDGER, topic=f"loaded-{table}", entry=load_id)
+        )
+
+    def notes(self, topic: str) -> list[str]:
+        """The ledger's entries on a topic, in order."""
+        return sorted(name.rpartition("=")[2] for name in self.partitions(LEDGER, topic=topic))
+
+    def note(self, topic: str, *entries: str) -> None:
+        """Add entries to the ledger in one step, which takes no Spark job."""
+        self.declare(LEDGER, StructType.fromDDL("rows long, topic string, entry string"), _NOTE)
+        names = (partition_name(_NOTE, (topic, entry)) for entry in entries)
+        self._add_partitions(LEDGER, names, f"{self.location}/{LEDGER}")
+
+    def strike(self, topic: str, *entries: str) -> None:
+        """Take entries off the ledger."""
+        self.drop_partitions(LEDGER, [partition_name(_NOTE, (topic, entry)) for entry in entries])
 
     def declare(
         self,
@@ -113,11 +151,24 @@ class Warehouse:
         """Create the table if it is absent: empty, or over the files at ``location``."""
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns.toNullable().toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({columns.toNullable().toDDL()}) "
             f"USING parquet {layout} "
             f"LOCATION {_literal(location or f'{self.location}/{table}')}"
         )
 
+    def publish(self, view: str, query: str) -> None:
+        """Create or redefine a view."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(view)} AS {query}")
+
+    def rename(self, table: str, new_name: str) -> None:
+        """Give a table another name in the schema."""
+        self._alter(table, f"RENAME TO {self.full_name(new_name)}")
+
+    def add_columns(self, table: str, columns: StructType) -> None:
+        """Add columns, which are null in the rows that the table holds. No file is rewritten."""
+        if columns:
+            self._alter(table, f"ADD COLUMNS ({columns.toNullable().toDDL()})")
+
     def replace(self, table: str, rows: DataFrame, *, under: str | None = None) -> Written:
         """Make ``rows`` the whole content of an unpartitioned table, kept ``under`` a folder."""
         written = self._write(table, rows, (), under)
@@ -126,7 +177,7 @@ class Warehouse:
             if self.stored(table).dtypes == rows.dtypes:
                 self._alter(table, f"SET LOCATION {_literal(written.folder)}")
                 return written
-            self.spark.sql(f"DROP TABLE {self._name(table)}")
+            self.spark.sql(f"DROP TABLE {self.full_name(table)}")
         self.declare(table, rows.schema, location=written.folder)
         return written
 
@@ -135,28 +186,20 @@ class Warehouse:
     ) -> int:
         """Add ``rows`` by column name, creating the table if it is absent; return their number.
 
-        Nothing is added while the table holds any row of ``load_id``, which makes it safe to run a
-        stopped job again.
+        Nothing is added if the table :meth:`has_taken` the load, which makes it safe to run a
+        stopped job again, whatever other jobs did to its rows in between.
         """
-        if _plain(load_id) in self.loads(table):
+        if self.has_taken(table, _plain(load_id)):
             return 0
-        return self._add_loads(table, rows.withColumn(LOAD_ID, F.lit(load_id)), partition_by)
+        return self.add_loads(table, rows.withColumn(LOAD_ID, F.lit(load_id)), partition_by).rows
 
-    def append_loads(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Like :meth:`append`, for several loads that a ``load_id`` column tells apart."""
-        is_new = ~F.col(LOAD_ID).isin(*self.loads(table))
-        return self._add_loads(table, rows.where(is_new), partition_by)
-
-    def insert(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Add ``rows`` to the table's own partitions, creating the table if it is absent.
-
-        A stop can leave part of them and a rerun adds them again, so this is only for a log whose
-        readers do not mind seeing a row twice.
-        """
-        self.declare(table, rows.schema, partition_by)
-        self._matched(table, rows).write.insertInto(self._name(table))
-        # A micro-batch writes through a session of its own, which leaves this one's listing stale.
-        self.spark.catalog.refreshTable(self._name(table))
+    def add_loads(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+        """Add in one step the loads that a ``load_id`` column tells apart. They must be new."""
+        rows, layout = self._matched(table, rows), (*partition_by, LOAD_ID)
+        written = self._write(table, rows, layout)
+        self.declare(table, rows.schema, layout)
+        self._add_partitions(table, written.partitions, written.folder)
+        return written
 
     def replace_partitions(
         self,
@@ -181,21 +224,26 @@ class Warehouse:
         self._add_partitions(table, written.partitions - present, written.folder)
         for name in sorted(written.partitions & present, reverse=True):
             self._alter(table, f"{_spec(name)} SET LOCATION {_literal(f'{written.folder}/{name}')}")
-        if emptied := present.intersection(replacing) - written.partitions:
-            self._alter(table, "DROP " + ", ".join(map(_spec, emptied)))
+        emptied = present.intersection(replacing) - written.partitions
+        if emptied and LOAD_ID in partition_by:
+            self.note(f"loaded-{table}", *set(map(load_of, emptied)))
+        self.drop_partitions(table, emptied)
         return written
 
-    def _add_loads(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
-        rows, layout = self._matched(table, rows), (*partition_by, LOAD_ID)
-        written = self._write(table, rows, layout)
-        self.declare(table, rows.schema, layout)
-        self._add_partitions(table, written.partitions, written.folder)
-        return written.rows
+    def drop_partitions(self, table: str, names: Collection[str]) -> None:
+        """Take partitions off an external table, the least name first. Their files stay."""
+        if names:
+            self._require_external(table)
+            self._alter(table, "DROP IF EXISTS " + ", ".join(map(_spec, sorted(names))))
+
+    def full_name(self, table: str) -> str:
+        """The table's name for use in SQL."""
+        return f"`{self.schema}`.`{_plain(table)}`"
 
     def _write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], under: str | None = None
     ) -> Written:
-        folder = f"{under or f'{self.location}/{_plain(table)}'}/{_version_name()}"
+        folder = f"{under or f'{self.location}/{_plain(table)}'}/{new_load_id()}"
         tally, figures = Observation(), [F.count("*").alias("rows")]
         if partition_by:
             figures.append(F.collect_set(F.struct(*partition_by)).alias("partitions"))
@@ -219,19 +267,11 @@ class Warehouse:
         return rows.to(declared)
 
     def _require_external(self, table: str) -> None:
-        if self.spark.catalog.getTable(self._name(table)).tableType != "EXTERNAL":
+        if self.spark.catalog.getTable(self.full_name(table)).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table; replacing it could delete data")
 
     def _alter(self, table: str, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._name(table)} {change}")
-
-    def _name(self, table: str) -> str:
-        return f"`{self.schema}`.`{_plain(table)}`"
-
-
-def _version_name() -> str:
-    """A unique folder name of 32 hexadecimal digits that sorts after those of earlier writes."""
-    return f"{time.time_ns():016x}{uuid4().hex[-16:]}"
+        self.spark.sql(f"ALTER TABLE {self.full_name(table)} {change}")
 
 
 def _plain(name: str) -> str:

@@ -1,16 +1,11 @@
 """Per-location tables that are partitioned by date and replaced a date at a time."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup
-from skyledger.operators.layout import cluster_by_date
-from skyledger.schemas import DAY_KEY
-from skyledger.warehouse.catalog import Warehouse, Written, partition_name
+from skyledger.warehouse.catalog import Warehouse, Written
 
 DATE = "observation_date"
 
@@ -20,61 +15,16 @@ def distinct_dates(rows: DataFrame, day: Column | str = DATE) -> list[date]:
     return sorted(row[0] for row in rows.select(day).dropna().distinct().collect())
 
 
-@dataclass(frozen=True)
-class Days:
-    """Some location-days: their ``keys``, and their ``dates`` for choosing partitions."""
-
-    keys: DataFrame
-    dates: frozenset[date]
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Days":
-        """The location-days that occur in ``rows``."""
-        return cls(rows.select(*DAY_KEY).distinct(), frozenset(distinct_dates(rows)))
-
-    def widened(self, days: int) -> "Days":
-        """These location-days, and each of them shifted by so many ``days``."""
-        both = F.explode(F.array(DATE, F.date_add(DATE, days))).alias(DATE)
-        shifted = {day + timedelta(days) for day in self.dates}
-        return Days(self.keys.select("location_id", both).distinct(), self.dates | shifted)
-
-
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with a ``location_id``, partitioned by ``observation_date``."""
+    """A table partitioned by ``observation_date``."""
 
     warehouse: Warehouse
     table: str
 
-    def exists(self) -> bool:
-        """Whether the table was ever written."""
-        return self.warehouse.exists(self.table)
-
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """All rows, or only those of some dates."""
-        rows = self.warehouse.stored(self.table)
-        return rows if dates is None else rows.where(F.col(DATE).isin(*dates))
-
-    def of_days(self, days: Days) -> DataFrame:
-        """The rows of some location-days."""
-        return lookup(self.read(days.dates), days.keys, DAY_KEY, "left_semi")
-
-    def log(self, rows: DataFrame) -> None:
-        """Add ``rows`` and rewrite nothing. After a restart the table may hold a row twice."""
-        self.warehouse.insert(self.table, cluster_by_date(rows, DATE), [DATE])
-
     def replace_dates(self, rows: DataFrame, drop_others: bool = False) -> Written:
         """Make ``rows`` the content of the dates they have; other dates stay unless dropped."""
         others = self.warehouse.partitions(self.table) if drop_others else ()
         return self.warehouse.replace_partitions(
-            self.table, cluster_by_date(rows, DATE), [DATE], replacing=others
-        )
-
-    def replace_days(self, days: Days, rows: DataFrame) -> Written:
-        """Make ``rows`` the content of some location-days. Only their dates are rewritten."""
-        if self.exists():
-            rows = rows.unionByName(lookup(self.read(days.dates), days.keys, DAY_KEY, "left_anti"))
-        dates = [partition_name([DATE], [day]) for day in days.dates]
-        return self.warehouse.replace_partitions(
-            self.table, cluster_by_date(rows, DATE), [DATE], replacing=dates
+            self.table, rows.hint("rebalance", DATE), [DATE], replacing=others
         )

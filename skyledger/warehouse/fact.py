@@ -2,37 +2,50 @@
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.clock import date_of, month_start, wall_time
+from skyledger.functions.clock import date_of
 from skyledger.schemas import FACT_COLUMNS, WEATHER_FACT
 from skyledger.warehouse.catalog import LOAD_ID, Warehouse, Written, in_partitions
 from skyledger.warehouse.names import FACT
 
-MONTH = "fact_month"
-LAYOUT = (MONTH, LOAD_ID)
+FACT_DATE = "fact_date"
+LAYOUT = (FACT_DATE, LOAD_ID)
 
 
 @dataclass(frozen=True)
 class FactTable:
-    """The ten fact columns, partitioned by the month of ``validdate`` and by load.
+    """The ten fact columns, partitioned by the date of ``validdate`` and by load.
 
-    Daily loads make partitions of about a day, so a merge or a purge rewrites only the days it
-    changes, and a read of some dates opens only their months.
+    A merge or a purge rewrites only the dates it changes, and a read of some dates opens no other.
+    Filter on ``fact_date`` for that: Spark skips nothing for a filter on ``validdate``.
     """
 
     warehouse: Warehouse
     table: str = FACT
 
+    @property
+    def successor(self) -> "FactTable":
+        """Where a plain table of this name is converted before the result takes its place."""
+        return FactTable(self.warehouse, f"{self.table}_adopted")
+
     def declare(self) -> None:
-        """Create the empty table if it is absent."""
-        columns = StructType(list(WEATHER_FACT)).add(MONTH, "date").add(LOAD_ID, "string")
+        """Create the empty table if it is absent. One of another layout raises ``ValueError``."""
+        if self.needs_adoption():
+            raise ValueError(f"another program made {self.table}; run `skyledger adopt` first")
+        columns = StructType(list(WEATHER_FACT)).add(FACT_DATE, "date").add(LOAD_ID, "string")
         self.warehouse.declare(self.table, columns, LAYOUT)
 
+    def needs_adoption(self) -> bool:
+        """Whether the table lacks this layout, or its conversion stopped before the last step."""
+        if self.warehouse.exists(self.table):
+            return tuple(self.stored().columns[-2:]) != LAYOUT
+        return self.warehouse.exists(self.successor.table)
+
     def stored(self) -> DataFrame:
         """All rows, with the partition columns."""
         return self.warehouse.stored(self.table)
@@ -42,36 +55,31 @@ class FactTable:
         return self.warehouse.read(self.table, loads).select(*FACT_COLUMNS)
 
     def on_dates(self, dates: Collection[date]) -> DataFrame:
-        """The stored rows of some dates; other months and row groups are not read."""
-        first = datetime.combine(min(dates, default=date.max), time.min)
-        last = datetime.combine(max(dates, default=date.min), time.max)
-        return (
-            self.stored()
-            .where(F.col(MONTH).isin(*{day.replace(day=1) for day in dates}))
-            .where(F.col("validdate").between(wall_time(first), wall_time(last)))
-            .where(date_of("validdate").isin(*dates))
-        )
+        """The stored rows of some dates."""
+        return self.stored().where(F.col(FACT_DATE).isin(*dates))
 
     def append(self, rows: DataFrame, load_id: str) -> int:
-        """Add the fact columns of ``rows`` unless the table holds that load, and count them."""
-        dated = rows.select(*FACT_COLUMNS, _month())
-        return self.warehouse.append(self.table, dated, load_id, [MONTH])
+        """Add the fact columns of ``rows`` unless the table has taken that load, and count them."""
+        self.declare()
+        return self.warehouse.append(self.table, _by_date(rows), load_id, [FACT_DATE])
 
     def append_loads(self, rows: DataFrame) -> int:
-        """Like :meth:`append`, for several loads that a ``load_id`` column tells apart."""
-        dated = rows.select(*FACT_COLUMNS, _month(), LOAD_ID)
-        return self.warehouse.append_loads(self.table, dated, [MONTH])
+        """Like :meth:`append`, for several new loads that a ``load_id`` column tells apart."""
+        self.declare()
+        return self.warehouse.add_loads(self.table, _by_date(rows, LOAD_ID), [FACT_DATE]).rows
 
     def in_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The stored rows of the named partitions."""
         return self.stored().where(in_partitions(LAYOUT, partitions))
 
-    def rewrite(self, partitions: Collection[str], remaining: DataFrame) -> Written:
-        """Leave only ``remaining``, some of their stored rows, in the named partitions."""
+    def rewrite(self, partitions: Collection[str], rows: DataFrame) -> Written:
+        """Make ``rows``, which have the partition columns, the content of the named partitions."""
         return self.warehouse.replace_partitions(
-            self.table, remaining, LAYOUT, replacing=partitions
+            self.table, rows.hint("rebalance", *LAYOUT), LAYOUT, replacing=partitions
         )
 
 
-def _month() -> Column:
-    return month_start("validdate").alias(MONTH)
+def _by_date(rows: DataFrame, *more_columns: str) -> DataFrame:
+    """Rebalancing gathers a small date into one file and splits a large one over many tasks."""
+    dated = rows.select(*FACT_COLUMNS, date_of("validdate").alias(FACT_DATE), *more_columns)
+    return dated.hint("rebalance", FACT_DATE, *more_columns)

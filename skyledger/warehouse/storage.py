@@ -1,31 +1,44 @@
 """What a schema keeps on disk that it no longer reads."""
 
-import re
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.warehouse.catalog import Warehouse
 
-# Each write of a table has a folder of its own, named by 32 hexadecimal digits.
-_WRITE_FOLDER = r"^(.*/([0-9a-f]{32}))/"
+# Each write has a folder of its own, named by 32 hexadecimal digits, and a subfolder per partition.
+_WRITE_FOLDER = r"^(.*/([0-9a-f]{32}(?:/[^/]+=[^/]*)*))/[^/]+$"
 
 
 def retired_folders(warehouse: Warehouse) -> DataFrame:
-    """The folders under a schema that none of its tables points at, with their size and age.
+    """The folders under a schema that no table or partition points at, with their size and age.
 
     Replaced content and stopped writes leave such folders, and nothing here deletes them. A write
     in progress is listed too, so remove only what was ``last_written`` well in the past.
     """
-    in_use = {
-        match[2]
-        for table in warehouse.tables()
-        for path in warehouse.stored(table).inputFiles()
-        if (match := re.match(_WRITE_FOLDER, path))
-    }
-    files = warehouse.spark.read.load(warehouse.location, "binaryFile", recursiveFileLookup=True)
-    return (
-        files.where(~F.regexp_extract("path", _WRITE_FOLDER, 2).isin("", *in_use))
-        .groupBy(F.regexp_extract("path", _WRITE_FOLDER, 1).alias("folder"))
+    spark = warehouse.spark
+    files = spark.read.load(warehouse.location, "binaryFile", recursiveFileLookup=True)
+    folders = (
+        files.where(F.col("path").rlike(_WRITE_FOLDER))
+        .groupBy(F.regexp_extract("path", _WRITE_FOLDER, 1).alias("folder"), _write_name("path"))
         .agg(F.sum("length").alias("bytes"), F.max("modificationTime").alias("last_written"))
     )
+    locations = {table: warehouse.location_of(table) for table in warehouse.tables()}
+    paths = (
+        warehouse.stored(table).select("_metadata.file_path").distinct()
+        for table, location in locations.items()
+        if location
+    )
+    with_rows = reduce(DataFrame.union, paths, files.select("path").limit(0))
+    # A table's own folder is in use even while it holds no row.
+    own = (location.rpartition("/")[2] for location in locations.values() if location)
+    return (
+        folders.where(~F.col("name").isin(*own))
+        .join(with_rows.select(_write_name("path")).distinct(), "name", "left_anti")
+        .drop("name")
+    )
+
+
+def _write_name(path: str) -> Column:
+    return F.regexp_extract(path, _WRITE_FOLDER, 2).alias("name")

@@ -96,7 +96,7 @@ def test_every_model_test_runs_whatever_became_of_the_others(spark, warehouse):
     assert check_models(warehouse, {"model": ["lat"]}).passed
 
 
-@pytest.mark.parametrize("write", [2, 3, 5, 7])
+@pytest.mark.parametrize("write", [2, 3, 4, 6])
 def test_a_day_stopped_before_any_write_resumes_to_the_same_tables(spark, warehouse, write):
     day = (stock(warehouse), [RUN], answers(spark, 200, 500))
     with stopped_at(Warehouse, "_write", call=write):
@@ -109,6 +109,12 @@ def test_a_day_stopped_before_any_write_resumes_to_the_same_tables(spark, wareho
     assert rows_of(warehouse.read(DAILY), "city", "total_precip_1h_mm") == [("Town", 7)]
 
 
+def test_a_failed_fetch_stage_is_tried_once_more(spark, warehouse):
+    fetch = mock.Mock(side_effect=[OSError, answers(spark, 200)])
+
+    assert daily_run.run_day(stock(warehouse), [RUN], fetch, retry_delay_s=0).rows_extracted == 2
+
+
 def test_a_failed_stage_is_tried_once_more_and_no_oftener(spark, warehouse):
     day = (stock(warehouse), [RUN], answers(spark, 200))
 

@@ -49,18 +49,18 @@ def test_the_fact_is_untouched_by_input_that_it_cannot_use(spark, warehouse):
 
 
 def test_a_merge_reports_its_keys_and_rewrites_only_what_it_revises(spark, warehouse):
-    load(warehouse, [reading(t_2m_c=1.0), reading(t_2m_c=2.0), reading(at=MAY, t_2m_c=3.0)])
-    untouched = files_with("2025-05-01", warehouse, FACT)
+    load(warehouse, [reading(t_2m_c=1.0), reading(t_2m_c=2.0), reading(at=24, t_2m_c=3.0)])
+    untouched = files_with("2025-03-10", warehouse, FACT)
     landed = [reading(t_2m_c=8.0), reading(), reading(at=1, t_2m_c=9.0), reading(None)]
 
     report = landing.upsert_fact(warehouse, landing_of(spark, landed))
 
     assert (report.keys_inserted, report.keys_updated, report.rows_set_aside) == (1, 1, 1)
-    assert temperatures(warehouse) == [(hour(0), None), (hour(1), 9), (hour(MAY), 3)]
-    assert files_with("2025-05-01", warehouse, FACT) == untouched != set()
+    assert temperatures(warehouse) == [(hour(0), None), (hour(1), 9), (hour(24), 3)]
+    assert files_with("2025-03-10", warehouse, FACT) == untouched != set()
 
 
-@pytest.mark.parametrize("change", [2, 3, 4])
+@pytest.mark.parametrize("change", [2, 3, 4, 5])
 def test_a_stopped_merge_loses_no_hour_and_a_rerun_completes_it(spark, warehouse, change):
     load(warehouse, [reading(at=at, t_2m_c=1.0) for at in (0, 1, APRIL)])
     landed = landing_of(spark, [reading(at=at, t_2m_c=2.0) for at in (0, APRIL, None)])
@@ -89,6 +89,16 @@ def test_a_resumed_refresh_counts_no_row_twice_and_leaves_other_dates_alone(spar
     assert files_with("2025-03-10", warehouse, refresh.DAILY_BY_DATE) == untouched != set()
 
 
+def test_a_delivery_is_not_taken_again_after_a_merge_replaced_its_rows(spark, warehouse):
+    landed = landing_of(spark, [reading(precip_1h_mm=2.0)])
+    refresh.refresh_daily(warehouse, landed, "delivery")
+    landing.upsert_fact(warehouse, landed)
+
+    refresh.refresh_daily(warehouse, landed, "delivery")
+
+    assert rows_of(warehouse.read(refresh.DAILY_BY_DATE), "total_precip_1h_mm") == [(2,)]
+
+
 def test_compaction_accounts_for_every_row_and_a_stop_keeps_the_earlier_table(spark, warehouse):
     rows = [reading(t_2m_c=1.0), reading(t_2m_c=2.0), reading(at=24), reading(None)]
 
@@ -102,7 +112,7 @@ def test_compaction_accounts_for_every_row_and_a_stop_keeps_the_earlier_table(sp
     assert temperatures(warehouse, maintenance.COMPACT_FACT) == [(hour(0), 1)]
 
 
-@pytest.mark.parametrize(("change", "second_cutoff"), [(1, APRIL), (2, 1), (2, MAY), (3, MAY)])
+@pytest.mark.parametrize(("change", "second_cutoff"), [(2, APRIL), (3, 1), (4, MAY), (5, MAY)])
 def test_a_stopped_archive_run_neither_loses_nor_doubles_a_row(warehouse, change, second_cutoff):
     hours = [0, 0, 1, APRIL - 1, APRIL, MAY]
     load(warehouse, [reading(at=at) for at in [*hours, None]])
@@ -117,6 +127,19 @@ def test_a_stopped_archive_run_neither_loses_nor_doubles_a_row(warehouse, change
     assert temperatures(warehouse) == live
 
 
+def test_a_merge_finishes_a_stopped_archive_run_first(spark, warehouse, tmp_path):
+    load(warehouse, [reading(at=at, t_2m_c=1.0) for at in (0, 1, 5)])
+    with stopped_at(FactTable, "rewrite"):
+        maintenance.archive_old_hours(warehouse, hour(3), str(tmp_path))
+
+    landing.upsert_fact(warehouse, landing_of(spark, [reading(at=5, t_2m_c=2.0)]))
+    maintenance.archive_old_hours(warehouse, hour(3), str(tmp_path))
+
+    assert temperatures(warehouse, maintenance.ARCHIVE) == [(hour(0), 1), (hour(1), 1)]
+    assert temperatures(warehouse) == [(hour(5), 2)]
+    assert len(files_with(str(tmp_path), warehouse, maintenance.ARCHIVE)) == 1
+
+
 def test_a_later_archive_run_moves_only_what_came_late(warehouse):
     load(warehouse, [reading(), reading(at=5)])
     assert [maintenance.archive_old_hours(warehouse, hour(3)) for _ in range(2)] == [1, 0]

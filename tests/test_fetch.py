@@ -7,13 +7,13 @@ from urllib.error import HTTPError
 
 import pytest
 
-from skyledger.plans.extract import extract_and_load
+from skyledger.plans.extract import extract_and_load, run_load_id
 from skyledger.plans.fetch import land_responses
 from skyledger.schemas import POINT_MEASURES, POINT_READING, TEMPERATURE
 from skyledger.sources.points import FetchError, fetch_points
 from skyledger.sources.provider import Provider, Reply, call_provider, http_get
 from skyledger.warehouse import Warehouse
-from skyledger.warehouse.names import LOCATIONS
+from skyledger.warehouse.names import LOCATIONS, RESPONSES
 from tests.provider import URL, provider_with
 from tests.support import locations_at, rows_of, stopped_at
 
@@ -44,6 +44,16 @@ def test_a_stopped_fetch_resumes_without_paying_twice(spark, warehouse):
     assert rows_of(landed, "latitude", "longitude") == positions
 
 
+def test_each_run_has_partitions_and_answer_ids_of_its_own(spark, warehouse):
+    warehouse.append(LOCATIONS, locations_at(spark, [(1.0, 0.0)]), "first")
+
+    for run_time in (RUN, RUN.replace(day=8)):
+        assert land_responses(warehouse, provider_with({}), run_time).count() == 1
+
+    assert len(warehouse.partitions(RESPONSES, run=run_load_id(RUN))) == 1
+    assert len(set(rows_of(warehouse.read(RESPONSES), "response_id"))) == 2
+
+
 def test_calls_keep_to_the_rate_and_wait_as_long_as_they_are_told(spark):
     provider = provider_with({0.0: Reply(429, "slow", 0.5)}, calls_per_second=20, attempts=2)
     positions = locations_at(spark, [(float(latitude), 0.0) for latitude in range(20)])

@@ -7,13 +7,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger.plans import maintenance
 from skyledger.schemas import WEATHER_LANDING
 from skyledger.sources.snapshot import table_path
 from skyledger.streaming import ingest, monitors
 from skyledger.streaming.feed import Feed
 from skyledger.warehouse import Warehouse, sandbox
 from skyledger.warehouse.names import FACT, LOCATIONS, QUARANTINE
-from tests.support import arrow_table, as_landed, assert_same_rows, by_sql, hour, reading, rows_of
+from tests.support import (
+    arrow_table,
+    as_landed,
+    assert_same_rows,
+    by_sql,
+    hour,
+    locations_at,
+    reading,
+    rows_of,
+    stopped_at,
+)
 
 JOBS = {
     "stream_fact_ingest": (ingest.ingest_fact, FACT),
@@ -31,12 +42,12 @@ APRIL = 23 * 24
 class CrashingFeed(Feed):
     """Dies when a batch is stored but not yet recorded as done, so a restart sees it again."""
 
-    def start(self, rows, store):
+    def start(self, rows, store, merge=None):
         def store_and_die(batch):
             store(batch)
             raise OSError("made-up crash")
 
-        return super().start(rows, store_and_die)
+        return super().start(rows, store_and_die, merge)
 
 
 @pytest.fixture
@@ -45,8 +56,8 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
-def drain(job, warehouse, inbox, kind=Feed) -> None:
-    job(warehouse, kind(str(inbox), str(inbox.parent / "progress"))).awaitTermination()
+def drain(job, warehouse, inbox, kind=Feed, **options) -> None:
+    job(warehouse, kind(str(inbox), str(inbox.parent / "progress"), **options)).awaitTermination()
 
 
 def land(inbox, rows: list[dict]) -> None:
@@ -73,6 +84,10 @@ def test_shuffled_deliveries_and_a_crash_give_the_batch_result(warehouse, awkwar
     expected = by_sql(name, awkward_dir)
     assert_same_rows(warehouse.read(table).select(expected.column_names).toArrow(), expected)
 
+    pq.write_table(rows[:0], inbox / "empty.parquet")
+    drain(job, warehouse, inbox, batches_per_merge=1)
+    assert_same_rows(warehouse.read(table).select(expected.column_names).toArrow(), expected)
+
 
 def test_a_repeated_batch_quarantines_a_row_once(warehouse, inbox):
     land(inbox, [reading(lat=None)])
@@ -99,11 +114,59 @@ def test_a_late_hour_joins_episodes_across_months_despite_a_crash_halfway(wareho
     drain(monitors.follow_frost_episodes, warehouse, inbox)
     land(inbox, [reading(at=APRIL - 1, t_2m_c=-1.0)])
 
-    first_change_only = {"wraps": warehouse._alter, "side_effect": [mock.DEFAULT, OSError]}
-    with mock.patch.object(Warehouse, "_alter", **first_change_only):
+    with mock.patch.object(Warehouse, "_alter", side_effect=OSError):
         with pytest.raises(StreamingQueryException):
             drain(monitors.follow_frost_episodes, warehouse, inbox)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        drain(monitors.follow_frost_episodes, warehouse, inbox, CrashingFeed)
     drain(monitors.follow_frost_episodes, warehouse, inbox)
 
     episodes = warehouse.read(monitors.FROST_EPISODES).drop(monitors.END_MONTH)
     assert rows_of(episodes) == [(1, hour(APRIL - 2), hour(APRIL), 3, -7)]
+
+
+@pytest.mark.parametrize(
+    ("name", "rows_written"),
+    [("stream_daily_model", 1), ("stream_rain_alerts", 6), ("stream_frost_episodes", 2)],
+)
+def test_one_late_row_among_many_locations_writes_only_what_it_changes(
+    warehouse, inbox, name, rows_written
+):
+    job, table = JOBS[name]
+    warehouse.append(LOCATIONS, locations_at(warehouse.spark, [(50.0, 4.0)]), "first")
+    weather = {"t_2m_c": -1.0, "precip_1h_mm": 9.0}
+    land(inbox, [reading(place, at, **weather) for place in range(200) for at in (10, 20, APRIL)])
+    drain(job, warehouse, inbox)
+    earlier = warehouse.loads(f"{table}_versions")
+    files = set(warehouse.stored(f"{table}_versions").inputFiles())
+
+    land(inbox, [reading(7, 11, **weather)])
+    drain(job, warehouse, inbox)
+
+    new_loads = warehouse.loads(f"{table}_versions") - earlier
+    assert warehouse.read(f"{table}_versions", new_loads).count() == rows_written
+    assert files < set(warehouse.stored(f"{table}_versions").inputFiles())
+
+
+def test_merging_leaves_one_partition_per_date_and_one_row_per_hour(warehouse, inbox):
+    warehouse.append(LOCATIONS, locations_at(warehouse.spark, [(50.0, 4.0)]), "first")
+    for temperature in (1.0, 2.0, 3.0):
+        land(inbox, [reading(t_2m_c=temperature)])
+    drain(ingest.follow_daily_weather, warehouse, inbox, files_per_batch=1, batches_per_merge=3)
+
+    for kept in ingest.daily_weather_tables(warehouse):
+        assert len(warehouse.partitions(kept.table)) == warehouse.read(kept.table).count() == 1
+    assert rows_of(warehouse.read(ingest.LIVE_DAILY), "avg_t_2m_c") == [(3,)]
+
+
+def test_a_stopped_merge_of_fact_batches_is_finished_before_rows_are_archived(warehouse, inbox):
+    for at in (0, 1, 2):
+        land(inbox, [reading(at=at)])
+    drain(ingest.ingest_fact, warehouse, inbox, files_per_batch=1)
+
+    with stopped_at(Warehouse, "drop_partitions"):
+        maintenance.merge_fact_batches(warehouse)
+
+    assert maintenance.archive_old_hours(warehouse, hour(1)) == 1
+    assert rows_of(warehouse.read(FACT), "validdate") == [(hour(1),), (hour(2),)]
+    assert len(warehouse.partitions(FACT)) == 1

@@ -3,13 +3,14 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.scratch import scratch_folder
-from skyledger.warehouse import FactTable, Warehouse
+from skyledger.warehouse import FactTable, VersionedTable, Warehouse
 from skyledger.warehouse.storage import retired_folders
 from tests.support import fact_of, hour, reading, rows_of, stopped_at
 
@@ -47,6 +48,22 @@ def test_an_append_matches_by_name_and_takes_each_load_once(spark, warehouse):
         warehouse.append("pairs", swapped.drop("B"), "third")
 
 
+def test_an_append_asks_the_catalog_only_about_its_own_load(spark, warehouse):
+    warehouse.append("grown", spark.range(1), "first")
+
+    with mock.patch.object(warehouse, "partitions", wraps=warehouse.partitions) as listing:
+        warehouse.append("grown", spark.range(1), "second")
+
+    assert all("second" in call.kwargs.values() for call in listing.call_args_list)
+
+
+def test_a_bulk_load_leaves_one_file_per_date(spark, warehouse):
+    fact = FactTable(warehouse)
+    fact.append(fact_of(spark, [reading(at=at) for at in range(72)]).repartition(8), "first")
+
+    assert len(fact.stored().inputFiles()) == 3
+
+
 def test_a_managed_table_is_never_replaced(spark, warehouse):
     spark.range(2).write.saveAsTable(f"{warehouse.schema}.foreign")
 
@@ -63,11 +80,11 @@ def test_unsafe_names_are_refused(spark, warehouse, name):
         warehouse.append("numbers", spark.range(1), name)
 
 
-def test_reading_some_dates_of_the_fact_opens_only_their_months(spark, warehouse):
+def test_reading_some_dates_of_the_fact_opens_no_other_date(spark, warehouse):
     fact = FactTable(warehouse)
     fact.append(fact_of(spark, [reading(at=at) for at in (0, 23, 24, 2000, None)]), "first")
     for file in fact.stored().inputFiles():
-        if "fact_month=2025-03-01" not in file:
+        if "fact_date=2025-03-09" not in file:
             # Deliberately corrupted for the test, so that opening the file would fail.
             Path(urlsplit(file).path).write_bytes(b"not Parquet")
 
@@ -79,7 +96,8 @@ def test_only_folders_that_no_table_reads_are_listed_as_retired(spark, warehouse
     replaced = warehouse.replace("numbers", spark.range(3))
     warehouse.replace("numbers", spark.range(0))
     warehouse.append("grown", spark.range(3), "first")
-    warehouse.insert("log", spark.range(2).withColumn("part", F.lit("a")), ["part"])
+    VersionedTable(warehouse, "log", ["id", "day"]).put(spark.range(2).withColumn("day", F.lit("a")))
+    warehouse.note("topic", "entry")
 
     assert rows_of(retired_folders(warehouse), "folder") == [(replaced.folder,)]
 
