@@ -7,6 +7,7 @@ from datetime import datetime
 from skyledger.cli import commands
 from skyledger.operators.dimensions import CALENDAR_YEAR
 from skyledger.plans.handover import POINT_TABLE
+from skyledger.plans.retry import RETRY_DELAY_S
 from skyledger.plans.transform import MODELS
 from skyledger.sources.provider import Provider
 from skyledger.warehouse.environments import TARGETS, Environments
@@ -58,7 +59,9 @@ def _loads(command: Callable[[Callable], ArgumentParser]) -> None:
         fetching.add_argument("--connections", type=int, default=Provider.connections)
     for replaying in (extract, daily):
         replaying.add_argument("--responses", metavar="PATH", help="load recorded answers instead")
-    daily.add_argument("--retry-delay", type=float, default=60.0, metavar="SECONDS")
+    evolve = command(commands.evolve)
+    for retrying in (daily, points, evolve):
+        retrying.add_argument("--retry-delay", type=float, default=RETRY_DELAY_S, metavar="SECONDS")
     points.add_argument(
         "--at", nargs=2, type=float, action="append", required=True, metavar=("LAT", "LON")
     )
@@ -69,7 +72,7 @@ def _loads(command: Callable[[Callable], ArgumentParser]) -> None:
     messages, append, refresh, merge = map(
         command, (commands.load_messages, commands.append, commands.refresh, commands.merge)
     )
-    for loading in (messages, append, refresh, merge):
+    for loading in (evolve, messages, append, refresh, merge):
         loading.add_argument("path", help="Parquet files")
     for once in (messages, append, refresh):
         once.add_argument("--load-id", required=True, help="names the delivery, which loads once")
@@ -93,7 +96,10 @@ def _models(command: Callable[[Callable], ArgumentParser]) -> None:
 
 
 def _upkeep(command: Callable[[Callable], ArgumentParser]) -> None:
+    command(commands.adopt)
+    command(commands.restore_ids)
     command(commands.compact)
+    command(commands.merge_batches)
     archive = command(commands.archive)
     archive.add_argument("--before", **_TIME, required=True)
     archive.add_argument("--folder", help="default: under the schema")

@@ -5,14 +5,16 @@ import os
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import utc_now
-from skyledger.plans import handover, landing, locations, maintenance
+from skyledger.plans import adoption, evolution, handover, landing, locations, maintenance
 from skyledger.plans import transform as models
 from skyledger.plans.daily_run import run_day
+from skyledger.plans.export import export_documents
 from skyledger.plans.extract import extract_and_load
 from skyledger.plans.fetch import land_responses
 from skyledger.plans.refresh import refresh_daily
@@ -20,7 +22,6 @@ from skyledger.plans.setup import create_warehouse, extend_calendar
 from skyledger.quality.freshness import Source, source_freshness
 from skyledger.quality.model_tests import NOT_NULL_TESTS, TEST_RESULTS, check_models
 from skyledger.schemas import API_RESPONSES, JSON_MESSAGES
-from skyledger.sources.points import fetch_points
 from skyledger.sources.provider import Provider
 from skyledger.sources.runs import recorded_run_times
 from skyledger.sources.seed import read_seed_files
@@ -39,7 +40,7 @@ STREAMS = {
     "fetch-health": monitors.follow_fetch_health,
 }
 
-_QUERY_PACKAGES = ("plans", "sources", "quality", "analytics", "spatial", "streaming", "learning")
+QUERY_PACKAGES = ("plans", "sources", "quality", "analytics", "spatial", "streaming", "learning")
 
 
 def seed(schemas: Environments, options: Namespace) -> None:
@@ -68,7 +69,8 @@ def sync_calendar(schemas: Environments, options: Namespace) -> None:
 def extract(schemas: Environments, options: Namespace) -> None:
     """Fetch every location's last 24 hours and append them to the fact."""
     warehouse = schemas.open(options.target)
-    extract_and_load(warehouse, *_runs_and_answers(warehouse, options))
+    run_times, answers = _runs_and_answers(warehouse, options)
+    extract_and_load(warehouse, run_times, answers())
 
 
 def daily(schemas: Environments, options: Namespace) -> None:
@@ -78,11 +80,16 @@ def daily(schemas: Environments, options: Namespace) -> None:
 
 
 def points(schemas: Environments, options: Namespace) -> None:
-    """Fetch fixed coordinates into a new folder of JSON records, and load it."""
-    run_time = options.run_time or utc_now()
-    readings = fetch_points(schemas.spark, _provider(options), options.at, run_time)
-    handover.write_records(readings, options.folder)
-    load_records(schemas, options)
+    """Fetch fixed coordinates into a folder of JSON records, and load it."""
+    handover.load_live_points(
+        schemas.open(options.target),
+        _provider(options),
+        options.at,
+        options.run_time or utc_now(),
+        options.folder,
+        options.table,
+        options.retry_delay,
+    )
 
 
 def load_records(schemas: Environments, options: Namespace) -> None:
@@ -96,6 +103,22 @@ def load_messages(schemas: Environments, options: Namespace) -> None:
     handover.load_messages(schemas.open(options.target), messages, options.load_id)
 
 
+def evolve(schemas: Environments, options: Namespace) -> None:
+    """Load JSON messages into a table that gains and widens columns as their fields drift."""
+    messages = schemas.spark.read.schema(JSON_MESSAGES).parquet(options.path)
+    evolution.load_evolving(schemas.open(options.target), messages, options.retry_delay)
+
+
+def adopt(schemas: Environments, options: Namespace) -> None:
+    """Take over a fact table that another program made."""
+    adoption.adopt_fact(schemas.open(options.target))
+
+
+def restore_ids(schemas: Environments, options: Namespace) -> None:
+    """Give fact rows without a location id the one that their coordinates point to."""
+    adoption.restore_location_ids(schemas.open(options.target))
+
+
 def append(schemas: Environments, options: Namespace) -> None:
     """Append landed rows to the fact, and quarantine the invalid ones."""
     landed = schemas.spark.read.parquet(options.path)
@@ -142,6 +165,15 @@ def compact(schemas: Environments, options: Namespace) -> None:
     maintenance.compact_fact(warehouse, FactTable(warehouse).read())
 
 
+def merge_batches(schemas: Environments, options: Namespace) -> None:
+    """Merge the small partitions that the streams' batches left."""
+    warehouse = schemas.open(options.target)
+    maintenance.merge_fact_batches(warehouse)
+    daily, rain = ingest.daily_weather_tables(warehouse), monitors.rain_alert_tables(warehouse)
+    for table in (*daily, *rain, monitors.frost_table(warehouse)):
+        table.merge_batches()
+
+
 def archive(schemas: Environments, options: Namespace) -> None:
     """Move old hours from the fact to the archive."""
     maintenance.archive_old_hours(schemas.open(options.target), options.before, options.folder)
@@ -153,9 +185,9 @@ def promote(schemas: Environments, _options: Namespace) -> None:
 
 
 def export(schemas: Environments, options: Namespace) -> None:
-    """Export the fact as one JSON document per location and day."""
+    """Export the fact as a JSON document per location and day, a very long one in parts."""
     warehouse = schemas.open(options.target)
-    handover.export_documents(warehouse, FactTable(warehouse).read(), options.folder)
+    export_documents(warehouse, FactTable(warehouse).read(), options.folder)
 
 
 def retired(schemas: Environments, options: Namespace) -> None:
@@ -181,7 +213,7 @@ def query(schemas: Environments, options: Namespace) -> None:
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of each package's ``queries`` module, by name."""
-    modules = (import_module(f"skyledger.{package}.queries") for package in _QUERY_PACKAGES)
+    modules = (import_module(f"skyledger.{package}.queries") for package in QUERY_PACKAGES)
     return {
         name: function
         for module in modules
@@ -190,13 +222,16 @@ def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _runs_and_answers(warehouse: Warehouse, options: Namespace) -> tuple[list[datetime], DataFrame]:
-    """The recorded answers if a path is given, else those that the provider gives now."""
+def _runs_and_answers(
+    warehouse: Warehouse, options: Namespace
+) -> tuple[list[datetime], Callable[[], DataFrame]]:
+    """The runs, and a function that gives their recorded answers or else asks the provider."""
     if options.responses:
         recorded = warehouse.spark.read.schema(API_RESPONSES).parquet(options.responses)
-        return [options.run_time] if options.run_time else recorded_run_times(recorded), recorded
+        run_times = [options.run_time] if options.run_time else recorded_run_times(recorded)
+        return run_times, lambda: recorded
     run_time = options.run_time or utc_now()
-    return [run_time], land_responses(warehouse, _provider(options), run_time)
+    return [run_time], partial(land_responses, warehouse, _provider(options), run_time)
 
 
 def _provider(options: Namespace) -> Provider:

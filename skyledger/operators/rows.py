@@ -18,8 +18,8 @@ def plain_name(name: str) -> str:
     return name.lower().replace(":", "_")
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, found by plain name, cast, and with NaN as null.
+def conform(rows: DataFrame, schema: StructType, keep_nan: bool = False) -> DataFrame:
+    """Exactly the columns of ``schema``, found by plain name, cast, and by default with NaN as null.
 
     Raises ``ValueError`` if one of them is absent or there twice.
     """
@@ -33,7 +33,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     def typed(name: str) -> Column:
         kind = schema[name].dataType
         value = F.col(name).cast(kind)
-        return (nan_to_null(value) if kind == DoubleType() else value).alias(name)
+        return (nan_to_null(value) if kind == DoubleType() and not keep_nan else value).alias(name)
 
     return rows.toDF(*names).select(*map(typed, schema.names))
 

@@ -1,19 +1,26 @@
-"""Readings that travel as JSON: the second load path, its messages, and the export."""
+"""Readings that travel as JSON: the second load path and its messages."""
 
 import hashlib
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyledger.functions.clock import date_of
+from skyledger.functions.clock import epoch_millis, wall_time
 from skyledger.operators.hours import having
+from skyledger.operators.joins import lookup
 from skyledger.operators.rows import conform
-from skyledger.schemas import DAY_KEY, HOUR_KEY, POINT_READING, POINT_RECORD
+from skyledger.plans.retry import RETRY_DELAY_S, with_one_retry
+from skyledger.schemas import POINT_RECORD, RUN_READING
 from skyledger.scratch import materialize
 from skyledger.sources.messages import parse_messages, typed_reading
-from skyledger.sources.points import readings_of, record_fields, run_outcomes
+from skyledger.sources.points import fetch_points, readings_of, record_fields, run_outcomes
+from skyledger.sources.provider import Provider
 from skyledger.warehouse import Warehouse, new_load_id
 
 log = logging.getLogger(__name__)
@@ -22,7 +29,6 @@ POINT_TABLE = "point_weather"
 FAILED_POINT_RUNS = "point_failed_runs"
 MESSAGE_TABLE = "message_readings"
 REJECTED_MESSAGES = "rejected_messages"
-EXPORT_TABLE = "weather_documents"
 
 
 @dataclass(frozen=True)
@@ -41,55 +47,88 @@ class MessageLoad:
     messages_rejected: int
 
 
-@dataclass(frozen=True)
-class Export:
-    """The outcome of :func:`export_documents`."""
+def write_records(readings: DataFrame, folder: str) -> None:
+    """Write readings and their ``run_id`` as JSON records, one per line, with null for NaN.
 
-    folder: str
-    documents: int
-    records_written: int
-    rows_skipped: int
+    A folder stands for one delivery. Every attempt writes to a subfolder of its own, the first to
+    finish counts, and once there is such a one nothing more is written.
+    """
+    if not finished_attempt(readings.sparkSession, folder):
+        records = conform(readings, RUN_READING).select("run_id", *record_fields())
+        records.write.json(f"{folder.rstrip('/')}/{new_load_id()}", ignoreNullFields=False)
 
 
-def write_records(readings: DataFrame, folder: str) -> None:
-    """Write readings to a new folder as JSON records, one per line, with null for NaN."""
-    records = conform(readings, POINT_READING).select(record_fields())
-    records.write.json(folder, ignoreNullFields=False)
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first subfolder of ``folder`` that Spark finished writing, if any."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return min((marker.getPath().getParent().toString() for marker in found or ()), default=None)
 
 
 def load_records(warehouse: Warehouse, folder: str, table: str = POINT_TABLE) -> int:
-    """Append a folder of JSON records, and return their number. A folder loads only once.
+    """Append the JSON records in ``folder``, or in its finished attempt, and return their number.
 
-    An absent table gets the schema inferred from all the records. A field that is null throughout
-    says nothing about its type and takes the declared one.
+    A folder loads only once, and so does a ``run_id``, in whichever folder it comes. The schema is
+    inferred on every load: a new field becomes a new column, and a value that does not fit its
+    column fails the load. A field that is null throughout says nothing about its type, so it takes
+    the declared one or waits for a value.
     """
-    reader = warehouse.spark.read.option("mode", "FAILFAST")
+    source = finished_attempt(warehouse.spark, folder) or folder
+
+    def read(**options: object) -> DataFrame:
+        return warehouse.spark.read.json(source, mode="FAILFAST", **options)
+
+    inferred = read(dropFieldIfAllNull=True).schema
     if warehouse.exists(table):
-        records = reader.schema(warehouse.read(table).schema).json(folder)
+        warehouse.add_columns(table, _lacking_in(warehouse.read(table).schema, inferred))
+        records = _of_new_runs(warehouse, table, read(schema=warehouse.read(table).schema))
     else:
-        records = reader.json(folder, dropFieldIfAllNull=True)
-        untyped = [field for field in POINT_RECORD if field.name not in records.columns]
-        records = records.withColumns({f.name: F.lit(None).cast(f.dataType) for f in untyped})
+        declared = StructType([RUN_READING["run_id"], *POINT_RECORD])
+        records = read(schema=StructType([*inferred, *_lacking_in(inferred, declared)]))
     loaded = warehouse.append(table, records, _load_id_of(folder))
     log.info("loaded %d records into %s", loaded, table)
     return loaded
 
 
-def load_point_runs(warehouse: Warehouse, fetches: DataFrame, records_folder: str) -> PointLoad:
-    """Load each recorded run's first successful attempt by way of JSON records.
+def load_point_runs(
+    warehouse: Warehouse, fetches: DataFrame, folder: str, retry_delay_s: float = RETRY_DELAY_S
+) -> PointLoad:
+    """Load each recorded run's first successful attempt by way of JSON records in ``folder``.
 
-    A run without one loads nothing and is listed as failed; the other runs go on.
+    A run without one loads nothing and is listed as failed; the other runs go on. After a stop, the
+    same call completes the job, and no run is loaded or listed twice.
     """
     outcomes = materialize(run_outcomes(fetches))
     failures = outcomes.where(F.col("fetch_id").isNull()).drop("fetch_id")
-    failed = warehouse.append(FAILED_POINT_RUNS, failures, _load_id_of(records_folder))
-    successes = fetches.join(outcomes.select("fetch_id"), "fetch_id", "left_semi")
-    write_records(readings_of(successes), records_folder)
-    report = PointLoad(failed, load_records(warehouse, records_folder))
+    unlisted = _of_new_runs(warehouse, FAILED_POINT_RUNS, failures)
+    failed = warehouse.append(FAILED_POINT_RUNS, unlisted, new_load_id())
+    readings = partial(readings_of, fetches, outcomes.select("fetch_id"))
+    report = PointLoad(failed, _hand_over(warehouse, readings, folder, POINT_TABLE, retry_delay_s))
     log.info("%s", report)
     return report
 
 
+def load_live_points(
+    warehouse: Warehouse,
+    provider: Provider,
+    coordinates: Sequence[tuple[float, float]],
+    run_time: datetime,
+    folder: str,
+    table: str = POINT_TABLE,
+    retry_delay_s: float = RETRY_DELAY_S,
+) -> int:
+    """Fetch fixed coordinates into ``folder``, unless it has them, and load them; count the rows.
+
+    The run's id is ``run_time`` in epoch milliseconds.
+    """
+
+    def readings() -> DataFrame:
+        fetched = fetch_points(warehouse.spark, provider, coordinates, run_time)
+        return fetched.withColumn("run_id", epoch_millis(wall_time(run_time)))
+
+    return _hand_over(warehouse, readings, folder, table, retry_delay_s)
+
+
 def load_messages(
     warehouse: Warehouse, messages: DataFrame, load_id: str | None = None
 ) -> MessageLoad:
@@ -115,48 +154,22 @@ def load_messages(
     return report
 
 
-def daily_documents(fact: DataFrame) -> DataFrame:
-    """One JSON array per location and day, with an object for each fact row in time order.
-
-    Exact copies cross the shuffle as one row and a count, and are spelled out only in the text.
-    """
-    versions = (
-        having(fact, *HOUR_KEY)
-        .groupBy("location_id", *POINT_READING.names)
-        .count()
-        .select(
-            "location_id",
-            date_of("validdate").alias("observation_date"),
-            F.struct(*record_fields()).alias("record"),
-            F.col("count").alias("copies"),
-        )
-    )
+def _hand_over(
+    warehouse: Warehouse, readings: Callable[[], DataFrame], folder: str, table: str, delay_s: float
+) -> int:
+    if not finished_attempt(warehouse.spark, folder):
+        with_one_retry("fetch", lambda: write_records(readings(), folder), delay_s)
+    return with_one_retry("load", partial(load_records, warehouse, folder, table), delay_s)
 
-    def spelled_out(version: Column) -> Column:
-        record = F.to_json(version["record"], {"ignoreNullFields": "false"})
-        return F.array_join(F.array_repeat(record, version["copies"].cast("int")), ",")
-
-    in_order = F.sort_array(F.collect_list(F.struct("record.validdate", "record", "copies")))
-    records = F.array_join(F.transform(in_order, spelled_out), ",")
-    return versions.groupBy(*DAY_KEY).agg(
-        F.sum("copies").alias("record_count"),
-        F.min("record.validdate").alias("first_ms"),
-        F.max("record.validdate").alias("last_ms"),
-        F.concat(F.lit("["), records, F.lit("]")).alias("payload"),
-    )
 
+def _of_new_runs(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    if not warehouse.exists(table):
+        return rows
+    return lookup(rows, warehouse.read(table).select("run_id").distinct(), ["run_id"], "left_anti")
 
-def export_documents(warehouse: Warehouse, fact: DataFrame, folder: str | None = None) -> Export:
-    """Write :func:`daily_documents` under ``folder`` and make them the current export.
 
-    The ``weather_documents`` table shows an earlier export until this one is complete. A reader
-    without the catalog takes the last subfolder, by name, that has a ``_SUCCESS`` file.
-    """
-    written = warehouse.replace(EXPORT_TABLE, daily_documents(fact), under=folder)
-    records = warehouse.read(EXPORT_TABLE).agg(F.sum("record_count")).first()[0] or 0
-    report = Export(written.folder, written.rows, records, fact.count() - records)
-    log.info("%s", report)
-    return report
+def _lacking_in(schema: StructType, other: StructType) -> StructType:
+    return StructType([field for field in other if field.name not in schema.names])
 
 
 def _load_id_of(folder: str) -> str:

@@ -7,19 +7,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.operators.dimensions import calendar
 from skyledger.operators.rows import plain_name
-from skyledger.plans import extract, handover, landing, locations, maintenance, refresh, setup
+from skyledger.plans import (
+    adoption,
+    evolution,
+    export,
+    extract,
+    handover,
+    landing,
+    locations,
+    maintenance,
+    refresh,
+    setup,
+)
 from skyledger.plans.daily_run import run_day
 from skyledger.plans.transform import build_models, transform
 from skyledger.quality.model_tests import TEST_RESULTS, check_models
 from skyledger.quality.profiles import column_counts
-from skyledger.schemas import DAY_KEY, FACT_COLUMNS, POINT_RECORD
+from skyledger.schemas import DAY_KEY, FACT_COLUMNS, POINT_RECORD, WEATHER_FACT
 from skyledger.scratch import scratch_folder
 from skyledger.sources.runs import recorded_run_times
 from skyledger.sources.seed import without_headers
-from skyledger.sources.snapshot import read_table, read_tables
+from skyledger.sources.snapshot import read_table, read_tables, table_path
 from skyledger.warehouse import LOAD_ID, FactTable, sandbox
 from skyledger.warehouse.names import (
     CALENDAR,
@@ -87,7 +99,7 @@ def extract_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the second load path fills, under plain column names."""
     warehouse = sandbox.staging(spark)
     fetches = read_table(spark, data_dir, "point_fetches")
-    handover.load_point_runs(warehouse, fetches, scratch_folder(spark, "records"))
+    handover.load_point_runs(warehouse, fetches, scratch_folder(spark, "records"), retry_delay_s=0)
     stored = warehouse.read(handover.POINT_TABLE)
     return stored.select(*(stored[name].alias(plain_name(name)) for name in POINT_RECORD.names))
 
@@ -99,11 +111,19 @@ def load_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(handover.MESSAGE_TABLE)
 
 
+def evolve_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the table that follows the messages' fields holds, per message and key."""
+    warehouse = sandbox.staging(spark)
+    messages = read_table(spark, data_dir, "json_messages")
+    evolution.load_evolving(warehouse, messages, retry_delay_s=0)
+    return evolution.field_summary(warehouse)
+
+
 def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported JSON documents, one per location and day."""
     warehouse = sandbox.staging(spark)
-    handover.export_documents(warehouse, read_table(spark, data_dir, FACT))
-    return warehouse.read(handover.EXPORT_TABLE)
+    export.export_documents(warehouse, read_table(spark, data_dir, FACT))
+    return export.whole_documents(warehouse.read(export.EXPORT_TABLE))
 
 
 def transform_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +174,24 @@ def validated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.validate(landed)
 
 
+def adopt_existing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plain fact table after it is taken over and the landed rows are appended to it."""
+    warehouse = sandbox.staging(spark)
+    id_last = StructType([*WEATHER_FACT[1:], WEATHER_FACT[0]])
+    warehouse.declare(FACT, id_last, location=table_path(data_dir, FACT))
+    adoption.adopt_fact(warehouse)
+    landing.validated_append(warehouse, read_table(spark, data_dir, "weather_landing"), "landing")
+    return FactTable(warehouse).read()
+
+
+def restore_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that had no location id, after their coordinates gave it back if they could."""
+    warehouse = sandbox.staging(spark)
+    sandbox.attach(warehouse, data_dir, LOCATIONS)
+    sandbox.copy_fact(warehouse, data_dir)
+    return adoption.restore_location_ids(warehouse).rows
+
+
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the landed rows are merged into it."""
     warehouse = sandbox.staging(spark)

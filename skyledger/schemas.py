@@ -116,6 +116,7 @@ POINT_READING = _struct(
     validdate=TimestampNTZType(),
     **dict.fromkeys(POINT_MEASURES, DoubleType()),
 )
+RUN_READING = _struct(StructField("run_id", LongType()), *POINT_READING)
 POINT_RECORD = _struct(
     lat=DoubleType(),
     lon=DoubleType(),

@@ -1,4 +1,8 @@
-"""JSON messages in which the second load path hands over its readings."""
+"""JSON messages in which the second load path hands over its readings.
+
+An object is parsed to a map from key to the text of its value. So that the string "1" is still told
+from the number 1, every string of the payload, keys included, first gets a mark after its quote.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,33 +13,62 @@ from skyledger.schemas import POINT_MEASURES, PROVIDER_NAMES
 from skyledger.scratch import materialize
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "~"
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``records``: the payload's objects, or null unless all of it is an array of objects.
 
-    Spark stops reading after the first JSON value and ignores what follows. So the payload is read
-    as the first element of an array, and the parser must then arrive at a seal put right after it.
+    A key that an object repeats keeps its last value. Spark stops reading after the first JSON
+    value and ignores what follows. So the payload is read as the first element of an array, and
+    the parser must then arrive at a seal put right after it.
     """
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',[{"'), seal, F.lit('":0}]]'))
-    parts = F.from_json(sealed, "array<array<map<string,variant>>>", _STRICT_JSON)
+    marked = F.regexp_replace("payload", f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(',[{"seal":0}]]'))
+    parts = F.from_json(sealed, "array<array<map<string,string>>>", _STRICT_JSON)
     records = F.get("parts", 0)
-    reached_seal = F.map_contains_key(F.get(F.get("parts", 1), 0), seal)
-    all_objects = F.forall(records, lambda record: record.isNotNull())
+    reached_seal = F.map_contains_key(F.get(F.get("parts", 1), 0), "seal")
+    is_sound = reached_seal & F.forall(records, lambda record: record.isNotNull())
     return (
         with_column_once(spread(messages), "parts", parts)
-        .withColumn("records", F.when(reached_seal & all_objects, records))
+        .withColumn("records", F.when(is_sound, F.transform(records, _last_values)))
         .drop("parts")
     )
 
 
+def value_of(record: Column, key: str, kind: str) -> Column:
+    """An object's value for ``key`` if :func:`kind_of` it is ``kind``, and else null."""
+    text = record[_MARK + key]
+    if kind != "string":
+        return F.when(kind_of(text) == kind, text.try_cast(kind))
+    nested = F.regexp_replace(text, f'"{_MARK}{_REST_OF_STRING}', '"$1')
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(2))).when(kind_of(text) == kind, nested)
+
+
+def kind_of(text: Column) -> Column:
+    """The type of a value: bigint, double, boolean, string (nested ones too), or null for null."""
+    return (
+        F.when(text.isin("true", "false"), "boolean")
+        .when(text.rlike(r"^-?\d+$") & text.try_cast("bigint").isNotNull(), "bigint")
+        .when(_is_number(text), "double")
+        .when(text.isNotNull(), "string")
+    )
+
+
+def fields_of(records: DataFrame) -> DataFrame:
+    """A row per key of each ``record``, with the ``field_name`` and the ``kind`` of its value."""
+    entries = records.select("*", F.explode("record").alias("key", "value"))
+    described = {"field_name": F.substr("key", F.lit(2)), "kind": kind_of(F.col("value"))}
+    return entries.withColumns(described).drop("record", "key", "value")
+
+
 def typed_reading(record: Column) -> list[Column]:
     """The reading in one object. A key that is absent or holds no JSON number gives null."""
 
     def number(key: str, kind: str = "double") -> Column:
-        value = record[key]
-        return F.when(_is_number(F.schema_of_variant(value)), F.try_variant_get(value, "$", kind))
+        text = record[_MARK + key]
+        return F.when(_is_number(text), text.try_cast(kind))
 
     return [
         number("lat").alias("lat"),
@@ -47,29 +80,28 @@ def typed_reading(record: Column) -> list[Column]:
 
 def infer_fields(messages: DataFrame) -> DataFrame:
     """One row per key in any valid message: its type, how often it is there, and when it was."""
+    objects = parse_messages(messages).select("run_ts", F.explode("records").alias("record"))
     # Every object also counts under the null key, which gives their number in the same pass.
-    keys = F.array_append(F.array_distinct(F.map_keys("record")), F.lit(None).cast("string"))
+    keys = F.array_append(F.map_keys("record"), F.lit(None).cast("string"))
     kinds = materialize(
-        parse_messages(messages)
-        .select("run_ts", F.explode("records").alias("record"))
-        .withColumn("field_name", F.explode(keys))
+        objects.withColumn("key", F.explode(keys))
         .groupBy(
-            "field_name", F.schema_of_variant(F.col("record")[F.col("field_name")]).alias("kind")
+            F.substr("key", F.lit(2)).alias("field_name"),
+            kind_of(F.col("record")[F.col("key")]).alias("kind"),
         )
         .agg(F.count("*").alias("n"), F.min("run_ts").alias("first"), F.max("run_ts").alias("last"))
     )
-    objects = kinds.where(F.col("field_name").isNull()).agg(F.sum("n")).scalar()
+    object_count = kinds.where(F.col("field_name").isNull()).agg(F.sum("n")).scalar()
 
-    kind = F.nullif(F.col("kind"), F.lit("VOID"))
+    kind = F.col("kind")
     inferred = (
-        F.when(F.bool_and(kind == "BIGINT"), "bigint")
-        .when(F.bool_and(_is_number(kind)), "double")
-        .when(F.bool_and(kind == "BOOLEAN"), "boolean")
+        F.when(F.min(kind) == F.max(kind), F.min(kind))
+        .when(F.bool_and(kind.isin("bigint", "double")), "double")
         .otherwise("string")
     )
     return (
         kinds.where(F.col("field_name").isNotNull())
-        .withColumn("objects", objects)
+        .withColumn("objects", object_count)
         .groupBy("field_name")
         .agg(
             inferred.alias("inferred_type"),
@@ -82,5 +114,15 @@ def infer_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+def _is_number(text: Column) -> Column:
+    return F.left(text, F.lit(1)).between("-", "9")
+
+
+def _last_values(record: Column) -> Column:
+    keys = F.map_keys(record)
+    last_entries = F.filter(
+        F.map_entries(record),
+        lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(record)

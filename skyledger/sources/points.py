@@ -7,9 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import epoch_millis
+from skyledger.operators.hours import having
 from skyledger.operators.layout import spread
 from skyledger.operators.rows import conform, with_generated_key
-from skyledger.schemas import FACT_COLUMNS, POINT_MEASURES, POINT_READING, PROVIDER_NAMES
+from skyledger.schemas import (
+    FACT_COLUMNS,
+    POINT_MEASURES,
+    POINT_READING,
+    PROVIDER_NAMES,
+    RUN_READING,
+)
 from skyledger.scratch import materialize
 from skyledger.sources.provider import Provider, call_provider
 from skyledger.sources.responses import OK, last_answers, parse_bodies
@@ -50,10 +57,13 @@ def run_outcomes(fetches: DataFrame) -> DataFrame:
     )
 
 
-def readings_of(fetches: DataFrame) -> DataFrame:
-    """One row per reading of the given attempts, with NaN as null."""
-    readings = spread(fetches).select(F.explode("readings").alias("reading"))
-    return conform(readings.where(F.col("reading").isNotNull()).select("reading.*"), POINT_READING)
+def readings_of(fetches: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Each reading, with its run and NaN as null, of all attempts or ``only`` of some fetch ids."""
+    attempts = spread(fetches)
+    if only is not None:
+        attempts = attempts.join(only, "fetch_id", "left_semi")
+    readings = attempts.select("run_id", F.explode("readings").alias("reading"))
+    return conform(having(readings, "reading").select("run_id", "reading.*"), RUN_READING)
 
 
 def record_fields() -> list[Column]:
@@ -68,7 +78,7 @@ def record_fields() -> list[Column]:
 
 def union_load_paths(fact: DataFrame, fetches: DataFrame) -> DataFrame:
     """The rows of both load paths by column name; what the point path lacks is null."""
-    points = readings_of(fetches.where(F.col("http_status") == OK))
+    points = readings_of(fetches.where(F.col("http_status") == OK)).drop("run_id")
     return fact.select(F.lit("locations").alias("load_path"), *FACT_COLUMNS).unionByName(
         points.withColumn("load_path", F.lit("points")), allowMissingColumns=True
     )

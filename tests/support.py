@@ -18,10 +18,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import skyledger
+from skyledger.cli.commands import QUERY_PACKAGES
 from skyledger.schemas import LOCATION_DIM, WEATHER_FACT, WEATHER_LANDING
 from skyledger.sources.snapshot import TABLES, table_path
 
-STATEMENTS = {p.stem: p for p in sorted(Path(skyledger.__file__).parent.glob("*/sql/*.sql"))}
+STATEMENTS = {
+    path.stem: path
+    for package in QUERY_PACKAGES
+    for path in sorted(Path(skyledger.__file__).parent.glob(f"{package}/sql/*.sql"))
+}
 
 # The night on which the test session's time zone skips an hour.
 START = datetime(2025, 3, 9)

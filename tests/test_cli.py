@@ -10,7 +10,7 @@ from skyledger.schemas import WEATHER_LANDING
 from skyledger.session import SETTINGS
 from skyledger.sources.snapshot import table_path
 from tests.provider import provider_with
-from tests.support import arrow_table, as_landed, reading
+from tests.support import arrow_table, as_landed, fact_of, locations_at, reading
 
 
 @pytest.fixture
@@ -70,17 +70,26 @@ def test_loading_files(spark, run, schema, tmp_path, awkward_dir):
     inbox.mkdir()
     pq.write_table(arrow_table(WEATHER_LANDING, as_landed([reading()])), inbox / "a.parquet")
 
+    spark.sql(f"CREATE SCHEMA {schema}")
+    fact_of(spark, []).write.saveAsTable(f"{schema}.weather_fact")
+    locations_at(spark, []).write.saveAsTable(f"{schema}.location_dim")
+
     for line, fact_rows in (
+        ("adopt", 0),
         (f"stream fact {inbox} --checkpoint {tmp_path}/progress", 1),
         (f"append {inbox} --load-id monday", 2),
         (f"refresh {inbox} --load-id monday", 2),
         (f"merge {inbox}", 1),
         (f"load-messages {table_path(awkward_dir, 'json_messages')} --load-id monday", 1),
+        (f"evolve {table_path(awkward_dir, 'json_messages')}", 1),
+        ("restore-ids", 1),
+        ("merge-batches", 1),
     ):
         assert (run(line), spark.table(f"{schema}.weather_fact").count()) == (0, fact_rows), line
 
     assert spark.table(f"{schema}.weather_daily").count() == 1
     assert not spark.table(f"{schema}.message_readings").isEmpty()
+    assert not spark.table(f"{schema}.point_records").isEmpty()
 
 
 def test_a_query_writes_its_rows(spark, run, data_dir, tmp_path):

@@ -4,10 +4,13 @@ import json
 import math
 from datetime import datetime, timedelta
 
-from skyledger.plans import handover
-from skyledger.schemas import JSON_MESSAGES, POINT_FETCHES, POINT_READING, POINT_RECORD
+import pytest
+
+from skyledger.plans import export, handover
+from skyledger.schemas import JSON_MESSAGES, POINT_FETCHES, POINT_READING, POINT_RECORD, RUN_READING
 from skyledger.sources.snapshot import read_table
-from tests.support import START, fact_of, in_order, reading, rows_of, table
+from skyledger.warehouse import Warehouse
+from tests.support import START, fact_of, in_order, reading, rows_of, stopped_at, table
 
 
 def point(temperature: float) -> dict:
@@ -32,8 +35,8 @@ def test_failed_point_runs_load_nothing_and_are_reported(spark, warehouse, tmp_p
 
 def test_each_records_folder_loads_once_and_gaps_do_not_decide_a_type(spark, warehouse, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
-    handover.write_records(table(spark, POINT_READING, [point(math.nan)]), first)
-    handover.write_records(table(spark, POINT_READING, [point(0.1 + 0.2)]), second)
+    handover.write_records(table(spark, RUN_READING, [point(math.nan)]), first)
+    handover.write_records(table(spark, RUN_READING, [point(0.1 + 0.2)]), second)
 
     loaded = [handover.load_records(warehouse, folder) for folder in (first, second, first)]
 
@@ -43,6 +46,52 @@ def test_each_records_folder_loads_once_and_gaps_do_not_decide_a_type(spark, war
     assert rows_of(stored, "t_2m:C") == [(None,), (0.1 + 0.2,)]
 
 
+@pytest.mark.parametrize(
+    ("owner", "step", "call"),
+    [(Warehouse, "_alter", 1), (handover, "write_records", 1), (Warehouse, "_alter", 2)],
+)
+def test_a_stopped_load_is_completed_and_no_run_loads_twice(
+    spark, warehouse, tmp_path, owner, step, call
+):
+    attempts = [(1, 10, START, 1, 200, [point(1.0)]), (2, 11, START, 1, 500, None)]
+    fetches, folder = table(spark, POINT_FETCHES, attempts), tmp_path / "records"
+    # What a made-up attempt left when it was killed while writing.
+    (folder / "0").mkdir(parents=True)
+    (folder / "0" / "part-0.json").write_text('{"lat":')
+
+    with stopped_at(owner, step, call):
+        handover.load_point_runs(warehouse, fetches, str(folder))
+    handover.load_point_runs(warehouse, fetches, str(folder))
+    again = handover.load_point_runs(warehouse, fetches, str(tmp_path / "elsewhere"))
+
+    assert again == handover.PointLoad(runs_failed=0, rows_loaded=0)
+    assert rows_of(warehouse.read(handover.POINT_TABLE), "run_id") == [(10,)]
+    assert rows_of(warehouse.read(handover.FAILED_POINT_RUNS), "run_id") == [(11,)]
+
+
+def test_a_new_field_is_added_and_a_value_of_another_type_refused(warehouse, tmp_path):
+    for name, line in enumerate(['{"t_2m:C":1.5}', '{"air:C":2.5}', '{"t_2m:C":"warm"}']):
+        (tmp_path / str(name)).mkdir()
+        (tmp_path / str(name) / "records.json").write_text(line)
+
+    assert [handover.load_records(warehouse, f"{tmp_path}/{name}") for name in (0, 1)] == [1, 1]
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        handover.load_records(warehouse, f"{tmp_path}/2")
+
+    stored = rows_of(warehouse.read(handover.POINT_TABLE), "t_2m:C", "air:C")
+    assert stored == [(None, 2.5), (1.5, None)]
+
+
+def test_whatever_other_keys_hold_is_ignored(spark, warehouse):
+    payload = '[{"lat":1,"x":{"a":1,"a":2}},{"lat":"2","y":"\\"lat\\":3"},{"lat":4e0}]'
+    messages = table(spark, JSON_MESSAGES, [(1, START, payload)])
+
+    handover.load_messages(warehouse, messages)
+
+    loaded = rows_of(warehouse.read(handover.MESSAGE_TABLE), "record_no", "lat")
+    assert loaded == [(1, 1), (2, None), (3, 4)]
+
+
 def test_broken_messages_are_set_aside_whole(spark, warehouse):
     # Made-up payloads; the last two are deliberately cut off or missing.
     payloads = ['[{"lat":1},{"lat":2}]', "[]", '[{"lat":3},{"la', None]
@@ -56,15 +105,16 @@ def test_broken_messages_are_set_aside_whole(spark, warehouse):
     assert rejected == [(2, payloads[2]), (3, None)]
 
 
-def test_exported_documents_read_back_as_the_fact(spark, warehouse, awkward_dir):
+@pytest.mark.parametrize("part_records", [2, export.PART_RECORDS])
+def test_exported_documents_read_back_as_the_fact(spark, warehouse, awkward_dir, part_records):
     fact = read_table(spark, awkward_dir, "weather_fact")
     rows = rows_of(fact, "location_id", *POINT_READING.names)
     expected = [row for row in rows if row[0] is not None and row[3] is not None]
 
-    report = handover.export_documents(warehouse, fact)
+    report = export.export_documents(warehouse, fact, part_records=part_records)
 
     read_back = []
-    for document in warehouse.read(handover.EXPORT_TABLE).collect():
+    for document in export.whole_documents(warehouse.read(export.EXPORT_TABLE)).collect():
         records = json.loads(document.payload)
         times = [record["validdate"] for record in records]
         assert times == sorted(times) and len(times) == document.record_count
@@ -79,9 +129,22 @@ def test_exported_documents_read_back_as_the_fact(spark, warehouse, awkward_dir)
     assert report.rows_skipped == len(rows) - len(expected) > 0
 
 
+def test_a_refetched_day_is_exported_in_bounded_parts_in_time_order(spark):
+    copies, versions = [reading(at=1)] * 1000, [reading(at=2, t_2m_c=n / 8) for n in range(1000)]
+    fact = fact_of(spark, [reading(), *copies, *versions, reading(2)])
+
+    parts = export.document_parts(fact, part_records=100)
+
+    hot = rows_of(parts.where("location_id = 1"), "part_no", "first_ms", "payload")
+    sizes = [len(json.loads(payload)) for _, _, payload in hot]
+    assert sum(sizes) == 2001 and max(sizes) < 150
+    assert [first for _, first, _ in hot] == sorted(first for _, first, _ in hot)
+    assert rows_of(parts.where("location_id = 2"), "part_no") == [(0,)]
+
+
 def test_an_export_takes_the_place_of_the_one_before(spark, warehouse, tmp_path):
     for location_id in (1, 2):
-        handover.export_documents(warehouse, fact_of(spark, [reading(location_id)]), str(tmp_path))
+        export.export_documents(warehouse, fact_of(spark, [reading(location_id)]), str(tmp_path))
 
-    assert rows_of(warehouse.read(handover.EXPORT_TABLE), "location_id") == [(2,)]
+    assert rows_of(warehouse.read(export.EXPORT_TABLE), "location_id") == [(2,)]
     assert rows_of(spark.read.parquet(str(max(tmp_path.iterdir()))), "location_id") == [(2,)]
