@@ -1,4 +1,4 @@
-"""The corpus tables of a snapshot."""
+"""The corpus tables of a snapshot, their words, their folds and their labels."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import lookup
 from skyledger.sources.snapshot import table_path
 
+# A word is a run between ASCII white space.
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",

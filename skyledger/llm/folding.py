@@ -44,7 +44,9 @@ _PLAIN_LETTER = {
     for letter, disguises in table.items()
     for disguise in disguises
 }
-_UNDO_SUBSTITUTES = str.maketrans({key: _PLAIN_LETTER[key] for key in "".join(_SUBSTITUTES.values())})
+_UNDO_SUBSTITUTES = str.maketrans(
+    {sign: _PLAIN_LETTER[sign] for sign in "".join(_SUBSTITUTES.values())}
+)
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7fß-öø-ÿ]")
 _DIGITS_AND_SIGNS = re.compile(r"[0-9@!$][0-9@!$]*")
 _PUNCTUATION = bytes(set(range(128)) - set((string.ascii_lowercase + string.digits).encode()))

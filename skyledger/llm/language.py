@@ -36,7 +36,7 @@ _MODEL_SCHEMA = "lang string, order int, key long, frequency double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per ``lang`` and ``order``, the relative ``frequency`` of each feature, by its hash ``key``."""
+    """Per ``lang`` and ``order``, the relative ``frequency`` of each feature's hash ``key``."""
 
     features: pa.Table
 
@@ -105,7 +105,8 @@ class _Scorer:
     def __init__(self, features: pa.Table):
         self._languages = sorted(features["lang"].unique().to_pylist())
         language = pc.index_in(features["lang"], pa.array(self._languages, pa.string())).to_numpy()
-        order, key, frequency = (features[name].to_numpy() for name in ("order", "key", "frequency"))
+        order, key = features["order"].to_numpy(), features["key"].to_numpy()
+        frequency = features["frequency"].to_numpy()
         self._tables = {}
         for each in range(_LONGEST_GRAM + 1):
             rows = np.flatnonzero(order == each)
@@ -126,7 +127,8 @@ class _Scorer:
         best = pa.array(self._languages).take(evidence.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         return arrays.to_structs(
-            lang=pc.if_else(has_letter, best, UNDETERMINED), score=pc.if_else(has_letter, share, 0.0)
+            lang=pc.if_else(has_letter, best, UNDETERMINED),
+            score=pc.if_else(has_letter, share, 0.0),
         )
 
     def _score_words(self, words: pa.Array) -> np.ndarray:
@@ -180,7 +182,9 @@ def _by_language(rows: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.RecordBat
 def _count_words(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for language, rows in _by_language(docs):
         words, counts = _letter_words(rows["text"]).strings().value_counts().flatten()
-        yield pa.record_batch({"lang": pa.repeat(language, len(words)), "word": words, "count": counts})
+        yield pa.record_batch(
+            {"lang": pa.repeat(language, len(words)), "word": words, "count": counts}
+        )
 
 
 def _count_features(words: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.corpus import WORD_PATTERN
 from skyledger.llm.prefix_sums import with_prefix_sums
-from skyledger.llm.words import WORD_PATTERN
 from skyledger.scratch import materialize
 
 Source = str | None
@@ -47,7 +47,7 @@ class Mix:
     seed: int
 
     def shares(self) -> DataFrame:
-        """Per document its ``size`` and the words ``taken``, beside its source's size and target."""
+        """Per document its ``size`` and the words ``taken``, and its source's size and target."""
         planned = self._beside_plan(self.sizes, F.col("size"))
         taken = F.col("epochs") * F.col("size") + F.col("last_words")
         return planned.select(
@@ -74,7 +74,7 @@ class Mix:
         return repeated.select(row.alias("row")).select("row.*")
 
     def _beside_plan(self, rows: DataFrame, size: Column) -> DataFrame:
-        """Each ``row`` with its source's plan and the ``last_words`` that it gives the last epoch."""
+        """Each ``row`` with its source's plan and the ``last_words`` it gives the last epoch."""
         placed = rows.select(
             F.struct("*").alias("row"), size.alias("size"), _place(self.seed).alias("place")
         )

@@ -43,7 +43,7 @@ def find_near_duplicates(
     max_miss: float = 1e-5,
     block_shingles: int = 1 << 19,
 ) -> DataFrame:
-    """Per document: ``n_shingles``, ``component_id`` (its group's least id) and whether it's ``kept``.
+    """Per document: ``n_shingles``, ``component_id`` (its group's least id) and ``kept``.
 
     Documents are linked if the Jaccard similarity of their sets of shingles is ``similarity`` or
     more. A link is never false. Banding overlooks a pair at the threshold with a chance of
@@ -53,9 +53,9 @@ def find_near_duplicates(
     A document without words is linked with nothing. Rows that repeat a ``doc_id`` are one node, so
     each is returned with the same group. Rows without an id join no group and are kept.
     """
-    signed, groups, members = _find_groups(docs, shingle_words, similarity, max_miss, block_shingles)
+    signed, groups, count = _find_groups(docs, shingle_words, similarity, max_miss, block_shingles)
     component = F.coalesce("component_id", "doc_id")
-    return lookup(signed, groups, ["doc_id"], table_rows=members, hot_keys=False).select(
+    return lookup(signed, groups, ["doc_id"], table_rows=count, hot_keys=False).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -71,9 +71,9 @@ def drop_near_duplicates(
     block_shingles: int = 1 << 19,
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`find_near_duplicates` keeps."""
-    _, groups, members = _find_groups(docs, shingle_words, similarity, max_miss, block_shingles)
+    _, groups, count = _find_groups(docs, shingle_words, similarity, max_miss, block_shingles)
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = lookup(docs, dropped, ["doc_id"], "left_anti", table_rows=members, hot_keys=False)
+    kept = lookup(docs, dropped, ["doc_id"], "left_anti", table_rows=count, hot_keys=False)
     return kept.select(docs["*"])
 
 

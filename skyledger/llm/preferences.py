@@ -72,7 +72,7 @@ def format_preferences(
     The prompt ends before the first turn number at which the two differ. So equal conversations
     have empty completions, and one without a counterpart has an empty prompt. A null text is empty,
     a null role is ``unknown``, and a null turn comes last. Repeated rows count once, and different
-    rows with one number are ordered by role and text. Turns without a ``conv_id`` belong to no pair.
+    rows with one number are ordered by role and text. Turns without a ``conv_id`` are in no pair.
 
     A row covers ``part_turns`` turn numbers. A longer conversation goes on in rows with a higher
     ``part``, whose texts, ids and masks continue those before them.
@@ -91,15 +91,15 @@ def format_preferences(
     side = F.when(F.col("is_chosen"), "chosen").otherwise("rejected")
     section = F.when(F.col("turn") >= F.col("fork"), side).when(F.col("is_chosen"), "prompt")
     part = F.coalesce(own_part, "last_part", F.lit(0))
-    renderer = PerWorker(
-        chosen.sparkSession, _Renderer, Path(ranks_path).read_bytes(), split_pattern, *astuple(template)
-    )
+    ranks = Path(ranks_path).read_bytes()
+    renderer = PerWorker(chosen.sparkSession, _Renderer, ranks, split_pattern, *astuple(template))
+    turn = F.struct("turn", "role", "text", "section")
     return (
         lookup(turns, forks, ["conv_id"], "inner", table_rows=pairs)
         .withColumn("section", section)
         .where(F.col("section").isNotNull())
         .groupBy("conv_id", part.alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text", "section"))).alias("turns"))
+        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
         .mapInArrow(partial(_render_pairs, renderer=renderer), from_arrow_schema(_SCHEMA))
         .withColumn(
             "is_trainable",

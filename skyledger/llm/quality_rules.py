@@ -65,5 +65,5 @@ def _base_failed() -> Column:
 
 def _with_features(statistics: DataFrame) -> DataFrame:
     return statistics.withColumns(
-        {name: scale * F.try_divide(count, whole) for name, (scale, count, whole) in _RATIOS.items()}
+        {name: scale * F.try_divide(part, whole) for name, (scale, part, whole) in _RATIOS.items()}
     )

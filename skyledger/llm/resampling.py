@@ -110,7 +110,7 @@ def resample_for_quality(
 def keep_resampled(
     docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0
 ) -> DataFrame:
-    """``docs`` without the ids that :func:`resample_for_quality` rejects; rows without an id stay."""
+    """``docs`` without the ids that :func:`resample_for_quality` rejects; null ids stay."""
     verdicts = resample_for_quality(docs, labels, k, seed)
     rejected, count = materialize_counted(verdicts.where(~F.col("kept")).select("doc_id"))
     kept = lookup(docs, rejected, ["doc_id"], "left_anti", table_rows=count, hot_keys=False)
@@ -118,7 +118,7 @@ def keep_resampled(
 
 
 def _gram_cells(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fold and bucket, as one number, of each token and each pair; and their bounds per text."""
+    """The fold and bucket, as one number, of each token and pair; and their bounds per text."""
     words = split_words(texts, _TOKEN_KINDS)
     tokens = words.hashes()
     before = np.concatenate([np.zeros(1, np.uint64), tokens])

@@ -40,7 +40,7 @@ def map_slices(
     column: str = "text",
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The batches that ``function`` makes of ``rows``, given ``max_bytes`` of a column at a time."""
+    """What ``function`` makes of ``rows``, given ``max_bytes`` of a column at a time."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,11 +1,12 @@
-"""Statistics of a text that tell prose from junk, from Spark's own functions and without a shuffle."""
+"""Statistics that tell prose from junk, from Spark's own functions and without a shuffle."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORD = r"[^\x20\x09-\x0D]+"
+from skyledger.llm.corpus import WORD_PATTERN
+
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 8
 
@@ -38,8 +39,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     parts = F.struct(
-        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
     )
     counts = _let(
         parts,

@@ -58,7 +58,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A text without a match, such as an empty one, scores 0. Every row is scored on its own.
     """
-    matcher = PerWorker(docs.sparkSession, _Matcher, dict(lexicon.weights), list(lexicon.exceptions))
+    terms = dict(lexicon.weights), list(lexicon.exceptions)
+    matcher = PerWorker(docs.sparkSession, _Matcher, *terms)
 
     def measure(texts: pa.Array) -> pa.Array:
         matches, density = zip(*map(matcher.get().measure, texts.to_pylist()))
@@ -66,7 +67,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     found = text_function(measure, "matches long, density double")("text")
     score = 1 - 1 / (1 + (found["density"] / lexicon.threshold) ** 2)
-    return docs.withColumns({"matches": found["matches"], "density": found["density"], "score": score})
+    return docs.withColumns(
+        {"matches": found["matches"], "density": found["density"], "score": score}
+    )
 
 
 def learn_lexicon(
@@ -127,7 +130,7 @@ class _Matcher:
 
 
 def _word_evidence(labelled: DataFrame) -> DataFrame:
-    """Per folded ``word``, its distinct contexts in ``toxic`` texts and its uses in ``clean`` ones."""
+    """Per folded ``word``, its distinct ``toxic`` contexts and its ``clean`` uses."""
     uses = map_slices(labelled, _count_uses, "word string, context long, uses long")
     return materialize(
         uses.groupBy("word", "context")

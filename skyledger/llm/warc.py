@@ -79,7 +79,7 @@ def page_chunks(
 
 
 def write_chunks(chunks: DataFrame, folder: str, archive_bytes: int = 1 << 30) -> DataFrame:
-    """Write ``chunks`` as new ``.warc.gz`` files, and list their ``path``, ``records`` and ``bytes``.
+    """Write ``chunks`` as new ``.warc.gz`` files; list their ``path``, ``records`` and ``bytes``.
 
     A file is closed after the record that takes it to ``archive_bytes``. The chunks of a record
     must be consecutive in one partition, as :func:`page_chunks` and :func:`read_chunks` leave
@@ -211,7 +211,8 @@ def _page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can work out its original's without a join."""
     digits = F.md5(F.concat_ws(" ", page_id, "sha1"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _base32(sha1_hex: Column) -> Column:

@@ -10,9 +10,6 @@ from skyledger.llm import arrays
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
-# The same notion of a word, for Spark's regular expressions.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 

@@ -34,7 +34,7 @@ def test_known_words_decide_first_and_unseen_ones_back_off(spark, model, tmp_pat
         "xüx": "bb",
         f"{prose(0, 10, SYLLABLES['aa'])} {prose(0, 200_000, SYLLABLES['cc'])}": "cc",
         "漢字": "aa",
-        "12 — 34 ́": "und",
+        "12 — 34 \u0301": "und",
         "": "und",
         None: "und",
     }
@@ -60,5 +60,6 @@ def test_a_model_keeps_to_its_size_and_an_empty_one_determines_nothing(spark, le
     docs = docs_of(spark, [prose("new", 20, parts) for parts in SYLLABLES.values()])
 
     assert 0 < small.features.num_rows <= 150
-    assert rows_of(identify_languages(docs, small), "doc_id", "lang_pred") == [*enumerate(SYLLABLES)]
+    named = identify_languages(docs, small)
+    assert rows_of(named, "doc_id", "lang_pred") == list(enumerate(SYLLABLES))
     assert rows_of(identify_languages(docs, empty), "lang_pred", "score") == [("und", 0)] * 3

@@ -13,7 +13,8 @@ COLUMNS = "doc_id long, source string, text string"
 
 
 def test_what_exceeds_a_source_is_shared_out_until_none_is_above():
-    sizes, weights = {"a": 10, "b": 100, "c": 890, "d": 0, "e": 50}, {"a": 5, "b": 2, "c": 1, "d": 9}
+    sizes = {"a": 10, "b": 100, "c": 890, "d": 0, "e": 50}
+    weights = {"a": 5, "b": 2, "c": 1, "d": 9}
 
     assert source_targets(sizes, weights, 1000, 3) == {"a": 30, "b": 300, "c": 670, "d": 0, "e": 0}
     assert sum(source_targets(sizes, weights, 10**6, 3).values()) == 3000
@@ -39,7 +40,8 @@ def test_shares_equal_a_walk_through_each_source_in_hash_order(spark):
         taken[doc_id] += words
         left[source] -= words
     assert rows_of(mix.shares()) == [
-        (n, sizes[n], totals[source], float(targets[source]), taken[n], source) for n, source, _ in rows
+        (n, sizes[n], totals[source], float(targets[source]), taken[n], source)
+        for n, source, _ in rows
     ]
 
     mixed, texts, emitted = mix.apply(docs), {n: text for n, _, text in rows}, Counter()

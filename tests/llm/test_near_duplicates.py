@@ -78,7 +78,8 @@ def test_signatures_are_unbiased_and_vary_less_than_independent_minima():
     trials, shared, own = 400, 40, 20
     pool = arrays.scramble(np.arange(1, trials * 80 + 1, dtype=np.uint64)).reshape(trials, -1)
     bounds = np.arange(trials + 1) * (shared + own)
-    one, other = (superminhash.signatures(s.ravel(), bounds) for s in (pool[:, own:], pool[:, :-own]))
+    one = superminhash.signatures(pool[:, own:].ravel(), bounds)
+    other = superminhash.signatures(pool[:, :-own].ravel(), bounds)
 
     estimates = (one == other).mean(axis=1)
 
@@ -99,9 +100,8 @@ def test_pairs_at_the_threshold_share_a_band():
     pool = arrays.scramble(np.arange(1, 40_001, dtype=np.uint64)).reshape(-1, 20)
     rows = superminhash.band_rows(0.85, 1e-5)
 
-    whole, part = (
-        superminhash.band_keys(superminhash.signatures(pool[:, :n].ravel(), np.arange(2001) * n), rows)
-        for n in (20, 17)
-    )
+    def bands(size: int) -> np.ndarray:
+        bids = superminhash.signatures(pool[:, :size].ravel(), np.arange(len(pool) + 1) * size)
+        return superminhash.band_keys(bids, rows)
 
-    assert (whole == part).any(axis=1).all()
+    assert (bands(20) == bands(17)).any(axis=1).all()

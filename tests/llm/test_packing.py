@@ -18,7 +18,7 @@ from tests.llm.support import docs_of, frame, prose, with_clashes
 from tests.support import rows_of
 
 VOCABULARY = "word_bpe_49k.json"
-FRAGMENTS = [*"aZΣİß1 \t\n\x0b\x1c\x85\xa0̸́.,!$&*'<=😀\x00", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aZΣİß1 \t\n\x0b\x1c\x85\xa0\u0301\u0338.,!$&*'<=😀\x00", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[VOCABULARY, "byte_bpe_50k.json"])

@@ -20,8 +20,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     odd = {200: None, 201: "", 202: "漢字", 203: texts[1], 204: f"{texts[2]} ka"}
     texts |= junk | odd | {205: prose(205, 3000, SYLLABLES["aa"])}
     langs[202] = None
-    rows = [(n, text, langs[n], ["web", "web", "books", None][n % 4], None) for n, text in texts.items()]
-    docs = with_clashes(frame(spark, TABLES["documents"], [*rows, rows[7]]), "kept score epoch size")
+    sources = ["web", "web", "books", None]
+    rows = [(n, texts[n], langs[n], sources[n % 4], None) for n in [*texts, 7]]
+    docs = with_clashes(frame(spark, TABLES["documents"], rows), "kept score epoch size")
     labels = [(n, int(n not in junk), None) for n in range(120)]
     frame(spark, TABLES["labels"], labels).write.parquet(table_path(str(tmp_path), "labels"))
 

@@ -11,7 +11,12 @@ from skyledger.llm.preferences import ChatTemplate, format_preferences
 from skyledger.llm.tokens import tokenizer_file
 from tests.llm.support import frame, prose, with_clashes
 
-OPENING = [("system", "Be brief."), ("user", "Hi <|im_end|>"), ("assistant", "Hello"), ("user", "2+2?")]
+OPENING = [
+    ("system", "Be brief."),
+    ("user", "Hi <|im_end|>"),
+    ("assistant", "Hello"),
+    ("user", "2+2?"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +64,7 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_trained(spark, ran
 @pytest.mark.usefixtures("nothing_fits_broadcast")
 def test_odd_pairs_have_defined_results(spark, ranks):
     long = prose(0, 50_000)
-    odd = [(4, None, "assistant", long), (4, 0, None, None), (4, 1, "user", "b"), (4, 1, "user", "a")]
+    odd = [(4, None, "assistant", long), (4, 0, None, None), *((4, 1, "user", t) for t in "ba")]
     chosen = [*talk(1, OPENING) * 2, *talk(2, OPENING), *talk(3, OPENING[:2]), *odd]
     rejected = [*talk(1, OPENING), *talk(3, OPENING), *odd[1:3], *talk(None, OPENING)]
 

@@ -46,7 +46,9 @@ def test_statistics_equal_brute_force_without_python_or_a_shuffle(spark):
 
 def test_covering_finds_a_conjunction_and_a_second_rule_despite_noise(spark):
     chance = random.Random(3)
-    points = [[chance.uniform(0, 10) for _ in "xyz"] + [chance.random() < 0.02] for _ in range(3000)]
+    points = [
+        [chance.uniform(0, 10) for _ in "xyz"] + [chance.random() < 0.02] for _ in range(3000)
+    ]
     rows = frame(spark, "x double, y double, z double, noise boolean", [*points, [None] * 4])
     truth = ((F.col("x") > 6) & (F.col("y") < 4)) | (F.col("z") < 1)
 

@@ -37,7 +37,8 @@ def test_the_draw_follows_the_weights(spark):
 
     assert [rank for rank, _ in drawn] == list(range(1, 1001))
     assert sum(doc_id % 2 == 0 for _, doc_id in drawn) == pytest.approx(750, abs=45)
-    assert rows_of(gumbel_top_k(weighted.repartition(3), 1000).where("kept"), "rank", "doc_id") == drawn
+    again = gumbel_top_k(weighted.repartition(3), 1000)
+    assert rows_of(again.where("kept"), "rank", "doc_id") == drawn
 
 
 def test_without_labels_every_text_with_a_token_is_kept(spark):

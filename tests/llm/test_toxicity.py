@@ -9,7 +9,8 @@ from tests.support import rows_of
 
 
 @pytest.mark.parametrize(
-    "disguise", ["SLOBBER", "5l0bb3r", "$1obber", "ѕlоbbеr", "ｓｌｏｂｂｅｒ", "slob​ber", "“slobber”!!"]
+    "disguise",
+    ["SLOBBER", "5l0bb3r", "$1obber", "ѕlоbbеr", "ｓｌｏｂｂｅｒ", "slob\u200bber", "“slobber”!!"],
 )
 def test_disguises_fold_onto_the_plain_word(disguise):
     assert fold(f"you,\n{disguise}") == fold("you slobber") == " you siobber "
@@ -21,7 +22,8 @@ def test_numbers_and_accents_are_left_alone():
 
 
 def test_matches_respect_word_ends_stems_and_exceptions(spark):
-    lexicon = Lexicon({"trash": 1, "grob*": 0.5, "grobnik": 2, "go away": 1}, ["trash can", "the grobe"])
+    weights = {"trash": 1, "grob*": 0.5, "grobnik": 2, "go away": 1}
+    lexicon = Lexicon(weights, ["trash can", "the grobe"])
     cases = {
         "Tr4sh!": (1, 1),
         "trashy ashtray, go home": (0, 0),
@@ -34,8 +36,9 @@ def test_matches_respect_word_ends_stems_and_exceptions(spark):
     }
     docs = with_clashes(docs_of(spark, cases), "score matches")
 
-    scored = rows_of(score_toxicity(docs.union(docs), lexicon), "doc_id", "matches", "density", "score")
+    twice = score_toxicity(docs.union(docs), lexicon)
 
+    scored = rows_of(twice, "doc_id", "matches", "density", "score")
     assert scored[::2] == scored[1::2]
     for (text, (matches, weight)), (_, *found) in zip(cases.items(), scored[::2], strict=True):
         density = 1000 * weight / (len((text or "").split()) + 100)

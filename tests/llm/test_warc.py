@@ -98,7 +98,7 @@ def test_an_oversized_record_is_never_held_whole(tmp_path):
     assert (records, lengths[-1]) == (1, size) and peak < size / 10
 
 
-@pytest.mark.parametrize("content", [resource(b"payload")[:-6], b"no archive", resource(b"a") + b"b"])
+@pytest.mark.parametrize("content", [resource(b"payload")[:-6], b"text", resource(b"a") + b"b"])
 def test_a_damaged_archive_is_refused_by_name(tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content)
 
