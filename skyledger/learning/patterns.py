@@ -193,7 +193,7 @@ def _nearby_loadings(anchors: DataFrame, locations: DataFrame, names: Sequence[s
 
 
 def _sum_over_locations(histories: DataFrame, days: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Per day, weighted sums of loading products, loadings times departure, and squared departure."""
+    """Per day, weighted sums of loading products, of loadings times departure and of squares."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((len(days), values.shape[1] * (values.shape[1] + 1) + 1))

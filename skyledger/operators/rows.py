@@ -19,7 +19,7 @@ def plain_name(name: str) -> str:
 
 
 def conform(rows: DataFrame, schema: StructType, keep_nan: bool = False) -> DataFrame:
-    """Exactly the columns of ``schema``, found by plain name, cast, and by default with NaN as null.
+    """Exactly the columns of ``schema``, found by plain name, cast, with NaN as null unless kept.
 
     Raises ``ValueError`` if one of them is absent or there twice.
     """

@@ -91,7 +91,7 @@ def restore_location_ids(warehouse: Warehouse) -> Restoration:
 
 
 def _candidates(lacking: DataFrame, locations: DataFrame, fact: DataFrame) -> tuple[DataFrame, int]:
-    """Per position that lacks an id, its ``candidates`` and the only one; and a bound on the rows."""
+    """Per position that lacks an id, its ``candidates`` and the only one; and a row bound."""
     wanted, count = materialize_counted(having(lacking, *_POSITION).select(_POSITION).distinct())
     listed = locations.select("latitude", "longitude", "location_id", F.lit(True))
     seen = fact.select(*_POSITION, "location_id", F.lit(False).alias("is_listed"))

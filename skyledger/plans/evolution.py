@@ -90,13 +90,13 @@ def table_fields(warehouse: Warehouse) -> list[Field]:
 
 
 def field_summary(warehouse: Warehouse) -> DataFrame:
-    """Per message and key with any value: the column's type, the values and, of numbers, the sum."""
+    """Per message and key with any value: the column's type, the count and any numbers' sum."""
     cells = (
         F.struct(
             F.lit(field.key),
             F.lit(field.kind),
             F.col(_quoted(field.column)).isNotNull(),
-            (F.col(_quoted(field.column)) if field.kind in _NUMBERS else F.lit(None)).cast("double"),
+            F.col(_quoted(field.column)) if field.kind in _NUMBERS else F.lit(None),
         )
         for field in table_fields(warehouse)
     )

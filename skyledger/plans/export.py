@@ -31,7 +31,10 @@ class Export:
 
 
 def export_documents(
-    warehouse: Warehouse, fact: DataFrame, folder: str | None = None, part_records: int = PART_RECORDS
+    warehouse: Warehouse,
+    fact: DataFrame,
+    folder: str | None = None,
+    part_records: int = PART_RECORDS,
 ) -> Export:
     """Write :func:`document_parts` under ``folder`` and make them the current export.
 
@@ -56,6 +59,7 @@ def document_parts(fact: DataFrame, part_records: int = PART_RECORDS) -> DataFra
     crowded, count = materialize_counted(_crowded_hours(rows, part_records))
     versions = rows.groupBy("location_id", *POINT_READING.names).count()
     bundles = F.sequence(F.lit(0), F.ceil(F.col("count") / part_records) - 1)
+    copies = F.least(F.col("count") - F.col("bundle") * part_records, F.lit(part_records))
     turn = F.pmod(F.hash(*POINT_READING.names) + F.col("bundle"), F.col("parts"))
     placed = (
         lookup(versions, crowded, HOUR_KEY, table_rows=count)
@@ -65,17 +69,17 @@ def document_parts(fact: DataFrame, part_records: int = PART_RECORDS) -> DataFra
             date_of("validdate").alias("observation_date"),
             F.coalesce(F.col("first_part") + turn, F.lit(0)).alias("part_no"),
             F.struct(*record_fields()).alias("record"),
-            F.least(F.col("count") - F.col("bundle") * part_records, F.lit(part_records)).alias("n"),
+            copies.alias("copies"),
         )
     )
 
     def spelled_out(version: Column) -> Column:
         record = F.to_json(version["record"], {"ignoreNullFields": "false"})
-        return F.array_join(F.array_repeat(record, version["n"].cast("int")), ",")
+        return F.array_join(F.array_repeat(record, version["copies"].cast("int")), ",")
 
-    in_order = F.sort_array(F.collect_list(F.struct("record.validdate", "record", "n")))
+    in_order = F.sort_array(F.collect_list(F.struct("record.validdate", "record", "copies")))
     return placed.groupBy(*DAY_KEY, "part_no").agg(
-        F.sum("n").alias("record_count"),
+        F.sum("copies").alias("record_count"),
         F.min("record.validdate").alias("first_ms"),
         F.max("record.validdate").alias("last_ms"),
         _json_array(F.transform(in_order, spelled_out)).alias("payload"),
@@ -95,7 +99,7 @@ def whole_documents(parts: DataFrame) -> DataFrame:
 
 
 def _crowded_hours(rows: DataFrame, part_records: int) -> DataFrame:
-    """For each hour of a day that needs several parts, its ``first_part`` and how many ``parts``."""
+    """For each hour of a day that needs several parts, its ``first_part`` and its ``parts``."""
     day = Window.partitionBy("location_id", date_of("validdate"))
     parts = F.ceil(F.col("count") / part_records)
     figures = {

@@ -11,7 +11,7 @@ from skyledger.functions.clock import as_utc, date_of, month_start, wall_time
 from skyledger.operators.hours import compact, having
 from skyledger.operators.rows import lacking
 from skyledger.schemas import FACT_COLUMNS, HOUR_KEY, REQUIRED_COLUMNS
-from skyledger.warehouse import LOAD_ID, FactTable, Warehouse, new_load_id
+from skyledger.warehouse import FactTable, Warehouse, new_load_id
 from skyledger.warehouse.batches import finish_merge, merge_batches
 from skyledger.warehouse.catalog import partitions_of, written_in
 from skyledger.warehouse.dated import DATE
@@ -63,9 +63,9 @@ def archive_old_hours(warehouse: Warehouse, cutoff: datetime, folder: str | None
     """Move the fact rows before ``cutoff`` to the archive in ``folder``; return their number.
 
     The archive is complete before the fact gives up any row. It is partitioned by month and by
-    origin: the fact folder, date and load that the rows came from. A fact partition gets a new folder
-    when it gives up rows, so archived rows whose origin is still live belong to a run that stopped
-    halfway. They are replaced, not added to, so a rerun doubles nothing, even with another cutoff.
+    origin: the fact partition, and its folder, that the rows came from. A partition gets a new
+    folder when it gives up rows, so archived rows whose origin is still live belong to a run that
+    stopped halfway. They are replaced, so a rerun doubles nothing, even with another cutoff.
     Other jobs give partitions new folders too, so a run stays on the ledger until it is done, and
     they call :func:`finish_stopped_jobs` first.
     """

@@ -43,7 +43,8 @@ def value_of(record: Column, key: str, kind: str) -> Column:
     if kind != "string":
         return F.when(kind_of(text) == kind, text.try_cast(kind))
     nested = F.regexp_replace(text, f'"{_MARK}{_REST_OF_STRING}', '"$1')
-    return F.when(text.startswith(_MARK), F.substr(text, F.lit(2))).when(kind_of(text) == kind, nested)
+    plain = F.substr(text, F.lit(2))
+    return F.when(text.startswith(_MARK), plain).when(kind_of(text) == kind, nested)
 
 
 def kind_of(text: Column) -> Column:

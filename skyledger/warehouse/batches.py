@@ -92,7 +92,8 @@ class VersionedTable:
 
     def read(self, some_keys: Transform) -> DataFrame:
         """The current rows among the versions that ``some_keys`` selects by their keys."""
-        return self._newest(some_keys(self.warehouse.read(self.table))).drop("version", "is_removed")
+        versions = some_keys(self.warehouse.read(self.table))
+        return self._newest(versions).drop("version", "is_removed")
 
     def put(self, rows: DataFrame, removed: DataFrame | None = None) -> int:
         """Store new versions and remove other keys in one step; return the rows written."""

@@ -28,7 +28,8 @@ def test_an_append_to_a_plain_table_names_the_command_that_converts_it(spark, wa
         assert adoption.adopt_fact(warehouse) == adopted
         assert landing.validated_append(warehouse, landed, "monday").rows_loaded == loaded
 
-    assert rows_of(FactTable(warehouse).read()) == rows_of(fact_of(spark, [*HISTORY, reading(at=1)]))
+    expected = fact_of(spark, [*HISTORY, reading(at=1)])
+    assert rows_of(FactTable(warehouse).read()) == rows_of(expected)
     assert warehouse.read(adoption.FORMER_FACT).count() == 4
 
 
@@ -63,7 +64,8 @@ def test_a_stopped_adoption_neither_loses_nor_doubles_a_row(spark, warehouse, ch
 
 def test_ids_are_restored_where_one_fits_even_across_a_stop(spark, warehouse):
     warehouse.append(LOCATIONS, locations_at(spark, [(50.0, 4.0), *[(51.0, 4.0)] * 2]), "first")
-    lacking = [reading(None, 24 * n, lat=lat) for n, lat in enumerate([50.0, 51.0, 52.0, 53.0, None])]
+    latitudes = [50.0, 51.0, 52.0, 53.0, None]
+    lacking = [reading(None, 24 * day, lat=lat) for day, lat in enumerate(latitudes)]
     known = [reading(9, lat=50.0), reading(7, lat=52.0)]
     FactTable(warehouse).append(fact_of(spark, [*known, *lacking, reading(None, None)]), "first")
 

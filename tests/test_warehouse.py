@@ -96,7 +96,8 @@ def test_only_folders_that_no_table_reads_are_listed_as_retired(spark, warehouse
     replaced = warehouse.replace("numbers", spark.range(3))
     warehouse.replace("numbers", spark.range(0))
     warehouse.append("grown", spark.range(3), "first")
-    VersionedTable(warehouse, "log", ["id", "day"]).put(spark.range(2).withColumn("day", F.lit("a")))
+    versioned = VersionedTable(warehouse, "log", ["id", "day"])
+    versioned.put(spark.range(2).withColumn("day", F.lit("a")))
     warehouse.note("topic", "entry")
 
     assert rows_of(retired_folders(warehouse), "folder") == [(replaced.folder,)]
