@@ -8,7 +8,6 @@ rows, of which only a histogram or a few counts come back.
 
 import math
 import operator
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.thresholds import cuts, histogram
+from skyledger.llm.thresholds import Bin, cuts, histograms
 
 
 @dataclass(frozen=True)
@@ -78,14 +77,10 @@ def learn_decision_list(
 
 def _grow(rows: DataFrame, features: Sequence[str], positive: Column, max_conditions: int) -> Rule:
     """Add the condition of the highest gain until the rule covers no negative row."""
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features)))
     rule: Rule = ()
     while len(rule) < max_conditions:
-        covered = rows.where(_meets(rule)).select(positive.alias("positive"), values)
-        bins = defaultdict(list)
-        for index, *counts in histogram(covered, F.col("col"), F.col("positive"), "pos").collect():
-            bins[features[index]].append(counts)
-        candidates = [each for name in features for each in _candidates(name, bins[name])]
+        bins = histograms(rows.where(_meets(rule)), list(map(F.col, features)), positive)
+        candidates = [each for pair in zip(features, bins) for each in _candidates(*pair)]
         if not candidates:
             break
         _, condition, negatives = max(candidates, key=operator.itemgetter(0))
@@ -95,9 +90,7 @@ def _grow(rows: DataFrame, features: Sequence[str], positive: Column, max_condit
     return rule
 
 
-def _candidates(
-    feature: str, bins: list[tuple[int | None, int, int]]
-) -> Iterator[tuple[tuple[float, int], Condition, int]]:
+def _candidates(feature: str, bins: list[Bin]) -> Iterator[tuple[tuple[float, int], Condition, int]]:
     """Each gainful condition on a feature, after its merit and before the negatives it covers."""
     positives, negatives = (sum(counts[at] for counts in bins) for at in (1, 2))
     known = [sum(counts[at] for counts in bins if counts[0] is not None) for at in (1, 2)]

@@ -5,7 +5,7 @@ finite doubles together fill fewer than 50,000 of them, so the histogram is safe
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 _BINS_PER_UNIT = 32
 
+# A bin, which is None for null values, with its positive and its negative rows.
+Bin = tuple[int | None, int, int]
+
 
 class Cut(NamedTuple):
     """A threshold in the middle of a gap of ``margin`` empty bins, and the rows below it."""
@@ -24,17 +27,23 @@ class Cut(NamedTuple):
     negatives_below: int
 
 
-def histogram(rows: DataFrame, value: Column, positive: Column, *groups: str) -> DataFrame:
-    """The ``positives`` and ``negatives`` per group and ``bin`` of the non-null values."""
-    return (
-        rows.groupBy(*groups, F.floor(F.asinh(value) * _BINS_PER_UNIT).alias("bin"))
-        .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
-        .where(F.col("positives") + F.col("negatives") > 0)
+def histograms(rows: DataFrame, values: Sequence[Column], positive: Column) -> list[list[Bin]]:
+    """The bins of each of several ``values``, from one pass over ``rows``."""
+    each_value = F.posexplode(F.array(*(value.cast("double") for value in values)))
+    counted = (
+        rows.where(positive.isNotNull())
+        .select(positive.alias("positive"), each_value.alias("index", "value"))
+        .groupBy("index", F.floor(F.asinh("value") * _BINS_PER_UNIT))
+        .agg(F.count_if("positive"), F.count_if(~F.col("positive")))
     )
+    bins: list[list[Bin]] = [[] for _ in values]
+    for index, *counts in counted.collect():
+        bins[index].append(tuple(counts))
+    return bins
 
 
-def cuts(bins: Iterable[tuple[int | None, int, int]]) -> Iterator[Cut]:
-    """Every way to part the (bin, positives, negatives) of a histogram in two."""
+def cuts(bins: Iterable[Bin]) -> Iterator[Cut]:
+    """Every way to part a histogram in two."""
     ordered = sorted(counts for counts in bins if counts[0] is not None)
     positives = negatives = 0
     for (low, more_positives, more_negatives), (high, _, _) in pairwise(ordered):
@@ -44,18 +53,20 @@ def cuts(bins: Iterable[tuple[int | None, int, int]]) -> Iterator[Cut]:
         yield Cut(middle, high - low - 1, positives, negatives)
 
 
-def best_threshold(rows: DataFrame, value: Column, positive: Column) -> float | None:
-    """The threshold for which ``value >= threshold`` misjudges the fewest rows.
+def best_cut(bins: Iterable[Bin]) -> tuple[int, Cut] | None:
+    """The fewest rows that ``value >= threshold`` can misjudge, and the cut that does so.
 
-    Among equally good ones the widest gap wins. The result is None if no threshold does better
-    than giving all rows the same verdict, as when they are all of one class.
+    Among equally good ones the widest gap wins. The result is None if no cut does better than
+    giving all rows the same verdict, as when they are all of one class.
     """
-    bins = histogram(rows, value, positive).collect()
-    positives = sum(row.positives for row in bins if row.bin is not None)
-    negatives = sum(row.negatives for row in bins if row.bin is not None)
+    bins = [counts for counts in bins if counts[0] is not None]
+    positives, negatives = (sum(counts[at] for counts in bins) for at in (1, 2))
+    judged = [(cut.positives_below + negatives - cut.negatives_below, cut) for cut in cuts(bins)]
+    useful = [(errors, cut) for errors, cut in judged if errors < min(positives, negatives)]
+    return min(useful, key=lambda each: (each[0], -each[1].margin), default=None)
 
-    def errors(cut: Cut) -> int:
-        return cut.positives_below + negatives - cut.negatives_below
 
-    useful = [cut for cut in cuts(bins) if errors(cut) < min(positives, negatives)]
-    return min(useful, key=lambda cut: (errors(cut), -cut.margin)).threshold if useful else None
+def best_threshold(rows: DataFrame, value: Column, positive: Column) -> float | None:
+    """The threshold of the :func:`best_cut` over all ``rows``, if there is one."""
+    best = best_cut(*histograms(rows, [value], positive))
+    return best[1].threshold if best else None

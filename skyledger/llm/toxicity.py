@@ -11,14 +11,14 @@ from dataclasses import dataclass, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
 from skyledger.llm.corpus import with_label
 from skyledger.llm.folding import fold
 from skyledger.llm.tasks import PerWorker, map_slices, text_function
-from skyledger.llm.thresholds import best_threshold
+from skyledger.llm.thresholds import best_cut, histograms
 from skyledger.llm.words import split_words
 from skyledger.scratch import materialize
 
@@ -36,8 +36,7 @@ HARMLESS_PHRASES = (
     "trash can",
 )
 
-# Every text counts as this much longer, so that one doubtful word doesn't condemn a short one.
-_EXTRA_WORDS = 100
+_EXTRA_WORDS_TRIED = (25, 100, 200, 400, 800)
 _STEM_LENGTHS = range(4, 9)
 _WORDS_PER_STEM = 3
 _MIN_WEIGHT = 0.5
@@ -46,11 +45,15 @@ _MIN_CLEAN_USES = 2
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with weights, exception phrases, and the weight per 1,000 words that scores 0.5."""
+    """Terms with weights, exception phrases, and the weight per 1,000 words that scores 0.5.
+
+    Every text counts as ``extra_words`` longer, lest one doubtful word condemn a short one.
+    """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = HARMLESS_PHRASES
     threshold: float = 4.0
+    extra_words: int = 100
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -58,18 +61,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A text without a match, such as an empty one, scores 0. Every row is scored on its own.
     """
-    terms = dict(lexicon.weights), list(lexicon.exceptions)
-    matcher = PerWorker(docs.sparkSession, _Matcher, *terms)
-
-    def measure(texts: pa.Array) -> pa.Array:
-        matches, density = zip(*map(matcher.get().measure, texts.to_pylist()))
-        return arrays.to_structs(matches=np.array(matches), density=np.array(density, float))
-
-    found = text_function(measure, "matches long, density double")("text")
-    score = 1 - 1 / (1 + (found["density"] / lexicon.threshold) ** 2)
-    return docs.withColumns(
-        {"matches": found["matches"], "density": found["density"], "score": score}
-    )
+    found = _measurements(docs, lexicon)
+    density = _density(found, lexicon.extra_words)
+    score = 1 - 1 / (1 + (density / lexicon.threshold) ** 2)
+    return docs.withColumns({"matches": found["matches"], "density": density, "score": score})
 
 
 def learn_lexicon(
@@ -84,7 +79,7 @@ def learn_lexicon(
     between the same two words count once, so copies of one toxic text don't taint its other words.
     A stem needs several toxic words, and those of its words that only clean documents use become
     exceptions. The lexicon has room for ``max_terms`` terms, the best attested, and as many
-    learned exceptions. The threshold is the one that best parts the labelled documents.
+    learned exceptions. The threshold and the extra words are those that best part the labels.
 
     Without both toxic and clean words to compare, the lexicon is empty.
     """
@@ -97,8 +92,28 @@ def learn_lexicon(
     weights = _weigh_terms(words, toxic / clean, max_terms)
     stems = [term for term in weights if term.endswith("*")]
     lexicon = Lexicon(weights, (*exceptions, *_clean_words_under(stems, words, max_terms)))
-    threshold = best_threshold(score_toxicity(labelled, lexicon), F.col("density"), F.col("label"))
-    return replace(lexicon, threshold=threshold) if threshold else lexicon
+    measured = labelled.select("label", _measurements(labelled, lexicon).alias("found"))
+    densities = [_density(F.col("found"), extra) for extra in _EXTRA_WORDS_TRIED]
+    tried = zip(map(best_cut, histograms(measured, densities, F.col("label"))), _EXTRA_WORDS_TRIED)
+    if ranked := [(best[0], -best[1].margin, best[1].threshold, n) for best, n in tried if best]:
+        *_, threshold, extra_words = min(ranked)
+        return replace(lexicon, threshold=threshold, extra_words=extra_words)
+    return lexicon
+
+
+def _measurements(docs: DataFrame, lexicon: Lexicon) -> Column:
+    terms = dict(lexicon.weights), list(lexicon.exceptions)
+    matcher = PerWorker(docs.sparkSession, _Matcher, *terms)
+
+    def measure(texts: pa.Array) -> pa.Array:
+        matches, weight, words = zip(*map(matcher.get().measure, texts.to_pylist()))
+        return arrays.to_structs(matches=matches, weight=np.array(weight, float), words=words)
+
+    return text_function(measure, "matches long, weight double, words long")("text")
+
+
+def _density(found: Column, extra_words: int) -> Column:
+    return 1000 * found["weight"] / F.greatest(found["words"] + extra_words, F.lit(1))
 
 
 class _Matcher:
@@ -113,8 +128,8 @@ class _Matcher:
                 self._automaton.add_word(pattern, (len(pattern), weight))
         self._automaton.make_automaton()
 
-    def measure(self, text: str | None) -> tuple[int, float]:
-        """The number of matches that count, and their weight per 1,000 words."""
+    def measure(self, text: str | None) -> tuple[int, float, int]:
+        """The number of matches that count, their weight, and the number of words."""
         folded = fold(text)
         found = self._automaton.iter(folded) if len(self._automaton) else ()
         spans = [(end - size, weight is not None, end, weight) for end, (size, weight) in found]
@@ -125,8 +140,7 @@ class _Matcher:
                 excepted_to = max(excepted_to, end)
             elif end > excepted_to:
                 heaviest[start] = max(heaviest.get(start, 0.0), weight)
-        words = folded.count(" ") - 1
-        return len(heaviest), 1000 * sum(heaviest.values()) / (words + _EXTRA_WORDS)
+        return len(heaviest), sum(heaviest.values()), folded.count(" ") - 1
 
 
 def _word_evidence(labelled: DataFrame) -> DataFrame:
