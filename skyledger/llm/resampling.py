@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
@@ -28,8 +28,7 @@ from skyledger.llm.prefix_sums import with_prefix_sums
 from skyledger.llm.tasks import slices, text_function
 from skyledger.llm.thresholds import best_threshold
 from skyledger.llm.words import WHITESPACE, byte_kinds, split_words
-from skyledger.operators.joins import lookup
-from skyledger.scratch import materialize, materialize_counted
+from skyledger.scratch import materialize
 
 _TOKEN_KINDS = byte_kinds(WHITESPACE, string.punctuation.encode())
 _FOLDS = 4
@@ -63,9 +62,9 @@ def learn_log_ratios(docs: DataFrame, labels: DataFrame, bucket_bits: int = 16)
     return np.log((target + _SMOOTHING) / (expected + _SMOOTHING))
 
 
-def weigh_documents(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add each text's ``log_weight``, which is null if it has no token."""
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios.ravel())
+def log_weight(spark: SparkSession, log_ratios: np.ndarray) -> Column:
+    """The log of the importance weight of a row's ``text``, which is null if it has no token."""
+    shared = spark.sparkContext.broadcast(log_ratios.ravel())
     bucket_bits = log_ratios.shape[1].bit_length() - 1
 
     def weigh(texts: pa.Array) -> pa.Array:
@@ -74,7 +73,7 @@ def weigh_documents(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
         weights = arrays.row_sums(shared.value[cells], bounds) / windows
         return pa.array(weights, mask=np.diff(bounds) == 0)
 
-    return docs.withColumn("log_weight", text_function(weigh, "double")("text"))
+    return text_function(weigh, "double")("text")
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -98,23 +97,33 @@ def resample_for_quality(
     those above the weight which best parts the good labels from the bad, and is all documents with
     a token if the labels don't allow for such a weight.
     """
-    docs = docs.select("doc_id", "text")
-    weighted = materialize(weigh_documents(docs, learn_log_ratios(docs, labels)).drop("text"))
-    if k is None:
-        weight = F.col("log_weight")
-        least = best_threshold(with_label(weighted, labels, "quality"), weight, F.col("label"))
-        k = weighted.where(weight.isNotNull() if least is None else weight >= least).count()
-    return gumbel_top_k(weighted, k, seed)
+    weight = log_weight(docs.sparkSession, learn_log_ratios(docs, labels))
+    return _draw(docs, weight, labels, k, seed)
 
 
 def keep_resampled(
     docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0
 ) -> DataFrame:
-    """``docs`` without the ids that :func:`resample_for_quality` rejects; null ids stay."""
-    verdicts = resample_for_quality(docs, labels, k, seed)
-    rejected, count = materialize_counted(verdicts.where(~F.col("kept")).select("doc_id"))
-    kept = lookup(docs, rejected, ["doc_id"], "left_anti", table_rows=count, hot_keys=False)
-    return kept.select(docs["*"])
+    """The rows of ``docs`` that :func:`resample_for_quality` keeps, and any tied with the last.
+
+    Each text is weighed again and compared with the last key drawn, so that none is shuffled.
+    """
+    weight = log_weight(docs.sparkSession, learn_log_ratios(docs, labels))
+    noise = _gumbel_noise(seed)
+    drawn = _draw(docs, weight, labels, k, seed).where("kept")
+    last_key = drawn.agg(F.min(F.col("log_weight") + noise)).first()[0]
+    return docs.where(weight + noise >= last_key)
+
+
+def _draw(
+    docs: DataFrame, weight: Column, labels: DataFrame, k: int | None, seed: int
+) -> DataFrame:
+    weighted = materialize(docs.select("doc_id", weight.alias("log_weight")))
+    if k is None:
+        stored = F.col("log_weight")
+        least = best_threshold(with_label(weighted, labels, "quality"), stored, F.col("label"))
+        k = weighted.where(stored.isNotNull() if least is None else stored >= least).count()
+    return gumbel_top_k(weighted, k, seed)
 
 
 def _gram_cells(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
