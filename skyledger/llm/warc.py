@@ -40,6 +40,7 @@ _CHUNK_SCHEMA = pa.schema(
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "data": pa.binary(),
+        "error": pa.string(),
     }
 )
 
@@ -108,11 +109,14 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", **options).select("path")
 
 
-def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_chunks(
+    archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, strict: bool = True
+) -> DataFrame:
     """The chunks of the archives at each ``path``, which also name their ``archive``.
 
     A record with an empty payload is one empty chunk. An archive that is cut off or malformed
-    fails the job, with its path in the error.
+    fails the job, with its path in the error. With ``strict=False`` it gives the chunks before the
+    damage instead, and then one row with the ``error``; a record that it cuts has no last chunk.
     """
 
     def as_batch(chunks: list[warc_files.Chunk]) -> pa.RecordBatch:
@@ -121,7 +125,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            for chunk in warc_files.read_archive(path, chunk_bytes):
+            for chunk in warc_files.read_archive(path, chunk_bytes, strict):
                 held.append(chunk)
                 size += len(chunk.data) + len(chunk.header)
                 if size >= _BATCH_BYTES:

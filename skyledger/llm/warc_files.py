@@ -24,25 +24,31 @@ class Chunk(NamedTuple):
     """A part of a record's payload, with the length and digest of the payload up to its end."""
 
     archive: str
-    record_id: str | None
-    chunk_no: int
-    is_last: bool
-    header: str
-    http_header: str | None
-    payload_bytes: int
-    payload_digest: str
-    data: bytes
-
-
-def read_archive(path: str, chunk_bytes: int) -> Iterator[Chunk]:
-    """The chunks of every record of a plain or compressed archive; at least one per record."""
+    record_id: str | None = None
+    chunk_no: int | None = None
+    is_last: bool = False
+    header: str = ""
+    http_header: str | None = None
+    payload_bytes: int | None = None
+    payload_digest: str | None = None
+    data: bytes = b""
+    error: str | None = None
+
+
+def read_archive(path: str, chunk_bytes: int, strict: bool = True) -> Iterator[Chunk]:
+    """The chunks of every record of a plain or compressed archive; at least one per record.
+
+    Damage raises ``ValueError`` if ``strict``, and else ends the archive with an ``error`` row.
+    """
     store, name = _locate(path)
     with io.BufferedReader(store.open_input_stream(name), 1 << 16) as stream:
         try:
             while header := _read_header(stream, _MAX_HEADER_BYTES):
                 yield from _read_record(path, stream, header, chunk_bytes)
         except (OSError, ValueError) as error:
-            raise ValueError(f"cannot read the archive {path}: {error}") from error
+            if strict:
+                raise ValueError(f"cannot read the archive {path}: {error}") from error
+            yield Chunk(path, error=str(error))
 
 
 def write_archives(

@@ -106,6 +106,15 @@ def test_a_damaged_archive_is_refused_by_name(tmp_path, content):
         list(warc_files.read_archive(f"{tmp_path}/damaged.warc", 4))
 
 
+def test_a_lenient_reader_keeps_the_records_before_the_damage(spark, tmp_path):
+    (tmp_path / "cut.warc").write_bytes(resource(b"whole") + resource(b"cut off")[:-6])
+
+    chunks = warc.read_chunks(warc.list_archives(spark, str(tmp_path)), strict=False)
+
+    found = rows_of(chunks, "data", "is_last", F.col("error").isNotNull())
+    assert found == [(b"", False, True), (b"whole", True, False)]
+
+
 def test_a_repeated_task_leaves_one_archive_and_a_dead_one_none(tmp_path):
     for _ in range(2):
         list(warc_files.write_archives([(b"head", b"data", True)], f"{tmp_path}/whole", 100))
