@@ -47,30 +47,37 @@ _PLAIN_LETTER = {
 _UNDO_SUBSTITUTES = str.maketrans(
     {sign: _PLAIN_LETTER[sign] for sign in "".join(_SUBSTITUTES.values())}
 )
-_BEYOND_LATIN = re.compile(r"[^\x00-\x7fß-öø-ÿ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\x7fß-öø-ÿ]+")
 _DIGITS_AND_SIGNS = re.compile(r"[0-9@!$][0-9@!$]*")
 _PUNCTUATION = bytes(set(range(128)) - set((string.ascii_lowercase + string.digits).encode()))
 _PLAIN_BYTES = bytes.maketrans(_PUNCTUATION + b"l", b" " * len(_PUNCTUATION) + b"i")
 
 
+class _CharacterFolds(dict):
+    """A table for ``str.translate`` that fills itself as characters turn up.
+
+    Letters stay or become plain, invisible characters vanish, and the rest ends a word.
+    """
+
+    def __missing__(self, code: int) -> str:
+        category = unicodedata.category(chr(code))
+        if category[0] in "LMN":
+            return self.setdefault(code, _PLAIN_LETTER.get(chr(code), chr(code)))
+        return self.setdefault(code, "" if category == "Cf" else " ")
+
+
+_CHARACTER_FOLDS = _CharacterFolds()
+
+
 def fold(text: str | None) -> str:
     """The folded form of ``text``, which is a single blank if it has no word."""
     text = unicodedata.normalize("NFKC", text or "").lower()
-    text = _BEYOND_LATIN.sub(_fold_character, text)
+    text = _BEYOND_LATIN.sub(lambda run: run[0].translate(_CHARACTER_FOLDS), text)
     text = _DIGITS_AND_SIGNS.sub(_fold_substitutes, text)
     words = text.encode().translate(_PLAIN_BYTES).split()
     return b" ".join([b"", *words, b""]).decode()
 
 
-def _fold_character(match: re.Match) -> str:
-    """Letters stay or become plain, invisible characters vanish, and the rest ends a word."""
-    character = match[0]
-    category = unicodedata.category(character)
-    if category[0] in "LMN":
-        return _PLAIN_LETTER.get(character, character)
-    return "" if category == "Cf" else " "
-
-
 def _fold_substitutes(match: re.Match) -> str:
     """Digits are letters only beside a letter, and signs only before one: not in "505" or "no!"."""
     run, text = match[0], match.string
