@@ -1,21 +1,15 @@
 """The corpus queries on a sample snapshot and on one without rows."""
 
-import inspect
-
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
+from skyledger.llm.__main__ import QUERIES, main
 from skyledger.llm.corpus import read_corpus_table
+from skyledger.session import SETTINGS
 from tests.llm.support import by_sql
 from tests.support import assert_same_rows, physical_plan
 
-QUERIES = [
-    query
-    for _, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__
-]
-
 
 def share(rows, condition: str) -> float:
     return rows.agg(F.avg(F.expr(condition).cast("int"))).first()[0]
@@ -51,10 +45,20 @@ def test_good_documents_are_kept_and_bad_ones_are_not(spark, data_dir, query):
     assert share(judged.where("quality = 0"), "kept") < 0.05
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", QUERIES.values())
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     result = query(spark, empty_corpus)
 
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan(result)
     assert result.collect() == []
+
+
+def test_the_command_writes_a_query_result(spark, data_dir, tmp_path, monkeypatch):
+    # The command reuses the tests' session, which must keep its own time zone.
+    monkeypatch.delitem(SETTINGS, "spark.sql.session.timeZone")
+
+    main(["source_mix", data_dir, "--output", f"{tmp_path}/mix"])
+
+    size, taken = spark.read.parquet(f"{tmp_path}/mix").agg(F.sum("size"), F.sum("taken")).first()
+    assert taken == pytest.approx(size, abs=10)
