@@ -3,23 +3,46 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import from_hour_number, is_weekend, month_start, week_start
+from skyledger.functions.clock import (
+    HOURS_PER_DAY,
+    from_hour_number,
+    is_weekend,
+    month_start,
+    week_start,
+)
 from skyledger.operators.dimensions import location_labels, symbol_conditions
-from skyledger.operators.hours import distinct_hours, having
+from skyledger.operators.hours import BLOCK_HOURS, distinct_hours, having, pack_hours, unpack_hours
 from skyledger.operators.joins import lookup
 from skyledger.schemas import DAY_KEY, PRECIPITATION, SYMBOL, TEMPERATURE, WET_HOUR_MM, WIND_SPEED
 
 
 def daily_summary(fact: DataFrame) -> DataFrame:
     """Each location-day's low, high, mean, warmest hour, precipitation and strongest wind."""
-    hours = distinct_hours(fact, [TEMPERATURE, PRECIPITATION, WIND_SPEED])
-    warmth = F.when(F.col(TEMPERATURE).isNotNull(), F.struct(TEMPERATURE, -F.col("hour_no")))
+    columns = [TEMPERATURE, PRECIPITATION, WIND_SPEED]
+    high = F.array_max(TEMPERATURE)
+    blocks = pack_hours(fact, columns).withColumns(
+        {
+            "block": F.pmod("block_start", HOURS_PER_DAY),
+            "warmest": F.col("block_start") + F.array_position(TEMPERATURE, high) - 1,
+        }
+    )
+
+    # A high and its hour for each of the day's few blocks are plain numbers, which keeps the
+    # aggregation a hashed one.
+    def warmest_if_in(block: int) -> Column:
+        block_high, hour = (
+            F.max(F.when(F.col("block") == block, F.col(name))) for name in (TEMPERATURE, "warmest")
+        )
+        return F.when(block_high == F.max(TEMPERATURE), hour)
+
+    warmest = F.coalesce(*map(warmest_if_in, range(0, HOURS_PER_DAY, BLOCK_HOURS)))
+    hours = unpack_hours(blocks, columns)
     return hours.groupBy(*DAY_KEY).agg(
         F.count("*").alias("hour_count"),
         F.min(TEMPERATURE).alias("min_t_c"),
         F.max(TEMPERATURE).alias("max_t_c"),
         F.avg(TEMPERATURE).alias("avg_t_c"),
-        from_hour_number(F.max_by("hour_no", warmth)).alias("warmest_hour"),
+        from_hour_number(warmest).alias("warmest_hour"),
         F.sum(PRECIPITATION).alias("total_precip_mm"),
         F.count_if(F.col(PRECIPITATION) >= WET_HOUR_MM).alias("wet_hours"),
         F.max(WIND_SPEED).alias("max_wind_ms"),
