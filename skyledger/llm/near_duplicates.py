@@ -228,15 +228,20 @@ class _Comparer:
         return self._links(met.withColumns(sides))
 
     def _may_still_match(self, neighbours: DataFrame) -> DataFrame:
-        """Members of divided neighbourhoods, less those that share too little with all of them."""
+        """Members of divided neighbourhoods, less those that no other member can be like.
+
+        Shingles that a document has to itself are in every union and in no intersection, and the
+        rest of a union is at least as large as the neighbourhood's smallest set.
+        """
+        is_divided = F.min("node") < F.max("node")
         divided = (
             neighbours.groupBy("pivot")
-            .agg((F.min("node") < F.max("node")).alias("is_divided"))
+            .agg(F.min("n_shingles").alias("smallest"), is_divided.alias("is_divided"))
             .where("is_divided")
-            .select("pivot")
+            .drop("is_divided")
         )
         members = materialize(
-            lookup(neighbours, divided, ["pivot"], "left_semi", table_rows=self._count)
+            lookup(neighbours, divided, ["pivot"], "inner", table_rows=self._count)
         )
         sets = self._by_document(self._sets, members.select("doc_id").distinct(), "left_semi")
         own_shingles = (
@@ -251,11 +256,12 @@ class _Comparer:
             .groupBy("doc_id", "n_shingles")
             .count()
         )
-        size, ratio = F.col("n_shingles"), self._threshold
-        hopeless = own_shingles.where(
-            (size - F.col("count")) * ratio.denominator < size * ratio.numerator
+        own = F.coalesce("count", F.lit(0))
+        most_shared = F.col("n_shingles") - own
+        least_union = own + F.greatest("smallest", most_shared)
+        return self._by_document(members, own_shingles, "left").where(
+            most_shared * self._threshold.denominator >= least_union * self._threshold.numerator
         )
-        return self._by_document(members, hopeless.drop("count"), "left_anti")
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Compare block ``left`` with block ``right`` of a ``pivot``, for every such tile."""
@@ -273,7 +279,7 @@ class _Comparer:
         )
 
     def _by_document(self, rows: DataFrame, documents: DataFrame, how: str) -> DataFrame:
-        keys = documents.columns
+        keys = [name for name in documents.columns if name in rows.columns]
         return lookup(rows, documents, keys, how, table_rows=self._count, hot_keys=False)
 
     def _blocks(self, load: Column) -> Column:
