@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
-from skyledger.scratch import materialize_counted
+from skyledger.scratch import materialize, materialize_counted
 from skyledger.session import shuffle_width
 
 
@@ -42,12 +42,12 @@ def counted_components(edges: DataFrame, batch_edges: int = 500_000) -> tuple[Da
     components, known = steps.pop() if steps else (edges, 0)
     for leaders, nodes in reversed(steps):
         later = components.toDF("leader", "component")
-        components, known = materialize_counted(
-            lookup(leaders, later, ["leader"], table_rows=known).select(
-                "node", F.coalesce("component", "leader").alias("component")
-            )
+        components = lookup(leaders, later, ["leader"], table_rows=known).select(
+            "node", F.coalesce("component", "leader")
         )
-    return components.toDF("node", "component"), known
+        known = nodes
+    components = components.toDF("node", "component")
+    return materialize(components) if steps else components, known
 
 
 def union_find(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
