@@ -89,7 +89,7 @@ def extract_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the recorded runs append to the fact."""
     warehouse = sandbox.staging(spark)
     sandbox.attach(warehouse, data_dir, LOCATIONS)
-    fact = sandbox.copy_fact(warehouse, data_dir)
+    fact = sandbox.copy_fact_unfiled(warehouse, data_dir)
     responses = read_table(spark, data_dir, "api_responses")
     report = extract.extract_and_load(warehouse, recorded_run_times(responses), responses)
     return fact.read(report.load_ids)
@@ -159,7 +159,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily weather table after the whole day's work on the recorded runs."""
     warehouse = sandbox.staging(spark)
     sandbox.attach(warehouse, data_dir, LOCATIONS)
-    sandbox.copy_fact(warehouse, data_dir)
+    sandbox.copy_fact_unfiled(warehouse, data_dir)
     responses = read_table(spark, data_dir, "api_responses")
     run_day(warehouse, recorded_run_times(responses), responses, retry_delay_s=0)
     return warehouse.read(DAILY)
@@ -168,7 +168,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed row, and whether it was appended to the fact or quarantined."""
     warehouse = sandbox.staging(spark)
-    sandbox.copy_fact(warehouse, data_dir)
+    sandbox.copy_fact_unfiled(warehouse, data_dir)
     landed = read_table(spark, data_dir, "weather_landing")
     landing.validated_append(warehouse, landed)
     return landing.validate(landed)
@@ -234,7 +234,7 @@ def promote_to_production(spark: SparkSession, data_dir: str) -> DataFrame:
     environments = sandbox.environments(spark)
     staging, production = environments.open("staging"), environments.open("production")
     sandbox.attach(staging, data_dir, FACT)
-    fact = sandbox.copy_fact(production, data_dir, "prod_weather_fact")
+    fact = sandbox.copy_fact_unfiled(production, data_dir, "prod_weather_fact")
     promotion = maintenance.promote(staging, production)
     promoted = F.col(LOAD_ID) == promotion.load_id
     return fact.stored().select(*FACT_COLUMNS, promoted.alias("promoted"))

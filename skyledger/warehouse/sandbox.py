@@ -3,12 +3,13 @@
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.scratch import scratch_folder
 from skyledger.sources.snapshot import TABLES, read_table, table_path
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.environments import Environments
-from skyledger.warehouse.fact import FactTable
+from skyledger.warehouse.fact import FACT_DATE, FactTable
 from skyledger.warehouse.names import FACT
 
 SNAPSHOT_LOAD = "snapshot"
@@ -40,3 +41,14 @@ def copy_fact(warehouse: Warehouse, data_dir: str, name: str = FACT) -> FactTabl
     fact = FactTable(warehouse)
     fact.append(read_table(warehouse.spark, data_dir, name), SNAPSHOT_LOAD)
     return fact
+
+
+def copy_fact_unfiled(warehouse: Warehouse, data_dir: str, name: str = FACT) -> FactTable:
+    """Like :func:`copy_fact`, but into one partition, for a job that never looks up a date.
+
+    That spares a shuffle and a folder for every day of the history.
+    """
+    rows = read_table(warehouse.spark, data_dir, name)
+    undated = rows.withColumn(FACT_DATE, F.lit(None).cast("date"))
+    warehouse.append(FACT, undated, SNAPSHOT_LOAD, [FACT_DATE])
+    return FactTable(warehouse)
