@@ -13,7 +13,7 @@ from functools import partial
 from itertools import chain, count
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -35,6 +35,7 @@ MAX_COLUMNS = 5000
 
 _WAITING = "records-to-load"
 _NUMBERS = {"bigint", "double"}
+_CELL = "struct<field_name string, stored_type string, has_value boolean, number double>"
 _FIXED_COLUMNS = ("message_id", LOAD_ID)
 
 
@@ -91,19 +92,16 @@ def table_fields(warehouse: Warehouse) -> list[Field]:
 
 def field_summary(warehouse: Warehouse) -> DataFrame:
     """Per message and key with any value: the column's type, the count and any numbers' sum."""
-    cells = (
-        F.struct(
-            F.lit(field.key),
-            F.lit(field.kind),
-            F.col(_quoted(field.column)).isNotNull(),
-            F.col(_quoted(field.column)) if field.kind in _NUMBERS else F.lit(None),
-        )
-        for field in table_fields(warehouse)
-    )
-    cell = "struct<field_name string, stored_type string, has_value boolean, number double>"
+
+    def cell(field: Field) -> Column:
+        value = F.col(_quoted(field.column))
+        number = value if field.kind in _NUMBERS else F.lit(None)
+        return F.struct(F.lit(field.key), F.lit(field.kind), value.isNotNull(), number).cast(_CELL)
+
+    cells = F.array(*map(cell, table_fields(warehouse))).cast(f"array<{_CELL}>")
     return (
         warehouse.read(EVOLVING_TABLE)
-        .select("message_id", F.inline(F.array(*cells).cast(f"array<{cell}>")))
+        .select("message_id", F.inline(cells))
         .where("has_value")
         .groupBy("message_id", "field_name", "stored_type")
         .agg(F.count("*").alias("value_count"), F.sum("number").alias("number_sum"))
