@@ -87,10 +87,12 @@ class VectorIndex:
             if not rows.num_rows or not block.num_rows:
                 return _HIT_SCHEMA.empty_table()
             shard = _Shard(rows)
-            return pa.concat_tables(
+            hits = pa.concat_tables(
                 shard.hits(part, find(shard, _matrix(part)), k)
                 for part in block.combine_chunks().to_batches(_QUERIES_AT_ONCE)
             )
+            pairs = hits.group_by(["query_id", "vec_id"], use_threads=False)
+            return pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
 
         queries = _usable(queries)
         blocks = _parts(queries, block_rows)
@@ -103,8 +105,6 @@ class VectorIndex:
             rows.groupBy(*tile)
             .cogroup(asked.groupBy(*tile))
             .applyInArrow(search_shard, "query_id long, vec_id long, score double")
-            .groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
