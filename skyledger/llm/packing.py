@@ -25,7 +25,7 @@ from skyledger.scratch import materialize_counted
 _DIMENSIONS = 4
 _BITS = 15
 # The larger a slice of texts, the more of its words are repeats.
-_TOKENIZED_BYTES = 3 << 20
+_TOKENIZED_BYTES = 2 << 20
 
 
 def pack_documents(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm.tasks import PerWorker
+from skyledger.llm.tasks import PerWorker, limit_batches
 from skyledger.operators.joins import lookup
 from skyledger.scratch import materialize_counted
 
@@ -91,6 +91,7 @@ def format_preferences(
     side = F.when(F.col("is_chosen"), "chosen").otherwise("rejected")
     section = F.when(F.col("turn") >= F.col("fork"), side).when(F.col("is_chosen"), "prompt")
     part = F.coalesce(own_part, "last_part", F.lit(0))
+    limit_batches(chosen.sparkSession)
     ranks = Path(ranks_path).read_bytes()
     renderer = PerWorker(chosen.sparkSession, _Renderer, ranks, split_pattern, *astuple(template))
     turn = F.struct("turn", "role", "text", "section")

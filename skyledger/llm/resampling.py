@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import arrays
 from skyledger.llm.corpus import with_label
 from skyledger.llm.prefix_sums import with_prefix_sums
-from skyledger.llm.tasks import slices, text_function
+from skyledger.llm.tasks import limit_batches, slices, text_function
 from skyledger.llm.thresholds import best_threshold
 from skyledger.llm.words import WHITESPACE, byte_kinds, split_words
 from skyledger.scratch import materialize
@@ -45,6 +45,7 @@ def learn_log_ratios(docs: DataFrame, labels: DataFrame, bucket_bits: int = 16)
 
     The target is the documents whose ``quality`` in ``labels`` is 1. Without any, all ratios are 1.
     """
+    limit_batches(docs.sparkSession)
     marked = with_label(docs.select("doc_id", "text"), labels, "quality", "left")
     schema = ", ".join(f"{name} long" for name in ("bucket", *_COUNTS))
     totals = (

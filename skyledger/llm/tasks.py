@@ -1,5 +1,6 @@
 """Running vectorised Python inside Spark tasks with bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -11,6 +12,18 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB of rows at a time, unless its user has chosen a size.
+
+    Spark's default is 64 MB, and a task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive row ranges of a text or binary column: ``max_bytes`` and at most one row more."""
@@ -29,7 +42,9 @@ def text_function(
         for texts in batches:
             for rows in slices(texts):
                 yield function(texts[rows])
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 
@@ -46,7 +61,9 @@ def map_slices(
         for batch in batches:
             for part in slices(batch[column], max_bytes):
                 yield from function(batch[part])
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -64,5 +81,7 @@ class PerWorker:
         """This worker's copy."""
         slot = self._slot.value
         if "built" not in slot:
+            # What an earlier job built in this worker hangs in reference cycles until now.
+            gc.collect()
             slot["built"] = self._build(*slot["data"])
         return slot["built"]

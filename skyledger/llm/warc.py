@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm import warc_files
+from skyledger.llm.tasks import limit_batches
 from skyledger.operators.joins import lookup
 from skyledger.scratch import materialize
 from skyledger.session import shuffle_width
@@ -95,6 +96,7 @@ def write_chunks(chunks: DataFrame, folder: str, archive_bytes: int = 1 << 30) -
         for path, records, size in warc_files.write_archives(rows, stem, archive_bytes):
             yield pa.record_batch({"path": [path], "records": [records], "bytes": [size]})
 
+    limit_batches(chunks.sparkSession)
     headers = F.concat(
         F.concat("header", F.lit("\r\n\r\n")).cast("binary"),
         F.encode(F.coalesce("http_header", F.lit("")), "ISO-8859-1"),

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyledger.llm.prefix_sums import with_prefix_sums
-from skyledger.llm.tasks import slices
+from skyledger.llm.tasks import limit_batches, slices
 from skyledger.llm.thresholds import best_threshold
 from skyledger.llm.words import split_words
 from tests.llm.support import frame, words_of
@@ -34,6 +34,17 @@ def test_slices_cover_every_row_and_end_after_a_long_one():
     assert list(slices(column[:0])) == []
 
 
+def test_python_gets_long_texts_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        yield from (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000))
+
+    limit_batches(spark)
+
+    assert max(rows_of(texts.mapInArrow(sizes, "bytes long"))) < (5 << 20,)
+
+
 def test_prefix_sums_run_on_across_ranges(spark):
     rows = spark.range(500).withColumn("value", F.col("id") % 7)
 
