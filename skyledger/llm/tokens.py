@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,9 +15,8 @@ from skyledger.llm import arrays
 from skyledger.llm.tasks import PerWorker
 from skyledger.llm.words import WHITESPACE, byte_kinds, split_words
 
-# A worker remembers the ids of so many words of up to so many characters, in about 120 MB.
-_MEMO_WORDS = 690_000
-_MEMO_WORD_LENGTH = 32
+# A worker remembers words and their ids until they fill this much, which is about 800,000 words.
+_MEMO_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 _CLOSING_MARKS = ".,;:!?#$%&*"
@@ -46,7 +46,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[str, bytes] = {}
+        self._memo = _Memo()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.by_word = self._encodes_words_alone()
 
@@ -64,29 +64,25 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, _KINDS, _ends_word)
         coded = words.strings().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._memo.get, distinct))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            indexes = unknown[first : first + _WORDS_PER_CALL]
-            for index, ids in zip(indexes, self._learn([distinct[index] for index in indexes])):
-                packed[index] = ids
-
-        ids, bounds = arrays.from_binary(pa.array(packed, pa.large_binary()), np.uint32)
+        packed = self._memo.recall(coded.dictionary)
+        if packed.null_count:
+            unknown = coded.dictionary.filter(packed.is_null())
+            firsts = range(0, len(unknown), _WORDS_PER_CALL)
+            parts = (unknown.slice(first, _WORDS_PER_CALL) for first in firsts)
+            learned = pa.concat_arrays([self._encode_each(part) for part in parts])
+            self._memo.remember(unknown, learned)
+            packed = pc.replace_with_mask(packed, packed.is_null(), learned)
+
+        ids, bounds = arrays.from_binary(packed, np.uint32)
         word = coded.indices.to_numpy()
         counts = np.diff(bounds)[word]
         return ids[arrays.ranges(bounds[word], counts)], arrays.bounds_of(counts)[words.bounds]
 
-    def _learn(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        cuts = (np.searchsorted(encoding.word_ids, range(len(words) + 1)) * ids.itemsize).tolist()
-        packed = list(map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:])))
-        if len(self._memo) < _MEMO_WORDS:
-            self._memo.update(
-                entry for entry in zip(words, packed) if len(entry[0]) <= _MEMO_WORD_LENGTH
-            )
-        return packed
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return arrays.to_binary(np.array(encoding.ids, np.uint32), bounds)
 
     def _encodes_words_alone(self) -> bool:
         """Try both ways on a text that has every kind of place at which words are cut."""
@@ -97,5 +93,32 @@ class Encoder:
         return np.array_equal(self._encode_texts(probe)[0], self._encode_words(probe)[0])
 
 
+class _Memo:
+    """Words and their packed ids in flat arrays, found by hash and confirmed by their text."""
+
+    def __init__(self) -> None:
+        # An entry for the empty word is what every hash below the least real one finds.
+        self._sorted_hashes, self._entries = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, or null if it isn't remembered."""
+        hashes = split_words(words).hashes()
+        entries = self._entries[np.searchsorted(self._sorted_hashes, hashes, "right") - 1]
+        return pc.if_else(pc.equal(self._words.take(entries), words), self._ids.take(entries), None)
+
+    def remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Add new words, if there is room for them."""
+        if sum(each.nbytes for each in (self._words, self._ids, words, ids)) > _MEMO_BYTES:
+            return
+        hashes = split_words(words).hashes()
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order], "right")
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+
+
 def _ends_word(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (before == _SPACE) | (after == _SPACE) | ((before == _LETTER) & (after == _MARK))
