@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup
+from skyledger.llm.sieve import sifted_lookup
 from skyledger.sources.snapshot import table_path
 
 # A word is a run between ASCII white space.
@@ -38,4 +38,4 @@ def with_label(rows: DataFrame, labels: DataFrame, column: str, how: str = "inne
         .groupBy("doc_id")
         .agg((F.max(column) > 0).alias("label"))
     )
-    return lookup(rows, known, ["doc_id"], how, table_rows=labels.count(), hot_keys=False)
+    return sifted_lookup(rows, known, "doc_id", how, labels.count())

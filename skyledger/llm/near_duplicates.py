@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays, superminhash
+from skyledger.llm.sieve import sifted_lookup
 from skyledger.llm.tasks import text_function
 from skyledger.operators.components import counted_components, union_find
 from skyledger.operators.joins import key_shards, lookup, salted_join
@@ -73,8 +74,7 @@ def drop_near_duplicates(
     """The rows of ``docs`` that :func:`find_near_duplicates` keeps."""
     _, groups, count = _find_groups(docs, shingle_words, similarity, max_miss, block_shingles)
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = lookup(docs, dropped, ["doc_id"], "left_anti", table_rows=count, hot_keys=False)
-    return kept.select(docs["*"])
+    return sifted_lookup(docs, dropped, "doc_id", "left_anti", count).select(docs["*"])
 
 
 def _find_groups(
@@ -171,7 +171,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, count: int, shingle_words: in
         shingles, bounds = superminhash.shingle_sets(texts, shingle_words)
         return arrays.to_lists(shingles.view(np.int64), bounds)
 
-    texts = lookup(docs, wanted, ["doc_id"], "left_semi", table_rows=count, hot_keys=False)
+    texts = sifted_lookup(docs, wanted, "doc_id", "left_semi", count)
     shingles = text_function(shingle, "array<long>")("text")
     return materialize(texts.select("doc_id", shingles.alias("shingles")))
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm import warc_files
+from skyledger.llm.sieve import sifted_lookup
 from skyledger.llm.tasks import limit_batches
 from skyledger.operators.joins import lookup
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, materialize_counted
 from skyledger.session import shuffle_width
 
 CHUNK_BYTES = 1 << 20
@@ -61,14 +62,15 @@ def page_chunks(
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
-    repeated = materialize(
+    repeated, count = materialize_counted(
         pages.where(F.length("payload") >= revisit_from_bytes)
         .groupBy("sha1")
         .agg(F.min("page_id").alias("original"), F.max("page_id").alias("latest"))
         .where(F.col("original") < F.col("latest"))
         .drop("latest")
     )
-    records = _page_records(lookup(pages, repeated, ["sha1"]), captured_at or datetime.now(UTC))
+    marked = sifted_lookup(pages, repeated, "sha1", "left", count, hot_keys=True)
+    records = _page_records(marked, captured_at or datetime.now(UTC))
     last = F.greatest(F.ceil(F.length("payload") / chunk_bytes).cast("int") - 1, F.lit(0))
     return records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last))).select(
         "record_id",

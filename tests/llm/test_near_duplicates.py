@@ -63,7 +63,9 @@ def test_groups_equal_brute_force(request, spark, joins, block):
     assert rows_of(found) == brute_force(texts, 3, 85)
 
 
-def test_dropping_keeps_other_columns_repeated_rows_and_rows_without_an_id(spark):
+@pytest.mark.parametrize("joins", ["spark", "nothing_fits_broadcast"])
+def test_dropping_keeps_other_columns_repeated_rows_and_rows_without_an_id(request, spark, joins):
+    request.getfixturevalue(joins)
     text = prose(1, 200)
     rows = [("a", 3, text), ("a", 3, text), ("b", 4, edited(text, 2, 0)), ("c", None, text)]
     docs = frame(spark, "kept string, doc_id long, text string", [*rows, ("d", 5, None)])
