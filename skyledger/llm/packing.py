@@ -11,12 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
 from skyledger.llm.hilbert import hilbert_keys
-from skyledger.llm.prefix_sums import with_prefix_sums
+from skyledger.llm.prefix_sums import with_positions, with_prefix_sums
 from skyledger.llm.tasks import PerWorker, map_slices
 from skyledger.llm.tokens import shared_encoder
 from skyledger.operators.joins import lookup
@@ -40,6 +40,7 @@ def pack_documents(
 
     Rows that repeat a ``doc_id``, as a mix of several epochs has them, are all packed and are told
     apart by ``copy``. Each copy number walks the curve on its own, which keeps repeats apart.
+    Rows without an id are numbered likewise, but are no repeats and all join the first walk.
     """
     if sequence_length < 1:
         raise ValueError("a sequence must have room for a token")
@@ -52,21 +53,12 @@ def pack_documents(
             max_bytes=_TOKENIZED_BYTES,
         ).withColumn("row_id", F.monotonically_increasing_id())
     )
-    copies = Window.partitionBy("doc_id").orderBy(F.desc("doc_tokens"), "curve_key", "row_id")
-    keys = tokenized.drop("ids").withColumn("copy", F.row_number().over(copies) - 1)
-    places = with_prefix_sums(keys, ["copy", "curve_key", "doc_id"], F.col("doc_tokens"))
-    placed = lookup(
-        tokenized,
-        places.select("row_id", "copy", "before"),
-        ["row_id"],
-        "inner",
-        table_rows=count,
-        hot_keys=False,
-    )
+    places = _places(tokenized.drop("ids"))
+    placed = lookup(tokenized, places, ["row_id"], "inner", table_rows=count, hot_keys=False)
     return map_slices(
         placed.select("doc_id", "copy", "before", "doc_tokens", "ids"),
         partial(_cut, sequence_length=sequence_length),
-        "doc_id long, copy int, start long, length long, doc_tokens long,"
+        "doc_id long, copy long, start long, length long, doc_tokens long,"
         " sequence_id long, offset long, ids binary",
         column="ids",
     )
@@ -103,6 +95,15 @@ def curve_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return hilbert_keys(np.column_stack(sums) // np.diff(bounds)[:, None], _BITS)
 
 
+def _places(keys: DataFrame) -> DataFrame:
+    """Per ``row_id``, its ``copy`` number and the tokens ``before`` it along the curve."""
+    longest_first = [F.desc("doc_tokens"), "curve_key", "row_id"]
+    numbered = with_positions(keys, "doc_id", longest_first).withColumnRenamed("position", "copy")
+    walk = F.when(F.col("doc_id").isNull(), 0).otherwise(F.col("copy"))
+    places = with_prefix_sums(numbered, [walk, "curve_key", "doc_id", "copy"], F.col("doc_tokens"))
+    return places.select("row_id", "copy", "before")
+
+
 def _tokenize(docs: pa.RecordBatch, encoder: PerWorker, end_id: int) -> Iterator[pa.RecordBatch]:
     ids, bounds = encoder.get().encode(docs["text"])
     narrowest = np.min_scalar_type(max(encoder.get().vocabulary_size - 1, end_id))

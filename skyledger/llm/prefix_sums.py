@@ -1,4 +1,4 @@
-"""Running totals over an order that is too long for one task."""
+"""Running totals and row numbers over an order that is too long for one task."""
 
 from collections.abc import Sequence
 
@@ -17,11 +17,7 @@ def with_prefix_sums(rows: DataFrame, order: Sequence[Column | str], value: Colu
     partition, plus a running sum within its own. ``rows`` is read twice, so it should be a scan,
     and ``order`` should end in a key, since tied rows share a range.
     """
-    ranged = materialize(
-        rows.repartitionByRange(shuffle_width(rows.sparkSession), *order).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
+    ranged = _in_ranges(rows, order)
     totals = ranged.groupBy("_range").agg(F.sum(value).alias("total"))
     earlier = F.sum("total").over(Window.orderBy("_range")) - F.col("total")
     offsets = totals.select("_range", earlier.alias("_offset"))
@@ -31,3 +27,31 @@ def with_prefix_sums(rows: DataFrame, order: Sequence[Column | str], value: Colu
         .withColumn("before", F.col("_offset") + F.sum(value).over(so_far) - value)
         .drop("_range", "_offset")
     )
+
+
+def with_positions(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``: the number of rows with the same ``group`` that are earlier in ``order``.
+
+    Null is a group like any other. A large group is spread over several ranges, and only a range's
+    last group can go on in the next, so one count per range is all that is carried over.
+    """
+    ranged = _in_ranges(rows, [group, *order]).withColumn("_group", F.struct(group))
+    part = ["_range", "_group"]
+    last_groups = ranged.groupBy("_range").agg(F.max("_group").alias("_group"))
+    tails = ranged.join(F.broadcast(last_groups), part, "left_semi").groupBy(part).count()
+    carried = tails.select(
+        F.lead("_range").over(Window.orderBy("_range")),
+        "_group",
+        F.sum("count").over(Window.partitionBy("_group").orderBy("_range")),
+    ).toDF(*part, "_carried")
+    own = F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
+    return (
+        ranged.join(F.broadcast(carried), part, "left")
+        .withColumn("position", F.zeroifnull("_carried") + own)
+        .drop(*part, "_carried")
+    )
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    dealt = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
+    return materialize(dealt.withColumn("_range", F.spark_partition_id()))

@@ -5,9 +5,10 @@ from itertools import accumulate
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.prefix_sums import with_prefix_sums
+from skyledger.llm.prefix_sums import with_positions, with_prefix_sums
 from skyledger.llm.tasks import limit_batches, slices
 from skyledger.llm.thresholds import best_threshold
 from skyledger.llm.words import split_words
@@ -54,6 +55,23 @@ def test_prefix_sums_run_on_across_ranges(spark):
     assert [before for _, before in rows_of(summed, "id", "before")] == list(expected)[::-1]
 
 
+def test_positions_run_on_through_a_group_that_fills_several_tasks(spark):
+    number = F.col("id")
+    group = F.when(number % 2 == 0, 7).when(number % 3 == 0, number % 100)
+    rows = spark.range(6000).withColumn("doc_id", group)
+    in_one_task = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("id"))) - 1
+
+    numbered = with_positions(rows, "doc_id", [F.desc("id")])
+
+    assert rows_of(numbered) == rows_of(rows.withColumn("position", in_one_task))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        placed = rows_of(numbered.select("doc_id", "position", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({task for doc_id, _, task in placed if doc_id == 7}) > 1
+
+
 def test_a_threshold_lies_in_the_gap_between_the_classes(spark):
     values = [(-90.0, False), (-40.0, False), (3.0, True), (9.0, True), (None, False), (0.0, None)]
     rows = frame(spark, "value double, good boolean", values)

@@ -94,3 +94,15 @@ def test_documents_on_one_topic_become_neighbours(spark):
 
     order = [doc_id % 3 for *_, doc_id in rows_of(pieces, "sequence_id", "offset", "doc_id")]
     assert len(list(groupby(order))) <= 8
+
+
+def test_documents_without_an_id_follow_the_curve_too(spark):
+    topics = ["rain snow wind", "goal team ball", "bank loan debt"]
+    texts = [f"{topics[n % 3]} " * (300 + n) for n in range(60)]
+    docs = frame(spark, "doc_id long, text string", [(None, text) for text in texts])
+
+    pieces = pack_documents(docs, tokenizer_file(VOCABULARY), 2).where("start = 0")
+
+    firsts = rows_of(pieces, "sequence_id", "offset", "copy", "ids")
+    assert sorted(copy for _, _, copy, _ in firsts) == list(range(60))
+    assert len(list(groupby(ids[:4] for *_, ids in firsts))) == 3
