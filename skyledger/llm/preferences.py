@@ -12,7 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +24,7 @@ from skyledger.scratch import materialize_counted
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LAST_TURN = 2**63 - 1
+_ROWS_PER_PLACE = 16
 _PAIRS_AT_ONCE = 128
 _SCHEMA = pa.schema(
     {
@@ -75,22 +76,14 @@ def format_preferences(
     rows with one number are ordered by role and text. Turns without a ``conv_id`` are in no pair.
 
     A row covers ``part_turns`` turn numbers. A longer conversation goes on in rows with a higher
-    ``part``, whose texts, ids and masks continue those before them.
+    ``part``, whose texts, ids and masks continue those before them. Where more than 16 different
+    rows share a turn number, a part covers that much fewer numbers, and the rows of one number are
+    dealt by hash over consecutive parts. So no conversation, however broken, fills a task.
     """
     turns = _side(chosen, is_chosen=True).union(_side(rejected, is_chosen=False))
-    own_part = F.when(F.col("turn") != _LAST_TURN, F.expr(f"turn div {part_turns:d}"))
-    forks, pairs = materialize_counted(
-        turns.groupBy("conv_id", "turn", F.xxhash64("role", F.length("role"), "text"))
-        .agg((F.bool_or("is_chosen") & F.bool_or(~F.col("is_chosen"))).alias("in_both"))
-        .groupBy("conv_id")
-        .agg(
-            F.min(F.when(~F.col("in_both"), F.col("turn"))).alias("fork"),
-            F.max(own_part).alias("last_part"),
-        )
-    )
+    forks, pairs = materialize_counted(_forks(turns))
     side = F.when(F.col("is_chosen"), "chosen").otherwise("rejected")
     section = F.when(F.col("turn") >= F.col("fork"), side).when(F.col("is_chosen"), "prompt")
-    part = F.coalesce(own_part, "last_part", F.lit(0))
     limit_batches(chosen.sparkSession)
     ranks = Path(ranks_path).read_bytes()
     renderer = PerWorker(chosen.sparkSession, _Renderer, ranks, split_pattern, *astuple(template))
@@ -99,7 +92,7 @@ def format_preferences(
         lookup(turns, forks, ["conv_id"], "inner", table_rows=pairs)
         .withColumn("section", section)
         .where(F.col("section").isNotNull())
-        .groupBy("conv_id", part.alias("part"))
+        .groupBy("conv_id", _part(part_turns).alias("part"))
         .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
         .mapInArrow(partial(_render_pairs, renderer=renderer), from_arrow_schema(_SCHEMA))
         .withColumn(
@@ -119,6 +112,34 @@ def _side(turns: DataFrame, is_chosen: bool) -> DataFrame:
     )
 
 
+def _content() -> Column:
+    return F.xxhash64("role", F.length("role"), "text")
+
+
+def _forks(turns: DataFrame) -> DataFrame:
+    """Per pair, the turn at which it forks, its last one, and the ``places`` that a turn needs."""
+    return (
+        turns.groupBy("conv_id", "turn", _content())
+        .agg((F.bool_or("is_chosen") & F.bool_or(~F.col("is_chosen"))).alias("in_both"))
+        .groupBy("conv_id", "turn")
+        .agg(F.bool_and("in_both").alias("agrees"), F.count("*").alias("versions"))
+        .groupBy("conv_id")
+        .agg(
+            F.min(F.when(~F.col("agrees"), F.col("turn"))).alias("fork"),
+            F.max(F.nullif("turn", F.lit(_LAST_TURN))).alias("last_turn"),
+            F.ceil(F.max("versions") / _ROWS_PER_PLACE).alias("places"),
+        )
+    )
+
+
+def _part(part_places: int) -> Column:
+    """A row's part. Rows without a turn number start at the last place of those with one."""
+    places = F.col("places").cast("decimal(18)")
+    last_place = F.zeroifnull("last_turn") * places + places - 1
+    first = F.when(F.col("turn") == _LAST_TURN, last_place).otherwise(F.col("turn") * places)
+    return F.call_function("div", first + F.pmod(_content(), "places"), F.lit(part_places))
+
+
 class _Renderer:
     def __init__(self, rank_file: bytes, split_pattern: str, *template: str):
         lines = map(bytes.split, rank_file.splitlines())

@@ -87,3 +87,19 @@ def test_an_endless_conversation_is_continued_in_parts(spark, ranks):
     assert [part.part for part in parts] == list(range(5))
     assert "".join(part.prompt + part.chosen for part in parts) == rendered(chosen)
     assert "".join(part.prompt + part.rejected for part in parts) == rendered(rejected)
+
+
+def test_thousands_of_rows_under_one_turn_number_are_spread_over_parts(spark, ranks):
+    questions = [(1, 1, "user", f"q{n}") for n in range(2000)]
+    answers = [(1, None, "assistant", f"a{n}") for n in range(2000)]
+    prompt = [(1, 0, "system", "first"), *questions]
+    chosen = [*prompt, (1, 2, "tool", "between"), *answers]
+
+    parts = formatted(spark, ranks, chosen, prompt, part_turns=4)
+
+    assert max((part.prompt + part.chosen).count(ChatTemplate.start) for part in parts) < 130
+    assert sum(part.prompt_turns for part in parts) == len(prompt)
+    whole = "".join(part.prompt + part.chosen for part in parts)
+    assert sorted(whole.splitlines()) == sorted(rendered([row[2:] for row in chosen]).splitlines())
+    roles = [line.removeprefix(ChatTemplate.start) for line in whole.splitlines()[::2]]
+    assert roles == [row[2] for row in chosen]
