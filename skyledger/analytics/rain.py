@@ -1,8 +1,7 @@
 """Reports on precipitation."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,8 +138,10 @@ def wettest_days(fact: DataFrame, locations: DataFrame, top: int = 10) -> DataFr
 def ground_wetness(fact: DataFrame) -> DataFrame:
     """The water in the ground on every day of each location's history, and what ran off.
 
-    Each level depends on the one before through two limits, which no window function expresses. So
-    the days stream, in order and batch by batch, through a short loop in Python.
+    Each level depends on the one before through two limits, which no window function expresses.
+    But a month acts like one long day: it adds its net gain, within the levels at which an empty
+    and a full bucket would end it. So a fold over months gives each one's opening level, and a fold
+    over its own days the rest.
     """
     loss = F.greatest(F.max(TEMPERATURE), F.lit(0.0)) * LOSS_MM_PER_DEGREE
     days = (
@@ -148,11 +149,24 @@ def ground_wetness(fact: DataFrame) -> DataFrame:
         .groupBy(*DAY_KEY)
         .agg(F.sum(PRECIPITATION).alias("gain_mm"), loss.alias("loss_mm"))
     )
-    return (
+    day = F.struct("observation_date", "gain_mm", "loss_mm")
+    months = (
         fill_dates(days)
         .fillna(0.0, ["gain_mm", "loss_mm"])
-        .sortWithinPartitions(*DAY_KEY)
-        .mapInPandas(_carry_level, f"{days.schema.toDDL()}, level_mm double, runoff_mm double")
+        .groupBy("location_id", month_start("observation_date").alias("month"))
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+    )
+    morning = _level_after(F.slice("days", 1, F.col("days_before")), F.col("opening"))
+    return (
+        _with_opening_level(months)
+        .select("*", F.posexplode("days").alias("days_before", "day"))
+        .withColumn("water", _water(morning, F.col("day")))
+        .select(
+            "location_id",
+            "day.*",
+            _held(F.col("water")).alias("level_mm"),
+            F.greatest(F.col("water") - GROUND_CAPACITY_MM, F.lit(0.0)).alias("runoff_mm"),
+        )
     )
 
 
@@ -164,15 +178,30 @@ def _count(values: Sequence[Column]) -> Column:
     return sum(value.isNotNull().cast("int") for value in values)
 
 
-def _carry_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    current, level = None, GROUND_START_MM
-    for days in batches:
-        levels, runoffs = [], []
-        for location, gain, loss in zip(days.location_id, days.gain_mm, days.loss_mm, strict=True):
-            if location != current:
-                current, level = location, GROUND_START_MM
-            water = level + gain - loss
-            level = min(max(water, 0.0), GROUND_CAPACITY_MM)
-            levels.append(level)
-            runoffs.append(max(water - GROUND_CAPACITY_MM, 0.0))
-        yield days.assign(level_mm=levels, runoff_mm=runoffs)
+def _water(level: Column, day: Column) -> Column:
+    return level + day["gain_mm"] - day["loss_mm"]
+
+
+def _held(water: Column) -> Column:
+    return F.least(F.greatest(water, F.lit(0.0)), F.lit(GROUND_CAPACITY_MM))
+
+
+def _level_after(days: Column | str, opening: Column) -> Column:
+    return F.aggregate(days, opening, lambda level, day: _held(_water(level, day)))
+
+
+def _with_opening_level(months: DataFrame) -> DataFrame:
+    def close(level: Column, month: Column) -> Column:
+        return F.least(F.greatest(level + month["net"], month["lowest"]), month["highest"])
+
+    effect = F.struct(
+        F.aggregate("days", F.lit(0.0), _water).alias("net"),
+        _level_after("days", F.lit(0.0)).alias("lowest"),
+        _level_after("days", F.lit(GROUND_CAPACITY_MM)).alias("highest"),
+    )
+    before = along("month").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        months.withColumn("earlier", F.collect_list(effect).over(before))
+        .withColumn("opening", F.aggregate("earlier", F.lit(GROUND_START_MM), close))
+        .drop("earlier")
+    )
