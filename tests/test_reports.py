@@ -1,5 +1,6 @@
 """What SQL cannot state about the reports: error bounds, thresholds and their plans."""
 
+import random
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -7,12 +8,12 @@ from collections import defaultdict
 import pytest
 
 from skyledger.analytics import queries as analytics
-from skyledger.analytics.rain import rolling_precipitation
+from skyledger.analytics.rain import ground_wetness, rolling_precipitation
 from skyledger.plans.transform import daily_weather
 from skyledger.quality import queries as quality
 from skyledger.quality.coverage import estimate_coverage
 from skyledger.quality.freshness import Source, source_freshness
-from skyledger.schemas import PRESSURE, TEMPERATURE, WIND_SPEED
+from skyledger.schemas import PRECIPITATION, PRESSURE, TEMPERATURE, WIND_SPEED
 from skyledger.sources.snapshot import read_tables
 from tests.support import fact_of, hour, physical_plan, reading, rows_of
 
@@ -91,3 +92,25 @@ def test_the_daily_model_shuffles_once_and_reads_only_its_columns(spark, data_di
 def test_filters_on_measures_reach_the_scan(spark, data_dir):
     plan = physical_plan(analytics.rain_events(spark, data_dir))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(precip_1h_mm,0.1\)", plan)
+
+
+def test_the_water_balance_by_months_equals_one_day_by_day_and_needs_no_python(spark):
+    chance = random.Random(0)
+    weather = {day: (chance.expovariate(0.25), chance.uniform(-8, 40)) for day in range(1100)}
+    weather |= {200: (1e300, 0.0), 205: (-1e300, 0.0), 700: (500.0, 5.0)}
+    weather = {day: values for day, values in weather.items() if not 400 <= day < 470}
+    rows = [
+        reading(1, 24 * day, **{PRECIPITATION: rain, TEMPERATURE: warmth})
+        for day, (rain, warmth) in weather.items()
+    ]
+
+    wetness = ground_wetness(fact_of(spark, rows))
+
+    level = 50.0
+    days = rows_of(wetness, "observation_date", "level_mm", "runoff_mm")
+    for day, (_, *found) in zip(range(1100), days, strict=True):
+        rain, warmth = weather.get(day, (0.0, 0.0))
+        water = level + rain - max(warmth, 0.0) / 4
+        level = min(max(water, 0.0), 100.0)
+        assert found == pytest.approx([level, max(water - 100.0, 0.0)], abs=1e-9)
+    assert "MapInPandas" not in physical_plan(wetness)
