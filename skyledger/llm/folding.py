@@ -35,6 +35,8 @@ _HOMOGLYPHS = {
     "y": "уγ",
     "z": "ζ",
 }
+# Greek capitals that pass for other Latin letters than their lower-case forms do.
+_CAPITAL_HOMOGLYPHS = str.maketrans("ΗΝΥ", "HNY")
 # Digits and signs that are written for a letter.
 _SUBSTITUTES = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "1!", "o": "0", "s": "5$", "t": "7"}
 
@@ -47,6 +49,11 @@ _PLAIN_LETTER = {
 _UNDO_SUBSTITUTES = str.maketrans(
     {sign: _PLAIN_LETTER[sign] for sign in "".join(_SUBSTITUTES.values())}
 )
+# The Unicode names of letter styles that normalising leaves, and of marks that only decorate.
+_STYLED_LETTER = re.compile(r"(?:LETTER SMALL CAPITAL|NEGATIVE \w+ LATIN CAPITAL LETTER) ([A-Z])$")
+_DECORATION = re.compile(r"VARIATION|COMBINING .*(?:OVERLAY|OVERLINE|LOW LINE|ENCLOSING|JOINER)")
+_GREEK_CAPITALS = re.compile(r"[Α-Ω][Α-Ω]*")
+_LATIN_LETTER = re.compile(r"[A-Za-z]")
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7fß-öø-ÿ]+")
 _DIGITS_AND_SIGNS = re.compile(r"[0-9@!$][0-9@!$]*")
 _PUNCTUATION = bytes(set(range(128)) - set((string.ascii_lowercase + string.digits).encode()))
@@ -56,14 +63,19 @@ _PLAIN_BYTES = bytes.maketrans(_PUNCTUATION + b"l", b" " * len(_PUNCTUATION) + b
 class _CharacterFolds(dict):
     """A table for ``str.translate`` that fills itself as characters turn up.
 
-    Letters stay or become plain, invisible characters vanish, and the rest ends a word.
+    Letters stay or become plain, what is invisible or decorates vanishes, the rest ends a word.
     """
 
     def __missing__(self, code: int) -> str:
-        category = unicodedata.category(chr(code))
-        if category[0] in "LMN":
-            return self.setdefault(code, _PLAIN_LETTER.get(chr(code), chr(code)))
-        return self.setdefault(code, "" if category == "Cf" else " ")
+        character = chr(code)
+        category, name = unicodedata.category(character), unicodedata.name(character, "")
+        if category == "Cf" or _DECORATION.match(name):
+            folded = ""
+        elif styled := _STYLED_LETTER.search(name):
+            folded = styled[1].lower()
+        else:
+            folded = _PLAIN_LETTER.get(character, character) if category[0] in "LMN" else " "
+        return self.setdefault(code, folded)
 
 
 _CHARACTER_FOLDS = _CharacterFolds()
@@ -71,13 +83,19 @@ _CHARACTER_FOLDS = _CharacterFolds()
 
 def fold(text: str | None) -> str:
     """The folded form of ``text``, which is a single blank if it has no word."""
-    text = unicodedata.normalize("NFKC", text or "").lower()
+    text = _GREEK_CAPITALS.sub(_fold_capitals, unicodedata.normalize("NFKC", text or "")).lower()
     text = _BEYOND_LATIN.sub(lambda run: run[0].translate(_CHARACTER_FOLDS), text)
     text = _DIGITS_AND_SIGNS.sub(_fold_substitutes, text)
     words = text.encode().translate(_PLAIN_BYTES).split()
     return b" ".join([b"", *words, b""]).decode()
 
 
+def _fold_capitals(match: re.Match) -> str:
+    """Capitals are read by their shape only beside a Latin letter, so Greek words ignore case."""
+    is_disguise = _LATIN_LETTER.search(match.string, match.start() - 1, match.end() + 1)
+    return match[0].translate(_CAPITAL_HOMOGLYPHS) if is_disguise else match[0]
+
+
 def _fold_substitutes(match: re.Match) -> str:
     """Digits are letters only beside a letter, and signs only before one: not in "505" or "no!"."""
     run, text = match[0], match.string

@@ -16,6 +16,17 @@ def test_disguises_fold_onto_the_plain_word(disguise):
     assert fold(f"you,\n{disguise}") == fold("you slobber") == " you siobber "
 
 
+@pytest.mark.parametrize(
+    "disguise", ["PΗOΝΥ", "ᴘʜᴏɴʏ", "🅟🅗🅞🅝🅨", "🅿\ufe0f🅷🅾🅽🆈", "\u0336".join("phony ")]
+)
+def test_greek_capitals_styled_letters_and_struck_out_ones_fold_too(disguise):
+    assert fold(f"so {disguise}") == " so phony "
+
+
+def test_a_word_in_greek_folds_alike_in_either_case():
+    assert fold("ΝΥΝ Νυν") == fold("νυν νυν")
+
+
 def test_numbers_and_accents_are_left_alone():
     assert fold("505 cafés for $5!") == " 505 cafés for 5 "
     assert fold(None) == fold("...") == " "
