@@ -26,6 +26,9 @@ _MIN_SHARDS = 8
 # The most components that a shard or a block of queries holds, however long the vectors are.
 _MAX_FLOATS = 4 << 20
 _QUERIES_AT_ONCE = 256
+# As powers of two: a shard's largest component, and the widest gap between its vectors' sizes.
+_TOP_EXPONENT = 50
+_WIDEST_GAP = 16
 _INDEX_SCHEMA = (
     "dimension int, shard int, vec_id long, vector array<double>, node int, degree int,"
     " neighbours array<int>"
@@ -61,7 +64,7 @@ class VectorIndex:
         """
 
         def walk(shard: _Shard, vectors: np.ndarray) -> np.ndarray:
-            directions = _single_precision(vectors, axis=1)
+            directions = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
             found = hnsw.search(shard.points, shard.layers, directions, max(beam, 2 * k))
             return found[:, : 2 * k]
 
@@ -198,9 +201,15 @@ def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     return rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """Scaled so that no product overflows, which leaves every query's ranking as it is."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def _single_precision(vectors: np.ndarray) -> np.ndarray:
+    """A shard's points for its graph, scaled so that no product overflows.
+
+    Wide gaps between the sizes of vectors are narrowed, lest a huge one flush all others to zero.
+    """
+    exponents, level = np.unique(np.frexp(np.abs(vectors).max(axis=1))[1], return_inverse=True)
+    narrowed = np.diff(exponents, prepend=exponents[0]).clip(max=_WIDEST_GAP).cumsum()
+    shifts = narrowed - narrowed[-1] + _TOP_EXPONENT - exponents
+    return np.ldexp(vectors, shifts[level, None]).astype(np.float32)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

@@ -54,6 +54,15 @@ def test_a_saved_index_answers_blocks_of_queries_with_exact_scores(spark, tmp_pa
     assert index.rows.count() == 4000 and len(hits) == 800 and recall(found, truth) >= 0.9
 
 
+def test_a_few_huge_vectors_do_not_blind_their_shards(spark):
+    vectors = vectors_of("of any length", 4000)
+    vectors[1::250] *= 1e80
+    rows = frame(spark, TABLES["embeddings"], enumerate(vectors.tolist()))
+    index, queries = build_index(rows), rows.where("vec_id % 100 = 0")
+
+    assert recall(index.search(queries, 20), index.search_exactly(queries, 20)) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [
