@@ -2,15 +2,38 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from skyledger.llm.corpus import TABLES
 from skyledger.scratch import materialize
 from skyledger.sources.snapshot import table_path
-from tests.llm.support import frame, prose, with_clashes
+from tests.llm.support import frame, prose, with_clashes, words_of
 from tests.support import rows_of
 
 SYLLABLES = {"aa": "ka ti mo ren pa", "bb": "schü ung ßa ei zu"}
 
+WORDLESS = [(100, None, "aa", "web", None), (101, "", None, None, 0), (102, " \n", "bb", "web", 2)]
+COPY = (103, prose(1, 60, SYLLABLES["aa"]), "aa", "books", None)
+ODD_ROWS = [
+    *((n, prose(n, 60, SYLLABLES["aa"]), "aa", "web", None) for n in [*range(20), 7]),
+    *((n, prose(n, 60, SYLLABLES["bb"]), "bb", "books", None) for n in range(20, 40)),
+    *((None, prose(seed, 60, SYLLABLES["aa"]), None, None, None) for seed in "xy"),
+    *WORDLESS,
+    COPY,
+    (104, prose(104, 100_000, SYLLABLES["aa"]), "aa", "web", None),
+]
+CLASHES = "block bitmap label row place before component_id lang_pred ids copy _key _salt a.b"
+
+
+@pytest.fixture
+def on_odd_rows(spark, tmp_path):
+    """Runs one stage on rows that the stages before it would have removed."""
+    labels = [*((n, 1, None) for n in [*range(30), 7]), (None, 0, None), (31, None, None)]
+    frame(spark, TABLES["labels"], labels).write.parquet(table_path(str(tmp_path), "labels"))
+    docs = with_clashes(frame(spark, TABLES["documents"], ODD_ROWS), CLASHES)
+    return lambda name: materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     langs = {n: "bb" if n % 3 == 0 else "aa" for n in range(206)}
@@ -43,5 +66,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(n for (n,) in rows_of(docs.where("start = 0"), "doc_id")) == ids["mixing"]
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("quality", WORDLESS), ("language", WORDLESS), ("near_duplicates", [COPY])],
+)
+def test_a_filtering_stage_passes_on_unchanged_the_odd_rows_it_keeps(on_odd_rows, name, dropped):
+    extras = ("clash",) * len(CLASHES.split())
+
+    kept = Counter(map(tuple, on_odd_rows(name).collect()))
+
+    assert kept == Counter(row + extras for row in ODD_ROWS if row not in dropped)
+
+
+def test_mixing_odd_rows_keeps_the_number_of_words(on_odd_rows):
+    mixed = on_odd_rows("mixing")
+
+    sizes = [len(words_of(text)) for (text,) in rows_of(mixed, "text")]
+    assert sum(sizes) == pytest.approx(sum(len(words_of(row[1])) for row in ODD_ROWS), abs=2)
+    assert min(sizes) > 0 and mixed.columns[5:] == CLASHES.split()
+
+
+def test_packing_odd_rows_gives_each_its_own_pieces(on_odd_rows):
+    pieces = rows_of(on_odd_rows("packing"), "doc_id", "copy", "doc_tokens", "length")
+
+    packed = Counter()
+    for *document, length in pieces:
+        packed[tuple(document)] += length
+    assert all(length == tokens for (*_, tokens), length in packed.items())
+    assert Counter(doc_id for doc_id, *_ in packed) == Counter(row[0] for row in ODD_ROWS)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
