@@ -5,9 +5,11 @@ What follows in each is its completion, with a mask that marks the tokens the as
 """
 
 import base64
+import re
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -26,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LAST_TURN = 2**63 - 1
 _ROWS_PER_PLACE = 16
 _PAIRS_AT_ONCE = 128
+# The tokenizer's pattern matcher overflows its stack on a million white space characters in a row.
+_LONGEST_BLANK_RUN = 1 << 18
 _SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -74,6 +78,7 @@ def format_preferences(
     have empty completions, and one without a counterpart has an empty prompt. A null text is empty,
     a null role is ``unknown``, and a null turn comes last. Repeated rows count once, and different
     rows with one number are ordered by role and text. Turns without a ``conv_id`` are in no pair.
+    A text of any length is tokenized whole, a run of white space 262,144 characters at a time.
 
     A row covers ``part_turns`` turn numbers. A longer conversation goes on in rows with a higher
     ``part``, whose texts, ids and masks continue those before them. Where more than 16 different
@@ -144,7 +149,7 @@ class _Renderer:
     def __init__(self, rank_file: bytes, split_pattern: str, *template: str):
         lines = map(bytes.split, rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._encode = tiktoken.Encoding(
+        self._encode_part = tiktoken.Encoding(
             "chat", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
         self._template = ChatTemplate(*template)
@@ -165,6 +170,14 @@ class _Renderer:
                 mask += [False] * len(self._line_feed)
         return {section: "".join(text), f"{section}_ids": ids, f"{section}_mask": mask}
 
+    def _encode(self, text: str) -> list[int]:
+        if len(text) <= _LONGEST_BLANK_RUN:
+            return self._encode_part(text)
+        runs = re.finditer(r"\s+", text)
+        cuts = (cut for run in runs for cut in range(*run.span(), _LONGEST_BLANK_RUN)[1:])
+        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return list(chain.from_iterable(map(self._encode_part, parts)))
+
 
 def _render_pairs(
     batches: Iterator[pa.RecordBatch], renderer: PerWorker

@@ -79,6 +79,14 @@ def test_odd_pairs_have_defined_results(spark, ranks):
     ]
 
 
+def test_a_million_blanks_in_a_row_are_tokenized_whole(spark, ranks, decode):
+    answers = [[("assistant", f"4{blank * 1_200_000}done")] for blank in " \n"]
+
+    [pair] = formatted(spark, ranks, *(talk(1, OPENING + answer) for answer in answers))
+
+    assert [decode(pair.chosen_ids), decode(pair.rejected_ids)] == list(map(rendered, answers))
+
+
 def test_an_endless_conversation_is_continued_in_parts(spark, ranks):
     chosen, rejected = OPENING * 6, [*OPENING * 3, ("assistant", "No")]
 
