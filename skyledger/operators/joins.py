@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -14,6 +14,9 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _ROW_BYTES = 48
 _FIELD_BYTES = 16
 
+# The 64-bit words of the filter in :func:`sift`; this many always fit a broadcast.
+_FILTER_WORDS = 2**18
+
 
 def lookup(
     rows: DataFrame,
@@ -38,6 +41,27 @@ def lookup(
     return rows.join(table, list(keys), how)
 
 
+def sift(
+    rows: DataFrame, table: DataFrame, keys: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may match ``table`` and those that don't.
+
+    The table's ``keys``, which must have the same types on both sides, go into a Bloom filter of a
+    fixed size. It misses no match; with a million keys it passes about one other row in a hundred.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 18), _FILTER_WORDS)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(distance, 64).cast("int"))
+        for distance in (digest, F.shiftright(digest, 6), F.shiftright(digest, 12))
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

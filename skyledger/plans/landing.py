@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import date_of
 from skyledger.operators.hours import having
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import fits_broadcast, sift, size_in_bytes
 from skyledger.operators.rows import conform, lacking, latest_per_key, null_columns, plain_name
 from skyledger.plans.maintenance import finish_stopped_jobs
 from skyledger.schemas import (
@@ -96,7 +96,8 @@ def upsert_fact(warehouse: Warehouse, landed: DataFrame) -> Merge:
 
     The new rows are added first, and only then are the partitions with older versions rewritten
     without them. A stop in between leaves both versions rather than neither, and the same merge run
-    again finishes the work. Partitions without an older version are not rewritten.
+    again finishes the work. Partitions without an older version are not rewritten, and stored
+    location-days for which nothing landed are sifted out before any shuffle.
     """
     fact, load_id = FactTable(warehouse), new_load_id()
     landed = conform(landed, WEATHER_LANDING)
@@ -111,23 +112,17 @@ def upsert_fact(warehouse: Warehouse, landed: DataFrame) -> Merge:
         F.collect_set(date_of("validdate")),
     )
 
-    held = fact.on_dates(dates).select(*HOUR_KEY, *LAYOUT).distinct()
-    landed_keys = winners.select(*HOUR_KEY)
-    superseded, (revised, partitions) = materialize_observed(
-        lookup(held, landed_keys, HOUR_KEY, "left_semi", table_rows=keys, hot_keys=False),
-        F.count("*"),
-        F.collect_set(F.struct(*LAYOUT)),
+    held = fact.on_dates(dates).select(*HOUR_KEY, *LAYOUT)
+    superseded, (partitions,) = materialize_observed(
+        _of_hours(held, winners.select(*HOUR_KEY), keys), F.collect_set(F.struct(*LAYOUT))
     )
     updated_keys = superseded.select(*HOUR_KEY).distinct()
+    updated = updated_keys.count()
 
     merged = fact.append(winners, load_id)
     if touched := {partition_name(LAYOUT, values) for values in partitions}:
-        stored = fact.in_partitions(touched)
-        fact.rewrite(
-            touched, lookup(stored, updated_keys, HOUR_KEY, "left_anti", table_rows=revised)
-        )
+        fact.retain(touched, _without_hours(fact.in_partitions(touched), updated_keys, updated))
 
-    updated = updated_keys.count()
     report = Merge(load_id, merged - updated, updated, set_aside, updated_keys)
     log.info("%s", report)
     return report
@@ -150,3 +145,25 @@ def not_yet_in(warehouse: Warehouse, table: str, landed: DataFrame) -> DataFrame
     if not warehouse.exists(table):
         return landed
     return landed.join(warehouse.read(table), "landing_id", "left_anti")
+
+
+def _of_hours(stored: DataFrame, hours: DataFrame, count: int) -> DataFrame:
+    """The stored rows of ``count`` location-hours. Adaptive execution splits a hot one."""
+    if fits_broadcast(size_in_bytes(hours, count)):
+        return stored.join(F.broadcast(hours), list(HOUR_KEY), "left_semi")
+    nearby, _ = _sift_days(stored, hours)
+    return nearby.join(hours.hint("merge"), list(HOUR_KEY), "left_semi")
+
+
+def _without_hours(stored: DataFrame, hours: DataFrame, count: int) -> DataFrame:
+    """The stored rows of all but ``count`` location-hours, still grouped by partition."""
+    if fits_broadcast(size_in_bytes(hours, count)):
+        return stored.join(F.broadcast(hours), list(HOUR_KEY), "left_anti")
+    nearby, others = _sift_days(stored, hours)
+    spared = nearby.join(hours.hint("merge"), list(HOUR_KEY), "left_anti")
+    return others.unionByName(spared.hint("rebalance", *LAYOUT))
+
+
+def _sift_days(stored: DataFrame, hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hours land a day at a time, so their days fill the filter far less than they would."""
+    return sift(stored, hours, ["location_id", date_of("validdate")])

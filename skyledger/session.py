@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests use."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +31,18 @@ def build_session(
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 64) -> Iterator[None]:
+    """Let a task write to several partitions at once, rather than sort all its rows first.
+
+    A task that meets ``open_files`` partitions sorts the rest. By default a scan gives a task at
+    most 32 files.
+    """
+    before = spark.conf.get(_OPEN_WRITERS)
+    spark.conf.set(_OPEN_WRITERS, max(open_files, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_WRITERS, before)

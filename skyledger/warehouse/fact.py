@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import date_of
 from skyledger.schemas import FACT_COLUMNS, WEATHER_FACT
+from skyledger.session import unsorted_writes
 from skyledger.warehouse.catalog import LOAD_ID, Warehouse, Written, in_partitions
 from skyledger.warehouse.names import FACT
 
@@ -61,12 +62,14 @@ class FactTable:
     def append(self, rows: DataFrame, load_id: str) -> int:
         """Add the fact columns of ``rows`` unless the table has taken that load, and count them."""
         self.declare()
-        return self.warehouse.append(self.table, _by_date(rows), load_id, [FACT_DATE])
+        with unsorted_writes(rows.sparkSession):
+            return self.warehouse.append(self.table, _by_date(rows), load_id, [FACT_DATE])
 
     def append_loads(self, rows: DataFrame) -> int:
         """Like :meth:`append`, for several new loads that a ``load_id`` column tells apart."""
         self.declare()
-        return self.warehouse.add_loads(self.table, _by_date(rows, LOAD_ID), [FACT_DATE]).rows
+        with unsorted_writes(rows.sparkSession):
+            return self.warehouse.add_loads(self.table, _by_date(rows, LOAD_ID), [FACT_DATE]).rows
 
     def in_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The stored rows of the named partitions."""
@@ -74,9 +77,15 @@ class FactTable:
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> Written:
         """Make ``rows``, which have the partition columns, the content of the named partitions."""
-        return self.warehouse.replace_partitions(
-            self.table, rows.hint("rebalance", *LAYOUT), LAYOUT, replacing=partitions
-        )
+        return self.retain(partitions, rows.hint("rebalance", *LAYOUT))
+
+    def retain(self, partitions: Collection[str], rows: DataFrame) -> Written:
+        """Like :meth:`rewrite`, for ``rows`` that a filter left of those partitions.
+
+        They are grouped by partition already, so they are written without a shuffle or a sort.
+        """
+        with unsorted_writes(rows.sparkSession):
+            return self.warehouse.replace_partitions(self.table, rows, LAYOUT, replacing=partitions)
 
 
 def _by_date(rows: DataFrame, *more_columns: str) -> DataFrame:

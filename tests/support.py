@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -21,6 +22,7 @@ import skyledger
 from skyledger.cli.commands import QUERY_PACKAGES
 from skyledger.schemas import LOCATION_DIM, WEATHER_FACT, WEATHER_LANDING
 from skyledger.sources.snapshot import TABLES, table_path
+from skyledger.warehouse import Warehouse
 
 STATEMENTS = {
     path.stem: path
@@ -124,6 +126,24 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(frame: DataFrame) -> list[str]:
+    """The columns that each shuffle in the frame's plan carries."""
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", physical_plan(frame), re.MULTILINE)
+
+
+@contextmanager
+def recorded_writes():
+    """Yield a list that receives each frame which the enclosed job writes to a table."""
+    original, frames = Warehouse._write, []
+
+    def wrapper(warehouse, name, rows, *args):
+        frames.append(rows)
+        return original(warehouse, name, rows, *args)
+
+    with mock.patch.object(Warehouse, "_write", wrapper):
+        yield frames
+
+
 @contextmanager
 def stopped_at(owner: object, method: str, call: int = 1):
     """Expect the enclosed job to be killed just before its nth call of a method."""
