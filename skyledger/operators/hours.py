@@ -2,23 +2,28 @@
 
 The fact repeats hours: consecutive fetch windows share midnight, and retries repeat whole windows.
 It has no load time either, so a repeated hour counts once with each column's greatest value. Every
-function here combines repeats before the shuffle, so a location or an hour that was fetched again
-and again costs no more downstream than any other.
+function here combines heavy repeats before the shuffle, so a location or an hour that was fetched
+again and again overloads no task.
 """
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOURS_PER_DAY, from_hour_number, hour_number
+from skyledger.functions.clock import HOURS_PER_DAY, date_of, from_hour_number, hour_number
+from skyledger.operators.layout import tasks_for
 from skyledger.operators.series import along
-from skyledger.schemas import HOUR_KEY, MEASURES, SYMBOL
+from skyledger.schemas import DAY_KEY, HOUR_KEY, MEASURES, SYMBOL
 
 # A location's hours are loaded together, so this many can cross a shuffle as one row. Longer blocks
 # save little more and cost one aggregate per hour and column on every input row.
 BLOCK_HOURS = 8
 
+# A location-day with more rows than this would unbalance the task that received them all.
+HOT_DAY_ROWS = 500_000
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all of ``columns``. Unlike ``dropna``, it reaches the scan."""
@@ -32,23 +37,67 @@ def merge_repeats(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
     return having(fact, *HOUR_KEY).groupBy(*HOUR_KEY).agg(*(F.max(c).alias(c) for c in columns))
 
 
+def aggregate_hours(fact: DataFrame, *aggregates: Column) -> DataFrame:
+    """``aggregates`` per location-hour, with its ``observation_date``, in tasks of bounded size.
+
+    Most hours have one row, so combining them before the shuffle would hold a whole input split in
+    memory and save little. The rows are counted by day instead, and cross one shuffle as they are,
+    into as many tasks as they fill. A task gets whole location-days of neighbouring dates, so the
+    result can be filed by date as it lies. Only hot location-days are combined first.
+    """
+    spark, day = fact.sparkSession, "observation_date"
+    rows = having(fact, *HOUR_KEY).withColumn(day, date_of("validdate"))
+    day_hash, too_many = F.xxhash64(*DAY_KEY), F.col("count") > HOT_DAY_ROWS
+    dates = (
+        rows.groupBy(*DAY_KEY)
+        .count()
+        .groupBy(day)
+        .agg(
+            F.sum(F.when(too_many, 0).otherwise(F.col("count"))).alias("_rows"),
+            F.collect_list(F.when(too_many, day_hash)).alias("hot"),
+        )
+        .toArrow()
+        .sort_by(day)
+    )
+    total = pc.sum(dates["_rows"]).as_py() or 0
+    tasks = tasks_for(spark, total)
+
+    # The dates lie end to end, each as long as it has rows, and that line is cut into equal tasks.
+    spans = dates.drop_columns("hot").append_column("_end", pc.cumulative_sum(dates["_rows"]))
+    place = F.col("_end") - F.pmod(day_hash, F.greatest("_rows", F.lit(1)))
+    task = F.coalesce(F.floor(place / (total // tasks + 1)), F.lit(0)).cast("int")
+    hot_days = pc.list_flatten(dates["hot"]).to_pylist()
+    is_hot = day_hash.isin(hot_days)
+    hours = (
+        rows.where(~is_hot)
+        .join(F.broadcast(spark.createDataFrame(spans)), day, "left")
+        .withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+        .groupBy(day, *HOUR_KEY, "_task")
+        .agg(*aggregates)
+        .drop("_task")
+    )
+    if not hot_days:
+        return hours
+    hot_hours = rows.where(is_hot).groupBy(day, *HOUR_KEY).agg(*aggregates)
+    return hours.unionByName(hot_hours.hint("rebalance", day))
+
+
 def compact(fact: DataFrame) -> DataFrame:
     """One whole fact row per location-hour, and the number of ``copies`` it was made from.
 
-    Coordinates stay a pair: the greatest one among the copies that have both parts.
+    Coordinates stay a pair: the greatest one among the copies that have both parts. The result is
+    grouped by date, as :func:`aggregate_hours` leaves it.
     """
     values = (*MEASURES, SYMBOL)
     position = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon"))
-    return (
-        having(fact, *HOUR_KEY)
-        .groupBy(*HOUR_KEY)
-        .agg(
-            F.max(position).alias("position"),
-            *(F.max(column).alias(column) for column in values),
-            F.count("*").alias("copies"),
-        )
-        .select(*HOUR_KEY, "position.lat", "position.lon", *values, "copies")
+    hours = aggregate_hours(
+        fact,
+        F.max(position).alias("position"),
+        *(F.max(column).alias(column) for column in values),
+        F.count("*").alias("copies"),
     )
+    return hours.select(*HOUR_KEY, "position.lat", "position.lon", *values, "copies")
 
 
 def distinct_hours(

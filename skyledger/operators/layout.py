@@ -1,8 +1,18 @@
-"""Placing rows and columns ahead of costly parsing."""
+"""Placing rows and columns ahead of costly work."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A task sorts or groups this many fact rows in about 200 MB, so it need not spill.
+TASK_ROWS = 1_000_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core and to give each at most ``TASK_ROWS`` of ``rows``."""
+    return max(math.ceil(rows / TASK_ROWS), spark.sparkContext.defaultParallelism)
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for a scan of only a few splits; a large scan is left as it is.

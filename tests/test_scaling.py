@@ -1,9 +1,10 @@
 """Jobs over the whole fact shuffle little, and in tasks that do not grow with it."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import joins
-from skyledger.plans import landing
+from skyledger.operators import hours, joins, layout
+from skyledger.plans import landing, maintenance
 from skyledger.warehouse import FactTable
 from tests.support import (
     fact_of,
@@ -53,3 +54,38 @@ def test_sifting_misses_no_match_and_passes_few_other_rows(spark):
 
     assert others.where(matches).isEmpty()
     assert 10_000 <= possible.count() == 100_000 - others.count() < 10_100
+
+
+def test_compaction_shuffles_the_fact_once(spark, warehouse):
+    with recorded_writes() as written:
+        maintenance.compact_fact(warehouse, fact_of(spark, [reading(), reading(at=24)]))
+
+    assert len(shuffles_of(written[-1])) == 1
+
+
+@pytest.mark.parametrize("locations", [2_000, 8_000])
+def test_more_rows_are_compacted_in_more_tasks_not_larger_ones(spark, monkeypatch, locations):
+    monkeypatch.setattr(layout, "TASK_ROWS", 400)
+    rows = [reading(n, at) for n in range(locations) for at in (0, 24)]
+
+    compacted = hours.compact(fact_of(spark, rows))
+
+    tasks = compacted.groupBy(F.spark_partition_id().alias("task"))
+    _, sizes, dates = zip(*rows_of(tasks.agg(F.count("*"), F.size(F.collect_set("validdate")))))
+    assert sum(sizes) == len(rows) and max(sizes) < 500
+    assert sum(dates) <= len(sizes) + 1
+
+
+def test_a_hot_day_is_combined_before_its_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(hours, "HOT_DAY_ROWS", 10)
+    hot = [reading(at=at, t_2m_c=float(n)) for n in range(50) for at in (0, 24)]
+
+    compacted = hours.compact(fact_of(spark, [*hot, reading(at=1), reading(2)]))
+
+    assert any("count" in columns for columns in shuffles_of(compacted))
+    assert rows_of(compacted, "location_id", "validdate", "t_2m_c", "copies") == [
+        (1, hour(0), 49, 50),
+        (1, hour(1), None, 1),
+        (1, hour(24), 49, 50),
+        (2, hour(0), None, 1),
+    ]
