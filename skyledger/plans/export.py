@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import date_of
 from skyledger.operators.hours import having
 from skyledger.operators.joins import lookup
+from skyledger.operators.layout import tasks_for
 from skyledger.schemas import DAY_KEY, HOUR_KEY, POINT_READING
-from skyledger.scratch import materialize_counted
+from skyledger.scratch import materialize_counted, materialize_observed
 from skyledger.sources.points import record_fields
 from skyledger.warehouse import Warehouse
 
@@ -53,24 +54,17 @@ def document_parts(fact: DataFrame, part_records: int = PART_RECORDS) -> DataFra
 
     A location-day is one part, unless refetching took it beyond ``part_records``. Then each of its
     hours is dealt over as many parts of about that size as it fills, so that neither a text nor a
-    task grows with it. Exact copies cross the shuffle as one row and a count.
+    task grows with it. In an hour of several parts, exact copies travel as one row and a count.
+    All other rows cross a single shuffle, into as many tasks as they fill.
     """
-    rows = having(fact, *HOUR_KEY)
-    crowded, count = materialize_counted(_crowded_hours(rows, part_records))
-    versions = rows.groupBy("location_id", *POINT_READING.names).count()
-    bundles = F.sequence(F.lit(0), F.ceil(F.col("count") / part_records) - 1)
-    copies = F.least(F.col("count") - F.col("bundle") * part_records, F.lit(part_records))
-    turn = F.pmod(F.hash(*POINT_READING.names) + F.col("bundle"), F.col("parts"))
+    # Adding zero gives 0.0 and -0.0 one spelling, whether or not a row is grouped with its copies.
+    numbers = {name: F.col(name) + 0.0 for name in POINT_READING.names if name != "validdate"}
+    rows = having(fact, *HOUR_KEY).select("location_id", *POINT_READING.names).withColumns(numbers)
     placed = (
-        lookup(versions, crowded, HOUR_KEY, table_rows=count)
-        .withColumn("bundle", F.explode(bundles))
-        .select(
-            "location_id",
-            date_of("validdate").alias("observation_date"),
-            F.coalesce(F.col("first_part") + turn, F.lit(0)).alias("part_no"),
-            F.struct(*record_fields()).alias("record"),
-            copies.alias("copies"),
-        )
+        _numbered(rows, part_records)
+        .withColumn("observation_date", date_of("validdate"))
+        .repartition(tasks_for(fact.sparkSession, rows.count()), *DAY_KEY, "part_no")
+        .select(*DAY_KEY, "part_no", F.struct(*record_fields()).alias("record"), "copies")
     )
 
     def spelled_out(version: Column) -> Column:
@@ -87,28 +81,74 @@ def document_parts(fact: DataFrame, part_records: int = PART_RECORDS) -> DataFra
 
 
 def whole_documents(parts: DataFrame) -> DataFrame:
-    """One JSON array per location and day, for a reader who knows that every day fits in 2 GB."""
+    """One JSON array per location and day, for a reader who knows that every day fits in 2 GB.
+
+    A day of one part is whole already, so only the parts of the other days are gathered.
+    """
+    documents = [*DAY_KEY, "record_count", "first_ms", "last_ms", "payload"]
+    later = parts.where(F.col("part_no") > 0).groupBy(*DAY_KEY)
+    divided, (days, records) = materialize_observed(
+        later.agg(F.sum("record_count").alias("records")), F.count("*"), F.sum("records")
+    )
+    if not days:
+        return parts.select(*documents)
+    whole, pieces = (
+        lookup(parts, divided.select(*DAY_KEY), DAY_KEY, how, table_rows=days, hot_keys=False)
+        for how in ("left_anti", "left_semi")
+    )
     objects = F.substring("payload", 2, F.length("payload") - 2).alias("objects")
     in_order = F.sort_array(F.collect_list(F.struct("part_no", objects)))["objects"]
-    return parts.groupBy(*DAY_KEY).agg(
-        F.sum("record_count").alias("record_count"),
-        F.min("first_ms").alias("first_ms"),
-        F.max("last_ms").alias("last_ms"),
-        _json_array(in_order).alias("payload"),
+    joined = (
+        pieces.repartition(tasks_for(parts.sparkSession, records + days * PART_RECORDS), *DAY_KEY)
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.sum("record_count").alias("record_count"),
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+            _json_array(in_order).alias("payload"),
+        )
     )
+    return whole.select(*documents).unionByName(joined)
+
+
+def _numbered(rows: DataFrame, part_records: int) -> DataFrame:
+    """The rows with their ``part_no``, each standing for a number of exact ``copies``."""
+    crowded, (count, divided_hours) = materialize_observed(
+        _crowded_hours(rows, part_records), F.count("*"), F.count_if(F.col("parts") > 1)
+    )
+    known = lookup(rows, crowded, HOUR_KEY, table_rows=count).fillna({"first_part": 0, "parts": 1})
+    undivided = known.where(F.col("parts") == 1).select(
+        *rows.columns, F.col("first_part").alias("part_no"), F.lit(1).cast("long").alias("copies")
+    )
+    if not divided_hours:
+        return undivided
+    bundles = F.sequence(F.lit(0), F.ceil(F.col("count") / part_records) - 1)
+    copies = F.least(F.col("count") - F.col("bundle") * part_records, F.lit(part_records))
+    turn = F.pmod(F.hash(*POINT_READING.names) + F.col("bundle"), F.col("parts"))
+    dealt = (
+        known.where(F.col("parts") > 1)
+        .groupBy(*known.columns)
+        .count()
+        .withColumn("bundle", F.explode(bundles))
+        .withColumns({"part_no": F.col("first_part") + turn, "copies": copies})
+    )
+    return undivided.unionByName(dealt.select(*undivided.columns))
 
 
 def _crowded_hours(rows: DataFrame, part_records: int) -> DataFrame:
     """For each hour of a day that needs several parts, its ``first_part`` and its ``parts``."""
-    day = Window.partitionBy("location_id", date_of("validdate"))
+    keys = rows.select(*HOUR_KEY, date_of("validdate").alias("observation_date"))
+    days, count = materialize_counted(
+        keys.groupBy(*DAY_KEY).count().where(F.col("count") > part_records).select(*DAY_KEY)
+    )
     parts = F.ceil(F.col("count") / part_records)
-    figures = {
-        "parts": parts,
-        "first_part": F.sum(parts).over(day.orderBy("validdate")) - parts,
-        "day_records": F.sum("count").over(day),
-    }
-    hours = rows.groupBy(*HOUR_KEY).count().withColumns(figures)
-    return hours.where(F.col("day_records") > part_records).select(*HOUR_KEY, "first_part", "parts")
+    first_part = F.sum(parts).over(Window.partitionBy(*DAY_KEY).orderBy("validdate")) - parts
+    return (
+        lookup(keys, days, DAY_KEY, "left_semi", table_rows=count)
+        .groupBy(*DAY_KEY, "validdate")
+        .count()
+        .select(*HOUR_KEY, first_part.alias("first_part"), parts.alias("parts"))
+    )
 
 
 def _json_array(elements: Column) -> Column:

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import hours, joins, layout
-from skyledger.plans import landing, maintenance
+from skyledger.plans import export, landing, maintenance
+from skyledger.scratch import materialize
 from skyledger.warehouse import FactTable
 from tests.support import (
     fact_of,
@@ -89,3 +90,25 @@ def test_a_hot_day_is_combined_before_its_shuffle(spark, monkeypatch):
         (1, hour(24), 49, 50),
         (2, hour(0), None, 1),
     ]
+
+
+def test_an_export_shuffles_readings_once_and_whole_documents_never(spark, warehouse):
+    fact = materialize(fact_of(spark, [reading(), reading(), reading(2)]))
+
+    with recorded_writes() as written:
+        export.export_documents(warehouse, fact)
+    documents = export.whole_documents(warehouse.read(export.EXPORT_TABLE))
+
+    assert len(shuffles_of(written[-1])) == 1
+    assert shuffles_of(documents) == []
+    assert rows_of(documents, "location_id", "record_count") == [(1, 2), (2, 1)]
+
+
+@pytest.mark.parametrize("part_records", [2, 4])
+def test_documents_are_the_same_however_their_days_were_divided(spark, part_records):
+    rows = [reading(at=at, t_2m_c=-0.0) for at in (0, 0, 0, 1, 1, 2, 24)]
+    fact = fact_of(spark, [*rows, reading(2)])
+
+    divided = export.whole_documents(export.document_parts(fact, part_records))
+
+    assert rows_of(divided) == rows_of(export.document_parts(fact).drop("part_no"))
