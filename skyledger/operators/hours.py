@@ -83,20 +83,27 @@ def aggregate_hours(fact: DataFrame, *aggregates: Column) -> DataFrame:
     return hours.unionByName(hot_hours.hint("rebalance", day))
 
 
-def compact(fact: DataFrame) -> DataFrame:
+def compact(fact: DataFrame, without: DataFrame | None = None) -> DataFrame:
     """One whole fact row per location-hour, and the number of ``copies`` it was made from.
 
     Coordinates stay a pair: the greatest one among the copies that have both parts. The result is
-    grouped by date, as :func:`aggregate_hours` leaves it.
+    grouped by date, as :func:`aggregate_hours` leaves it. Hours that occur in ``without`` are left
+    out; its keys travel in the same shuffle, which spares a join.
     """
     values = (*MEASURES, SYMBOL)
     position = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon"))
-    hours = aggregate_hours(
-        fact,
+    aggregates = [
         F.max(position).alias("position"),
         *(F.max(column).alias(column) for column in values),
         F.count("*").alias("copies"),
-    )
+    ]
+    if without is None:
+        hours = aggregate_hours(fact, *aggregates)
+    else:
+        marks = without.select(*HOUR_KEY, F.lit(True).alias("_mark"))
+        rows = fact.unionByName(marks, allowMissingColumns=True)
+        hours = aggregate_hours(rows, *aggregates, F.count("_mark").alias("_marks"))
+        hours = hours.where(F.col("_marks") == 0)
     return hours.select(*HOUR_KEY, "position.lat", "position.lon", *values, "copies")
 
 

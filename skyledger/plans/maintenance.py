@@ -133,10 +133,8 @@ def promote(staging: Warehouse, production: Warehouse) -> Promotion:
     """
     target, load_id = FactTable(production), new_load_id()
     target.declare()
-    candidates = compact(having(FactTable(staging).read(), *REQUIRED_COLUMNS))
-    held = target.read().select(*HOUR_KEY).distinct()
-    missing = candidates.join(held, list(HOUR_KEY), "left_anti")
-    report = Promotion(load_id, target.append(missing, load_id))
+    missing = compact(having(FactTable(staging).read(), *REQUIRED_COLUMNS), without=target.read())
+    report = Promotion(load_id, target.append(missing, load_id, grouped=True))
     log.info("%s", report)
     return report
 

@@ -59,11 +59,15 @@ class FactTable:
         """The stored rows of some dates."""
         return self.stored().where(F.col(FACT_DATE).isin(*dates))
 
-    def append(self, rows: DataFrame, load_id: str) -> int:
-        """Add the fact columns of ``rows`` unless the table has taken that load, and count them."""
+    def append(self, rows: DataFrame, load_id: str, *, grouped: bool = False) -> int:
+        """Add the fact columns of ``rows`` unless the table has taken that load, and count them.
+
+        Rows that are ``grouped`` by date already are not shuffled again.
+        """
         self.declare()
+        dated = _dated(rows) if grouped else _by_date(rows)
         with unsorted_writes(rows.sparkSession):
-            return self.warehouse.append(self.table, _by_date(rows), load_id, [FACT_DATE])
+            return self.warehouse.append(self.table, dated, load_id, [FACT_DATE])
 
     def append_loads(self, rows: DataFrame) -> int:
         """Like :meth:`append`, for several new loads that a ``load_id`` column tells apart."""
@@ -88,7 +92,10 @@ class FactTable:
             return self.warehouse.replace_partitions(self.table, rows, LAYOUT, replacing=partitions)
 
 
+def _dated(rows: DataFrame, *more_columns: str) -> DataFrame:
+    return rows.select(*FACT_COLUMNS, date_of("validdate").alias(FACT_DATE), *more_columns)
+
+
 def _by_date(rows: DataFrame, *more_columns: str) -> DataFrame:
     """Rebalancing gathers a small date into one file and splits a large one over many tasks."""
-    dated = rows.select(*FACT_COLUMNS, date_of("validdate").alias(FACT_DATE), *more_columns)
-    return dated.hint("rebalance", FACT_DATE, *more_columns)
+    return _dated(rows, *more_columns).hint("rebalance", FACT_DATE, *more_columns)

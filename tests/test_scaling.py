@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import hours, joins, layout
 from skyledger.plans import export, landing, maintenance
 from skyledger.scratch import materialize
-from skyledger.warehouse import FactTable
+from skyledger.warehouse import FactTable, sandbox
 from tests.support import (
     fact_of,
     hour,
@@ -112,3 +112,15 @@ def test_documents_are_the_same_however_their_days_were_divided(spark, part_reco
     divided = export.whole_documents(export.document_parts(fact, part_records))
 
     assert rows_of(divided) == rows_of(export.document_parts(fact).drop("part_no"))
+
+
+def test_a_promotion_takes_one_shuffle_for_both_facts(spark):
+    staging, production = map(sandbox.environments(spark).open, ("staging", "production"))
+    FactTable(staging).append(fact_of(spark, [reading(n) for n in (1, 2, 2)]), "first")
+    FactTable(production).append(fact_of(spark, [reading(lat=None), reading(3)] * 2), "first")
+
+    with recorded_writes() as written:
+        promotion = maintenance.promote(staging, production)
+
+    assert len(shuffles_of(written[-1])) == 1
+    assert rows_of(FactTable(production).read([promotion.load_id]), "location_id") == [(2,)]
