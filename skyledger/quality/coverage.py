@@ -12,9 +12,9 @@ from skyledger.functions.clock import (
     hour_number,
     month_start,
 )
-from skyledger.operators.hours import having, hours_by_location
+from skyledger.operators.hours import aggregate_hours, having, hours_by_location
 from skyledger.operators.series import along, fill_dates
-from skyledger.schemas import HOUR_KEY, MEASURES, PRECIPITATION
+from skyledger.schemas import DAY_KEY, HOUR_KEY, MEASURES, PRECIPITATION
 from skyledger.sources.runs import WINDOW_HOURS
 
 # 2^15 registers give a standard error of 0.6 percent in about 16 kB per sketch.
@@ -72,18 +72,15 @@ def backfill_plan(
 
 def duplicate_inflation(fact: DataFrame) -> DataFrame:
     """For each location-day with a repeated hour, the precipitation that the repeats add."""
-    hours = (
-        having(fact, *HOUR_KEY)
-        .groupBy(*HOUR_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.sum(PRECIPITATION).alias("loaded"),
-            F.min(PRECIPITATION).alias("least"),
-            F.max(PRECIPITATION).alias("greatest"),
-        )
+    hours = aggregate_hours(
+        fact,
+        F.count("*").alias("copies"),
+        F.sum(PRECIPITATION).alias("loaded"),
+        F.min(PRECIPITATION).alias("least"),
+        F.max(PRECIPITATION).alias("greatest"),
     )
     return (
-        hours.groupBy("location_id", date_of("validdate").alias("observation_date"))
+        hours.groupBy(*DAY_KEY)
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("hour_count"),

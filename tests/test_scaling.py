@@ -1,16 +1,20 @@
 """Jobs over the whole fact shuffle little, and in tasks that do not grow with it."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import hours, joins, layout
 from skyledger.plans import export, landing, maintenance
+from skyledger.quality import coverage
 from skyledger.scratch import materialize
 from skyledger.warehouse import FactTable, sandbox
 from tests.support import (
     fact_of,
     hour,
     landing_of,
+    physical_plan,
     reading,
     recorded_writes,
     rows_of,
@@ -124,3 +128,14 @@ def test_a_promotion_takes_one_shuffle_for_both_facts(spark):
 
     assert len(shuffles_of(written[-1])) == 1
     assert rows_of(FactTable(production).read([promotion.load_id]), "location_id") == [(2,)]
+
+
+def test_inflation_is_measured_in_as_many_tasks_as_the_rows_fill(spark, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 10)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = [reading(n, precip_1h_mm=mm) for n in range(5 * tasks) for mm in (1.0, 2.0)]
+
+    days = coverage.duplicate_inflation(fact_of(spark, rows))
+
+    assert re.search(rf", {tasks}\), REPARTITION_BY_NUM", physical_plan(days))
+    assert rows_of(days, "row_count", "conflicting_hours", "excess_mm") == [(2, 1, 1)] * 5 * tasks
