primary_key_check: sort the fact in tasks of bounded size

Symptom: The key check spilled to disk, and its tasks grew with the fact.
Evidence: It grouped by all ten columns before the shuffle, so each task held its whole input split only to turn 12.9 million rows into 11.5 million; a fixed 12 tasks then held up to 252 MB each.
Fix: Count the keys in hash buckets, shuffle the rows once by location-day into tasks of about a million, and read each key's rows and versions off one sort. Only hot location-days are still grouped first.
Effect: at 1 GB of input CPU 669 -> 493 s, shuffle 5.65 -> 3.05 GB, spill 2.72 -> 0.00 GB, read 0.67 -> 0.71 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 906 -> 168 MB; at 6 GB of input CPU 3739 -> 2448 s, shuffle 34.99 -> 18.25 GB, spill 16.94 -> 0.00 GB, read 4.00 -> 8.19 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 864 -> 542 s, shuffle 5.59 -> 3.17 GB, spill 2.87 -> 0.00 GB, read 0.76 -> 0.86 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -1,6 +1,7 @@
 """Placing rows and columns ahead of costly work."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,32 @@ from pyspark.sql import functions as F
 # A task sorts or groups this many fact rows in about 200 MB, so it need not spill.
 TASK_ROWS = 1_000_000
 
+# Blocks are counted in this many hash buckets, so the counts take the same room for any table.
+_BUCKETS = 4096
+
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks to use every core and to give each at most ``TASK_ROWS`` of ``rows``."""
     return max(math.ceil(rows / TASK_ROWS), spark.sparkContext.defaultParallelism)
 
 
+def deal_blocks(rows: DataFrame, block: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Shuffle whole blocks of ``rows`` into as many tasks as they fill, and set hot ones apart.
+
+    A block is the rows with equal ``block`` values; ``_block`` is their hash. A first pass counts
+    them in buckets. One that is half a task fuller than the mean holds a hot block, and its rows
+    are the second result, as they lie.
+    """
+    digest = F.xxhash64(*block)
+    bucket = F.pmod(digest, _BUCKETS)
+    counts = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(counts.values()) / _BUCKETS + TASK_ROWS / 2
+    is_hot = bucket.isin([number for number, count in counts.items() if count > limit])
+    tasks = tasks_for(rows.sparkSession, sum(count for count in counts.values() if count <= limit))
+    blocks = rows.where(~is_hot).repartition(tasks, digest).withColumn("_block", digest)
+    return blocks, rows.where(is_hot)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for a scan of only a few splits; a large scan is left as it is.
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
@@ -12,35 +12,65 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.dimensions import PLACE_KEY, with_place_key
 from skyledger.operators.hours import having
 from skyledger.operators.joins import lookup
+from skyledger.operators.layout import deal_blocks
 from skyledger.operators.rows import null_columns
 from skyledger.schemas import HOUR_KEY, SYMBOL
 
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
-def key_problems(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per null or repeated key, with its rows and how many ``versions`` of them differ."""
+def key_problems(
+    table: DataFrame, key: Sequence[str], block: Sequence[Column | str] = ()
+) -> DataFrame:
+    """One row per null or repeated key, with its rows and how many ``versions`` of them differ.
+
+    For a large table give a ``block``: a coarser form of the key that rows loaded together share.
+    The table is then counted at once, and checked in tasks that do not grow with it.
+    """
     problem = F.when(null_columns(key).isNotNull(), "null_key").when(
         F.col("row_count") > 1, "repeated_key"
     )
+    counts = _count_in_blocks(table, key, block) if block else _count_by_grouping(table, key)
+    judged = counts.select(*key, problem.alias("problem"), "row_count", "versions")
+    return having(judged, "problem")
+
+
+def _count_by_grouping(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Combines copies and spreads a key's versions, but holds an input split's distinct rows."""
     return (
         table.groupBy(table.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
-        .select(*key, problem.alias("problem"), "row_count", "versions")
-        .where(F.col("problem").isNotNull())
     )
 
 
+def _count_in_blocks(
+    table: DataFrame, key: Sequence[str], block: Sequence[Column | str]
+) -> DataFrame:
+    """Most keys have one row, so rows cross one shuffle as they are. Only hot ones are grouped.
+
+    Once a key's rows are sorted, the last one's number and rank are its rows and its versions.
+    """
+    blocks, hot = deal_blocks(table, block)
+    in_order = Window.partitionBy("_block", *key).orderBy(table.drop(*key).columns or list(key))
+    numbered = blocks.select(
+        *key,
+        F.row_number().over(in_order).cast("long").alias("row_count"),
+        F.dense_rank().over(in_order).cast("long").alias("versions"),
+        F.lead("_block").over(in_order).isNull().alias("_last"),
+    )
+    return numbered.where("_last").drop("_last").unionByName(_count_by_grouping(hot, key))
+
+
 def primary_key_check(locations: DataFrame, symbols: DataFrame, fact: DataFrame) -> DataFrame:
     """The :func:`key_problems` of both dimensions and the fact."""
-    checks = (
-        ("location_dim", locations, ["location_id"]),
-        ("weather_symbols", symbols, ["symbol_code"]),
-        ("weather_fact", fact, HOUR_KEY),
-    )
-    found = (key_problems(rows, key).withColumn("table_name", F.lit(n)) for n, rows, key in checks)
+    checks = {
+        "location_dim": key_problems(locations, ["location_id"]),
+        "weather_symbols": key_problems(symbols, ["symbol_code"]),
+        "weather_fact": key_problems(fact, HOUR_KEY, ["location_id", date_of("validdate")]),
+    }
+    found = (rows.withColumn("table_name", F.lit(name)) for name, rows in checks.items())
     return reduce(_union, found).select(
         "table_name", "location_id", "symbol_code", "validdate", "problem", "row_count", "versions"
     )

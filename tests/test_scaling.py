@@ -1,5 +1,6 @@
 """Jobs over the whole fact shuffle little, and in tasks that do not grow with it."""
 
+import math
 import re
 
 import pytest
@@ -7,18 +8,21 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import hours, joins, layout
 from skyledger.plans import export, landing, maintenance
-from skyledger.quality import coverage
+from skyledger.quality import coverage, integrity
+from skyledger.schemas import WEATHER_SYMBOLS
 from skyledger.scratch import materialize
 from skyledger.warehouse import FactTable, sandbox
 from tests.support import (
     fact_of,
     hour,
     landing_of,
+    locations_at,
     physical_plan,
     reading,
     recorded_writes,
     rows_of,
     shuffles_of,
+    table,
 )
 
 
@@ -139,3 +143,50 @@ def test_inflation_is_measured_in_as_many_tasks_as_the_rows_fill(spark, monkeypa
 
     assert re.search(rf", {tasks}\), REPARTITION_BY_NUM", physical_plan(days))
     assert rows_of(days, "row_count", "conflicting_hours", "excess_mm") == [(2, 1, 1)] * 5 * tasks
+
+
+def fact_key_check(spark, rows: list[dict]):
+    dimensions = locations_at(spark, []), table(spark, WEATHER_SYMBOLS, [])
+    problems = integrity.primary_key_check(*dimensions, fact_of(spark, rows))
+    return problems.drop("table_name", "symbol_code")
+
+
+def test_keys_are_checked_in_one_shuffle_of_as_many_tasks_as_the_rows_fill(spark, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 40)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+
+    problems = fact_key_check(spark, [reading(n) for n in (1, *range(1, 40 * tasks))])
+
+    assert len(shuffles_of(problems)) == 1
+    assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(problems)
+    assert "HashAggregate" not in physical_plan(problems)
+    assert rows_of(problems) == [(1, hour(0), "repeated_key", 2, 1)]
+
+
+def test_a_hot_key_is_combined_before_its_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 40)
+    rows = [*(reading(t_2m_c=float(n % 7)) for n in range(100)), reading(2), reading(2)]
+
+    blocks, hot = layout.deal_blocks(fact_of(spark, rows), ["location_id"])
+    problems = fact_key_check(spark, rows)
+
+    assert (blocks.count(), hot.count()) == (2, 100)
+    assert any("count" in columns for columns in shuffles_of(problems))
+    assert rows_of(problems, "location_id", "row_count", "versions") == [(1, 100, 7), (2, 2, 1)]
+
+
+@pytest.mark.parametrize("task_rows", [1, 8, layout.TASK_ROWS])
+def test_odd_keys_and_values_count_alike_whether_hot_or_not(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(layout, "TASK_ROWS", task_rows)
+    values = (None, math.nan, 0.0, 1.0, -0.0, math.nan, None)
+    keys = [(None, None), (None, None), (None, 0), (1, None), (1, 1), (2, 0), (2, 0)]
+    rows = [*(reading(t_2m_c=value) for value in values), *(reading(*key) for key in keys), {}]
+
+    assert rows_of(fact_key_check(spark, [])) == []
+    assert rows_of(fact_key_check(spark, rows)) == [
+        (None, None, "null_key", 3, 2),
+        (None, hour(0), "null_key", 1, 1),
+        (1, None, "null_key", 1, 1),
+        (1, hour(0), "repeated_key", 7, 4),
+        (2, hour(0), "repeated_key", 2, 1),
+    ]
