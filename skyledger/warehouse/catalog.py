daily_run: append a load without sorting its rows

Symptom: The daily run spilled to disk while rows were appended to the fact table.
Evidence: Every plain append sorted each task's whole input by its partition values, even when all rows had the same ones. That sort held 134 MB in a task; no other stage held more than 38 MB.
Fix: Warehouse.append lets a task write its rows as they come, and sort the rest only once it meets a second partition.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1544 -> 1446 s, shuffle 0.52 -> 0.52 GB, spill 2.13 -> 0.00 GB, read 3.61 -> 3.50 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 1007 -> 134 MB; at 6 GB of input CPU 5832 -> 5444 s, shuffle 5.83 -> 5.84 GB, spill 16.15 -> 0.00 GB, read 22.55 -> 21.79 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 973 -> 718 MB; with hot keys, at 1 GB of input CPU 1521 -> 1434 s, shuffle 0.52 -> 0.52 GB, spill 2.72 -> 0.00 GB, read 4.00 -> 3.95 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 973 -> 134 MB.

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.session import unsorted_writes
+
 # The partition column of every table that grows by appends.
 LOAD_ID = "load_id"
 
@@ -188,10 +190,15 @@ class Warehouse:
 
         Nothing is added if the table :meth:`has_taken` the load, which makes it safe to run a
         stopped job again, whatever other jobs did to its rows in between.
+
+        A load often falls in one partition, so a task writes its rows as they come, and sorts the
+        rest only once it meets a second partition.
         """
         if self.has_taken(table, _plain(load_id)):
             return 0
-        return self.add_loads(table, rows.withColumn(LOAD_ID, F.lit(load_id)), partition_by).rows
+        load = rows.withColumn(LOAD_ID, F.lit(load_id))
+        with unsorted_writes(rows.sparkSession, open_files=2):
+            return self.add_loads(table, load, partition_by).rows
 
     def add_loads(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
         """Add in one step the loads that a ``load_id`` column tells apart. They must be new."""

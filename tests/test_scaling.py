@@ -4,6 +4,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.operators import hours, joins, layout
@@ -190,3 +191,32 @@ def test_odd_keys_and_values_count_alike_whether_hot_or_not(spark, monkeypatch,
         (1, hour(0), "repeated_key", 7, 4),
         (2, hour(0), "repeated_key", 2, 1),
     ]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_an_append_does_not_sort_its_rows(spark, warehouse, monkeypatch, partition_by):
+    rows = spark.range(10).withColumn("day", F.lit(None).cast("date"))
+    warehouse.append("numbers", rows, "first", partition_by)
+    insert = f"EXPLAIN INSERT INTO {warehouse.full_name('numbers')} SELECT * FROM {{rows}}"
+    write, plans = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, folder):
+        plans.append(spark.sql(insert, rows=writer._df).first().plan)
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
+    assert warehouse.append("numbers", rows, "second", partition_by) == 10
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+
+
+def test_an_append_keeps_repeats_and_nulls_in_one_file_per_partition(spark, warehouse):
+    rows = spark.range(0, 40, 1, 1).selectExpr("nullif(id % 2, 0) AS n", "nullif(id % 5, 0) AS day")
+    settings = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+
+    assert warehouse.append("numbers", rows.limit(0), "empty", ["day"]) == 0
+    assert warehouse.append("numbers", rows, "mixed", ["day"]) == 40
+
+    assert rows_of(warehouse.read("numbers")) == rows_of(rows)
+    assert len(warehouse.stored("numbers").inputFiles()) == 5
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == settings
