@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from skyledger.scratch import materialize
 from skyledger.session import shuffle_width
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -48,6 +49,7 @@ def sift(
 
     The table's ``keys``, which must have the same types on both sides, go into a Bloom filter of a
     fixed size. It misses no match; with a million keys it passes about one other row in a hundred.
+    The filter is built at once and stored, so using both results reads the table only once.
     """
     digest = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(digest, 18), _FILTER_WORDS)
@@ -57,7 +59,7 @@ def sift(
     )
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    marked = rows.join(F.broadcast(materialize(words)), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
     return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
 

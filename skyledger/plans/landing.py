@@ -19,9 +19,9 @@ from skyledger.schemas import (
     WEATHER_FACT,
     WEATHER_LANDING,
 )
-from skyledger.scratch import materialize_observed
+from skyledger.scratch import materialize_counted, materialize_observed
 from skyledger.warehouse import LOAD_ID, FactTable, Warehouse, new_load_id
-from skyledger.warehouse.catalog import partition_name
+from skyledger.warehouse.catalog import in_partitions, partition_name
 from skyledger.warehouse.fact import LAYOUT
 from skyledger.warehouse.names import QUARANTINE
 
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 MERGE_SET_ASIDE = "weather_merge_set_aside"
 
+_SUPERSEDED = "_superseded"
+
 
 @dataclass(frozen=True)
 class Append:
@@ -106,22 +108,23 @@ def upsert_fact(warehouse: Warehouse, landed: DataFrame) -> Merge:
     required = ("location_id", *REQUIRED_COLUMNS)
     incomplete = not_yet_in(warehouse, MERGE_SET_ASIDE, lacking(landed, required))
     set_aside = warehouse.append(MERGE_SET_ASIDE, incomplete, load_id)
-    winners, (keys, dates) = materialize_observed(
-        latest_per_key(having(landed, *required), HOUR_KEY),
-        F.count("*"),
-        F.collect_set(date_of("validdate")),
-    )
+    merged = fact.append(latest_per_key(having(landed, *required), HOUR_KEY), load_id)
 
-    held = fact.on_dates(dates).select(*HOUR_KEY, *LAYOUT)
-    superseded, (partitions,) = materialize_observed(
-        _of_hours(held, winners.select(*HOUR_KEY), keys), F.collect_set(F.struct(*LAYOUT))
+    held = fact.on_dates(fact.dates_of(load_id)).where(F.col(LOAD_ID) != load_id)
+    marked, sifted_out = _of_hours(held, fact.read([load_id]).select(*HOUR_KEY), merged)
+    marked, (partitions,) = materialize_observed(
+        marked, F.collect_set(F.when(F.col(_SUPERSEDED), F.struct(*LAYOUT)))
     )
-    updated_keys = superseded.select(*HOUR_KEY).distinct()
-    updated = updated_keys.count()
+    superseded = marked.where(_SUPERSEDED)
+    updated_keys, updated = materialize_counted(superseded.select(*HOUR_KEY).distinct())
 
-    merged = fact.append(winners, load_id)
     if touched := {partition_name(LAYOUT, values) for values in partitions}:
-        fact.retain(touched, _without_hours(fact.in_partitions(touched), updated_keys, updated))
+        if sifted_out is None or fits_broadcast(size_in_bytes(updated_keys, updated)):
+            kept = _without_hours(fact.in_partitions(touched), updated_keys)
+        else:
+            spared = marked.where(~F.col(_SUPERSEDED)).drop(_SUPERSEDED).hint("rebalance", *LAYOUT)
+            kept = sifted_out.unionByName(spared).where(in_partitions(LAYOUT, touched))
+        fact.retain(touched, kept)
 
     report = Merge(load_id, merged - updated, updated, set_aside, updated_keys)
     log.info("%s", report)
@@ -147,21 +150,26 @@ def not_yet_in(warehouse: Warehouse, table: str, landed: DataFrame) -> DataFrame
     return landed.join(warehouse.read(table), "landing_id", "left_anti")
 
 
-def _of_hours(stored: DataFrame, hours: DataFrame, count: int) -> DataFrame:
-    """The stored rows of ``count`` location-hours. Adaptive execution splits a hot one."""
-    if fits_broadcast(size_in_bytes(hours, count)):
-        return stored.join(F.broadcast(hours), list(HOUR_KEY), "left_semi")
-    nearby, _ = _sift_days(stored, hours)
-    return nearby.join(hours.hint("merge"), list(HOUR_KEY), "left_semi")
-
+def _of_hours(
+    stored: DataFrame, hours: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The stored rows of ``count`` distinct location-hours, marked, and any rows sifted out.
 
-def _without_hours(stored: DataFrame, hours: DataFrame, count: int) -> DataFrame:
-    """The stored rows of all but ``count`` location-hours, still grouped by partition."""
+    If the hours fit a broadcast, nothing is sifted and only keys are read. Otherwise every row that
+    passes the sifting comes back whole, marked as superseded or not, so that the rewrite need not
+    find and join those rows again. Adaptive execution splits a hot hour.
+    """
     if fits_broadcast(size_in_bytes(hours, count)):
-        return stored.join(F.broadcast(hours), list(HOUR_KEY), "left_anti")
+        found = stored.join(F.broadcast(hours), list(HOUR_KEY), "left_semi")
+        return found.select(*HOUR_KEY, *LAYOUT, F.lit(True).alias(_SUPERSEDED)), None
     nearby, others = _sift_days(stored, hours)
-    spared = nearby.join(hours.hint("merge"), list(HOUR_KEY), "left_anti")
-    return others.unionByName(spared.hint("rebalance", *LAYOUT))
+    marks = hours.withColumn(_SUPERSEDED, F.lit(True)).hint("merge")
+    return nearby.join(marks, list(HOUR_KEY), "left").fillna({_SUPERSEDED: False}), others
+
+
+def _without_hours(stored: DataFrame, hours: DataFrame) -> DataFrame:
+    """The stored rows of all but a few location-hours, still grouped by partition."""
+    return stored.join(F.broadcast(hours), list(HOUR_KEY), "left_anti")
 
 
 def _sift_days(stored: DataFrame, hours: DataFrame) -> tuple[DataFrame, DataFrame]:

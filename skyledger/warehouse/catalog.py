@@ -55,6 +55,12 @@ def partition_name(columns: Sequence[str], values: Sequence[object]) -> str:
     return "/".join(f"{column}={text}" for column, text in zip(columns, texts, strict=True))
 
 
+def partition_value(partition: str, column: str) -> str | None:
+    """A column's value in a :func:`partition_name`, as text."""
+    text = dict(part.split("=") for part in partition.split("/"))[column]
+    return None if text == _NULL_PARTITION else text
+
+
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[str]:
     """The partitions in which stored rows lie; never more than the catalog lists."""
     return {partition_name(columns, row) for row in rows.select(*columns).distinct().collect()}

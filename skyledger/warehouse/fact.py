@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.clock import date_of
 from skyledger.schemas import FACT_COLUMNS, WEATHER_FACT
 from skyledger.session import unsorted_writes
-from skyledger.warehouse.catalog import LOAD_ID, Warehouse, Written, in_partitions
+from skyledger.warehouse.catalog import LOAD_ID, Warehouse, Written, in_partitions, partition_value
 from skyledger.warehouse.names import FACT
 
 FACT_DATE = "fact_date"
@@ -59,6 +59,12 @@ class FactTable:
         """The stored rows of some dates."""
         return self.stored().where(F.col(FACT_DATE).isin(*dates))
 
+    def dates_of(self, load_id: str) -> list[date]:
+        """The dates on which a load has rows, from the catalog."""
+        names = self.warehouse.partitions(self.table, load_id=load_id)
+        days = (partition_value(name, FACT_DATE) for name in names)
+        return sorted(date.fromisoformat(day) for day in days if day)
+
     def append(self, rows: DataFrame, load_id: str, *, grouped: bool = False) -> int:
         """Add the fact columns of ``rows`` unless the table has taken that load, and count them.
 

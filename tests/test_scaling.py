@@ -16,6 +16,7 @@ from skyledger.warehouse import FactTable, sandbox
 from tests.support import (
     fact_of,
     hour,
+    in_order,
     landing_of,
     locations_at,
     physical_plan,
@@ -57,6 +58,58 @@ def test_a_large_merge_keeps_other_hours_and_null_keys(spark, warehouse, nothing
     ]
 
 
+def test_a_large_merge_rewrites_from_one_scan_and_does_not_join_again(
+    spark, warehouse, nothing_fits_broadcast
+):
+    FactTable(warehouse).append(fact_of(spark, [reading(), reading(at=1), reading(2)]), "first")
+
+    with recorded_writes() as written:
+        landing.upsert_fact(warehouse, landing_of(spark, [reading()]))
+
+    plan = physical_plan(written[-1])
+    assert len(re.findall(r"^\(\d+\) Scan parquet \S+weather_fact", plan, re.MULTILINE)) == 1
+    assert "SortMergeJoin" not in plan and "Aggregate" not in plan
+
+
+# The limits let no keys, only the updated keys, and all landed keys be broadcast.
+@pytest.mark.parametrize("limit", [-1, 1_000, joins.BROADCAST_LIMIT_BYTES])
+def test_a_merge_treats_odd_rows_alike_at_any_size(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    # So small a filter passes many rows that match nothing.
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    fact, new = FactTable(warehouse), [(n, 0) for n in range(100, 200)]
+    kept = [(None, 0), (None, 0), (1, None), (1, 1), (1, 1), *((n, 0) for n in range(2, 40))]
+    loads = {"mixed": [*kept, (1, 0), (1, 0)], "revised": [(1, 0), (1, 24)], "spared": [(1, 2)]}
+    for load_id, keys in loads.items():
+        fact.append(fact_of(spark, [reading(*key, t_2m_c=1.0) for key in keys]), load_id)
+    untouched = {path for path in fact.stored().inputFiles() if "=spared" in path}
+    landed = [reading(*key, t_2m_c=math.nan) for key in (*new, (1, 0), (1, 0), (1, 24), (None, 0))]
+
+    merge = landing.upsert_fact(warehouse, landing_of(spark, landed))
+
+    assert (merge.keys_inserted, merge.keys_updated, merge.rows_set_aside) == (100, 2, 1)
+    outcomes = {"kept": [*kept, (1, 2)], "updated": [(1, 0), (1, 24)], "inserted": new}
+    merged = landing.merged_fact(warehouse, merge)
+    assert rows_of(merged, "location_id", "validdate", "t_2m_c", "outcome") == in_order(
+        (location, None if at is None else hour(at), 1 if outcome == "kept" else None, outcome)
+        for outcome, keys in outcomes.items()
+        for location, at in keys
+    )
+    assert untouched and untouched <= set(fact.stored().inputFiles())
+    assert fact.dates_of("mixed") == [hour(0).date()]
+
+
+@pytest.mark.parametrize("limit", [-1, joins.BROADCAST_LIMIT_BYTES])
+def test_a_merge_takes_an_empty_fact_and_an_empty_landing(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+
+    for landed, outcomes in (([], []), ([reading()], [("inserted",)]), ([], [("kept",)])):
+        merge = landing.upsert_fact(warehouse, landing_of(spark, landed))
+
+        assert (merge.keys_inserted, merge.keys_updated) == (len(landed), 0)
+        assert rows_of(landing.merged_fact(warehouse, merge), "outcome") == outcomes
+
+
 def test_sifting_misses_no_match_and_passes_few_other_rows(spark):
     rows, matches = spark.range(100_000), F.col("id") % 10 == 0
 
